@@ -1,0 +1,19 @@
+"""The site's own settings. Operators take them as defaults."""
+
+from datetime import timedelta
+
+STATIC_URL = "/static/"
+ADMIN_URL = "/admin/"
+LOGIN_URL = "/login"
+
+# The sign-in form: its fields with their kinds, and the ones that must be filled in.
+LOGIN_FORM = {"email": "text", "password": "text", "remember": "checkbox"}
+REQUIRED_FIELDS = ("email", "password")
+
+# The password policy: least length, and the likeness to a user's details that is too much.
+MIN_PASSWORD_LENGTH = 8
+MAX_SIMILARITY_PERCENT = 70
+
+# A pause longer than SESSION_GAP ends a visit. A sign-in holds for LOGIN_LIFETIME.
+SESSION_GAP = timedelta(minutes=30)
+LOGIN_LIFETIME = timedelta(days=14)
