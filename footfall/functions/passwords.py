@@ -24,36 +24,51 @@ def likeness_candidates(*attributes: Column) -> Column:
 
 def resembles(a: Column, b: Column, percent: int) -> Column:
     """Whether two texts share ``percent`` of their characters, with repeats and in any order."""
-    needed = percent * (F.length(a).cast("long") + F.length(b))
-    could_share = F.least(F.length(a), F.length(b)).cast("long")
-    return (200 * could_share >= needed) & (200 * _shared_characters(a, b) >= needed)
+    total = F.length(a).cast("long") + F.length(b)
+    occur_in_a = F.length(b) - F.length(F.call_function("translate", b, a, F.lit("")))
+    # The first two are upper bounds that settle most pairs before anything is counted.
+    return (
+        _is_enough(F.least(F.length(a), F.length(b)), total, percent)
+        & _is_enough(occur_in_a, total, percent)
+        & _is_enough(F.size(F.array_intersect(_tokens(a), _tokens(b))), total, percent)
+    )
 
 
-def character_mask(text: Column) -> Column:
-    """A bit set of the characters in ``text``, for :func:`may_resemble`."""
+def character_profile(text: Column) -> Column:
+    """``text`` prepared for :func:`profiles_resemble`. This pays if it is compared many times."""
     one = F.lit(1).cast("long")
-    return F.aggregate(
+    mask = F.aggregate(
         F.split(text, ""),
         F.lit(0).cast("long"),
-        lambda mask, c: mask.bitwiseOR(F.call_function("shiftleft", one, F.ascii(c) % _MASK_BITS)),
+        lambda bits, c: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(c) % _MASK_BITS)),
     )
+    length = F.length(text).cast("long")
+    return F.struct(length.alias("length"), mask.alias("mask"), _tokens(text).alias("tokens"))
 
 
-def may_resemble(mask_a: Column, mask_b: Column, total_length: Column, percent: int) -> Column:
-    """A quick test that holds for every pair that :func:`resembles`, and for few others.
+def profiles_resemble(a: Column, b: Column, percent: int) -> Column:
+    """:func:`resembles` for two profiles, in a form that Spark can compile into a join.
 
-    Each bit in which the masks differ stands for at least one character that isn't shared.
+    Each bit that only one mask has stands for a character of that text that isn't shared, which
+    rules out nearly all pairs in a few instructions.
     """
-    unshared = F.bit_count(mask_a.bitwiseXOR(mask_b))
-    return 100 * unshared <= (100 - percent) * total_length.cast("long")
+    common = a["mask"].bitwiseAND(b["mask"])
+    could_share = F.least(*[p["length"] - F.bit_count(p["mask"] - common) for p in (a, b)])
+    shared = F.size(F.array_intersect(a["tokens"], b["tokens"]))
+    total = a["length"] + b["length"]
+    return _is_enough(could_share, total, percent) & _is_enough(shared, total, percent)
 
 
-def _shared_characters(a: Column, b: Column) -> Column:
-    def occurrences(text: Column, c: Column) -> Column:
-        return F.length(text) - F.length(F.replace(text, c))
+def _is_enough(shared: Column, total_length: Column, percent: int) -> Column:
+    return 200 * shared.cast("long") >= percent * total_length
 
-    return F.aggregate(
-        F.array_distinct(F.split(b, "")),
-        F.lit(0).cast("long"),
-        lambda shared, c: shared + F.least(occurrences(a, c), occurrences(b, c)),
-    )
+
+def _tokens(text: Column) -> Column:
+    """The characters as a set, in which the n-th occurrence of each is a number of its own."""
+
+    def occurrences(c: Column) -> Column:
+        first = F.shiftleft(F.ascii(c).cast("long"), 32)
+        return F.sequence(first + 1, first + F.length(text) - F.length(F.replace(text, c)))
+
+    characters = F.array_remove(F.array_distinct(F.split(text, "")), "")
+    return F.flatten(F.transform(characters, occurrences))

@@ -25,13 +25,13 @@ def decode_value(value: Column) -> Column:
 
 def field_value(text: Column, name: str) -> Column:
     """The decoded value of the last pair called ``name``; null if absent or badly escaped."""
-    values = F.regexp_extract_all(text, F.lit(_pair_pattern(name)), 1)
+    values = F.regexp_extract_all(_delimited(text), F.lit(_pair_pattern(name)), 1)
     return decode_value(F.try_element_at(values, F.lit(-1)))
 
 
 def has_field(text: Column, name: str) -> Column:
     """Whether some pair is called ``name``, whatever its value."""
-    return text.rlike(_pair_pattern(name))
+    return _delimited(text).rlike(_pair_pattern(name))
 
 
 def pair_name(pair: Column) -> Column:
@@ -44,5 +44,10 @@ def pair_value(pair: Column) -> Column:
     return F.substr(pair, F.length(pair_name(pair)) + 2)
 
 
+def _delimited(text: Column) -> Column:
+    # With this, the pattern starts with plain text, which the JVM finds several times faster.
+    return F.concat(F.lit("&"), text)
+
+
 def _pair_pattern(name: str) -> str:
-    return rf"(?:\A|&){re.escape(name)}(?:=([^&]*+))?(?=&|\z)"
+    return f"&{re.escape(name)}(?:=([^&]*+))?(?![^&])"

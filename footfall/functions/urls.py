@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
-from footfall.site import STATIC_URL
+from footfall.defaults import STATIC_URL
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
 _ORIGIN = f"{_SCHEME}//[^/?#]++"
@@ -17,7 +17,8 @@ _STATIC_TAG = r"\{% static '([^']*+)' %\}"
 
 def normalise_host(host: Column) -> Column:
     """``host`` lower-cased, without its port and without one trailing dot."""
-    return F.regexp_replace(F.lower(host), r"(?:\.?:[0-9]++|\.)\z", "")
+    bare = F.regexp_replace(host, r"(?:\.?:[0-9]++|\.)\z", "")
+    return F.lower(F.when(host.contains(":") | host.endswith("."), bare).otherwise(host))
 
 
 def web_host(url: Column, any_case: bool = False) -> Column:
@@ -26,7 +27,8 @@ def web_host(url: Column, any_case: bool = False) -> Column:
     The scheme must be in lower case unless ``any_case`` is set.
     """
     scheme = "(?i:https?)" if any_case else "https?"
-    return non_empty(normalise_host(F.regexp_extract(url, rf"\A{scheme}://([^/?#]*+)", 1)))
+    host = rf"\A{scheme}://([^/?#]*?)\.?(?::[0-9]++)?(?![^/?#])"
+    return non_empty(F.lower(F.regexp_extract(url, host, 1)))
 
 
 def origin_of(url: Column) -> Column:

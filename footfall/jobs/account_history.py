@@ -36,7 +36,7 @@ def account_versions(accounts: DataFrame, account_edits: DataFrame) -> DataFrame
     order = SlicedOrder(account_edits, ["account_id"], ["edited_at", "edit_id"])
     changes = order.previous(states, ["before"], F.col("state")).where("NOT state <=> before")
     begins = F.col("state").isNotNull().cast("int")
-    changes = order.running_sum(changes, "n_begun", begins)
+    changes = order.running_sums(changes, n_begun=begins)
 
     # A change marks the beginning of one version and the end of another, where those exist.
     beginning = F.struct(F.col("n_begun").alias("version"), F.lit(True).alias("begins"))

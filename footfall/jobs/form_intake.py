@@ -7,7 +7,7 @@ from footfall.functions.text import is_missing, strip_space
 from footfall.functions.times import day_of
 from footfall.operators.copies import distinct_posts
 from footfall.operators.forms import decode_forms, validate_email, validate_required
-from footfall.site import REQUIRED_FIELDS
+from footfall.defaults import REQUIRED_FIELDS
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.scratch import cached
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import interval, moment, monday_of
 from footfall.operators.asof import successful_logins
-from footfall.site import LOGIN_LIFETIME
+from footfall.defaults import LOGIN_LIFETIME
 from footfall.sources import VersionedTable
 
 LOGIN_SESSIONS = "login_sessions"

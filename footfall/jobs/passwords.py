@@ -8,7 +8,8 @@ from footfall.functions.passwords import deny_list_form
 from footfall.operators import policy
 from footfall.operators.bloom import build_filter, flag_maybe_listed
 from footfall.operators.copies import distinct_posts
-from footfall.operators.forms import decode_credentials, decode_forms
+from footfall.operators.forms import decode_forms, with_address, with_password
+from footfall.operators.pinning import with_pinned
 from footfall.sources import VersionedTable, load_table
 
 FLAGS = "password_flags"
@@ -39,7 +40,7 @@ def password_flags(
     owners = accounts.withColumn("address", address_of(F.col("email")))
     return (
         distinct_posts(decode_forms(form_posts), "email", "password")
-        .withColumn("address", address_of(F.col("email")))
+        .transform(with_pinned, address=address_of(F.col("email")))
         .transform(policy.flag_too_short, "password")
         .transform(policy.flag_all_digits, "password")
         .transform(policy.flag_common, "password", common_values)
@@ -69,7 +70,7 @@ def deny_list_candidates(
     """The unlisted passwords that were posted with at least ``min_addresses`` different addresses."""
     word = deny_list_form(F.col("password")).alias("word")
     return (
-        distinct_posts(decode_credentials(form_posts), "address", word)
+        distinct_posts(with_password(with_address(form_posts)), "address", word)
         .groupBy("word")
         .agg(F.count_distinct("address").alias("n_addresses"), F.count("address").alias("n_posts"))
         .where((F.col("n_addresses") >= min_addresses) & (F.col("word") != ""))
@@ -86,6 +87,6 @@ def store_deny_list_filter(common_values: DataFrame, output_folder: str) -> None
 def screen_passwords(form_posts: DataFrame, filter_folder: str) -> DataFrame:
     """``maybe_common`` for each post, from the stored filter alone. No listed word is missed."""
     bloom = load_table(form_posts.sparkSession, filter_folder, DENY_LIST_FILTER)
-    words = distinct_posts(decode_forms(form_posts), deny_list_form(F.col("password")).alias("word"))
+    words = distinct_posts(with_password(form_posts), deny_list_form(F.col("password")).alias("word"))
     screened = flag_maybe_listed(words, "word", bloom)
     return screened.select("post_id", F.col("maybe_listed").alias("maybe_common"))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
-from footfall.functions.urls import normalise_host
 from footfall.operators.asof import attach_login, successful_logins
-from footfall.operators.hosts import flag_allowed
+from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import resolve_routes
-from footfall.site import LOGIN_LIFETIME
+from footfall.defaults import LOGIN_LIFETIME
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.landing import UNREADABLE_LINE, read_json_lines
 from footfall.sources.schemas import SCHEMAS
@@ -86,9 +85,7 @@ def dispatch(
     and ``template``, and all get the ``login_id`` and ``account_id`` that were signed in.
     """
     signed_in = attach_login(requests.distinct(), successful_logins(logins), ttl=login_lifetime)
-    checked = flag_allowed(
-        signed_in.withColumn("_host", normalise_host(F.col("host"))), "_host", allowed_hosts
-    )
+    checked = check_hosts(signed_in, allowed_hosts)
     admitted = checked.withColumn("_admitted_path", F.when(F.col("host_allowed"), F.col("path")))
     outcome = (
         F.when(~F.col("host_allowed"), "bad_host")
@@ -96,4 +93,4 @@ def dispatch(
         .otherwise("served")
     )
     routed = resolve_routes(admitted, "_admitted_path", routes)
-    return routed.withColumn("outcome", outcome).drop("_host", "host_allowed", "_admitted_path")
+    return routed.withColumn("outcome", outcome).drop("host_name", "host_allowed", "_admitted_path")

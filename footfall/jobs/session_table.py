@@ -9,7 +9,7 @@ from footfall.functions.times import day_of
 from footfall.jobs.batches import finished_batches, finishing, record_requests
 from footfall.operators.copies import distinct_requests
 from footfall.operators.sessions import in_request_order, merge_spans, slot_spans, tracked
-from footfall.site import SESSION_GAP
+from footfall.defaults import SESSION_GAP
 from footfall.sources import VersionedTable, load_table
 from footfall.sources.scratch import cached
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.emails import address_of, is_valid_email
 from footfall.operators import policy
-from footfall.operators.forms import decode_credentials
+from footfall.operators.forms import with_address, with_password
 from footfall.operators.joins import lookup_join
 from footfall.operators.keys import assign_ids
 from footfall.sources import VersionedTable
@@ -139,12 +139,13 @@ def sign_ups(form_posts: DataFrame, accounts: DataFrame, common_values: DataFram
     A post is good if it has a time, a valid address and a password that passes the policy.
     """
     taken = accounts.select(address_of(F.col("email")).alias("address")).dropna().distinct()
-    posts = decode_credentials(form_posts.where("ts IS NOT NULL"))
+    posts = with_address(form_posts.where("ts IS NOT NULL"))
     weak = F.expr("too_short OR all_digits OR is_common OR too_similar")
     good = is_valid_email(F.col("address")) & ~weak
     first_good = F.min(F.when(good, F.struct(F.col("ts").alias("date_joined"), "post_id")))
     return (
         lookup_join(posts, taken, "address", "left_anti")
+        .transform(with_password)
         .transform(policy.flag_too_short, "password")
         .transform(policy.flag_all_digits, "password")
         .transform(policy.flag_common, "password", common_values)

@@ -43,10 +43,9 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     known = F.col("value").isNotNull()
     by_value = SlicedOrder(observed, ["account_id", "facet", "value"], in_time)
     by_facet = SlicedOrder(observed, ["account_id", "facet"], in_time)
-    counted = checkpoint(by_value.running_sum(observed, "n_same", known.cast("int")))
+    counted = checkpoint(by_value.running_sums(observed, n_same=known.cast("int")))
     is_new = F.col("n_same") == 1
-    counted = by_facet.running_sum(counted, "n_known", known.cast("int"))
-    counted = by_facet.running_sum(counted, "n_new", is_new.cast("int"))
+    counted = by_facet.running_sums(counted, n_known=known.cast("int"), n_new=is_new.cast("int"))
 
     # The counts include the sign-in itself, which keeps every chance above zero.
     n_alike = F.when(is_new, F.col("n_new")).otherwise(F.col("n_same"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import interval
 from footfall.operators.ordering import SlicedOrder
-from footfall.site import LOGIN_LIFETIME
+from footfall.defaults import LOGIN_LIFETIME
 
 
 def asof_join(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.emails import address_of, is_valid_email
 from footfall.functions.text import is_missing, non_empty, strip_space
 from footfall.functions.urlencoded import field_value, has_field
-from footfall.site import LOGIN_FORM
+from footfall.operators.pinning import with_pinned
+from footfall.defaults import LOGIN_FORM
 
 _READERS = {"text": field_value, "checkbox": has_field}
 
@@ -26,9 +27,15 @@ def decode_forms(
     return df.withColumns({name: _READERS[kind](F.col(body), name) for name, kind in fields.items()})
 
 
-def decode_credentials(posts: DataFrame) -> DataFrame:
-    """Add the sign-in form's fields, and as ``address`` the e-mail in its comparable form."""
-    return decode_forms(posts).withColumn("address", address_of(F.col("email")))
+def with_address(posts: DataFrame) -> DataFrame:
+    """Add the sign-in form's ``email``, and as ``address`` the form in which it is compared."""
+    decoded = with_pinned(posts, email=field_value(F.col("body"), "email"))
+    return with_pinned(decoded, address=address_of(F.col("email")))
+
+
+def with_password(posts: DataFrame) -> DataFrame:
+    """Add the sign-in form's ``password``."""
+    return with_pinned(posts, password=field_value(F.col("body"), "password"))
 
 
 def validate_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:

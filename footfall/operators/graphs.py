@@ -8,81 +8,59 @@ single number per step, which tells whether to go on, leaves the cluster.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
-from footfall.session import session_settings
-from footfall.sources.scratch import cached, checkpoint, spill
-from footfall.tuning import ROWS_PER_SLICE
+from footfall.operators.network import Network
+from footfall.sources.scratch import checkpoint, spill
 
-_RANK_STEPS_PER_CHECKPOINT = 12
-_LEVELS_PER_MERGE = 8
-
-# The steps of PageRank are already partitioned alike. Planning each anew would only undo that.
-_FIXED_PLAN = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+_STEPS_PER_CHECKPOINT = 6
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
-    """``node``, ``n_in``, ``n_out`` and PageRank ``score`` for each ``node`` of distinct edges.
+    """``n_in``, ``n_out`` and the PageRank ``score`` of each ``node``.
 
     Scores sum to 1, and each is within the relative ``tolerance`` of its exact value. Nodes
     without outgoing edges pass their score to all nodes alike. That only scales the solution of
     ``weight = 1 + damping * inflow``, so the steps need no total and one division ends the run.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    degrees = checkpoint(_degrees(nodes, edges))
-    (most_shards,) = degrees.agg(F.max("shards")).first()
-    by = ["node", "shard"] if (most_shards or 1) > 1 else ["node"]
-    weighted = checkpoint(_weighted_edges(degrees, edges, damping))
-
-    spark = nodes.sparkSession
-    with session_settings(spark, _FIXED_PLAN), cached(weighted.repartition(*by)) as links:
-
-        def step(weights: DataFrame) -> DataFrame:
-            if "shard" in by:
-                shards = F.sequence(F.lit(0), F.col("shards") - 1)
-                weights = weights.withColumn("shard", F.explode(shards))
-            inflow = F.sum(F.col("weight") * F.col("share"))
-            return (
-                links.join(weights.hint("shuffle_hash"), by)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    (1 + inflow).alias("weight"),
-                    F.max("dst_shards").alias("shards"),
-                    F.max(F.when(F.col("node") == F.col("dst"), F.col("weight"))).alias("before"),
-                )
-            )
-
-        weights = degrees.select("node", "shards", F.lit(1.0).alias("weight"))
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
+    weight, own = F.col("weight"), F.col("own")
+    inflow = F.sum(F.when(own, 0.0).otherwise(weight / F.col("n_out")))
+    update = [(1 + damping * inflow).alias("weight"), F.max(F.when(own, weight)).alias("before")]
+    # Rounding alone can move a very large weight by more than the tolerance.
+    rise = weight * (1 - 1e-13) - F.col("before")
+
+    with Network(nodes, edges) as network:
+        weights = network.nodes.withColumn("weight", F.lit(1.0))
         while True:
-            for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-                weights = step(weights)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                weights = network.send(weights, *update)
             weights = checkpoint(weights)
             # If no weight rose by more than e, none is short of its limit by more than a share e.
-            rise, total = weights.agg(F.expr("max(weight - before)"), F.sum("weight")).first()
-            if rise is None or rise <= tolerance:
+            n_rising, total = weights.agg(F.count_if(rise > tolerance), F.sum(weight)).first()
+            if not n_rising:
                 break
-    scores = weights.select("node", (F.col("weight") / F.lit(total)).alias("score"))
-    return degrees.drop("shards").join(scores, "node")
+    scores = weights.select("node", (weight / F.lit(total)).alias("score"))
+    return network.nodes.select("node", "n_in", "n_out").join(scores, "node")
 
 
-def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and ``depth``, the fewest edges from any start ``node``, for all that are reached."""
-    frontier = spill(starts.select("node", F.lit(0).alias("depth")).distinct())
-    reached = frontier
-    for depth in count(1):
-        targets = edges.join(frontier.select(F.col("node").alias("src")), "src", "left_semi")
-        targets = targets.select(F.col("dst").alias("node")).distinct()
-        frontier = spill(targets.join(reached, "node", "left_anti").withColumn("depth", F.lit(depth)))
-        if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if depth % _LEVELS_PER_MERGE == 0:
-            reached = spill(reached)
+def hop_counts(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``depth``, the fewest edges from any ``node`` of ``starts``, for each node that is reached."""
+    depth, own = F.col("depth"), F.col("own")
+    nearest = F.min(F.when(own, depth).otherwise(depth + 1)).alias("depth")
+    with Network(nodes, edges) as network:
+        reached = network.nodes.join(starts, "node", "left_semi").withColumn("depth", F.lit(0))
+        for level in count(1):
+            reached = network.send(reached, nearest, only=depth == level - 1)
+            if level % _STEPS_PER_CHECKPOINT == 0:
+                reached = checkpoint(reached)
+                if reached.where(depth == level).isEmpty():
+                    return reached.select("node", "depth")
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
@@ -125,7 +103,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        renaming = spill(_pick_leaders(edges, seed))
+        renaming = _pick_leaders(edges, seed)
         renamings.append(renaming)
         for end in ("src", "dst"):
             edges = lookup_join(edges, renaming.toDF(end, "_leader"), end, "inner")
@@ -134,42 +112,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow_renaming, reversed(renamings), edges.toDF("node", "component"))
 
 
-def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    def tally(df: DataFrame, node: str, n_in: int, n_out: int) -> DataFrame:
-        return df.select(node, F.lit(n_in), F.lit(n_out)).toDF("node", "n_in", "n_out")
-
-    tallies = tally(nodes, "node", 0, 0).union(tally(edges, "dst", 1, 0))
-    return (
-        tallies.union(tally(edges, "src", 0, 1))
-        .groupBy("node")
-        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
-        .withColumn("shards", (1 + F.col("n_out") / ROWS_PER_SLICE.of(edges)).cast("int"))
-    )
-
-
-def _weighted_edges(degrees: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Edges with the ``share`` of weight that they pass on; those of a hub lie in several shards.
-
-    Each node also gets an edge to itself that passes on nothing but its number of shards. That
-    keeps nodes without incoming edges in the result.
-    """
-    real = lookup_join(edges.withColumnRenamed("src", "node"), degrees, "node", "inner").select(
-        "node",
-        F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        "dst",
-        (damping / F.col("n_out")).alias("share"),
-        F.lit(1).alias("dst_shards"),
-    )
-    return real.union(degrees.select("node", F.lit(0), "node", F.lit(0.0), "shards"))
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return ordered.where("src <> dst").distinct()
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("src") <= draw("dst"), F.col("src")).otherwise(F.col("dst"))

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.urls import normalise_host
 from footfall.operators.joins import inline_rules, lookup_join
+from footfall.operators.pinning import with_pinned
 
 
 def filter_hosts(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
     """The rows whose ``host`` header, as it was sent, names an allowed host."""
-    flagged = flag_allowed(df.withColumn("_host", normalise_host(F.col(host))), "_host", patterns)
-    return flagged.where("host_allowed").drop("_host", "host_allowed")
+    return check_hosts(df, patterns, host).where("host_allowed").drop("host_name", "host_allowed")
 
 
-def check_hosts(requests: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``requests`` with ``host`` normalised and ``host_allowed`` added."""
-    normalised = requests.withColumn("host", normalise_host(F.col("host")))
-    return flag_allowed(normalised, "host", patterns)
+def check_hosts(df: DataFrame, patterns: DataFrame, host: str = "host") -> DataFrame:
+    """Add the ``host`` header in its normal form as ``host_name``, and ``host_allowed``."""
+    named = with_pinned(df, host_name=normalise_host(F.col(host)))
+    return flag_allowed(named, "host_name", patterns)
 
 
 def flag_allowed(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:

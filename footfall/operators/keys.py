@@ -18,5 +18,5 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1) -> DataFr
     null_flags = {f"_no_{name}": F.col(name).isNull() for name in order_by}
     nulls_last = [column for pair in zip(null_flags, order_by) for column in pair]
     flagged = df.withColumns(null_flags)
-    numbered = SlicedOrder(flagged, [], nulls_last).running_sum(flagged, "id", F.lit(1))
+    numbered = SlicedOrder(flagged, [], nulls_last).running_sums(flagged, id=F.lit(1))
     return numbered.withColumn("id", F.col("id") + (start - 1)).drop(*null_flags)

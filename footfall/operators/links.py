@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.markup import link_attributes, quoted_value
 from footfall.functions.urls import base_of, origin_of, resolve_ref, tidy_ref
-from footfall.site import STATIC_URL
+from footfall.operators.pinning import with_pinned
+from footfall.defaults import STATIC_URL
 
 
 def resolve_links(
@@ -18,19 +19,14 @@ def resolve_links(
     absolute. ``{% static 'p' %}`` stands for ``static_url`` plus ``p``, and ``\\`` for ``/``.
     """
     kept = [name for name in df.columns if name != html]
-    pages = df.select(
-        *kept, base_of(F.col(url)).alias("_base"), link_attributes(F.col(html)).alias("_links")
+    links = with_pinned(df, _base=base_of(F.col(url))).select(
+        *kept, "_base", F.posexplode(link_attributes(F.col(html))).alias("pos", "_link")
     )
+    ref = quoted_value(F.col("_link"))
     return (
-        _explode_links(pages)
-        .withColumns(
-            {
-                "attribute": F.lower(F.substring_index("_link", "=", 1)),
-                "ref": quoted_value(F.col("_link")),
-            }
-        )
-        .withColumn("_ref", tidy_ref(F.col("ref"), static_url))
-        .withColumn("resolved", resolve_ref(F.col("_base"), F.col("_ref")))
+        links.transform(with_pinned, _tidy=tidy_ref(ref, static_url))
+        .transform(with_pinned, resolved=resolve_ref(F.col("_base"), F.col("_tidy")))
+        .withColumns({"attribute": F.lower(F.substring_index("_link", "=", 1)), "ref": ref})
         .select(*kept, "pos", "attribute", "ref", "resolved")
     )
 
@@ -55,9 +51,3 @@ def page_links(site_pages: DataFrame) -> DataFrame:
 def internal_links(site_pages: DataFrame) -> DataFrame:
     """The :func:`page_links` that keep their page's scheme, host and port as written."""
     return page_links(site_pages).where(origin_of(F.col("target")) == origin_of(F.col("url")))
-
-
-def _explode_links(pages: DataFrame) -> DataFrame:
-    # After a plain explode, Spark would search each page twice more to skip those without links.
-    links = pages.select("*", F.posexplode_outer("_links").alias("pos", "_link"))
-    return links.dropna(subset="pos").drop("_links")

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from footfall.tuning import ROWS_PER_SLICE
 
-# Bounds both the constant in the plan and the table of carried rows, which is broadcast.
+# Bounds the constant in the plan and the two tables with one row per slice, which are broadcast.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -37,32 +37,37 @@ class SlicedOrder:
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self._keys = list(keys)
         self._order_by = list(order_by)
-        self._key = F.struct(*self._keys) if self._keys else F.lit(0)
-        position = F.struct(self._key.alias("key"), F.struct(*order_by).alias("order"))
-        self._cuts, self.n_slices = _sample_cuts(like, position)
-        self._slice = _count_up_to(position, self._cuts, self.n_slices)
-        self._window = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-
-    def running_sum(self, df: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of a non-null ``value`` over the key's rows up to and including this one."""
-        df = self._with_carry(
-            df.withColumn("_value", value),
-            summarise=lambda rows: rows.groupBy("_slice").agg(F.sum("_value").alias("_end")),
-            fold=lambda slices: F.sum("_end").over(_so_far(slices)),
-        )
-        total = F.sum("_value").over(_so_far(self._window)) + F.coalesce("_carry", F.lit(0))
-        return _tidy(df.withColumn(name, total))
+        self._key = F.struct(*keys) if keys else F.lit(0)
+        self._position = F.struct(self._key.alias("key"), F.struct(*order_by).alias("order"))
+        self._cuts, self.n_slices = _sample_cuts(like, self._position)
+        self._window = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+
+    def running_sums(self, df: DataFrame, **values: Column) -> DataFrame:
+        """Add sums of non-null ``values`` over the key's rows up to and including this one."""
+
+        def totals(rows: DataFrame) -> DataFrame:
+            sums = [F.sum(f"_value.{name}").alias(name) for name in values]
+            return rows.groupBy("_slice").agg(F.struct(*sums).alias("_end"))
+
+        def totals_so_far(slices: WindowSpec) -> Column:
+            return F.struct(*[F.sum(f"_end.{n}").over(_so_far(slices)).alias(n) for n in values])
+
+        value = F.struct(*[column.alias(name) for name, column in values.items()])
+        sums = {
+            name: F.sum(column).over(_so_far(self._window)) + F.zeroifnull(f"_carry.{name}")
+            for name, column in values.items()
+        }
+        return _tidy(self._with_carry(df, value, totals, totals_so_far).withColumns(sums))
 
     def latest(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null ``value`` among the key's rows up to and including this one."""
 
         def last_value(rows: DataFrame) -> DataFrame:
             last = F.max_by("_value", F.struct(*self._order_by))
-            return rows.dropna(subset="_value").groupBy("_slice").agg(last.alias("_end"))
+            return rows.where("_value IS NOT NULL").groupBy("_slice").agg(last.alias("_end"))
 
-        df = self._with_carry(df.withColumn("_value", value), last_value, _latest_end)
+        df = self._with_carry(df, value, last_value, _latest_end)
         in_slice = F.last("_value", ignorenulls=True).over(_so_far(self._window))
         return _tidy(df.withColumn(name, F.coalesce(in_slice, "_carry")))
 
@@ -72,10 +77,10 @@ class SlicedOrder:
 
         def last_values(rows: DataFrame) -> DataFrame:
             backwards = Window.partitionBy("_slice").orderBy(*map(F.desc, self._order_by))
-            ranked = rows.withColumn("_back", F.row_number().over(backwards))
             newest_first = F.sort_array(F.collect_list(F.struct("_back", "_value")))["_value"]
             ends = (
-                ranked.where(F.col("_back") <= depth)
+                rows.withColumn("_back", F.row_number().over(backwards))
+                .where(F.col("_back") <= depth)
                 .groupBy(self._key.alias("_key"), "_slice")
                 .agg(newest_first.alias("_end"))
             )
@@ -84,7 +89,6 @@ class SlicedOrder:
             topped_up = F.slice(F.flatten(F.collect_list("_end").over(earlier)), 1, depth)
             return ends.select("_slice", topped_up.alias("_end"))
 
-        df = self._with_carry(df.withColumn("_value", value), last_values, _latest_end)
         place = F.row_number().over(self._window)
         earlier = {
             name: F.when(place > back, F.lag("_value", back).over(self._window)).otherwise(
@@ -92,71 +96,72 @@ class SlicedOrder:
             )
             for back, name in enumerate(names, start=1)
         }
-        return _tidy(df.withColumns(earlier))
+        return _tidy(self._with_carry(df, value, last_values, _latest_end).withColumns(earlier))
+
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of cuts at or before the row.
+
+        This is a binary search with one projection per step, which Spark compiles. Join on the
+        column and don't filter by it, or Spark will expand all steps into the condition.
+        """
+        df = df.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        for bit in reversed(range(self.n_slices.bit_length())):
+            further = F.col("_slice") + 2**bit
+            passed = F.get(self._cuts, further - 1) <= F.col("_position")
+            df = df.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+        return df.drop("_position")
 
     def _with_carry(
         self,
         df: DataFrame,
+        value: Column,
         summarise: Callable[[DataFrame], DataFrame],
         fold: Callable[[WindowSpec], Column],
     ) -> DataFrame:
-        """Add ``_slice``, and as ``_carry`` what the key's earlier slices pass on to this one.
+        """Add ``_value``, ``_slice`` and as ``_carry`` what the key's earlier slices pass on.
 
-        ``summarise`` reduces each slice's last key to one ``_end``. ``fold`` combines the ends of
-        one key's slices.
+        ``summarise`` reduces the rows of each slice's last key to one ``_end``. ``fold`` combines
+        the ends of one key's slices.
         """
-        sliced = df.withColumn("_slice", self._slice)
-        ends = summarise(sliced.where(self._key == F.get(self._cuts, F.col("_slice"))["key"]))
+        sliced = self.with_slice(df.withColumn("_value", value))
         if self.n_slices == 1:
-            return sliced.withColumn("_carry", F.lit(None).cast(ends.schema["_end"].dataType))
+            nothing = F.lit(None).cast(summarise(sliced).schema["_end"].dataType)
+            return sliced.withColumn("_carry", nothing)
 
-        borders = df.sparkSession.range(0, 1, numPartitions=1).select(
-            F.posexplode(self._cuts["key"]).alias("_slice", "_key")
-        )
+        def meet(per_slice: DataFrame, distance: int, how: str) -> DataFrame:
+            same = (F.col("_slice") == F.col("_from") + distance) & (self._key == F.col("_key"))
+            renamed = F.broadcast(per_slice.withColumnRenamed("_slice", "_from"))
+            return sliced.join(renamed, same, how).drop("_from", "_key")
+
+        one_row = df.sparkSession.range(0, 1, numPartitions=1)
+        last_keys = one_row.select(F.posexplode(self._cuts["key"]).alias("_slice", "_key"))
         carried = (
-            borders.unionByName(ends, allowMissingColumns=True)
+            last_keys.unionByName(summarise(meet(last_keys, 0, "inner")), allowMissingColumns=True)
             .groupBy("_slice")
             .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("_key", "_end")])
-            .select(
-                "_key",
-                (F.col("_slice") + 1).alias("_into"),
-                fold(Window.partitionBy("_key").orderBy("_slice")).alias("_carry"),
-            )
+            .withColumn("_carry", fold(Window.partitionBy("_key").orderBy("_slice")))
         )
-        continues = (F.col("_slice") == F.col("_into")) & (self._key == F.col("_key"))
-        return sliced.join(F.broadcast(carried), continues, "left").drop("_key", "_into")
+        return meet(carried.drop("_end"), 1, "left")
 
 
 def _sample_cuts(df: DataFrame, position: Column) -> tuple[Column, int]:
     """A constant sorted array of the positions at which slices begin, and the number of slices."""
-    share = min(1.0, _SAMPLES_PER_SLICE / ROWS_PER_SLICE.of(df))
+    step = min(_SAMPLES_PER_SLICE, ROWS_PER_SLICE.of(df))
     draw = F.xxhash64("position")
     sample = (
         df.select(position.alias("position"))
-        .where(draw <= int(share * 2**64) - 2**63 - 1)
+        .where(draw <= step * (2**64 - 1) // ROWS_PER_SLICE.of(df) - 2**63)
         .distinct()
         .orderBy(draw)
-        .limit(MAX_SLICES * _SAMPLES_PER_SLICE)
-    )
-    step = min(_SAMPLES_PER_SLICE, ROWS_PER_SLICE.of(df))
-    cuts = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, i: (i > 0) & (i % step == 0)
+        .limit(MAX_SLICES * step)
     )
+    in_order = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(in_order, lambda _, i: (i > 0) & (i % step == 0))
     text, n_cuts = sample.agg(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
     cuts_type = ArrayType(sample.schema["position"].dataType)
     return F.from_json(F.lit(text), cuts_type, _EXACT_TIMES), n_cuts + 1
 
 
-def _count_up_to(position: Column, cuts: Column, n_slices: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
-    strides = F.lit([2**bit for bit in reversed(range(n_slices.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= position, n + stride).otherwise(n),
-    )
-
-
 def _latest_end(slices: WindowSpec) -> Column:
     return F.last("_end", ignorenulls=True).over(_so_far(slices))
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.passwords import (
-    character_mask,
+    character_profile,
     deny_list_form,
     likeness_candidates,
-    may_resemble,
+    profiles_resemble,
     resembles,
 )
 from footfall.operators.joins import lookup_join
-from footfall.site import MAX_SIMILARITY_PERCENT, MIN_PASSWORD_LENGTH
-from footfall.tuning import TEXTS_PER_SHARD
+from footfall.operators.pinning import with_pinned
+from footfall.defaults import MAX_SIMILARITY_PERCENT, MIN_PASSWORD_LENGTH
+from footfall.tuning import OWNERS_PER_SHARD
 
 
 def flag_too_short(df: DataFrame, col: str, minimum: int = MIN_PASSWORD_LENGTH) -> DataFrame:
@@ -60,44 +61,33 @@ def flag_similar_to_owners(
 ) -> DataFrame:
     """Add ``like_owner``: :func:`flag_similar` against every row of ``owners`` with the same key.
 
-    Each distinct value of a key is compared with each of its distinct texts until one is too
-    alike; no pairs are produced. A key that very many owners share has its texts spread over
-    shards, and a bit mask rules out most comparisons.
+    Each distinct value of a key is compared with that key's distinct texts until one is too alike;
+    no pairs are produced. A key that very many owners share has its texts spread over shards.
     """
-    texts = (
-        owners.dropna(subset=key)
-        .select(key, F.explode(likeness_candidates(*map(F.col, attributes))).alias("_text"))
-        .distinct()
-    )
+    owners = owners.dropna(subset=key)
     crowded = (
-        texts.groupBy(key)
-        .agg(F.ceil(F.count("*") / TEXTS_PER_SHARD.of(df)).alias("_shards"))
+        owners.groupBy(key)
+        .agg(F.ceil(F.count("*") / OWNERS_PER_SHARD.of(df)).alias("_shards"))
         .where("_shards > 1")
     )
     n_shards = F.coalesce("_shards", F.lit(1))
-    texts = lookup_join(texts, crowded, key).select(
+
+    texts = owners.select(key, F.explode(likeness_candidates(*map(F.col, attributes))).alias("_text"))
+    texts = lookup_join(texts.distinct(), crowded, key).select(
         F.col(key).alias("_owner"),
         F.pmod(F.hash("_text"), n_shards).alias("_text_shard"),
-        "_text",
-        F.length("_text").alias("_text_length"),
-        character_mask(F.col("_text")).alias("_text_mask"),
+        character_profile(F.col("_text")).alias("_text_profile"),
     )
-
-    df = df.withColumn("_lower", F.lower(col))
-    values = df.select(key, "_lower").distinct()
-    values = values.withColumns(
-        {"_length": F.length("_lower"), "_mask": character_mask(F.col("_lower"))}
+    df = with_pinned(df, _lower=F.lower(col))
+    values = (
+        lookup_join(df.select(key, "_lower").distinct(), crowded, key)
+        .transform(with_pinned, _profile=character_profile(F.col("_lower")))
+        .withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     )
-    values = lookup_join(values, crowded, key).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), n_shards - 1))
-    )
-
-    total_length = F.col("_length") + F.col("_text_length")
     alike = [
         F.col(key) == F.col("_owner"),
         F.col("_shard") == F.col("_text_shard"),
-        may_resemble(F.col("_mask"), F.col("_text_mask"), total_length, percent),
-        resembles(F.col("_lower"), F.col("_text"), percent),
+        profiles_resemble(F.col("_profile"), F.col("_text_profile"), percent),
     ]
     found = values.join(texts, alike, "left_semi").select(key, "_lower").distinct()
     df = lookup_join(df, found.withColumn("_found", F.lit(True)), [key, "_lower"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import duration_text, from_instant, interval, slot_number, to_instant
 from footfall.operators.copies import distinct_requests
-from footfall.site import SESSION_GAP
+from footfall.defaults import SESSION_GAP
 
 
 def sessionize(

@@ -6,7 +6,7 @@ from footfall import operators
 from footfall.jobs import form_intake
 from footfall.plans import sql_parts as sql
 from footfall.reports import posts
-from footfall.site import LOGIN_FORM, REQUIRED_FIELDS
+from footfall.defaults import LOGIN_FORM, REQUIRED_FIELDS
 from footfall.sources import load_table, load_tables
 from footfall.sources.scratch import scratch_folder
 

@@ -12,7 +12,7 @@ from footfall.operators.copies import distinct_requests
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import tracked
-from footfall.site import LOGIN_LIFETIME
+from footfall.defaults import LOGIN_LIFETIME
 from footfall.sources.scratch import checkpoint
 
 

@@ -8,8 +8,9 @@ from footfall.functions.urls import path_of, web_host
 from footfall.operators.hosts import flag_allowed
 from footfall.operators.joins import lookup_join
 from footfall.operators.links import internal_links, latest_fetches, page_links
+from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import Router
-from footfall.site import STATIC_URL
+from footfall.defaults import STATIC_URL
 
 
 def page_form_fields(site_pages: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def page_assets(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
     asset_path = F.col("asset_path")
     assets = (
         internal_links(latest_fetches(site_pages))
-        .select("url", path_of(F.col("target")).alias("asset_path"))
+        .transform(with_pinned, asset_path=path_of(F.col("target")))
         .where(asset_path.contains(STATIC_URL))
         .groupBy("url", "asset_path")
         .agg(F.count("*").alias("n_refs"))
@@ -70,7 +71,7 @@ def broken_links(site_pages: DataFrame, routes: DataFrame) -> DataFrame:
     )
     failed = F.coalesce(F.col("status") >= 400, F.lit(True))
     fetched = current.select(F.col("url").alias("target"), failed.alias("failed"))
-    targets = targets.join(fetched, "target", "left").withColumn("path", path_of(F.col("target")))
+    targets = with_pinned(targets.join(fetched, "target", "left"), path=path_of(F.col("target")))
     problem = F.when(F.col("failed"), "fetch_failed").when(
         F.col("failed").isNull() & F.col("route").isNull(), "no_route"
     )
@@ -86,7 +87,8 @@ def external_hosts(site_pages: DataFrame, allowed_hosts: DataFrame) -> DataFrame
     """The outside hosts that current pages link to; ``n_embedded`` counts loads by ``src``."""
     hosts = (
         page_links(latest_fetches(site_pages))
-        .groupBy(web_host(F.col("target"), any_case=True).alias("host"))
+        .transform(with_pinned, host=web_host(F.col("target"), any_case=True))
+        .groupBy("host")
         .agg(
             F.count("*").alias("n_links"),
             F.count_if(F.col("attribute") == "src").alias("n_embedded"),

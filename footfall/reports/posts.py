@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.emails import address_of, domain_of
 from footfall.operators.copies import distinct_posts
-from footfall.operators.forms import decode_credentials
+from footfall.operators.forms import with_address
 from footfall.operators.joins import lookup_join
-from footfall.site import LOGIN_URL
+from footfall.defaults import LOGIN_URL
 from footfall.sources.scratch import checkpoint
 
 
@@ -52,7 +52,7 @@ def email_domain_typos(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
         .dropna()
     )
     unknown = checkpoint(
-        decode_credentials(form_posts)
+        with_address(form_posts)
         .groupBy(domain_of(F.col("address")).alias("domain"))
         .agg(F.count_distinct("post_id").alias("n_posts"))
         .join(known, F.col("domain") == F.col("suggestion"), "left_anti")

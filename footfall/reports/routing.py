@@ -11,9 +11,9 @@ from footfall.operators.routing import Router, matching_routes, with_handler
 
 def rejected_hosts(requests: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
     """The normalised hosts that were named but aren't allowed; a missing host shows as ``''``."""
-    rejected = check_hosts(requests, allowed_hosts).where("NOT host_allowed").fillna("", "host")
+    rejected = check_hosts(requests, allowed_hosts).where("NOT host_allowed")
     return (
-        distinct_requests(rejected, "host", "ip", "ts")
+        distinct_requests(rejected, F.coalesce("host_name", F.lit("")).alias("host"), "ip", "ts")
         .groupBy("host")
         .agg(
             F.count("*").alias("n_requests"),

@@ -17,10 +17,10 @@ from footfall.functions.times import (
 )
 from footfall.operators.asof import asof_join, attach_login, successful_logins
 from footfall.operators.copies import distinct_posts, distinct_requests, requests_behind
-from footfall.operators.forms import decode_credentials
+from footfall.operators.forms import with_address, with_password
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedOrder
-from footfall.site import ADMIN_URL, LOGIN_LIFETIME
+from footfall.defaults import ADMIN_URL, LOGIN_LIFETIME
 from footfall.sources.scratch import checkpoint
 
 _WINDOWS_PER_STRETCH = 5
@@ -97,7 +97,7 @@ def credential_stuffing(
     """Network addresses that tried many e-mail addresses in a day, and the posts that got in."""
     timed = form_posts.where("ts IS NOT NULL AND request_id IS NOT NULL")
     posts = distinct_posts(
-        decode_credentials(timed),
+        with_password(with_address(timed)),
         "request_id",
         day_of(F.col("ts")).alias("day"),
         "address",

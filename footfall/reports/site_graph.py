@@ -30,14 +30,14 @@ def link_graph(site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_rank(site_pages: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each page's PageRank ``score`` with its numbers of incoming and outgoing edges."""
     pages, edges = link_graph(site_pages)
-    ranks = graphs.page_rank(pages.select("node"), edges, damping)
+    ranks = graphs.page_rank(pages, edges, damping)
     return pages.join(ranks, "node").select("url", "n_in", "n_out", "score")
 
 
 def click_depth(site_pages: DataFrame) -> DataFrame:
     """The fewest steps from any home page to each page; null if it can't be reached."""
     pages, edges = link_graph(site_pages)
-    depths = graphs.hop_counts(pages.where(is_home_page(F.col("url"))), edges)
+    depths = graphs.hop_counts(pages, edges, starts=pages.where(is_home_page(F.col("url"))))
     return pages.join(depths, "node", "left").select("url", "depth")
 
 

@@ -13,7 +13,7 @@ from footfall.operators.hosts import check_hosts
 from footfall.operators.joins import lookup_join
 from footfall.operators.routing import with_handler
 from footfall.operators.zones import to_local
-from footfall.site import STATIC_URL
+from footfall.defaults import STATIC_URL
 
 
 def route_traffic(requests: DataFrame, routes: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def traffic_rollup(requests: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
     """
     served = check_hosts(requests.where("ts IS NOT NULL"), allowed_hosts).where("host_allowed")
     status_class = F.coalesce(F.floor(F.col("status") / 100), F.lit(0)).cast("int")
-    levels = ["host", "day", "status_class"]
-    served = served.withColumns({"day": day_of(F.col("ts")), "status_class": status_class})
+    levels = {"host": F.col("host_name"), "day": day_of(F.col("ts")), "status_class": status_class}
+    served = served.withColumns(levels)
     # A rollup copies each row once for every depth, so shrink the rows to one per client first.
     per_client = (
         distinct_requests(served, *levels, "client_id", "bytes_sent")

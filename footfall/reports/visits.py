@@ -15,7 +15,7 @@ from footfall.operators.hosts import flag_allowed
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import in_request_order, request_sessions, tracked
-from footfall.site import LOGIN_URL, SESSION_GAP
+from footfall.defaults import LOGIN_URL, SESSION_GAP
 from footfall.sources.scratch import checkpoint
 
 SESSION_START = "(start)"
@@ -172,7 +172,7 @@ def concurrent_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Da
         .groupBy("day", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_opened"))
     )
-    levels = SlicedOrder(changes, ["day"], ["at"]).running_sum(changes, "level", F.col("change"))
+    levels = SlicedOrder(changes, ["day"], ["at"]).running_sums(changes, level=F.col("change"))
     highest_and_first = F.struct((-F.col("level")).alias("depth"), "at")
     return levels.groupBy("day").agg(
         F.sum("n_opened").alias("n_sessions"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import MINUTE, day_of, epoch_micros, from_epoch_micros, from_instant, interval
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.copies import distinct_requests
-from footfall.site import LOGIN_LIFETIME
+from footfall.defaults import LOGIN_LIFETIME
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
 from footfall.streaming.inbox import is_end_marker, start, start_appending, with_event_time

@@ -13,7 +13,7 @@ from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import tracked, watermarked_sessions
 from footfall.reports.traffic import total_bytes
-from footfall.site import SESSION_GAP
+from footfall.defaults import SESSION_GAP
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
 from footfall.streaming.inbox import start, start_appending, with_event_time
@@ -41,7 +41,8 @@ def start_request_load(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         routed = with_handler(check_hosts(batch, allowed_hosts).where("host_allowed"), routes)
-        rows = distinct_requests(routed, "ts", "client_id", "host", "handler")
+        host = F.col("host_name").alias("host")
+        rows = distinct_requests(routed, "ts", "client_id", host, "handler")
         table = VersionedTable(batch.sparkSession, f"{output_folder}/{ROUTED}", "day")
         table.append_new(rows.withColumn("day", day_of(F.col("ts"))), ["request_id"])
 
