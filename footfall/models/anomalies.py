@@ -18,10 +18,10 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     """A ``score`` for each successful sign-in: how many bits of surprise it holds for its account.
 
     Client, network address, time zone and time of day are each judged by the account's earlier
-    sign-ins alone, so an intruder who stays doesn't dilute the score of the break-in. A value seen
-    before is as likely as its share of that history. A new value is as likely as new values have
-    been, so it means little for an account that roams and much for one that never does. A first
-    sign-in and unknown values score 0. ``unfamiliar`` names the facets that were new.
+    sign-ins alone, so an intruder who stays doesn't dilute the score of the break-in. A new value
+    is as likely as new values have been, so it means little for an account that roams and much for
+    one that never does. Each earlier use makes a value likelier. A first sign-in and unknown
+    values score 0. ``unfamiliar`` names the facets that were new.
     """
     facets = {
         "client": F.col("client_id"),
@@ -48,7 +48,7 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     counted = by_facet.running_sums(counted, n_known=known.cast("int"), n_new=is_new.cast("int"))
 
     # The counts include the sign-in itself, which keeps every chance above zero.
-    n_alike = F.when(is_new, F.col("n_new")).otherwise(F.col("n_same"))
+    n_alike = F.col("n_new") + F.col("n_same") - 1
     bits = F.when(known, F.log2(F.col("n_known") / n_alike)).otherwise(0.0)
     unfamiliar = F.when(is_new & (F.col("n_known") > 1), F.col("facet"))
     return (

@@ -36,10 +36,10 @@ def segment_clients(requests: DataFrame, n_segments: int = 5, seed: int = 1) ->
         )
     )
     features = [F.ln("n_requests"), F.ln("n_days"), *map(F.col, traits)]
-    n_clients, *spreads = clients.agg(
-        F.count("*"), *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features]
+    spreads = clients.agg(
+        *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features]
     ).first()
-    if n_clients == 0:
+    if not any(varies for _, _, varies in spreads):
         return clients.select("client_id", "n_requests", "n_days", F.lit(0).alias("segment"))
 
     scaled = [

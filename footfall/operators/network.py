@@ -40,6 +40,7 @@ class Network:
         fixed_plan = {
             "spark.sql.adaptive.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
             "spark.sql.shuffle.partitions": min(self._n_tasks, most_tasks),
         }
         self._exits.enter_context(session_settings(spark, fixed_plan))
@@ -63,7 +64,7 @@ class Network:
         if only is not None:
             messages = messages.where(F.col("own") | only)
         arrivals = messages.groupBy(F.col("dst").alias("node"))
-        return arrivals.agg(F.max("own_shards").alias("shards"), *update)
+        return arrivals.agg(F.max("dst_shards").alias("shards"), *update)
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,12 +82,14 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _links(degrees: DataFrame, edges: DataFrame) -> DataFrame:
-    outward = lookup_join(edges.withColumnRenamed("src", "node"), degrees, "node", "inner").select(
+    """The edges and one from each node to itself, with what a step must know of both ends."""
+    links = edges.select(F.col("src").alias("node"), "dst").union(degrees.select("node", "node"))
+    hubs = degrees.where("shards > 1").select("node", "shards").toDF("dst", "dst_shards")
+    return lookup_join(lookup_join(links, degrees, "node", "inner"), hubs, "dst").select(
         "node",
         F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        "dst",
         "n_out",
-        F.lit(False).alias("own"),
-        F.lit(None).alias("own_shards"),
+        "dst",
+        F.coalesce("dst_shards", F.lit(1)).alias("dst_shards"),
+        (F.col("node") == F.col("dst")).alias("own"),
     )
-    return outward.union(degrees.select("node", F.lit(0), "node", "n_out", F.lit(True), "shards"))

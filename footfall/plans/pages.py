@@ -106,11 +106,12 @@ def page_rank(spark: SparkSession, root: str) -> DataFrame:
     return site_graph.page_rank(load_table(spark, root, "site_pages"))
 
 
-_EDGES = f"""(
-    FROM (
-        SELECT url AS src, resolved AS dst FROM {sql.links("site_pages")} WHERE origin IS NOT NULL
-        UNION SELECT url, redirect_to FROM site_pages)
-    WHERE src <> dst AND dst IN (SELECT url FROM site_pages))"""
+LINK_GRAPH_SQL = f"""
+FROM (
+    SELECT url AS src, resolved AS dst FROM {sql.links("site_pages")} WHERE origin IS NOT NULL
+    UNION SELECT url, redirect_to FROM site_pages)
+WHERE src <> dst AND dst IN (SELECT url FROM site_pages)
+"""
 
 
 def click_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +120,7 @@ def click_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 CLICK_DEPTH_SQL = f"""
-WITH RECURSIVE edges AS MATERIALIZED {_EDGES},
+WITH RECURSIVE edges AS MATERIALIZED ({LINK_GRAPH_SQL}),
 reached (url, depth) USING KEY (url) AS (
     SELECT DISTINCT url, 0 FROM site_pages WHERE url IN ({sql.origin("url")}, {sql.origin("url")} || '/')
     UNION ALL

@@ -88,10 +88,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
-    """Same columns, types and rows in any order; floats agree to nine digits."""
+    """Same columns, types and rows in any order, at least one; floats agree to nine digits."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = df.toArrow()
+    assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     actual_rows, expected_rows = _counted(actual), _counted(expected)

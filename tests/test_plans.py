@@ -1,9 +1,11 @@
 """Every plan against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from footfall.plans.catalog import PLANS, sql_statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATED = sorted(name for name in PLANS if sql_statement(name))
 
@@ -15,7 +17,9 @@ def test_plan_matches_its_sql_on_sample_data(spark, sample_site, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql_on_odd_rows_with_keys_split(spark, odd_site, as_if_large, name):
-    assert_matches_sql(PLANS[name](spark, odd_site), sql_statement(name), odd_site)
+    result = PLANS[name](spark, odd_site)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql_statement(name), odd_site)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - {"traffic_forecast"}))
