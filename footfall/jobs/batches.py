@@ -16,11 +16,10 @@ def finishing(table: VersionedTable, batch: str) -> dict:
     return {"batches": [*finished_batches(table), batch]}
 
 
-def record_requests(ledger: VersionedTable, requests: DataFrame, batch: str) -> DataFrame:
-    """Add a batch's distinct ``requests`` to a ledger, and return those it was the first to bring.
+def record_requests(ledger: VersionedTable, requests: DataFrame, batch: str) -> list[str]:
+    """Add a batch's distinct ``requests`` to a ledger by day, and return the batch's days.
 
-    The ledger remembers each request's batch. So a job that stops after this step gets the same
-    rows when it runs again.
+    The ledger's column ``batch`` tells which batch first brought each request. So a job that stops
+    after this step finds the same new requests when it runs again.
     """
-    ledger.append_new(requests.withColumn("batch", F.lit(batch)), ["request_id"])
-    return ledger.read(ledger.partitions_of(requests)).where(F.col("batch") == batch)
+    return ledger.append_new(requests.withColumn("batch", F.lit(batch)), ["request_id"])

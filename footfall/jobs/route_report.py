@@ -27,8 +27,7 @@ def refresh_route_report(
         return
 
     ledger = VersionedTable(spark, f"{output_folder}/{LEDGER}", "day")
-    new = record_requests(ledger, daily_requests(requests, routes, "client_id"), batch)
-    days = ledger.partitions_of(new)
+    days = record_requests(ledger, daily_requests(requests, routes, "client_id"), batch)
     restated = (
         ledger.read(days)
         .groupBy("day", "handler")

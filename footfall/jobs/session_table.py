@@ -1,11 +1,11 @@
 """A stored session table that is kept current as log batches arrive, however late."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import day_of
+from footfall.functions.times import day_of, interval
 from footfall.jobs.batches import finished_batches, finishing, record_requests
 from footfall.operators.copies import distinct_requests
 from footfall.operators.sessions import in_request_order, merge_spans, slot_spans, tracked
@@ -26,7 +26,7 @@ def update_sessions(
     """Merge the requests of the batch called ``batch`` into the table ``sessions``.
 
     New requests can extend, move or join stored sessions. The table is partitioned by the day on
-    which a session ends, and only the days on which one changes are rewritten. A batch that is
+    which a session ends, and only days within reach of the batch are rewritten. A batch that is
     done is skipped, so after a stop all batches can simply be offered again.
     """
     spark = requests.sparkSession
@@ -34,15 +34,20 @@ def update_sessions(
     if batch in finished_batches(sessions):
         return
 
+    ledger = VersionedTable(spark, f"{output_folder}/{LEDGER}", "day")
     day = day_of(F.col("ts")).alias("day")
     events = distinct_requests(tracked(requests), "client_id", "ts", "path", day)
-    new = record_requests(VersionedTable(spark, f"{output_folder}/{LEDGER}", "day"), events, batch)
+    days = record_requests(ledger, events, batch)
+    new = ledger.read(days).where(F.col("batch") == batch)
     new = new.withColumns({"entry": in_request_order("path"), "exit": in_request_order("path")})
-    with cached(slot_spans(new, "client_id", "ts", gap, **_ENDS)) as spans:
-        if sessions.exists:
-            _merge_into(sessions, spans, finishing(sessions, batch))
-        else:
-            sessions.append(_whole_sessions(spans), finishing(sessions, batch))
+    spans = slot_spans(new, "client_id", "ts", gap, **_ENDS)
+
+    end_days = _end_days_in_reach(sessions, days, gap)
+    if end_days:
+        spans = spans.unionByName(sessions.read(end_days).drop("end_day"))
+    merged = merge_spans(spans, "client_id", **_ENDS)
+    merged = merged.withColumn("end_day", day_of(F.col("session_end")))
+    sessions.restate(merged, end_days, finishing(sessions, batch))
 
 
 def stored_sessions(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -57,24 +62,13 @@ def stored_sessions(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
-def _merge_into(sessions: VersionedTable, spans: DataFrame, notes: dict) -> None:
-    # A stored session can only change if it ends at or after a new request of its client.
-    (first_day,) = spans.agg(F.min(day_of(F.col("session_start")))).first()
-    days = [day for day in sessions.partitions if first_day and date.fromisoformat(day) >= first_day]
-    reach = spans.groupBy("client_id").agg(
-        F.min("session_start").alias("new_from"), F.max("session_end").alias("new_to")
+def _end_days_in_reach(sessions: VersionedTable, days: list[str], gap: timedelta) -> list[str]:
+    """The partitions with a session that a request on one of ``days`` could join."""
+    later = [end_day for end_day in sessions.partitions if days and end_day >= min(days)]
+    if not later:
+        return []
+    first_day = day_of(F.col("session_start") - interval(gap))
+    in_reach = F.exists(
+        F.lit(days).cast("array<date>"), lambda day: day.between(first_day, F.col("end_day"))
     )
-    in_reach = F.expr("(session_end >= new_from AND session_start <= new_to) IS TRUE")
-    recent = sessions.read(days).join(reach, "client_id", "left")
-    replaced = recent.where(in_reach).drop("new_from", "new_to")
-    untouched = recent.where(~in_reach).drop("new_from", "new_to")
-
-    with cached(_whole_sessions(spans.unionByName(replaced.drop("end_day")))) as merged:
-        changed_days = sessions.partitions_of(merged.unionByName(replaced))
-        kept = untouched.where(F.col("end_day").cast("string").isin(changed_days))
-        sessions.restate(merged.unionByName(kept), changed_days, notes)
-
-
-def _whole_sessions(spans: DataFrame) -> DataFrame:
-    merged = merge_spans(spans, "client_id", **_ENDS)
-    return merged.withColumn("end_day", day_of(F.col("session_end")))
+    return sessions.partitions_of(sessions.read(later).where(in_reach))

@@ -1,28 +1,30 @@
 """Forecasting the site's hourly traffic."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, moment, slot_number, slot_start
+from footfall.functions.times import HOUR, WEEK, moment, slot_number, slot_start
 from footfall.sources.scratch import checkpoint
 
 
-def forecast_traffic(requests: DataFrame, cutoff: datetime, n_hours: int = 168) -> DataFrame:
+def forecast_traffic(
+    requests: DataFrame, cutoff: datetime, horizon: timedelta = WEEK, history: timedelta = 8 * WEEK
+) -> DataFrame:
     """The ``forecast`` and the real ``n_actual`` requests for each hour from ``cutoff`` on.
 
     The forecast is the usual traffic of that hour of the day times the usual factor of that
-    weekday, both from before the cut-off. Medians keep rushes and outages out of them.
+    weekday, both from the ``history`` before the cut-off. Medians keep rushes and outages out.
     """
     hour = F.col("hour")
     first_hour = slot_number(moment(cutoff), HOUR)
     counts = checkpoint(
-        requests.where("ts IS NOT NULL")
+        requests.where(F.col("ts").between(moment(cutoff - history), moment(cutoff + horizon)))
         .groupBy(slot_number(F.col("ts"), HOUR).alias("hour"))
         .agg(F.count_distinct("request_id").alias("n_actual"))
     )
-    all_hours = F.sequence(F.least(F.min(hour), first_hour), first_hour + n_hours - 1)
+    all_hours = F.sequence(F.least(F.min(hour), first_hour), first_hour + horizon // HOUR - 1)
     hours = (
         counts.agg(all_hours.alias("hours"))
         .select(F.explode("hours").alias("hour"))

@@ -159,7 +159,7 @@ def _sample_cuts(df: DataFrame, position: Column) -> tuple[Column, int]:
     cuts = F.filter(in_order, lambda _, i: (i > 0) & (i % step == 0))
     text, n_cuts = sample.agg(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
     cuts_type = ArrayType(sample.schema["position"].dataType)
-    return F.from_json(F.lit(text), cuts_type, _EXACT_TIMES), n_cuts + 1
+    return F.sort_array(F.from_json(F.lit(text), cuts_type, _EXACT_TIMES)), n_cuts + 1
 
 
 def _latest_end(slices: WindowSpec) -> Column:

@@ -3,32 +3,39 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of, monday_of
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import tracked
+from footfall.sources.scratch import checkpoint
+
+_TASK_GROUPS = 512
 
 
 def latency_quantiles(
     requests: DataFrame,
     routes: DataFrame,
     permilles: Sequence[int] = (500, 900, 950, 990, 999),
-    rank_error: float = 0.0002,
+    sketch_size: int = 16_384,
 ) -> DataFrame:
-    """Response-time quantiles per handler, counting every row, copies too.
+    """Response-time quantiles per handler from KLL sketches, counting every row, copies too.
 
-    Each is a duration that occurred, off in rank by at most ``rank_error`` of the handler's rows.
+    Each is a duration that occurred. At the default size, its rank is off by about a ten-thousandth
+    of the handler's rows.
     """
-    shares = [permille / 1000 for permille in permilles]
-    quantiles = F.percentile_approx("duration_ms", shares, math.ceil(1 / rank_error))
-    by_permille = F.map_from_arrays(F.lit(list(permilles)), "quantiles")
+    shares = F.lit([permille / 1000 for permille in permilles])
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", shares).cast("array<int>")
+    by_permille = F.map_from_arrays(F.lit(list(permilles)), quantiles)
     return (
         with_handler(requests.where("duration_ms IS NOT NULL"), routes)
+        .groupBy("handler", _task_group())
+        .agg(F.kll_sketch_agg_bigint("duration_ms", sketch_size).alias("sketch"))
         .groupBy("handler")
-        .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-        .select("*", F.explode(by_permille).alias("permille", "approx_ms"))
+        .agg(F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_bigint("sketch"))
+        .select("handler", "n_values", F.explode(by_permille).alias("permille", "approx_ms"))
         .select("handler", "permille", "n_values", "approx_ms")
     )
 
@@ -36,22 +43,27 @@ def latency_quantiles(
 def heavy_addresses(requests: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """The network addresses that send at least ``share`` of all rows, copies too.
 
-    A frequent-items summary of fixed size keeps every count within ``error`` of all rows. So no
-    such address is missed, and none below ``share - error`` is reported.
+    Frequent-items summaries of fixed size keep every count within half of ``error`` of all rows.
+    So no such address is missed, and none below ``share - error`` is reported.
     """
     if not 0 < error < share <= 1:
         raise ValueError("error must be above 0 and below share")
-    # The summary is off by less than 3.5 / counters of the rows, which is under half the error.
-    counters = math.ceil(8 / error)
-    most = math.ceil(1 / (share - error))
-    heaviest = F.call_function("approx_top_k", F.col("ip"), F.lit(most), F.lit(max(counters, most)))
-    return (
+    # A summary miscounts by under 2.7 / counters of its rows, and what it leaves out has 1 / counters.
+    counters = F.lit(math.ceil(8 / error))
+    frequent = F.call_function("approx_top_k", F.col("ip"), counters, counters)
+    # The number of all rows travels with the counts, as that of the null address.
+    all_rows = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    counts = (
         requests.where("ip IS NOT NULL")
-        .agg(F.count("*").alias("n_rows"), heaviest.alias("heaviest"))
-        .select("n_rows", F.inline("heaviest"))
-        .where(F.col("count") >= (share - error / 2) * F.col("n_rows"))
-        .select(F.col("item").alias("ip"), F.col("count").alias("approx_requests"))
+        .groupBy(_task_group())
+        .agg(F.array_append(frequent, all_rows).alias("counts"))
+        .select(F.inline("counts").alias("ip", "count"))
+        .groupBy("ip")
+        .agg(F.sum("count").alias("approx_requests"))
     )
+    counts = checkpoint(counts)
+    (n_rows,) = counts.where("ip IS NULL").agg(F.sum("approx_requests")).first()
+    return counts.dropna().where(F.col("approx_requests") >= (share - error / 2) * (n_rows or 0))
 
 
 def daily_client_sketches(requests: DataFrame, routes: DataFrame, log2_size: int = 14) -> DataFrame:
@@ -76,3 +88,8 @@ def clients_by_period(sketches: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start", "handler")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_clients"))
     )
+
+
+def _task_group() -> Column:
+    """Groups the reading tasks, so that no single task has to merge the summaries of all."""
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")

@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import session_settings
+
+# Without this, Spark neither merges small partitions nor splits hot ones in a plan that it caches.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -47,7 +52,8 @@ def spill(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions of a ``with`` block. Lost parts are computed again."""
-    df.persist()
+    with session_settings(df.sparkSession, {_ADAPT_CACHED_PLANS: True}):
+        df.persist()
     try:
         yield df
     finally:

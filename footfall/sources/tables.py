@@ -45,8 +45,8 @@ def save_table(
     """Write ``df`` to ``ROOT/NAME.parquet``.
 
     If the table exists, ``mode="error"`` fails and leaves it intact, ``"overwrite"`` replaces it
-    and ``"append"`` adds rows of the same columns and partitioning. Rows are rebalanced by the
-    partition columns, so a large partition is written by many tasks and a small one by few.
+    and ``"append"`` adds rows of the same columns and partitioning. Nothing is shuffled: every
+    task writes its own rows, so a partition with most of the table is written by all of them.
     Folder names can't tell the empty string from null: partition by other types if that matters.
     """
     if mode not in _MODES:
@@ -59,8 +59,7 @@ def save_table(
         if columns != dict(df.dtypes) or partitioned_by != partition_by:
             raise ValueError(f"{name} has the columns {columns}, partitioned by {partitioned_by}")
 
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(folder.path)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(folder.path)
     if not folder.has(_LAYOUT_FILE):
         layout = {"schema": df.schema.jsonValue(), "partition_by": partition_by}
         folder.publish_text(_LAYOUT_FILE, json.dumps(layout))

@@ -12,6 +12,7 @@ touches, and nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
@@ -44,9 +45,8 @@ class VersionedTable:
         self._schema: StructType | None = None
         self._commits: dict[str, list[str]] = {}
         self._log = Folder(spark, f"{self.path}/_versions")
-        versions = [int(name[:-5]) for name in self._log.names() if name.endswith(".json")]
-        if versions:
-            self._load(max(versions))
+        if latest := self._latest_version():
+            self._load(latest)
 
     @property
     def exists(self) -> bool:
@@ -82,17 +82,21 @@ class VersionedTable:
         """Add ``rows``."""
         self.restate(rows, [], notes)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Add the rows whose ``key`` isn't stored yet, so that repeating the call adds nothing.
 
-        A key must always fall into the same partition, since only the partitions of ``rows`` are
-        searched, and only their key columns are read.
+        Returns the partitions of all ``rows``. Only those are searched, and only their key columns
+        are read, so a key must always fall into the same partition.
         """
         if not self._commits:
-            return self.append(rows)
+            self.append(rows)
+            return self.partitions
         with cached(rows):
             if touched := self.partitions_of(rows):
-                self.append(_without_keys(rows, self.read(touched), key))
+                # Narrowing the stored side first lets Spark broadcast a small batch to it.
+                known = _match_keys(self.read(touched), rows, key, "left_semi")
+                self.append(_match_keys(rows, known, key, "left_anti"))
+        return touched
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have the same ``key`` and partition."""
@@ -101,7 +105,7 @@ class VersionedTable:
         with cached(rows):
             touched = self.partitions_of(rows)
             if touched or notes:
-                others = _without_keys(self.read(touched), rows, key)
+                others = _match_keys(self.read(touched), rows, key, "left_anti")
                 self.restate(others.unionByName(rows), touched, notes)
 
     def restate(
@@ -125,7 +129,7 @@ class VersionedTable:
             "commits": commits,
             "notes": notes,
         }
-        self._log.publish_text(f"{self.version + 1:06d}.json", json.dumps(state, sort_keys=True))
+        self._log.publish_text(_version_file(self.version + 1), json.dumps(state, sort_keys=True))
         self._load(self.version + 1)
 
     def compact(self) -> None:
@@ -140,8 +144,15 @@ class VersionedTable:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{n}" for n in names if n.startswith("commit=") and n not in used]
 
+    def _latest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many versions to list for every batch."""
+        beyond = 1
+        while self._log.has(_version_file(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._log.has(_version_file(n)))
+
     def _load(self, version: int) -> None:
-        state = json.loads(self._log.read_text(f"{version:06d}.json"))
+        state = json.loads(self._log.read_text(_version_file(version)))
         self.version = version
         self.partition_by = state["partition_by"]
         self.notes = state["notes"]
@@ -167,11 +178,15 @@ class VersionedTable:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def _version_file(version: int) -> str:
+    return f"{version:06d}.json"
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def _match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
     same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(keys, same, "left_anti")
+    return rows.join(keys, same, how)

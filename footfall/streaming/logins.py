@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import MINUTE, day_of, epoch_micros, from_epoch_micros, from_instant, interval
+from footfall.functions.times import MINUTE, day_of, from_instant, interval
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.copies import distinct_requests
 from footfall.defaults import LOGIN_LIFETIME
@@ -79,26 +79,24 @@ def attach_batch(
 ) -> None:
     """One step of :func:`start_attaching_logins`.
 
-    The logins that may still be needed are kept in the table ``current_logins`` and not in
-    per-client stream state, so a client with most of a batch is still spread over many tasks.
-    Requests are stored before logins are forgotten, which makes a replay harmless at any point.
+    Logins are kept in the table ``current_logins`` and not in per-client stream state, so a client
+    with most of a batch is still spread over many tasks. That table only grows by appends, and a
+    day is dropped from it whole when its last login has expired. Requests are stored before logins
+    are forgotten, which makes a replay harmless at any point.
     """
     spark = requests.sparkSession
-    current = VersionedTable(spark, f"{output_folder}/{CURRENT_LOGINS}")
-    logins = new_logins.unionByName(current.read()) if current.exists else new_logins
+    current = VersionedTable(spark, f"{output_folder}/{CURRENT_LOGINS}", "day")
+    logins = new_logins
+    if current.exists:
+        earlier = current.read().join(requests.select("client_id").distinct(), "client_id", "left_semi")
+        logins = new_logins.unionByName(earlier.drop("day"))
 
+    day = day_of(F.col("ts"))
     attached = attach_login(distinct_requests(requests, "client_id", "ts"), logins, ttl=lifetime)
-    VersionedTable(spark, f"{output_folder}/{REQUEST_LOGINS}", "day").append_new(
-        attached.withColumn("day", day_of(F.col("ts"))), ["request_id"]
-    )
+    stored = VersionedTable(spark, f"{output_folder}/{REQUEST_LOGINS}", "day")
+    stored.append_new(attached.withColumn("day", day), ["request_id"])
 
-    (latest_micros,) = requests.agg(epoch_micros(F.max("ts"))).first()
-    now = from_epoch_micros(F.lit(latest_micros).cast("long"))
-    is_past = F.coalesce(F.col("ts") <= now, F.lit(False))
-    # Of a client's logins up to now only the last can matter again; each later one is its own group.
-    still_needed = (
-        logins.where(~is_past | (now < F.col("ts") + interval(lifetime)))
-        .groupBy("client_id", F.when(~is_past, F.col("login_id")))
-        .agg(F.max(F.struct("ts", "login_id", "account_id")).alias("login"))
-    )
-    current.replace(still_needed.select("client_id", "login.*"))
+    (first_live_day,) = requests.agg(day_of(F.max("ts") - interval(lifetime)).cast("string")).first()
+    expired = [name for name in current.partitions if name < (first_live_day or "")]
+    live = new_logins.withColumn("day", day).where(day.cast("string") >= (first_live_day or ""))
+    current.restate(live, expired)
