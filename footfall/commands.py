@@ -1,6 +1,6 @@
 """The jobs and streams as commands that take folders.
 
-``tables`` is a folder of the site's tables, ``inbox`` one with a subfolder of arriving Parquet files
+``tables`` is a folder of the site's tables, ``inbox`` one with a subfolder of arriving files
 for each streamed table, and ``output`` the folder in which a job keeps its own tables.
 """
 
@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.defaults import LOGIN_LIFETIME, SESSION_GAP
 from footfall.jobs import access_log, login_sessions, passwords, request_log, route_report
 from footfall.jobs.account_history import write_account_history
 from footfall.jobs.asset_check import check_page_assets
@@ -16,7 +17,6 @@ from footfall.jobs.form_intake import take_in_posts
 from footfall.jobs.session_table import update_sessions
 from footfall.jobs.users import UserTable
 from footfall.models.bots import train_bot_classifier
-from footfall.defaults import LOGIN_LIFETIME, SESSION_GAP
 from footfall.sources import VersionedTable, load_table, load_tables
 from footfall.streaming import accounts, logins, posts, requests
 from footfall.streaming.inbox import close_inbox, read_inbox

@@ -67,7 +67,7 @@ def extend_deny_list(
 def deny_list_candidates(
     form_posts: DataFrame, common_values: DataFrame, min_addresses: int = 3
 ) -> DataFrame:
-    """The unlisted passwords that were posted with at least ``min_addresses`` different addresses."""
+    """The unlisted passwords that were posted with ``min_addresses`` or more addresses."""
     word = deny_list_form(F.col("password")).alias("word")
     return (
         distinct_posts(with_password(with_address(form_posts)), "address", word)
@@ -87,6 +87,7 @@ def store_deny_list_filter(common_values: DataFrame, output_folder: str) -> None
 def screen_passwords(form_posts: DataFrame, filter_folder: str) -> DataFrame:
     """``maybe_common`` for each post, from the stored filter alone. No listed word is missed."""
     bloom = load_table(form_posts.sparkSession, filter_folder, DENY_LIST_FILTER)
-    words = distinct_posts(with_password(form_posts), deny_list_form(F.col("password")).alias("word"))
+    word = deny_list_form(F.col("password")).alias("word")
+    words = distinct_posts(with_password(form_posts), word)
     screened = flag_maybe_listed(words, "word", bloom)
     return screened.select("post_id", F.col("maybe_listed").alias("maybe_common"))

@@ -69,7 +69,8 @@ class UserTable:
             *[F.when(~is_delete, F.col(name)).alias(name) for name in EDITED_COLUMNS],
         )
         news = edits.groupBy("account_id").agg(
-            F.max(edit).alias("edit"), F.min(F.when(~is_delete, F.col("edited_at"))).alias("first_set")
+            F.max(edit).alias("edit"),
+            F.min(F.when(~is_delete, F.col("edited_at"))).alias("first_set"),
         )
 
         version = ["last_edited_at", "last_edit_id"]
@@ -100,7 +101,8 @@ class UserTable:
             .join(latest, "account_id", "left")
             .withColumns({"last_login": last_login, "changed": changed})
         )
-        self.table.upsert(updated.where("changed").drop("origin", "latest", "changed"), ["account_id"])
+        moved = updated.where("changed").drop("origin", "latest", "changed")
+        self.table.upsert(moved, ["account_id"])
         return updated.select("account_id", "last_login", "changed")
 
     def register(self, form_posts: DataFrame, common_values: DataFrame) -> None:

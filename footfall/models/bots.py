@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.responses import is_client_error
 from footfall.functions.urls import is_page
-from footfall.models.classifier import area_under_roc, as_vector, fit_classifier, share_of, with_score
+from footfall.models.classifier import (
+    area_under_roc,
+    as_vector,
+    fit_classifier,
+    share_of,
+    with_score,
+)
 from footfall.operators.copies import distinct_requests
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
@@ -20,7 +26,9 @@ MODELS = "bot_models"
 log = logging.getLogger(__name__)
 
 
-def train_bot_classifier(requests: DataFrame, bot_labels: DataFrame, output_folder: str) -> DataFrame:
+def train_bot_classifier(
+    requests: DataFrame, bot_labels: DataFrame, output_folder: str
+) -> DataFrame:
     """Learn from the labels that aren't held out, then write and return the table ``bot_scores``.
 
     It has every client's ``score`` and ``role``: ``train``, ``test`` or ``unlabelled``. Scores come
@@ -29,7 +37,9 @@ def train_bot_classifier(requests: DataFrame, bot_labels: DataFrame, output_fold
     """
     spark = requests.sparkSession
     role = (
-        F.when(F.col("is_bot").isNull(), "unlabelled").when(F.col("holdout"), "test").otherwise("train")
+        F.when(F.col("is_bot").isNull(), "unlabelled")
+        .when(F.col("holdout"), "test")
+        .otherwise("train")
     )
     labelled = client_features(requests).join(bot_labels, "client_id", "left")
     with cached(labelled.withColumn("role", role)) as clients:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, WEEK, moment, slot_number, slot_start
+from footfall.operators.counting import count_ids
 from footfall.sources.scratch import checkpoint
 
 
@@ -19,11 +20,9 @@ def forecast_traffic(
     """
     hour = F.col("hour")
     first_hour = slot_number(moment(cutoff), HOUR)
-    counts = checkpoint(
-        requests.where(F.col("ts").between(moment(cutoff - history), moment(cutoff + horizon)))
-        .groupBy(slot_number(F.col("ts"), HOUR).alias("hour"))
-        .agg(F.count_distinct("request_id").alias("n_actual"))
-    )
+    recent = requests.where(F.col("ts").between(moment(cutoff - history), moment(cutoff + horizon)))
+    recent = recent.withColumn("hour", slot_number(F.col("ts"), HOUR))
+    counts = checkpoint(count_ids(recent, ["hour"], n_actual="request_id"))
     all_hours = F.sequence(F.least(F.min(hour), first_hour), first_hour + horizon // HOUR - 1)
     hours = (
         counts.agg(all_hours.alias("hours"))

@@ -49,7 +49,8 @@ def segment_clients(requests: DataFrame, n_segments: int = 5, seed: int = 1) ->
     points = clients.select("client_id", "n_requests", "n_days", as_vector(scaled))
     # A centre can lose all its clients on the way. That is rare, and another start mends it.
     for start in range(_MAX_STARTS):
-        model = KMeans(k=n_segments, seed=seed + start, tol=0.01, predictionCol="segment").fit(points)
+        learner = KMeans(k=n_segments, seed=seed + start, tol=0.01, predictionCol="segment")
+        model = learner.fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model.transform(points).drop("features")

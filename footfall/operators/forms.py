@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.defaults import LOGIN_FORM
 from footfall.functions.emails import address_of, is_valid_email
 from footfall.functions.text import is_missing, non_empty, strip_space
 from footfall.functions.urlencoded import field_value, has_field
 from footfall.operators.pinning import with_pinned
-from footfall.defaults import LOGIN_FORM
 
 _READERS = {"text": field_value, "checkbox": has_field}
 
@@ -24,7 +24,8 @@ def decode_forms(
     """
     if unknown := set(fields.values()) - set(_READERS):
         raise ValueError(f"unknown kinds of field {sorted(unknown)}; use {sorted(_READERS)}")
-    return df.withColumns({name: _READERS[kind](F.col(body), name) for name, kind in fields.items()})
+    values = {name: _READERS[kind](F.col(body), name) for name, kind in fields.items()}
+    return df.withColumns(values)
 
 
 def with_address(posts: DataFrame) -> DataFrame:

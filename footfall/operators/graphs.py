@@ -50,7 +50,7 @@ def page_rank(
 
 
 def hop_counts(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``depth``, the fewest edges from any ``node`` of ``starts``, for each node that is reached."""
+    """``depth``, the fewest edges from any ``node`` of ``starts``, for each node in reach."""
     depth, own = F.col("depth"), F.col("own")
     nearest = F.min(F.when(own, depth).otherwise(depth + 1)).alias("depth")
     with Network(nodes, edges) as network:
@@ -70,10 +70,10 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     the chain runs into a loop. Every pass doubles the distance covered. Chains that end have a
     suffix of every shorter length, so a pass that ends none leaves only loops.
     """
-    ways = spill(edges.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")))
+    ways = spill(edges.selectExpr("src", "dst", "1L AS hops", "false AS ended"))
     n_open = None
     while True:
-        onward = ways.select(F.col("src").alias("dst"), F.struct("dst", "hops", "ended").alias("on"))
+        onward = ways.select("src", F.struct("dst", "hops", "ended")).toDF("dst", "on")
         longer = lookup_join(ways.where("NOT ended"), onward, "dst").select(
             "src",
             F.coalesce("on.dst", "dst").alias("dst"),
@@ -113,7 +113,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     return ordered.where("src <> dst").distinct()
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.defaults import MAX_SIMILARITY_PERCENT, MIN_PASSWORD_LENGTH
 from footfall.functions.passwords import (
     character_profile,
     deny_list_form,
@@ -14,7 +15,6 @@ from footfall.functions.passwords import (
 )
 from footfall.operators.joins import lookup_join
 from footfall.operators.pinning import with_pinned
-from footfall.defaults import MAX_SIMILARITY_PERCENT, MIN_PASSWORD_LENGTH
 from footfall.tuning import OWNERS_PER_SHARD
 
 
@@ -29,7 +29,7 @@ def flag_all_digits(df: DataFrame, col: str) -> DataFrame:
 
 
 def flag_common(df: DataFrame, col: str, words: DataFrame) -> DataFrame:
-    """Add ``is_common``: the value is a ``word`` of the deny list, ignoring case and outer spaces."""
+    """Add ``is_common``: the value is a listed ``word``, ignoring case and outer spaces."""
     listed = deny_list(words).select(F.col("word").alias("_word"), F.lit(True).alias("_listed"))
     df = lookup_join(df.withColumn("_word", deny_list_form(F.col(col))), listed, "_word")
     is_common = F.when(F.col("_word").isNotNull(), F.col("_listed").isNotNull())
@@ -39,7 +39,7 @@ def flag_common(df: DataFrame, col: str, words: DataFrame) -> DataFrame:
 def flag_similar(
     df: DataFrame, col: str, attributes: Sequence[str], percent: int = MAX_SIMILARITY_PERCENT
 ) -> DataFrame:
-    """Add ``too_similar``: the value resembles one of the row's ``attributes`` or a piece of one."""
+    """Add ``too_similar``: the value resembles one of its ``attributes`` or a piece of one."""
     similar = F.exists(
         likeness_candidates(*map(F.col, attributes)),
         lambda candidate: resembles(F.col("_lower"), candidate, percent),
@@ -72,7 +72,8 @@ def flag_similar_to_owners(
     )
     n_shards = F.coalesce("_shards", F.lit(1))
 
-    texts = owners.select(key, F.explode(likeness_candidates(*map(F.col, attributes))).alias("_text"))
+    candidates = likeness_candidates(*map(F.col, attributes))
+    texts = owners.select(key, F.explode(candidates).alias("_text"))
     texts = lookup_join(texts.distinct(), crowded, key).select(
         F.col(key).alias("_owner"),
         F.pmod(F.hash("_text"), n_shards).alias("_text_shard"),
@@ -97,4 +98,4 @@ def flag_similar_to_owners(
 
 def deny_list(words: DataFrame) -> DataFrame:
     """Each ``word`` of a deny list once, in the form in which it is compared."""
-    return words.dropna(subset="word").select(deny_list_form(F.col("word")).alias("word")).distinct()
+    return words.select(deny_list_form(F.col("word")).alias("word")).dropna().distinct()

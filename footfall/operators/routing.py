@@ -39,7 +39,8 @@ class Router:
     def _first_match(self, path: Column, field: str) -> Column:
         choice = F.when(F.lit(False), None)
         for rule in sorted(self._rules, key=lambda rule: rule.priority):
-            matches = path == rule.pattern if rule.kind == "exact" else path.startswith(rule.pattern)
+            is_exact = rule.kind == "exact"
+            matches = path == rule.pattern if is_exact else path.startswith(rule.pattern)
             choice = choice.when(matches, rule[field])
         return choice.cast(self._routes.schema[field].dataType)
 
@@ -59,7 +60,7 @@ def matching_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:
     """Each row of ``df`` once for every route that matches ``path``, with the struct ``route``.
 
     A path can only start with a pattern by having it as its prefix of that length. So each path
-    offers one prefix for each length that occurs among the patterns, and an equi-join does the rest.
+    offers one prefix for each length among the patterns, and an equi-join does the rest.
     """
     # Patterns with k different lengths take up k * k / 2 characters, so this list stays short.
     prefixes = routes.where(F.col("kind") == "prefix")

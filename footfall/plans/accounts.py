@@ -56,7 +56,8 @@ reach AS (
     SELECT account_id, client_id FROM links
     UNION
     SELECT reach.account_id, onward.client_id
-    FROM reach JOIN links USING (client_id) JOIN links onward ON onward.account_id = links.account_id)
+    FROM reach JOIN links USING (client_id)
+    JOIN links onward ON onward.account_id = links.account_id)
 SELECT reach.account_id, min(links.account_id) AS group_id,
     count(DISTINCT links.account_id) AS n_accounts, count(DISTINCT client_id) AS n_clients
 FROM reach JOIN links USING (client_id) GROUP BY reach.account_id
@@ -68,7 +69,8 @@ def account_register(spark: SparkSession, root: str) -> DataFrame:
     users = _stored_users(spark, root)
     users.register(*load_tables(spark, root, "form_posts", "common_values"))
     registered = users.accounts().dropna(subset="post_id")
-    return registered.select("account_id", F.col("email").alias("address"), "post_id", "date_joined")
+    address = F.col("email").alias("address")
+    return registered.select("account_id", address, "post_id", "date_joined")
 
 
 ACCOUNT_REGISTER_SQL = f"""
@@ -93,7 +95,8 @@ def account_merge(spark: SparkSession, root: str) -> DataFrame:
     users = _stored_users(spark, root)
     users.merge_edits(load_table(spark, root, "account_edits"))
     names = ["username", "first_name", "last_name", "email"]
-    return users.accounts().select("account_id", *names, "is_staff", "is_active", "date_joined", "origin")
+    rights = ["is_staff", "is_active"]
+    return users.accounts().select("account_id", *names, *rights, "date_joined", "origin")
 
 
 ACCOUNT_MERGE_SQL = f"""
@@ -103,7 +106,8 @@ FROM accounts ANTI JOIN account_edits USING (account_id)
 UNION ALL
 SELECT e.account_id, e.username, first_name, last_name, e.email, e.is_staff, e.is_active,
     coalesce(date_joined, (
-        SELECT min(edited_at) FROM account_edits WHERE account_id = e.account_id AND op <> 'delete')),
+        SELECT min(edited_at) FROM account_edits
+        WHERE account_id = e.account_id AND op <> 'delete')),
     CASE WHEN a.account_id IS NULL THEN 'inserted' ELSE 'updated' END
 FROM {sql.LAST_EDITS} e LEFT JOIN accounts a ON a.account_id = e.account_id WHERE op <> 'delete'
 """
@@ -143,7 +147,8 @@ changes AS (
         lag(state) OVER (PARTITION BY account_id ORDER BY edited_at NULLS FIRST, edit_id)),
 stretches AS (
     SELECT *, count(state) OVER history AS version, lead(edited_at) OVER history AS valid_to
-    FROM changes WINDOW history AS (PARTITION BY account_id ORDER BY edited_at NULLS FIRST, edit_id))
+    FROM changes
+    WINDOW history AS (PARTITION BY account_id ORDER BY edited_at NULLS FIRST, edit_id))
 SELECT account_id, version::INT AS version, edited_at AS valid_from, valid_to, state.*
 FROM stretches WHERE state IS NOT NULL
 """
@@ -159,7 +164,8 @@ def login_session_expiry(spark: SparkSession, root: str, as_of: datetime = PURGE
 
 LOGIN_SESSION_EXPIRY_SQL = f"""
 FROM (
-    SELECT DISTINCT ON (client_id) client_id, login_id, account_id, ts + INTERVAL 14 DAY AS expires_at
+    SELECT DISTINCT ON (client_id)
+        client_id, login_id, account_id, ts + INTERVAL 14 DAY AS expires_at
     FROM logins WHERE succeeded AND client_id IS NOT NULL AND ts <= TIMESTAMP '{PURGE_TIME}'
     ORDER BY ts DESC, login_id DESC)
 WHERE expires_at > TIMESTAMP '{PURGE_TIME}'

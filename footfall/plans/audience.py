@@ -13,10 +13,12 @@ def active_clients(spark: SparkSession, root: str) -> DataFrame:
 
 ACTIVE_CLIENTS_SQL = """
 WITH seen AS (
-    SELECT DISTINCT client_id, ts::DATE AS seen_on, min(ts::DATE) OVER (PARTITION BY client_id) AS since
+    SELECT DISTINCT client_id, ts::DATE AS seen_on,
+        min(ts::DATE) OVER (PARTITION BY client_id) AS since
     FROM requests WHERE client_id IS NOT NULL AND ts IS NOT NULL),
 days AS (
-    SELECT unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS day FROM seen)
+    SELECT unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS day
+    FROM seen)
 SELECT day, count(DISTINCT client_id) FILTER (seen_on = day) AS n_day,
     count(DISTINCT client_id) FILTER (seen_on > day - 7) AS n_7_days,
     count(DISTINCT client_id) AS n_28_days,
@@ -35,7 +37,8 @@ WITH weeks AS (
     SELECT DISTINCT client_id, date_trunc('week', ts)::DATE AS week
     FROM requests WHERE client_id IS NOT NULL AND ts IS NOT NULL),
 cohorts AS (
-    SELECT client_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    SELECT client_id, min(week) AS cohort_week,
+        count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM weeks GROUP BY client_id)
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, count(*) AS n_active,
     cohort_size, count(*) / cohort_size AS retention

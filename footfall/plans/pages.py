@@ -40,7 +40,8 @@ WITH forms AS (
         SELECT page_id, regexp_extract_all(html, '(?is)<form(?:[\s=/][^>]*)?>.*?</form>') AS found
         FROM site_pages)),
 inputs AS (
-    SELECT page_id, form_pos, head, unnest(found) AS tag, unnest(range(len(found)))::INT AS field_pos
+    SELECT page_id, form_pos, head,
+        unnest(found) AS tag, unnest(range(len(found)))::INT AS field_pos
     FROM (
         SELECT *, form[:instr(form, '>')] AS head,
             regexp_extract_all(form[length(head) + 1:-8], '(?i)<input(?:[\s=/][^>]*)?>') AS found
@@ -54,6 +55,22 @@ FROM inputs
 """
 
 
+def form_problems(spark: SparkSession, root: str) -> DataFrame:
+    """The forms on current pages that lack a token or put a password at risk."""
+    return pages.form_problems(load_table(spark, root, "site_pages"))
+
+
+FORM_PROBLEMS_SQL = f"""
+WITH fields AS (FROM ({PAGE_FORM_FIELDS_SQL}) JOIN {sql.CURRENT_PAGES} USING (page_id)),
+tokens AS (FROM fields WHERE field_type = 'hidden' AND field_name ILIKE '%token%'),
+passwords AS (FROM fields WHERE field_type = 'password')
+SELECT url, form_pos, 'no_token' AS problem
+FROM fields ANTI JOIN tokens USING (url, form_pos) WHERE form_method = 'POST'
+UNION SELECT url, form_pos, 'password_in_url' FROM passwords WHERE form_method <> 'POST'
+UNION SELECT url, form_pos, 'optional_password' FROM passwords WHERE NOT required
+"""
+
+
 def page_asset_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether the static files that each current page refers to exist."""
     tables = load_tables(spark, root, "site_pages", "static_files")
@@ -70,6 +87,22 @@ WHERE asset_path LIKE '%/static/%'
 """
 
 
+def page_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The static files and bytes that a first visit to each current page has to load."""
+    return pages.page_weights(*load_tables(spark, root, "site_pages", "static_files"))
+
+
+PAGE_WEIGHTS_SQL = f"""
+SELECT url, count(*) AS n_files, sum(size)::BIGINT AS total_bytes,
+    first(asset_path ORDER BY size DESC, asset_path) AS heaviest_file
+FROM (
+    SELECT url, asset_path, max(size_bytes) AS size
+    FROM ({PAGE_ASSET_CHECK_SQL}) JOIN static_files ON asset_path = '/static/' || file_path
+    GROUP BY ALL)
+GROUP BY url
+"""
+
+
 def broken_links(spark: SparkSession, root: str) -> DataFrame:
     """The internal link targets that no route serves or whose latest fetch failed."""
     return pages.broken_links(*load_tables(spark, root, "site_pages", "routes"))
@@ -122,7 +155,8 @@ def click_depth(spark: SparkSession, root: str) -> DataFrame:
 CLICK_DEPTH_SQL = f"""
 WITH RECURSIVE edges AS MATERIALIZED ({LINK_GRAPH_SQL}),
 reached (url, depth) USING KEY (url) AS (
-    SELECT DISTINCT url, 0 FROM site_pages WHERE url IN ({sql.origin("url")}, {sql.origin("url")} || '/')
+    SELECT DISTINCT url, 0 FROM site_pages
+    WHERE url IN ({sql.origin("url")}, {sql.origin("url")} || '/')
     UNION ALL
     SELECT DISTINCT dst, depth + 1 FROM reached JOIN edges ON src = url
     WHERE dst NOT IN (SELECT url FROM recurring.reached))
@@ -145,7 +179,8 @@ walks AS (
     SELECT walks.url, target, list_append(passed, here) FROM walks JOIN pages ON pages.url = here
     WHERE target IS NOT NULL AND NOT list_contains(passed, here)),
 ends AS (
-    SELECT DISTINCT ON (url) *, list_contains(passed, here) AS loops FROM walks ORDER BY len(passed) DESC)
+    SELECT DISTINCT ON (url) *, list_contains(passed, here) AS loops
+    FROM walks ORDER BY len(passed) DESC)
 SELECT ends.url,
     CASE WHEN loops THEN 'loop' WHEN pages.url IS NULL THEN 'not_fetched'
         WHEN status BETWEEN 200 AND 299 THEN 'ok' ELSE 'dead' END AS verdict,

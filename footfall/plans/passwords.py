@@ -64,12 +64,14 @@ def password_policy_audit(spark: SparkSession, root: str) -> DataFrame:
 
 PASSWORD_POLICY_AUDIT_SQL = f"""
 WITH owners AS (
-    SELECT {sql.address("email")} AS address, flatten(list([username, first_name, last_name])) AS names
+    SELECT {sql.address("email")} AS address,
+        flatten(list([username, first_name, last_name])) AS names
     FROM accounts GROUP BY ALL)
 SELECT *, NOT (too_short OR all_digits OR is_common OR too_similar) AS passes
 FROM (
     SELECT post_id, length(password) < 8 AS too_short,
-        regexp_full_match(password, '[0-9]+') AS all_digits, {sql.is_common("password")} AS is_common,
+        regexp_full_match(password, '[0-9]+') AS all_digits,
+        {sql.is_common("password")} AS is_common,
         {sql.resembles_any("password", "list_append(names, email)")} AS too_similar
     FROM {sql.POSTS} LEFT JOIN owners USING (address))
 """

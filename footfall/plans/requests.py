@@ -100,7 +100,8 @@ def request_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """What the site makes of each request: host check, route, template and login."""
     folder = scratch_folder(spark, "dispatch")
     request_log.dispatch_request_log(spark, root, folder)
-    allowed, refused = load_tables(spark, folder, request_log.DISPATCHED, request_log.HOST_QUARANTINE)
+    allowed = load_table(spark, folder, request_log.DISPATCHED)
+    refused = load_table(spark, folder, request_log.HOST_QUARANTINE)
     columns = ["request_id", "outcome", "handler", "template", "login_id"]
     return allowed.select(columns).union(refused.select(columns))
 
@@ -140,7 +141,8 @@ parsed AS (
         code::INT AS status, nullif(size, '-')::BIGINT AS bytes_sent
     FROM matched WHERE ts >= TIMESTAMP '0001-01-01')
 SELECT line_id,
-    CASE WHEN ts IS NOT NULL THEN 'parsed' WHEN line <> '' THEN 'malformed' ELSE 'blank' END AS verdict,
+    CASE WHEN ts IS NOT NULL THEN 'parsed' WHEN line <> '' THEN 'malformed'
+        ELSE 'blank' END AS verdict,
     ts, http_method, path, query_string, status, bytes_sent
 FROM cleaned LEFT JOIN parsed USING (line_id)
 """

@@ -37,7 +37,8 @@ def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
 FAILED_LOGIN_BURSTS_SQL = """
 WITH attempts AS (
     SELECT *,
-        (NOT lag(succeeded) OVER w AND ts - lag(ts) OVER w <= INTERVAL 10 MINUTE) IS NOT TRUE AS begins,
+        (NOT lag(succeeded) OVER w AND ts - lag(ts) OVER w <= INTERVAL 10 MINUTE)
+            IS NOT TRUE AS begins,
         (lead(succeeded) OVER w AND lead(ts) OVER w - ts <= INTERVAL 10 MINUTE) IS TRUE AS gets_in
     FROM logins WHERE account_id IS NOT NULL AND ts IS NOT NULL
     WINDOW w AS (PARTITION BY account_id ORDER BY ts, login_id)),
@@ -53,7 +54,8 @@ FROM failures GROUP BY account_id, run HAVING count(*) >= 5
 
 def credential_stuffing(spark: SparkSession, root: str) -> DataFrame:
     """The network addresses that tried ten or more e-mail addresses in a day."""
-    return security.credential_stuffing(*load_tables(spark, root, "form_posts", "requests", "logins"))
+    tables = load_tables(spark, root, "form_posts", "requests", "logins")
+    return security.credential_stuffing(*tables)
 
 
 CREDENTIAL_STUFFING_SQL = f"""
@@ -65,6 +67,21 @@ WHERE p.ts IS NOT NULL AND ip IS NOT NULL GROUP BY day, ip HAVING n_addresses >=
 """
 
 
+def leaked_passwords(spark: SparkSession, root: str) -> DataFrame:
+    """The addresses that stood in a requested URL together with a password."""
+    return security.leaked_passwords(*load_tables(spark, root, "requests", "accounts"))
+
+
+LEAKED_PASSWORDS_SQL = f"""
+WITH queries AS (SELECT ts, query_string AS body FROM {sql.REQUESTS}),
+owners AS (SELECT {sql.address("email")} AS owned, is_staff FROM accounts)
+SELECT address, count(*) AS n_requests, max(ts) AS last_leaked,
+    (SELECT count(*) FROM owners WHERE owned = address) AS n_accounts,
+    (SELECT count(*) FROM owners WHERE owned = address AND is_staff) AS n_staff
+FROM {sql.decoded_posts("queries")} WHERE password <> '' AND address IS NOT NULL GROUP BY address
+"""
+
+
 def request_rate_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Each network address's busiest minute, and its requests above 20 a minute."""
     return security.request_rate_peaks(load_table(spark, root, "requests"))
@@ -75,7 +92,8 @@ SELECT ip, count(*) AS n_requests, max(rate) AS peak_rate,
     first(ts ORDER BY rate DESC, ts) AS peak_ts, count(*) FILTER (rate > 20) AS n_over
 FROM (
     SELECT ip, ts, count(*) OVER (
-        PARTITION BY ip ORDER BY epoch_us(ts) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS rate
+        PARTITION BY ip ORDER BY epoch_us(ts)
+        RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS rate
     FROM {sql.REQUESTS} WHERE ip IS NOT NULL AND ts IS NOT NULL)
 GROUP BY ip
 """

@@ -34,7 +34,8 @@ def is_routed(path: str) -> str:
 
 def route_field(path: str, name: str) -> str:
     """A column of the first route that matches ``path``."""
-    return f"(SELECT routes.{name} FROM routes WHERE {route_matches(path)} ORDER BY priority LIMIT 1)"
+    matching = f"SELECT routes.{name} FROM routes WHERE {route_matches(path)}"
+    return f"({matching} ORDER BY priority LIMIT 1)"
 
 
 def handled(source: str = REQUESTS) -> str:
@@ -60,7 +61,8 @@ def decoded(value: str) -> str:
     """A URL-encoded ``value`` decoded, or null if it is badly escaped."""
     pieces = f"regexp_extract_all(replace({value}, '+', ' '), '{_ESCAPED_CHARACTER}')"
     return f"""CASE WHEN regexp_full_match({value}, '([^%]|%[0-9A-Fa-f]{{2}})*') THEN coalesce(
-        array_to_string([coalesce(try(url_decode(c)), chr(65533)) FOR c IN {pieces}], ''), '') END"""
+        array_to_string([coalesce(try(url_decode(c)), chr(65533)) FOR c IN {pieces}], ''),
+        '') END"""
 
 
 def field(text: str, name: str) -> str:
@@ -99,7 +101,8 @@ def resembles_any(password: str, attributes: str) -> str:
     shared = f"""list_sum([least(len(string_split({a}, c)), len(string_split(b, c))) - 1
         FOR c IN list_distinct(regexp_extract_all(b, '(?s).'))])"""
     alike = f"b <> '' AND 200 * {shared} >= 70 * (length({a}) + length(b))"
-    return f"CASE WHEN {password} IS NOT NULL THEN len([b FOR b IN {candidates} IF {alike}]) > 0 END"
+    n_alike = f"len([b FOR b IN {candidates} IF {alike}])"
+    return f"CASE WHEN {password} IS NOT NULL THEN {n_alike} > 0 END"
 
 
 def in_sessions(source: str = REQUESTS) -> str:
@@ -117,7 +120,8 @@ def sessions(source: str = REQUESTS) -> str:
     return f"""(
         SELECT client_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
             count(*) AS n_events,
-            first(r ORDER BY ts, request_id) AS first_row, last(r ORDER BY ts, request_id) AS last_row
+            first(r ORDER BY ts, request_id) AS first_row,
+            last(r ORDER BY ts, request_id) AS last_row
         FROM {in_sessions(source)} r GROUP BY client_id, session)"""
 
 
@@ -160,11 +164,13 @@ def links(source: str) -> str:
             SELECT *, {origin("url")} AS origin,
                 lower(split_part(found[2:], '=', 1)) AS attribute, split_part(found, '"', 2) AS ref,
                 split_part(replace(regexp_replace(
-                    ref, '\{{% static ''([^'']*)'' %\}}', '/static/\1', 'g'), '\', '/'), '#', 1) AS tidy
+                    ref, '\{{% static ''([^'']*)'' %\}}', '/static/\1', 'g'
+                ), '\', '/'), '#', 1) AS tidy
             FROM (
                 SELECT page_id, url, unnest(found) AS found, unnest(range(len(found)))::INT AS pos
                 FROM (
-                    SELECT *, regexp_extract_all(html, '\s([hH][rR][eE][fF]|[sS][rR][cC])="[^"]*"') AS found
+                    SELECT *, regexp_extract_all(
+                        html, '\s([hH][rR][eE][fF]|[sS][rR][cC])="[^"]*"') AS found
                     FROM {source}))))"""
 
 

@@ -62,11 +62,13 @@ def top_paths_daily(spark: SparkSession, root: str) -> DataFrame:
 
 TOP_PATHS_DAILY_SQL = f"""
 SELECT day,
-    row_number() OVER (PARTITION BY day ORDER BY n_clients DESC, n_views DESC, path)::INT AS position,
+    row_number() OVER (
+        PARTITION BY day ORDER BY n_clients DESC, n_views DESC, path)::INT AS position,
     path, n_clients, n_views
 FROM (
     SELECT ts::DATE AS day, path, count(DISTINCT client_id) AS n_clients, count(*) AS n_views
-    FROM {sql.PAGE_VIEWS} WHERE ts IS NOT NULL AND http_method = 'GET' AND status = 200 GROUP BY ALL)
+    FROM {sql.PAGE_VIEWS} WHERE ts IS NOT NULL AND http_method = 'GET' AND status = 200
+    GROUP BY ALL)
 QUALIFY position <= 10
 """
 
@@ -121,3 +123,18 @@ FULL JOIN (SELECT *, path[9:] AS file_path FROM {sql.REQUESTS} WHERE path LIKE '
     USING (file_path)
 GROUP BY file_path, shipped.n_apps
 """
+
+
+def log_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the requests that reached the collector late, early or more than once."""
+    return traffic.log_delays(load_table(spark, root, "requests"))
+
+
+LOG_DELAYS_SQL = """
+SELECT ts::DATE AS day, count(DISTINCT request_id) AS n_requests, count(*) - n_requests AS n_copies,
+    count(DISTINCT request_id) FILTER (logged_at < ts) AS n_ahead,
+    count(DISTINCT request_id) FILTER (logged_at > ts + INTERVAL 1 MINUTE) AS n_over_minute,
+    count(DISTINCT request_id) FILTER (logged_at > ts + INTERVAL 1 HOUR) AS n_over_hour,
+    count(DISTINCT request_id) FILTER (logged_at > ts + INTERVAL 1 DAY) AS n_over_day
+FROM requests WHERE ts IS NOT NULL GROUP BY day
+"""

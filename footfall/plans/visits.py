@@ -32,10 +32,12 @@ WITH entries AS (
     FROM {sql.sessions()}),
 credited AS (
     SELECT *, CASE WHEN campaign <> '' THEN 'campaign'
-        WHEN host <> '' AND NOT {sql.is_allowed("host")} THEN 'referral' ELSE 'direct' END AS channel
+        WHEN host <> '' AND NOT {sql.is_allowed("host")} THEN 'referral'
+        ELSE 'direct' END AS channel
     FROM entries)
 SELECT channel,
-    CASE channel WHEN 'campaign' THEN campaign WHEN 'referral' THEN host ELSE 'direct' END AS source,
+    CASE channel WHEN 'campaign' THEN campaign WHEN 'referral' THEN host
+        ELSE 'direct' END AS source,
     count(*) AS n_sessions, sum(n_events)::BIGINT AS n_requests
 FROM credited GROUP BY ALL
 """
@@ -51,7 +53,8 @@ WITH walks AS (
     SELECT list(handler ORDER BY ts, request_id) AS handlers
     FROM {sql.in_sessions(sql.handled(sql.PAGE_VIEWS))} GROUP BY client_id, session),
 moves AS (
-    SELECT unnest(['(start)'] || handlers) AS from_handler, unnest(handlers || ['(end)']) AS to_handler
+    SELECT unnest(['(start)'] || handlers) AS from_handler,
+        unnest(handlers || ['(end)']) AS to_handler
     FROM walks)
 SELECT from_handler, to_handler, count(*) AS n_moves,
     count(*) / sum(count(*)) OVER (PARTITION BY from_handler) AS share
@@ -91,10 +94,12 @@ CONCURRENT_SESSIONS_SQL = f"""
 WITH spans AS (SELECT session_start, session_end FROM {sql.sessions()}),
 openings AS (
     SELECT midnight::DATE AS day, greatest(session_start, midnight) AS instant
-    FROM spans, unnest(range(session_start::DATE::TIMESTAMP, session_end, INTERVAL 1 DAY)) d(midnight)),
+    FROM spans,
+        unnest(range(session_start::DATE::TIMESTAMP, session_end, INTERVAL 1 DAY)) d(midnight)),
 levels AS (
     SELECT *,
-        (SELECT count(*) FROM spans WHERE session_start <= instant AND instant < session_end) AS level
+        (SELECT count(*) FROM spans
+            WHERE session_start <= instant AND instant < session_end) AS level
     FROM openings)
 SELECT day, count(*) AS n_sessions, max(level) AS peak_sessions,
     first(instant ORDER BY level DESC, instant) AS peak_at

@@ -18,7 +18,8 @@ def active_clients(requests: DataFrame) -> DataFrame:
     then stayed away.
     """
     longest = max(_ACTIVE_WINDOWS.values())
-    client_days = tracked(requests).select("client_id", day_of(F.col("ts")).alias("seen")).distinct()
+    seen = day_of(F.col("ts")).alias("seen")
+    client_days = tracked(requests).select("client_id", seen).distinct()
     by_day = Window.partitionBy("client_id").orderBy("seen")
     away = F.least(F.datediff(F.lead("seen").over(by_day), "seen"), F.lit(longest))
     absences = (
@@ -50,7 +51,8 @@ def weekly_retention(requests: DataFrame) -> DataFrame:
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_week"))
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("client_id")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+        .withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "weeks_since")
         .agg(F.count("*").alias("n_active"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("n_active") / F.col("cohort_size"))

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries: one pass over the raw log, and only summaries are shuffled."""
+"""Estimates from mergeable summaries. One pass reads the log, and only summaries are shuffled."""
 
 import math
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def heavy_addresses(requests: DataFrame, share: float = 0.002, error: float = 0.
     """
     if not 0 < error < share <= 1:
         raise ValueError("error must be above 0 and below share")
-    # A summary miscounts by under 2.7 / counters of its rows, and what it leaves out has 1 / counters.
+    # In shares of its rows, a summary miscounts by 2.7 / counters and omits 1 / counters at most.
     counters = F.lit(math.ceil(8 / error))
     frequent = F.call_function("approx_top_k", F.col("ip"), counters, counters)
     # The number of all rows travels with the counts, as that of the null address.

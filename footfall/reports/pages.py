@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.defaults import STATIC_URL
 from footfall.functions.markup import attribute, forms_in, input_tags, opening_tag, quoted_value
 from footfall.functions.urls import path_of, web_host
 from footfall.operators.hosts import flag_allowed
@@ -10,53 +11,91 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.links import internal_links, latest_fetches, page_links
 from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import Router
-from footfall.defaults import STATIC_URL
 
 
-def page_form_fields(site_pages: DataFrame) -> DataFrame:
+def page_form_fields(site_pages: DataFrame, page: str = "page_id") -> DataFrame:
     """The schema of every form on every fetch: one row per input, with the browser's defaults."""
-    method = quoted_value(attribute(opening_tag(F.col("form")), "method"))
-    tag = F.col("tag")
+    form, tag = F.col("form"), F.col("tag")
+    method = F.upper(quoted_value(attribute(opening_tag(form), "method")))
+    field_type = F.lower(quoted_value(attribute(tag, "type")))
+    forms = F.posexplode(forms_in(F.col("html"))).alias("form_pos", "form")
     return (
-        site_pages.select("page_id", F.posexplode(forms_in(F.col("html"))).alias("form_pos", "form"))
-        .withColumn("form_method", F.coalesce(F.upper(method), F.lit("GET")))
-        .select("*", F.posexplode(input_tags(F.col("form"))).alias("field_pos", "tag"))
+        site_pages.select(page, forms)
+        .transform(with_pinned, form_method=F.coalesce(method, F.lit("GET")))
+        .select("*", F.posexplode(input_tags(form)).alias("field_pos", "tag"))
         .select(
-            "page_id",
+            page,
             "form_pos",
             "field_pos",
             "form_method",
             quoted_value(attribute(tag, "name")).alias("field_name"),
-            F.coalesce(F.lower(quoted_value(attribute(tag, "type"))), F.lit("text")).alias("field_type"),
+            F.coalesce(field_type, F.lit("text")).alias("field_type"),
             attribute(tag, "required").isNotNull().alias("required"),
         )
     )
 
 
+def form_problems(site_pages: DataFrame) -> DataFrame:
+    """The forms on current pages that the site would refuse or that put a password at risk.
+
+    The ``problem`` is ``no_token`` for a posted form without a hidden token field, which the site's
+    forgery check turns away; ``password_in_url`` for a password in a form that isn't posted; and
+    ``optional_password`` for a password field that the browser lets through empty.
+    """
+    is_password = F.col("field_type") == "password"
+    is_token = (F.col("field_type") == "hidden") & F.lower("field_name").contains("token")
+    is_posted = F.col("form_method") == "POST"
+    problems = {
+        "no_token": is_posted & (F.count_if(is_token) == 0),
+        "password_in_url": ~is_posted & F.bool_or(is_password),
+        "optional_password": F.bool_or(is_password & ~F.col("required")),
+    }
+    found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
+    return (
+        page_form_fields(latest_fetches(site_pages), page="url")
+        .groupBy("url", "form_pos", "form_method")
+        .agg(found.alias("problems"))
+        .select("url", "form_pos", F.explode("problems").alias("problem"))
+    )
+
+
 def page_assets(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
     """The static files that each current page refers to, and whether they would be served.
 
     An asset is ``found``, ``missing``, or ``misplaced`` if the static prefix stands further down
     its path, as happens to a relative link on a page in a subfolder.
     """
-    asset_path = F.col("asset_path")
-    assets = (
-        internal_links(latest_fetches(site_pages))
-        .transform(with_pinned, asset_path=path_of(F.col("target")))
-        .where(asset_path.contains(STATIC_URL))
-        .groupBy("url", "asset_path")
-        .agg(F.count("*").alias("n_refs"))
-    )
     served = static_files.select(F.concat(F.lit(STATIC_URL), "file_path"), F.lit(True)).distinct()
     verdict = (
         F.when(F.col("served"), "found")
-        .when(asset_path.startswith(STATIC_URL), "missing")
+        .when(F.col("asset_path").startswith(STATIC_URL), "missing")
         .otherwise("misplaced")
     )
-    checked = lookup_join(assets, served.toDF("asset_path", "served"), "asset_path")
+    served = served.toDF("asset_path", "served")
+    checked = lookup_join(_static_refs(site_pages), served, "asset_path")
     return checked.select("url", "asset_path", "n_refs", verdict.alias("verdict"))
 
 
+def page_weights(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
+    """The static files and bytes that a first visit to each current page has to load.
+
+    A file counts once however often the page names it. If two apps ship it, the larger counts.
+    """
+    sizes = static_files.groupBy(F.concat(F.lit(STATIC_URL), "file_path").alias("asset_path")).agg(
+        F.max("size_bytes").alias("size_bytes")
+    )
+    heaviest = F.min(F.struct((-F.col("size_bytes")).alias("lightness"), "asset_path"))
+    return (
+        lookup_join(_static_refs(site_pages), sizes, "asset_path", "inner")
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+            heaviest["asset_path"].alias("heaviest_file"),
+        )
+    )
+
+
 def broken_links(site_pages: DataFrame, routes: DataFrame) -> DataFrame:
     """Internal targets of current pages that are known or bound to fail.
 
@@ -97,3 +136,13 @@ def external_hosts(site_pages: DataFrame, allowed_hosts: DataFrame) -> DataFrame
     )
     flagged = flag_allowed(hosts, "host", allowed_hosts)
     return flagged.where("host IS NOT NULL AND NOT host_allowed").drop("host_allowed")
+
+
+def _static_refs(site_pages: DataFrame) -> DataFrame:
+    return (
+        internal_links(latest_fetches(site_pages))
+        .transform(with_pinned, asset_path=path_of(F.col("target")))
+        .where(F.col("asset_path").contains(STATIC_URL))
+        .groupBy("url", "asset_path")
+        .agg(F.count("*").alias("n_refs"))
+    )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.defaults import LOGIN_URL
 from footfall.functions.emails import address_of, domain_of
 from footfall.operators.copies import distinct_posts
 from footfall.operators.forms import with_address
 from footfall.operators.joins import lookup_join
-from footfall.defaults import LOGIN_URL
 from footfall.sources.scratch import checkpoint
 
 
@@ -72,11 +72,12 @@ def email_domain_typos(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _near_in_length(df: DataFrame, col: str, others: DataFrame, other_col: str) -> DataFrame:
-    """The rows that could be one edit from ``others``; this spares very long junk from being cut."""
+    """The rows that could be one edit from ``others``. Very long junk is then never cut up."""
     length = F.length(other_col)
     lengths = others.select(F.explode(F.array(length - 1, length, length + 1)).alias("_length"))
     measured = df.withColumn("_length", F.length(col))
-    return lookup_join(measured, lengths.dropna().distinct(), "_length", "left_semi").drop("_length")
+    near = lookup_join(measured, lengths.dropna().distinct(), "_length", "left_semi")
+    return near.drop("_length")
 
 
 def _with_gaps(df: DataFrame, col: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.urlencoded import decode_value, pair_name, pair_value
 from footfall.operators.copies import distinct_requests
+from footfall.operators.counting import count_ids
 from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import Router, matching_routes, with_handler
 
@@ -32,12 +33,9 @@ def unmatched_paths(requests: DataFrame, routes: DataFrame) -> DataFrame:
     router = Router(routes)
     path = F.col("path")
     unrouted = router.look_up(requests.where(path.isNotNull()), path, route="priority")
-    paths = (
-        distinct_requests(unrouted.where("route IS NULL"), "path", "client_id")
-        .groupBy("path")
-        .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
-        .withColumn("suggestion", F.lit(None).cast("string"))
-    )
+    unrouted = unrouted.where("route IS NULL")
+    paths = count_ids(unrouted, ["path"], n_requests="request_id", n_clients="client_id")
+    paths = paths.withColumn("suggestion", F.lit(None).cast("string"))
     for fix in (F.concat(path, F.lit("/")), F.regexp_replace(path, r"/\z", ""), F.lower(path)):
         suggestion = F.coalesce("suggestion", F.when(F.col("route").isNotNull(), F.col("fix")))
         paths = router.look_up(paths.withColumn("fix", fix), F.col("fix"), route="priority")
@@ -50,7 +48,7 @@ def route_coverage(requests: DataFrame, routes: DataFrame) -> DataFrame:
 
     ``hidden_by`` is an earlier route that matches every path this one could, whatever the traffic.
     """
-    paths = distinct_requests(requests, "path").groupBy("path").count()
+    paths = count_ids(requests, ["path"], count="request_id")
     paths = Router(routes).look_up(paths, F.col("path"), winner="priority")
     won = F.when(F.col("route.priority") == F.col("winner"), F.col("count"))
     traffic = (

@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.defaults import ADMIN_URL, LOGIN_LIFETIME
+from footfall.functions.emails import address_of
 from footfall.functions.text import non_empty
 from footfall.functions.times import (
     MICROSECOND,
@@ -15,12 +17,13 @@ from footfall.functions.times import (
     interval,
     moment,
 )
+from footfall.functions.urlencoded import field_value
 from footfall.operators.asof import asof_join, attach_login, successful_logins
 from footfall.operators.copies import distinct_posts, distinct_requests, requests_behind
 from footfall.operators.forms import with_address, with_password
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedOrder
-from footfall.defaults import ADMIN_URL, LOGIN_LIFETIME
+from footfall.operators.pinning import with_pinned
 from footfall.sources.scratch import checkpoint
 
 _WINDOWS_PER_STRETCH = 5
@@ -50,8 +53,9 @@ def admin_access_audit(
         (F.col("op") != "delete").alias("present"),
         *rights,
     )
-    exported = accounts.select("account_id", moment(datetime.min), F.lit(None), F.lit(True), *rights)
-    states = edited.distinct().union(exported)
+    since_ever = moment(datetime.min).alias("ts")
+    exported = accounts.select("account_id", since_ever, F.lit(True).alias("present"), *rights)
+    states = edited.distinct().unionByName(exported, allowMissingColumns=True)
     verdict = (
         F.when(F.col("account_id").isNull(), "anonymous")
         .when(F.expr("present IS NOT TRUE"), "no_account")
@@ -119,6 +123,26 @@ def credential_stuffing(
     )
 
 
+def leaked_passwords(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The addresses that stood in a URL together with a password, and the accounts to reset.
+
+    URLs end up in logs, browser histories and referrers. The report never holds the password.
+    """
+    query = F.col("query_string")
+    address = address_of(F.col("email")).alias("address")
+    leaks = (
+        requests.where(query.contains("password="))
+        .where(field_value(query, "password") != "")
+        .transform(with_pinned, email=field_value(query, "email"))
+        .groupBy(address)
+        .agg(F.count_distinct("request_id").alias("n_requests"), F.max("ts").alias("last_leaked"))
+    )
+    owners = accounts.groupBy(address).agg(
+        F.count("*").alias("n_accounts"), F.count_if("is_staff").alias("n_staff")
+    )
+    return leaks.dropna(subset="address").join(owners, "address", "left").fillna(0)
+
+
 def request_rate_peaks(
     requests: DataFrame, limit: int = 20, window: timedelta = MINUTE
 ) -> DataFrame:
@@ -135,7 +159,7 @@ def request_rate_peaks(
         F.count_distinct("request_id").alias("n")
     )
 
-    def stretch_of(micros):
+    def stretch_of(micros: Column) -> Column:
         return micros - F.pmod(micros, F.lit(width * _WINDOWS_PER_STRETCH))
 
     own_stretch = F.col("stretch") == stretch_of(at)
@@ -145,12 +169,13 @@ def request_rate_peaks(
     )
     # Falls sort before rises, which leaves out a request of exactly one window earlier.
     in_order = Window.partitionBy("ip", "stretch").orderBy("at", "change")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = F.array_distinct(F.array(stretch_of(at), stretch_of(at + width)))
     rates = (
         arrivals.withColumn("stretch", F.explode_outer(stretches))
         .repartition("ip", "stretch")
         .select("ip", "stretch", F.inline(rise_and_fall))
-        .withColumn("rate", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("rate", F.sum("change").over(so_far))
         .where("counts")
     )
     highest_and_first = F.struct((-F.col("rate")).alias("depth"), "at")

@@ -1,34 +1,35 @@
 """How much traffic the site gets, when, and how well it is served."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.defaults import STATIC_URL
 from footfall.functions.responses import is_client_error, is_server_error
-from footfall.functions.times import HOUR, day_of, hour_start, interval
+from footfall.functions.times import DAY, HOUR, MINUTE, day_of, hour_start, interval
 from footfall.functions.urls import is_page
 from footfall.operators.copies import distinct_requests
+from footfall.operators.counting import count_ids
 from footfall.operators.hosts import check_hosts
 from footfall.operators.joins import lookup_join
+from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import with_handler
 from footfall.operators.zones import to_local
-from footfall.defaults import STATIC_URL
+
+_DELAY_LIMITS = {"n_over_minute": MINUTE, "n_over_hour": HOUR, "n_over_day": DAY}
 
 
 def route_traffic(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Requests and distinct clients per day and handler, including those that match no route."""
-    return (
-        daily_requests(requests, routes, "client_id")
-        .groupBy("day", "handler")
-        .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
-    )
+    routed = with_handler(_dated(requests), routes)
+    return count_ids(routed, ["day", "handler"], n_requests="request_id", n_clients="client_id")
 
 
 def daily_requests(requests: DataFrame, routes: DataFrame, *columns: str) -> DataFrame:
     """``request_id``, ``day``, ``handler`` and ``columns``, once for each request with a time."""
-    routed = with_handler(requests.where("ts IS NOT NULL"), routes)
-    return distinct_requests(routed, day_of(F.col("ts")).alias("day"), "handler", *columns)
+    return distinct_requests(with_handler(_dated(requests), routes), "day", "handler", *columns)
 
 
 def route_health(
@@ -95,30 +96,24 @@ def traffic_rollup(requests: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
 
 def top_paths_daily(requests: DataFrame, top: int = 10) -> DataFrame:
     """Each day's ``top`` pages by the clients that viewed them; ties go by views, then path."""
-    views = requests.where("ts IS NOT NULL AND http_method = 'GET' AND status = 200")
-    views = views.where(is_page(F.col("path"))).withColumn("day", day_of(F.col("ts")))
+    views = _dated(requests).where("http_method = 'GET' AND status = 200")
+    views = views.where(is_page(F.col("path")))
     ranking = Window.partitionBy("day").orderBy(F.desc("n_clients"), F.desc("n_views"), "path")
     return (
-        distinct_requests(views, "day", "path", "client_id")
-        .groupBy("day", "path")
-        .agg(F.count_distinct("client_id").alias("n_clients"), F.count("*").alias("n_views"))
-        .select("day", F.row_number().over(ranking).alias("position"), "path", "n_clients", "n_views")
+        count_ids(views, ["day", "path"], n_clients="client_id", n_views="request_id")
+        .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
+        .select("day", "position", "path", "n_clients", "n_views")
     )
 
 
 def local_hour_traffic(requests: DataFrame) -> DataFrame:
     """Requests and clients by weekday (1 is Monday) and hour in the visitor's own time zone."""
     zoned = requests.where("ts IS NOT NULL").withColumn("zone", F.coalesce("tz", F.lit("UTC")))
-    return (
-        to_local(distinct_requests(zoned, "zone", "ts", "client_id"), "ts", "zone")
-        .where("zone_known")
-        .groupBy(
-            "zone",
-            (F.weekday("ts_local") + 1).alias("local_weekday"),
-            F.hour("ts_local").alias("local_hour"),
-        )
-        .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
+    clocks = with_pinned(to_local(zoned, "ts", "zone").where("zone_known"), clock=F.col("ts_local"))
+    hours = {"local_weekday": F.weekday("clock") + 1, "local_hour": F.hour("clock")}
+    return count_ids(
+        clocks.withColumns(hours), ["zone", *hours], n_requests="request_id", n_clients="client_id"
     )
 
 
@@ -130,10 +125,9 @@ def error_incidents(requests: DataFrame, min_errors: int = 2, min_percent: int =
     """
     failed = is_server_error(F.col("status"))
     timed = requests.where("ts IS NOT NULL").withColumn("hour", hour_start(F.col("ts")))
+    failed_request = F.when(failed, F.col("request_id"))
     bad_hours = (
-        distinct_requests(timed, "hour", "status")
-        .groupBy("hour")
-        .agg(F.count("*").alias("n_requests"), F.count_if(failed).alias("n_errors"))
+        count_ids(timed, ["hour"], n_requests="request_id", n_errors=failed_request)
         .where(F.col("n_errors") >= min_errors)
         .where(100 * F.col("n_errors") >= min_percent * F.col("n_requests"))
     )
@@ -179,6 +173,32 @@ def static_file_usage(requests: DataFrame, static_files: DataFrame) -> DataFrame
     return files.select("file_path", state.alias("state"), *counts).fillna(0, counts)
 
 
+def log_delays(requests: DataFrame, limits: Mapping[str, timedelta] = _DELAY_LIMITS) -> DataFrame:
+    """How late and how often each day's requests reached the collector.
+
+    This tells which watermark a stream can afford and how long a day's reports keep changing.
+    ``n_copies`` counts deliveries beyond the first, ``n_ahead`` requests that were logged before
+    their own time, and each of ``limits`` those that took longer than that.
+    """
+    delay = F.col("logged_at") - F.col("ts")
+    return (
+        _dated(requests)
+        .groupBy("day", "request_id", delay.alias("delay"))
+        .count()
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.sum(F.col("count") - 1).alias("n_copies"),
+            F.count_if(F.col("delay") < interval(timedelta(0))).alias("n_ahead"),
+            *[F.count_if(F.col("delay") > interval(span)).alias(n) for n, span in limits.items()],
+        )
+    )
+
+
 def total_bytes() -> Column:
     """The aggregate ``total_bytes``: the sum of ``bytes_sent``, with null as 0."""
     return F.sum(F.coalesce("bytes_sent", F.lit(0))).alias("total_bytes")
+
+
+def _dated(requests: DataFrame) -> DataFrame:
+    return requests.where("ts IS NOT NULL").withColumn("day", day_of(F.col("ts")))

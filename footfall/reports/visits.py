@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.defaults import LOGIN_URL, SESSION_GAP
 from footfall.functions.text import non_empty
 from footfall.functions.times import DAY, MICROSECOND, day_of, elapsed, interval
 from footfall.functions.urlencoded import field_value
@@ -15,7 +16,6 @@ from footfall.operators.hosts import flag_allowed
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import in_request_order, request_sessions, tracked
-from footfall.defaults import LOGIN_URL, SESSION_GAP
 from footfall.sources.scratch import checkpoint
 
 SESSION_START = "(start)"
@@ -92,7 +92,8 @@ def route_transitions(
     """
 
     def move(source: Column, target: Column, n_moves: Column) -> Column:
-        return F.struct(source.alias("from_handler"), target.alias("to_handler"), n_moves.alias("n"))
+        ends = (source.alias("from_handler"), target.alias("to_handler"))
+        return F.struct(*ends, n_moves.alias("n"))
 
     before, handler, n = F.col("one_back"), F.col("handler"), F.col("count")
     entries_and_exits = F.array(
@@ -100,6 +101,7 @@ def route_transitions(
         move(handler, F.lit(SESSION_END), n),
         move(before, F.lit(SESSION_END), -n),
     )
+    same_source = Window.partitionBy("from_handler")
     return (
         page_steps(requests, routes, gap)
         .groupBy("one_back", "handler")
@@ -108,7 +110,7 @@ def route_transitions(
         .groupBy("from_handler", "to_handler")
         .agg(F.sum("n").alias("n_moves"))
         .where("n_moves > 0")
-        .withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_handler")))
+        .withColumn("share", F.col("n_moves") / F.sum("n_moves").over(same_source))
     )
 
 
@@ -120,18 +122,20 @@ def login_funnel(requests: DataFrame, logins: DataFrame, gap: timedelta = SESSIO
     """
     at_form = F.col("path") == LOGIN_URL
     opening = F.when(at_form & (F.col("http_method") == "GET"), in_request_order())
+    has_opened = F.col("opened").isNotNull().alias("opened")
     sessions = request_sessions(requests, {"opened": opening}, gap).select(
         "client_id",
         F.coalesce("opened.ts", "session_start").alias("ts"),
         F.col("opened.request_id").alias("event_id"),
         F.lit(False).alias("is_login"),
-        F.struct("session_start", "session_end", F.isnotnull("opened").alias("opened")).alias("begun"),
+        F.struct("session_start", "session_end", has_opened).alias("begun"),
     )
     posts = tracked(requests).where(at_form & (F.col("http_method") == "POST"))
     posts = distinct_requests(posts, "client_id", "ts").select(
         "client_id", "ts", F.col("request_id").alias("event_id"), F.lit(False).alias("is_login")
     )
-    events = posts.union(successful_logins(logins).select("client_id", "ts", "login_id", F.lit(True)))
+    sign_ins = successful_logins(logins).select("client_id", "ts", "login_id", F.lit(True))
+    events = posts.union(sign_ins)
 
     order = SlicedOrder(events, ["client_id"], ["ts", "is_login", "event_id"])
     timeline = sessions.unionByName(events, allowMissingColumns=True)
@@ -160,6 +164,7 @@ def concurrent_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Da
     midnight, so that every day's count starts from zero.
     """
     start, end = F.col("session_start"), F.col("session_end")
+    last_day = day_of(end - interval(MICROSECOND))
     midnight = F.col("day").cast("timestamp_ntz")
     opens_and_closes = F.array(
         F.struct(F.greatest(start, midnight).alias("at"), F.lit(1).alias("step")),
@@ -167,7 +172,7 @@ def concurrent_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Da
     )
     changes = checkpoint(
         request_sessions(requests, gap=gap)
-        .withColumn("day", F.explode(F.sequence(day_of(start), day_of(end - interval(MICROSECOND)))))
+        .withColumn("day", F.explode(F.sequence(day_of(start), last_day)))
         .select("day", F.inline(opens_and_closes))
         .groupBy("day", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_opened"))

@@ -149,7 +149,8 @@ class VersionedTable:
         beyond = 1
         while self._log.has(_version_file(beyond)):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda n: not self._log.has(_version_file(n)))
+        versions = range(1, beyond)
+        return bisect_left(versions, True, key=lambda n: not self._log.has(_version_file(n)))
 
     def _load(self, version: int) -> None:
         state = json.loads(self._log.read_text(_version_file(version)))

@@ -15,7 +15,7 @@ def start_account_merge(
     output_folder: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Merge the streamed edits, in any order, into the table ``users``, which starts as ``accounts``.
+    """Merge edits that arrive in any order into the table ``users``, which starts as ``accounts``.
 
     Each account remembers its newest edit, so late edits, copies and replayed batches do no harm.
     """

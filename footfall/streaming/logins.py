@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.defaults import LOGIN_LIFETIME
 from footfall.functions.times import MINUTE, day_of, from_instant, interval
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.copies import distinct_requests
-from footfall.defaults import LOGIN_LIFETIME
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
 from footfall.streaming.inbox import is_end_marker, start, start_appending, with_event_time
@@ -88,7 +88,8 @@ def attach_batch(
     current = VersionedTable(spark, f"{output_folder}/{CURRENT_LOGINS}", "day")
     logins = new_logins
     if current.exists:
-        earlier = current.read().join(requests.select("client_id").distinct(), "client_id", "left_semi")
+        clients = requests.select("client_id").distinct()
+        earlier = lookup_join(current.read(), clients, "client_id", "left_semi")
         logins = new_logins.unionByName(earlier.drop("day"))
 
     day = day_of(F.col("ts"))
@@ -96,7 +97,8 @@ def attach_batch(
     stored = VersionedTable(spark, f"{output_folder}/{REQUEST_LOGINS}", "day")
     stored.append_new(attached.withColumn("day", day), ["request_id"])
 
-    (first_live_day,) = requests.agg(day_of(F.max("ts") - interval(lifetime)).cast("string")).first()
+    oldest_live = F.max("ts") - interval(lifetime)
+    (first_live_day,) = requests.agg(day_of(oldest_live).cast("string")).first()
     expired = [name for name in current.partitions if name < (first_live_day or "")]
     live = new_logins.withColumn("day", day).where(day.cast("string") >= (first_live_day or ""))
     current.restate(live, expired)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import MINUTE, interval, slot_number
 from footfall.jobs.form_intake import ACCEPTED, take_in_posts
+from footfall.streaming.copies import once_when_settled
 from footfall.streaming.inbox import is_end_marker, start, start_appending, with_event_time
 
 OUTCOMES = "post_outcomes"
@@ -51,7 +52,7 @@ def start_post_outcomes(
     posts = (
         with_event_time(form_posts.where("ts IS NOT NULL"), "posted_at", lateness)
         .select(post_id.alias("post_id"), "posted_at", slot_number(F.col("ts"), slot).alias("slot"))
-        .dropDuplicates(["post_id", "posted_at"])
+        .transform(once_when_settled)
     )
     post_slots = F.sequence(
         slot_number(F.col("ts") - interval(max_wait), slot), slot_number(F.col("ts"), slot)

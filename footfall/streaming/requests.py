@@ -6,16 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.defaults import SESSION_GAP
 from footfall.functions.responses import is_server_error
-from footfall.functions.times import DAY, HOUR, SECOND, day_of, hour_start, interval, monday_of
+from footfall.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    day_of,
+    from_instant,
+    hour_start,
+    interval,
+    monday_of,
+)
 from footfall.operators.copies import distinct_requests
 from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import tracked, watermarked_sessions
 from footfall.reports.traffic import total_bytes
-from footfall.defaults import SESSION_GAP
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
+from footfall.streaming.copies import once_on_arrival, once_when_settled
 from footfall.streaming.inbox import start, start_appending, with_event_time
 
 ROUTED = "routed_requests"
@@ -63,14 +73,15 @@ def start_hourly_traffic(
     left out. That bounds how late a row can be, so the ids that catch copies can be forgotten.
     """
     timely = requests.where(is_timely(max_lag, max_lead))
-    timely = timely.select("request_id", "ts", "path", "status", "bytes_sent")
-    once = with_event_time(timely, "at", max_lag + max_lead + SECOND)
-    once = once.dropDuplicates(["request_id", "at"])
+    timely = with_event_time(timely, "at", max_lag + max_lead + SECOND)
+    once = once_on_arrival(timely.select("request_id", "at", "path", "status", "bytes_sent"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_hourly_counts(with_handler(batch, routes), batch_id, output_folder)
+        routed = with_handler(batch.withColumn("ts", from_instant(F.col("at"))), routes)
+        add_hourly_counts(routed, batch_id, output_folder)
 
-    return start(once.writeStream.foreachBatch(add), output_folder, HOURLY, every)
+    writer = once.writeStream.outputMode("update").foreachBatch(add)
+    return start(writer, output_folder, HOURLY, every)
 
 
 def add_hourly_counts(routed: DataFrame, batch_id: int, output_folder: str) -> None:
@@ -110,7 +121,7 @@ def start_sessions(
     """
     timely = is_timely(max_lag, max_lead=timedelta(0))
     events = with_event_time(tracked(requests).where(timely), "at", max_lag)
-    events = events.select("request_id", "client_id", "at").dropDuplicates(["request_id", "at"])
+    events = once_when_settled(events.select("request_id", "client_id", "at"))
     sessions = watermarked_sessions(events, "client_id", "at", gap)
     return [
         start_appending(sessions, output_folder, SESSIONS, every),

@@ -46,6 +46,7 @@ HOSTS = (
 )
 QUERIES = (
     ["utm_source=Mail", "utm_source=a&utm_source=", "utm_source=5%", "xutm_source=a&utm_source"]
+    + ["email=Ann.Lee%40mail.test&password=x", "email=bo@post.test&password=", "password=x"]
     + ["utm_source=%E9t%C3%A9", "q=a+b&q=a%20b&q=%zz", "=x&&q&q=&r=a=b", "q=%+1", "", None, None]
 )
 REFERRERS = (
@@ -60,8 +61,9 @@ POSTED_EMAILS = (
     + ["x@mail.tes", "x@mmail.test", "x@ma%C3%ADl.tests", "x@mial.test", "a@@b", "a@", "%zz", ""]
 )
 PASSWORDS = (
-    ["PassWord", "+password+", "12345678", "123%0A", "short", "eelnna", "ann.lee%40mail", "Vt-Kw-Jz-9"]
-    + ["Vt-Kw-Jz-9", "m%E1%BA%ADtkh%E1%BA%A9u", "%F0%9F%94%91" * 7, "caf%E9caf%E9", "a=b", "%", "+", ""]
+    ["PassWord", "+password+", "12345678", "123%0A", "short", "eelnna", "ann.lee%40mail"]
+    + ["Vt-Kw-Jz-9", "Vt-Kw-Jz-9", "m%E1%BA%ADtkh%E1%BA%A9u", "%F0%9F%94%91" * 7, "caf%E9caf%E9"]
+    + ["a=b", "%", "+", ""]
 )
 LINES = [
     '[03/Oct/2025 14:05:09] "GET /login?next=%2F?x HTTP/1.1" 200 5120',
@@ -80,16 +82,20 @@ LINES = [
 ]
 URLS = (
     ["https://site.example", "https://site.example/", "http://site.example:8000/", "no-scheme"]
-    + ["https://site.example?x=/y", "https://site.example/docs/a?p=1#top", "https://site.example/docs/"]
+    + ["https://site.example?x=/y", "https://site.example/docs/a?p=1#top"]
+    + ["https://site.example/docs/"]
     + [f"https://site.example/docs/{n}" for n in range(25)]
 )
 REFS = (
-    ["{% static 'a.css' %}", "\\static\\gone.js?v=1", "static/a.css", "//cdn.test/x", "?p=2", "#", ""]
-    + ["HTTPS://CDN.Test.:8443?x", "https://site.example:443/static/a.css", "mailto:a@b", "../up", "/"]
-    + ["/nowhere", "a b&amp;c", "http://m.site.example/", "https://site.example?q=/static/", "http://"]
+    ["{% static 'a.css' %}", "\\static\\gone.js?v=1", "static/a.css", "//cdn.test/x", "?p=2", "#"]
+    + ["", "HTTPS://CDN.Test.:8443?x", "https://site.example:443/static/a.css", "mailto:a@b"]
+    + ["../up", "/", "/nowhere", "a b&amp;c", "http://m.site.example/"]
+    + ["https://site.example?q=/static/", "http://"]
 )
 MARKUP = [
-    '<FORM\nMETHOD="Post"><input data-name="x" NAME="Page" name="late" type="Number" required/></FORM>',
+    '<FORM\nMETHOD="Post"><input data-name="x" NAME="P" name="q" type="Number" required/></FORM>',
+    '<form method="post"><input type="hidden" name="csrf_Token"><input type="password"></form>',
+    '<form><input type="Password" required></form>',
     '<form method=post><form method="put"><input placeholder="not required" type><input></form>',
     "<formula><input name='single' required='' type='x' type=\"late\"><inputs></form>",
     '<form title="a method=\'x\'"><input\tname="" aria-required="true" type=""><input/required>',

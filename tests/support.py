@@ -118,7 +118,9 @@ def stored_text(folder: Path) -> str:
     """Everything that is stored below ``folder``, with Parquet files decoded."""
     files = [path for path in folder.rglob("*") if path.is_file()]
     return " ".join(
-        str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+        str(pq.ParquetFile(path).read().to_pylist())
+        if path.suffix == ".parquet"
+        else str(path.read_bytes())
         for path in files
     )
 

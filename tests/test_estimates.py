@@ -43,7 +43,8 @@ def test_overlapping_batches_give_the_same_sketches(spark, odd_site, tmp_path):
     requests, routes = load_tables(spark, odd_site, "requests", "routes")
     store_client_sketches(requests.where("request_id < 1200"), routes, tmp_path)
     sketches = store_client_sketches(requests.where("request_id > 600"), routes, tmp_path)
-    assert rows(clients_by_period(sketches)) == rows(estimates.approx_route_clients(spark, odd_site))
+    at_once = estimates.approx_route_clients(spark, odd_site)
+    assert rows(clients_by_period(sketches)) == rows(at_once)
 
 
 def test_latency_quantiles_are_within_a_thousandth_in_rank(spark, site):
@@ -55,7 +56,8 @@ def test_latency_quantiles_are_within_a_thousandth_in_rank(spark, site):
     assert len(result) == 5 * len(durations)
     assert result == sorted(result, key=lambda row: (row[0], row[3], row[1]))
     for handler, permille, n, value in result:
-        first, last = bisect_left(durations[handler], value) + 1, bisect_right(durations[handler], value)
+        first = bisect_left(durations[handler], value) + 1
+        last = bisect_right(durations[handler], value)
         slack = 0.001 * n + 1
         assert n == len(durations[handler]) and first <= last
         assert first - slack <= math.ceil(permille * n / 1000) <= last + slack
@@ -98,7 +100,8 @@ def test_deny_list_screen_misses_nothing(spark, site):
 def test_bloom_filter_is_small_and_rarely_wrong(spark, tmp_path, n_words):
     candidates = spark.range(n_words + 50_000).select("id", F.expr("concat('w', id) AS word"))
     words = candidates.where(F.col("id") < n_words)
-    admitted = flag_maybe_listed(candidates, "word", build_filter(words, "word")).where("maybe_listed")
+    bloom = build_filter(words, "word")
+    admitted = flag_maybe_listed(candidates, "word", bloom).where("maybe_listed")
     assert admitted.where(F.col("id") < n_words).count() == n_words
     assert admitted.count() - n_words < 0.01 * 50_000
 

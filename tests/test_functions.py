@@ -102,7 +102,7 @@ def test_normalise_host(spark):
     assert_maps(spark, urls.normalise_host, cases)
 
 
-@pytest.mark.parametrize("url", ["http://h/login", "https://h:8/a/b?x=/y", "http://h", "http://h?q"])
+@pytest.mark.parametrize("url", ["http://h/a", "https://h:8/a/b?x=/y", "http://h", "http://h?q"])
 def test_resolve_ref_agrees_with_urljoin(spark, url):
     refs = ["c", "c/d?e", "/c", "//cdn/x", "?p=1", "", "https://other/x", "mailto:a@b", "a b"]
     resolved = evaluate(spark, lambda ref: urls.resolve_ref(urls.base_of(F.lit(url)), ref), refs)

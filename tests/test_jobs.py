@@ -36,6 +36,12 @@ def in_batches(df, n_batches: int) -> list:
     return [df.sparkSession.createDataFrame(content.take(pick), df.schema) for pick in picks]
 
 
+def posts_of(spark, bodies: list[str]):
+    """A post for each body, each delivered twice."""
+    records = [{"post_id": n, "body": body} for n, body in enumerate(bodies)]
+    return table(spark, "form_posts", records * 2)
+
+
 def test_request_load_keeps_every_value_after_a_stop_and_a_repeat(spark, odd_site, tmp_path):
     requests = load_table(spark, odd_site, "requests")
     landed = tmp_path / "landed"
@@ -81,10 +87,11 @@ def test_dispatch_splits_by_host_and_honours_the_lifetime(spark, odd_site, tmp_p
 
 def test_form_jobs_store_no_password_and_add_nothing_twice(spark, tmp_path):
     bodies = ["email=a%40b&password=Hush1", "email=oops&password=Hush2", '{"password":"Hush3"}']
-    posts = table(spark, "form_posts", [{"post_id": n, "body": b} for n, b in enumerate(bodies)] * 2)
+    posts = posts_of(spark, bodies)
     for _ in range(2):
         form_intake.take_in_posts(posts, tmp_path)
-    passwords.audit_passwords(posts, table(spark, "accounts"), table(spark, "common_values"), tmp_path)
+    accounts, words = table(spark, "accounts"), table(spark, "common_values")
+    passwords.audit_passwords(posts, accounts, words, tmp_path)
 
     accepted, quarantined = load_tables(spark, tmp_path, "accepted_posts", "post_quarantine")
     assert rows(accepted, "post_id", "email") == [(0, "a@b")]
@@ -96,7 +103,7 @@ def test_form_jobs_store_no_password_and_add_nothing_twice(spark, tmp_path):
 def test_extended_deny_list_has_each_word_once_and_no_address(spark, tmp_path):
     typed = [(name, word) for name in "abc" for word in ("Tulip+", "listed")] + [("a", "rare")] * 3
     bodies = [f"email={name}%40mail.test&password={word}" for name, word in typed]
-    posts = table(spark, "form_posts", [{"post_id": n, "body": b} for n, b in enumerate(bodies)])
+    posts = posts_of(spark, bodies)
     words = table(spark, "common_values", [{"word": w} for w in ("Listed", " listed", None)])
     assert rows(passwords.extend_deny_list(posts, words, tmp_path)) == [("tulip", 3, 3)]
     assert rows(load_table(spark, tmp_path, "common_values"), "word") == [("listed",), ("tulip",)]
@@ -104,7 +111,8 @@ def test_extended_deny_list_has_each_word_once_and_no_address(spark, tmp_path):
 
 
 def test_asset_report_holds_what_was_not_found(spark, odd_site, tmp_path):
-    assets = check_page_assets(*load_tables(spark, odd_site, "site_pages", "static_files"), tmp_path)
+    inputs = load_tables(spark, odd_site, "site_pages", "static_files")
+    assets = check_page_assets(*inputs, tmp_path)
     problems = load_table(spark, tmp_path, "asset_problems")
     assert set(rows(problems, "verdict")) == {("missing",), ("misplaced",)}
     assert set(rows(assets.exceptAll(problems), "verdict")) == {("found",)}
@@ -147,7 +155,8 @@ class TestUserTable:
         users().register(*inputs)
         assert rows(users().accounts()) == first
         assert len(first) > accounts.count()
-        assert rows(users().accounts().where("post_id IS NULL"), *accounts.columns) == rows(accounts)
+        old = users().accounts().where("post_id IS NULL")
+        assert rows(old, *accounts.columns) == rows(accounts)
         assert "Vt-Kw-Jz-9" not in stored_text(tmp_path)
 
     def test_last_login_is_stored_and_nothing_else_changes(self, spark, odd_site, accounts, users):
@@ -166,7 +175,8 @@ class TestSessionTable:
     def test_late_requests_extend_move_and_join_sessions(self, spark, tmp_path):
         def deliver(batch, *minutes):
             records = [
-                {"request_id": m, "client_id": 1, "ts": at(minutes=m), "path": f"/{m}"} for m in minutes
+                {"request_id": m, "client_id": 1, "ts": at(minutes=m), "path": f"/{m}"}
+                for m in minutes
             ]
             update_sessions(table(spark, "requests", records), batch, tmp_path)
             return rows(stored_sessions(spark, tmp_path), "entry_path", "exit_path", "n_events")
@@ -178,7 +188,7 @@ class TestSessionTable:
         assert deliver("c under another name", 710) == [("/650", "/740", 4)]
         assert VersionedTable(spark, tmp_path / "sessions").partitions == ["2025-10-02"]
 
-    def test_any_batches_and_a_stop_give_the_sessions_of_the_whole_log(self, spark, odd_site, tmp_path):
+    def test_any_batches_and_a_stop_give_the_same_sessions(self, spark, odd_site, tmp_path):
         batches = dict(zip("ab", in_batches(load_table(spark, odd_site, "requests"), 2)))
         update_sessions(batches["a"], "a", tmp_path)
         with stopping_before_commit("sessions"):
@@ -215,7 +225,9 @@ def test_route_report_restates_only_touched_days(spark, odd_site, tmp_path):
 
 def test_purge_counts_what_it_deletes(spark, tmp_path):
     times = [at(days=-30), at(days=-14), at(days=-14, microseconds=1), NOON, at(microseconds=1)]
-    logins = [{"login_id": n, "client_id": n, "ts": ts, "succeeded": True} for n, ts in enumerate(times)]
+    logins = [
+        {"login_id": n, "client_id": n, "ts": ts, "succeeded": True} for n, ts in enumerate(times)
+    ]
     login_sessions.store_login_sessions(table(spark, "logins", logins), NOON, tmp_path)
     assert [login_sessions.purge_login_sessions(spark, NOON, tmp_path) for _ in range(2)] == [2, 0]
     assert rows(load_table(spark, tmp_path, "login_sessions"), "client_id") == [(2,), (3,)]

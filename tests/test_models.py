@@ -48,7 +48,8 @@ class TestBotClassifier:
         verdicts = [(1, False, False), (2, True, True), (3, None, False), (999, True, False)]
         fields = ("client_id", "is_bot", "holdout")
         labels = table(spark, "bot_labels", [dict(zip(fields, verdict)) for verdict in verdicts])
-        scores = rows(bots.train_bot_classifier(load_table(spark, odd_site, "requests"), labels, tmp_path))
+        requests = load_table(spark, odd_site, "requests")
+        scores = rows(bots.train_bot_classifier(requests, labels, tmp_path))
         assert [role for _, role, _ in scores] == ["train", "test"] + ["unlabelled"] * 28
         assert all(0 <= score <= 1 for _, _, score in scores)
 
@@ -57,15 +58,18 @@ class TestReturnPrediction:
     def test_ranks_returning_clients_without_seeing_the_future(self, spark, sample_site):
         predicted = models.return_prediction(spark, sample_site)
         assert area_under_roc(rows(predicted, "score", "returned")) >= 0.75
-        blind = predict_returns(before_cutoff(load_table(spark, sample_site, "requests")), CUTOFF.date())
+        past = before_cutoff(load_table(spark, sample_site, "requests"))
+        blind = predict_returns(past, CUTOFF.date())
         assert rows(blind, "client_id", "score") == rows(predicted, "client_id", "score")
 
     def test_counts_around_the_cutoff(self, spark, odd_site):
         statement = f"""
             SELECT client_id, count(*) FILTER (ts < '{CUTOFF}') AS n_before,
                 bool_or(ts >= '{CUTOFF}' AND ts < '{CUTOFF + timedelta(days=7)}') AS returned
-            FROM {sql.REQUESTS} WHERE client_id IS NOT NULL GROUP BY client_id HAVING n_before > 0"""
-        assert_matches_sql(models.return_prediction(spark, odd_site).drop("score"), statement, odd_site)
+            FROM {sql.REQUESTS} WHERE client_id IS NOT NULL
+            GROUP BY client_id HAVING n_before > 0"""
+        predicted = models.return_prediction(spark, odd_site)
+        assert_matches_sql(predicted.drop("score"), statement, odd_site)
 
 
 class TestForecast:
@@ -83,13 +87,15 @@ class TestForecast:
     def test_repeats_a_regular_cycle_and_ignores_a_rush(self, spark):
         times = [at(days=day) for day in range(-21, 7) for _ in range(4 if day % 7 == 0 else 2)]
         times += [at(days=-3)] * 100 + [None]
-        requests = table(spark, "requests", [{"request_id": n, "ts": t} for n, t in enumerate(times)] * 2)
+        records = [{"request_id": n, "ts": ts} for n, ts in enumerate(times)]
+        requests = table(spark, "requests", records * 2)
         week = rows(forecast_traffic(requests, NOON))
         assert [forecast for _, _, forecast in week] == [actual for _, actual, _ in week]
         assert sum(actual for _, actual, _ in week) == 16
 
     def test_forecasts_nothing_from_nothing(self, spark, empty_site):
-        assert rows(models.traffic_forecast(spark, empty_site), "n_actual", "forecast") == [(0, 0)] * 168
+        week = models.traffic_forecast(spark, empty_site)
+        assert rows(week, "n_actual", "forecast") == [(0, 0)] * 168
 
 
 class TestSegments:
@@ -98,7 +104,8 @@ class TestSegments:
             SELECT client_id, count(*), count(DISTINCT ts::DATE),
                 count(*) FILTER (path LIKE '/static/%'), count(*) FILTER (http_method = 'POST'),
                 count(*) FILTER (status >= 400)
-            FROM {sql.REQUESTS} WHERE client_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
+            FROM {sql.REQUESTS} WHERE client_id IS NOT NULL AND ts IS NOT NULL
+            GROUP BY client_id ORDER BY client_id"""
         with duckdb_over(sample_site) as connection:
             counts = np.array(connection.sql(statement).fetchall())
         result = np.array(rows(models.client_segments(spark, sample_site)))
@@ -114,7 +121,8 @@ class TestSegments:
         assert (distances.argmin(axis=1) == segments).mean() >= 0.9
 
     def test_clients_that_are_all_alike_share_a_segment(self, spark):
-        requests = table(spark, "requests", [{"request_id": n, "client_id": n, "ts": NOON} for n in range(3)])
+        records = [{"request_id": n, "client_id": n, "ts": NOON} for n in range(3)]
+        requests = table(spark, "requests", records)
         assert rows(segment_clients(requests)) == [(n, 1, 1, 0) for n in range(3)]
 
 
@@ -143,5 +151,7 @@ class TestLoginAnomalies:
 
     def test_every_successful_sign_in_gets_one_score(self, spark, odd_site):
         scored = models.login_anomalies(spark, odd_site).where("score >= 0").select("login_id")
-        statement = "SELECT login_id FROM logins WHERE succeeded AND account_id + epoch(ts) IS NOT NULL"
+        statement = """
+            SELECT login_id FROM logins
+            WHERE succeeded AND account_id IS NOT NULL AND ts IS NOT NULL"""
         assert_matches_sql(scored, statement, odd_site)

@@ -106,12 +106,14 @@ def test_first_matching_route_wins(spark, either_size):
 
 def test_empty_rule_tables_match_nothing(spark):
     df = frame(spark, "value string", [("/",)])
-    assert rows(operators.resolve_routes(df, "value", table(spark, "routes"))) == [("/", None, None)]
+    routed = operators.resolve_routes(df, "value", table(spark, "routes"))
+    assert rows(routed) == [("/", None, None)]
     assert rows(operators.filter_hosts(df, "value", table(spark, "allowed_hosts"))) == []
 
 
 def test_filter_hosts(spark, either_size):
-    patterns = frame(spark, "pattern string", [(".LocalHost",), ("[::1]",), ("a.test",), ("a.test",)])
+    listed = [".LocalHost", "[::1]", "a.test", "a.test"]
+    patterns = frame(spark, "pattern string", [(pattern,) for pattern in listed])
     kept = ["App.LOCALHOST.", "[::1]:8000", "a.test", "a.test", "localhost"]
     dropped = ["notlocalhost", "b.a.test", "localhost..", "localhost.evil.test", "", None]
     df = frame(spark, "host string", [(host,) for host in kept + dropped])

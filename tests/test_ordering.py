@@ -23,7 +23,9 @@ def events(spark):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize(("rows_per_slice", "subset"), [(1, "n < 100"), (25, "true"), (10**6, "true")])
+@pytest.mark.parametrize(
+    ("rows_per_slice", "subset"), [(1, "n < 100"), (25, "true"), (10**6, "true")]
+)
 def test_any_cuts_give_the_result_of_a_plain_window(spark, events, keys, rows_per_slice, subset):
     with session_settings(spark, {ROWS_PER_SLICE.name: rows_per_slice}):
         order = SlicedOrder(events, keys, ["ts", "n"])
@@ -39,7 +41,7 @@ def test_any_cuts_give_the_result_of_a_plain_window(spark, events, keys, rows_pe
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
-    df = spark.range(90_000).select(F.expr("if(id < 30000, 0, id) AS key"), F.lit(0).alias("ts"), "id")
+    df = spark.range(90_000).selectExpr("if(id < 30000, 0, id) AS key", "0 AS ts", "id")
     with session_settings(spark, {ROWS_PER_SLICE.name: 1_000}):
         order = SlicedOrder(df, ["key"], ["ts", "id"])
     sizes = [size for _, size in order.with_slice(df).groupBy("_slice").count().collect()]

@@ -54,7 +54,8 @@ def request(request_id: int, ts, **values) -> dict:
 
 
 def login(login_id: int, ts, **values) -> dict:
-    return {"login_id": login_id, "ts": ts, "client_id": 1, "account_id": 5, "succeeded": True, **values}
+    usual = {"client_id": 1, "account_id": 5, "succeeded": True}
+    return {"login_id": login_id, "ts": ts, **usual, **values}
 
 
 def test_request_load_appends_each_request_once(stream_of, odd_site):
@@ -88,9 +89,13 @@ def test_hourly_traffic_corrects_old_hours_and_ignores_a_replay(stream_of, odd_s
     logged = {"logged_at": at(days=4)}
     stream.run(requests=[error, request(2, at(days=4, hours=1), **logged)])
     too_late, too_early = at(microseconds=-1), at(days=4, hours=1, microseconds=1)
-    stream.run(requests=[request(n, t, **logged) for n, t in zip((3, 4, 5), (NOON, too_late, too_early))])
+    times = {3: NOON, 4: too_late, 5: too_early}
+    stream.run(requests=[request(n, ts, **logged) for n, ts in times.items()])
     columns = ("hour_start", "n_requests", "n_server_errors", "total_bytes")
-    assert stream.stored("hourly_traffic", *columns) == [(NOON, 2, 1, 7), (at(days=4, hours=1), 1, 0, 0)]
+    assert stream.stored("hourly_traffic", *columns) == [
+        (NOON, 2, 1, 7),
+        (at(days=4, hours=1), 1, 0, 0),
+    ]
 
 
 def test_sessions_stay_open_across_restarts_until_the_watermark_passes(stream_of):
@@ -103,7 +108,8 @@ def test_sessions_stay_open_across_restarts_until_the_watermark_passes(stream_of
     sessions, _ = stream.run(requests=[request(3, at(hours=2), client_id=2)])
     assert stream.stored("closed_sessions") == [(1, NOON, at(hours=1), 2)]
     assert stream.stored("untimely_requests", "request_id") == [(9,)]
-    assert [state.numRowsTotal for state in sessions.lastProgress.stateOperators] == [1, 1]
+    # No session is left in the state, only the one request that the watermark hasn't reached.
+    assert [state.numRowsTotal for state in sessions.lastProgress.stateOperators] == [0, 1]
 
 
 def test_sessionize_gives_the_same_sessions_on_a_stream(spark, tmp_path):
@@ -122,7 +128,12 @@ def test_logins_outlive_their_batch_until_replaced_or_expired(stream_of):
     early = login(3, at(days=2))
     stream.run(
         requests=[request(1, at(seconds=-1)), request(2, NOON), request(3, None)],
-        logins=[login(1, NOON), login(2, NOON, succeeded=False), login(7, NOON, client_id=2), early],
+        logins=[
+            login(1, NOON),
+            login(2, NOON, succeeded=False),
+            login(7, NOON, client_id=2),
+            early,
+        ],
     )
     with stopping_before_commit("current_logins"):
         stream.run(requests=[request(3, None), request(4, at(days=1)), request(5, at(days=15))])
