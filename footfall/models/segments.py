@@ -51,6 +51,6 @@ def segment_clients(requests: DataFrame, n_segments: int = 5, seed: int = 1) ->
     for start in range(_MAX_STARTS):
         learner = KMeans(k=n_segments, seed=seed + start, tol=0.01, predictionCol="segment")
         model = learner.fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes):
             break
     return model.transform(points).drop("features")

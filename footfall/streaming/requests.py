@@ -100,7 +100,7 @@ def add_hourly_counts(routed: DataFrame, batch_id: int, output_folder: str) -> N
     with cached(counts):
         # A replayed batch has to be computed too, or the stream wouldn't save its state.
         weeks = table.partitions_of(counts)
-        if batch_id <= table.notes.get("last_batch", -1):
+        if table.exists and (not weeks or batch_id <= table.notes["last_batch"]):
             return
         together = counts.unionByName(table.read(weeks)) if table.exists else counts
         totals = together.groupBy(*keys, "handler").agg(*[F.sum(n).alias(n) for n in _HOURLY_SUMS])
