@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -22,7 +21,7 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one report, job or stream."""
-    options = vars(_parser().parse_args(sys.argv[1:] if argv is None else argv))
+    options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     run = options.pop("run")
@@ -39,8 +38,18 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[text[-1]]: float(text[:-1])})
 
 
-def _report(spark: SparkSession, tables: str, name: str, output: str | None, rows: int) -> None:
-    result = PLANS[name](spark, tables)
+def _report(
+    spark: SparkSession,
+    tables: str,
+    name: str,
+    output: str | None,
+    rows: int,
+    as_of: datetime | None,
+) -> None:
+    plan = PLANS[name]
+    if as_of and "as_of" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{name} has no cut-off, so it doesn't take --as-of")
+    result = plan(spark, tables, as_of=as_of) if as_of else plan(spark, tables)
     if output:
         save_table(result, output, name)
     else:
@@ -61,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", nargs="?", choices=PLANS, default=DEFAULT_REPORT, metavar="name")
     report.add_argument("--output", help="save the whole result as a table in this folder")
     report.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    report.add_argument("--as-of", type=datetime.fromisoformat, help="the query's cut-off, in UTC")
     report.set_defaults(run=_report)
 
     for command in commands.COMMANDS:

@@ -1,11 +1,11 @@
 """From the servers' console output to a typed request table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import ASCII_SPACE, is_missing
 from footfall.functions.times import day_of
-from footfall.sources import VersionedTable
+from footfall.sources import VersionedTable, load_tables
 from footfall.sources.scratch import cached
 
 PARSED = "access_requests"
@@ -19,11 +19,8 @@ _REQUEST_LINE = rf'\A\[{_DATE} {_TIME}\] "[A-Z]++ [^ ]++ HTTP/\d\.\d" \d{{3}} (?
 _COLOUR_CODE = r"\e\[[0-9;]*+m"
 
 
-def load_access_log(access_lines: DataFrame, output_folder: str) -> DataFrame:
-    """Add new lines to ``access_requests``, by day, and malformed ones to ``access_quarantine``.
-
-    Returns :func:`parse_access_lines` of all lines, including the blank ones, which aren't stored.
-    """
+def load_access_log(access_lines: DataFrame, output_folder: str) -> None:
+    """Add new lines to ``access_requests``, by day, and malformed ones to ``access_quarantine``."""
     spark = access_lines.sparkSession
     with cached(parse_access_lines(access_lines)) as lines:
         parsed = lines.where("verdict = 'parsed'").drop("verdict", "raw_line")
@@ -32,7 +29,17 @@ def load_access_log(access_lines: DataFrame, output_folder: str) -> DataFrame:
         )
         malformed = lines.where("verdict = 'malformed'").select("line_id", "node", "raw_line")
         VersionedTable(spark, f"{output_folder}/{QUARANTINE}").append_new(malformed, ["line_id"])
-    return lines
+
+
+def account_for_lines(access_lines: DataFrame, output_folder: str) -> DataFrame:
+    """Every line with its ``verdict``: the two tables as stored, and the blank lines."""
+    parsed, malformed = load_tables(access_lines.sparkSession, output_folder, PARSED, QUARANTINE)
+    blank = access_lines.where(is_missing(_without_decoration(F.col("raw_line"))))
+    return (
+        parsed.withColumn("verdict", F.lit("parsed"))
+        .unionByName(malformed.withColumn("verdict", F.lit("malformed")), allowMissingColumns=True)
+        .unionByName(blank.withColumn("verdict", F.lit("blank")), allowMissingColumns=True)
+    )
 
 
 def parse_access_lines(access_lines: DataFrame) -> DataFrame:
@@ -40,7 +47,6 @@ def parse_access_lines(access_lines: DataFrame) -> DataFrame:
 
     Colour codes and trailing white space are ignored. The date must exist, and nothing is decoded.
     """
-    line = F.rtrim(F.regexp_replace("raw_line", _COLOUR_CODE, ""), F.lit(ASCII_SPACE))
     words = F.when(F.col("_line").rlike(_REQUEST_LINE), F.split("_line", " "))
     date, time, method, target, _, status, size = (F.col("_words")[i] for i in range(7))
     ts = F.try_make_timestamp_ntz(
@@ -60,7 +66,7 @@ def parse_access_lines(access_lines: DataFrame) -> DataFrame:
         "bytes_sent": F.nullif(size, F.lit("-")).cast("long"),
     }
     return (
-        access_lines.withColumn("_line", line)
+        access_lines.withColumn("_line", _without_decoration(F.col("raw_line")))
         .withColumn("_words", words)
         .withColumn("ts", ts)
         .select(
@@ -70,3 +76,7 @@ def parse_access_lines(access_lines: DataFrame) -> DataFrame:
             *[F.when(parsed, value).alias(name) for name, value in fields.items()],
         )
     )
+
+
+def _without_decoration(raw_line: Column) -> Column:
+    return F.rtrim(F.regexp_replace(raw_line, _COLOUR_CODE, ""), F.lit(ASCII_SPACE))

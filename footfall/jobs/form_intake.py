@@ -33,9 +33,9 @@ def stored_posts(spark: SparkSession, output_folder: str) -> DataFrame:
 def check_posts(form_posts: DataFrame) -> DataFrame:
     """Each post once, decoded and checked against the form's rules.
 
-    ``reasons`` lists ``no_email``, ``no_password`` and ``bad_email`` as they apply, and a post
-    without any is ``accepted``. The password and the body are dropped in the task that reads them,
-    so they reach neither a shuffle file nor an output.
+    ``reasons`` lists ``no_email``, ``no_password`` and ``bad_email`` as they apply. The ``verdict``
+    is the first of them, or ``accepted``. The password and the body are dropped in the task that
+    reads them, so they reach neither a shuffle file nor an output.
     """
     checked = validate_email(validate_required(decode_forms(form_posts), REQUIRED_FIELDS), "email")
     bad_email = ~is_missing(F.col("email")) & F.expr("email_valid IS NOT TRUE")
@@ -52,4 +52,10 @@ def check_posts(form_posts: DataFrame) -> DataFrame:
         "email_valid",
         reasons.alias("reasons"),
     )
-    return posts.withColumns({"accepted": F.size("reasons") == 0, "day": day_of(F.col("ts"))})
+    return posts.withColumns(
+        {
+            "accepted": F.size("reasons") == 0,
+            "verdict": F.coalesce(F.get("reasons", 0), F.lit("accepted")),
+            "day": day_of(F.col("ts")),
+        }
+    )

@@ -9,6 +9,7 @@ from footfall.defaults import LOGIN_LIFETIME
 from footfall.functions.times import day_of
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.hosts import check_hosts
+from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import resolve_routes
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.landing import UNREADABLE_LINE, read_json_lines
@@ -36,6 +37,14 @@ def load_request_log(spark: SparkSession, input_folder: str, output_folder: str)
         )
 
 
+def stored_requests(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The loaded and the quarantined rows together; the ``verdict`` is ``loaded`` or the reason."""
+    loaded, set_aside = load_tables(spark, output_folder, LOADED, LOAD_QUARANTINE)
+    return loaded.withColumn("verdict", F.lit("loaded")).unionByName(
+        set_aside.withColumnRenamed("reason", "verdict"), allowMissingColumns=True
+    )
+
+
 def check_landed_requests(landed: DataFrame) -> DataFrame:
     """Each landed row once, with ``n_deliveries``, ``day`` and the ``reason`` to set it aside.
 
@@ -63,34 +72,44 @@ def dispatch_request_log(
     output_folder: str,
     login_lifetime: timedelta = LOGIN_LIFETIME,
 ) -> None:
-    """Write :func:`dispatch` as ``dispatched_requests``, by day, and ``host_quarantine``."""
-    tables = load_tables(spark, table_folder, "requests", "allowed_hosts", "routes", "logins")
-    with cached(dispatch(*tables, login_lifetime)) as dispatched:
-        allowed = dispatched.where("outcome <> 'bad_host'").withColumn("day", day_of(F.col("ts")))
-        VersionedTable(spark, f"{output_folder}/{DISPATCHED}", "day").replace(allowed)
-        refused = dispatched.where("outcome = 'bad_host'")
-        VersionedTable(spark, f"{output_folder}/{HOST_QUARANTINE}").replace(refused)
+    """Write :func:`dispatch` as ``dispatched_requests``, by day, and ``host_quarantine``.
+
+    The log is split by host before anything is shuffled. So each request is sorted for one of the
+    two tables only, and the log never has to be cached.
+    """
+    requests, allowed_hosts, routes, logins = load_tables(
+        spark, table_folder, "requests", "allowed_hosts", "routes", "logins"
+    )
+    checked = check_hosts(requests, allowed_hosts)
+    allowed = dispatch(checked.where("host_allowed"), routes, logins, login_lifetime)
+    allowed = allowed.withColumn("day", day_of(F.col("ts")))
+    VersionedTable(spark, f"{output_folder}/{DISPATCHED}", "day").replace(allowed)
+    refused = dispatch(checked.where("NOT host_allowed"), routes, logins, login_lifetime)
+    VersionedTable(spark, f"{output_folder}/{HOST_QUARANTINE}").replace(refused)
 
 
 def dispatch(
-    requests: DataFrame,
-    allowed_hosts: DataFrame,
+    checked: DataFrame,
     routes: DataFrame,
     logins: DataFrame,
     login_lifetime: timedelta = LOGIN_LIFETIME,
 ) -> DataFrame:
-    """Each request once, with what the site makes of it.
+    """Each request that went through ``check_hosts`` once, with what the site makes of it.
 
     The ``outcome`` is ``bad_host``, ``not_found`` or ``served``. Served requests get a ``handler``
     and ``template``, and all get the ``login_id`` and ``account_id`` that were signed in.
     """
-    signed_in = attach_login(requests.distinct(), successful_logins(logins), ttl=login_lifetime)
-    checked = check_hosts(signed_in, allowed_hosts)
-    admitted = checked.withColumn("_admitted_path", F.when(F.col("host_allowed"), F.col("path")))
     outcome = (
         F.when(~F.col("host_allowed"), "bad_host")
         .when(F.col("handler").isNull(), "not_found")
         .otherwise("served")
     )
-    routed = resolve_routes(admitted, "_admitted_path", routes)
-    return routed.withColumn("outcome", outcome).drop("host_name", "host_allowed", "_admitted_path")
+    return (
+        checked.drop("host_name")
+        .distinct()
+        .transform(attach_login, successful_logins(logins), ttl=login_lifetime)
+        .transform(with_pinned, _admitted_path=F.when(F.col("host_allowed"), F.col("path")))
+        .transform(resolve_routes, "_admitted_path", routes)
+        .withColumn("outcome", outcome)
+        .drop("host_allowed", "_admitted_path")
+    )

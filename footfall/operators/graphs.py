@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
 from footfall.operators.network import Network
-from footfall.sources.scratch import checkpoint, spill
+from footfall.sources.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -70,7 +70,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     the chain runs into a loop. Every pass doubles the distance covered. Chains that end have a
     suffix of every shorter length, so a pass that ends none leaves only loops.
     """
-    ways = spill(edges.selectExpr("src", "dst", "1L AS hops", "false AS ended"))
+    ways = materialize(edges.selectExpr("src", "dst", "1L AS hops", "false AS ended"))
     n_open = None
     while True:
         onward = ways.select("src", F.struct("dst", "hops", "ended")).toDF("dst", "on")
@@ -80,7 +80,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("on.hops", F.lit(0))).alias("hops"),
             F.coalesce("on.ended", F.lit(True)).alias("ended"),
         )
-        ways = spill(ways.where("ended").union(longer))
+        ways = materialize(ways.where("ended").union(longer))
         was_open, n_open = n_open, ways.where("NOT ended").count()
         if n_open in (0, was_open):
             return ways.select(
@@ -99,7 +99,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     renamings = []
-    edges = spill(_undirected(edges))
+    edges = materialize(_undirected(edges))
     for seed in count():
         if edges.isEmpty():
             break
@@ -108,7 +108,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             edges = lookup_join(edges, renaming.toDF(end, "_leader"), end, "inner")
             edges = edges.withColumn(end, F.col("_leader")).drop("_leader")
-        edges = spill(_undirected(edges))
+        edges = materialize(_undirected(edges))
     return reduce(_follow_renaming, reversed(renamings), edges.toDF("node", "component"))
 
 

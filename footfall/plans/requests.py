@@ -120,8 +120,11 @@ FROM (SELECT *, {sql.is_allowed(sql.normal_host("host"))} AS allowed FROM {sql.w
 def access_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Each console line with its verdict and fields, after loading the requests among them."""
     access_lines = load_table(spark, root, "access_lines")
-    lines = access_log.load_access_log(access_lines, scratch_folder(spark, "access-log"))
-    return lines.drop("node", "raw_line")
+    folder = scratch_folder(spark, "access-log")
+    access_log.load_access_log(access_lines, folder)
+    return access_log.account_for_lines(access_lines, folder).select(
+        "line_id", "verdict", "ts", "http_method", "path", "query_string", "status", "bytes_sent"
+    )
 
 
 ACCESS_LOG_LOAD_SQL = rf"""

@@ -8,7 +8,7 @@ from footfall.functions.urls import is_home_page
 from footfall.operators import graphs
 from footfall.operators.joins import lookup_join
 from footfall.operators.links import latest_fetches, page_links
-from footfall.sources.scratch import spill
+from footfall.sources.scratch import materialize
 
 
 def link_graph(site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,12 +19,12 @@ def link_graph(site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     each page's number before anything uses it.
     """
     urls = site_pages.select("url").distinct()
-    pages = spill(urls.select(F.monotonically_increasing_id().alias("node"), "url"))
+    pages = materialize(urls.select(F.monotonically_increasing_id().alias("node"), "url"))
     redirects = site_pages.select("url", "redirect_to").dropna()
     links = page_links(site_pages).select("url", "target").union(redirects).distinct()
     links = lookup_join(links, pages.toDF("dst", "target"), "target", "inner")
     links = lookup_join(links, pages.toDF("src", "url"), "url", "inner")
-    return pages, spill(links.select("src", "dst").where("src <> dst"))
+    return pages, materialize(links.select("src", "dst").where("src <> dst"))
 
 
 def page_rank(site_pages: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -47,7 +47,7 @@ def redirect_chains(site_pages: DataFrame) -> DataFrame:
     The verdict is ``ok`` if the final URL answers with success, ``dead`` if it answers otherwise,
     ``not_fetched`` if nothing is known of it, and ``loop`` if there is no final URL.
     """
-    current = spill(latest_fetches(site_pages).select("url", "status", "redirect_to"))
+    current = materialize(latest_fetches(site_pages).select("url", "status", "redirect_to"))
     redirects = current.where(is_redirect(F.col("status")) & F.col("redirect_to").isNotNull())
     chains = graphs.chain_ends(redirects.select("url", "redirect_to").toDF("src", "dst"))
     outcome = F.when(is_success(F.col("status")), "ok").otherwise("dead")

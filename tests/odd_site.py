@@ -55,6 +55,7 @@ REFERRERS = (
 )
 ZONES = ["America/New_York", "Europe/Berlin", "Australia/Lord_Howe", "Asia/Kathmandu", "UTC"]
 UNKNOWN_ZONES = ["utc", "+07:00", "Nowhere/Unset", ""]
+# These addresses and passwords are made up for the tests.
 EMAILS = ["ann.lee@mail.test", " Ann.Lee@Mail.Test\t", "bo@post.test", "đan@maíl.test", "", None]
 POSTED_EMAILS = (
     ["ann.lee%40mail.test", "+ANN.LEE@mail.test%0D%0A", "bo%40post.test", "x%40mall.test", "+"]
@@ -65,6 +66,7 @@ PASSWORDS = (
     + ["Vt-Kw-Jz-9", "Vt-Kw-Jz-9", "m%E1%BA%ADtkh%E1%BA%A9u", "%F0%9F%94%91" * 7, "caf%E9caf%E9"]
     + ["a=b", "%", "+", ""]
 )
+# These console lines, the damaged ones too, are made up for the tests.
 LINES = [
     '[03/Oct/2025 14:05:09] "GET /login?next=%2F?x HTTP/1.1" 200 5120',
     '[29/Feb/2024 23:59:59] \x1b[31;1m"POST /a? HTTP/2.0" 500 -\x1b[0m \r',

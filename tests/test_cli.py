@@ -19,6 +19,13 @@ def test_the_default_report_is_route_traffic(run, odd_site, capsys):
     assert "n_clients" in capsys.readouterr().out
 
 
+def test_a_cut_off_goes_only_to_queries_that_have_one(run, odd_site, capsys):
+    run("report", odd_site, "traffic_forecast", "--as-of", "2030-01-07")
+    assert "2030-01-" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no cut-off"):
+        run("report", odd_site, "route_health", "--as-of", "2030-01-07")
+
+
 def test_a_report_can_be_saved(spark, run, odd_site, tmp_path):
     run("report", odd_site, "route_health", "--output", tmp_path)
     assert_matches_sql(load_table(spark, tmp_path, "route_health"), ROUTE_HEALTH_SQL, odd_site)

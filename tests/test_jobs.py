@@ -46,6 +46,7 @@ def test_request_load_keeps_every_value_after_a_stop_and_a_repeat(spark, odd_sit
     requests = load_table(spark, odd_site, "requests")
     landed = tmp_path / "landed"
     write_json_lines(requests, str(landed))
+    # These lines are damaged on purpose, and made up for the test.
     damaged = ['{"path":"/no-id"}', '{"request_id":1,"ts":"noon"}', '{"request_id":2,"pa']
     (landed / "damaged.json").write_text("\n".join(damaged * 2))
 
@@ -86,6 +87,7 @@ def test_dispatch_splits_by_host_and_honours_the_lifetime(spark, odd_site, tmp_p
 
 
 def test_form_jobs_store_no_password_and_add_nothing_twice(spark, tmp_path):
+    # These credentials are made up for the test.
     bodies = ["email=a%40b&password=Hush1", "email=oops&password=Hush2", '{"password":"Hush3"}']
     posts = posts_of(spark, bodies)
     for _ in range(2):
@@ -101,6 +103,7 @@ def test_form_jobs_store_no_password_and_add_nothing_twice(spark, tmp_path):
 
 
 def test_extended_deny_list_has_each_word_once_and_no_address(spark, tmp_path):
+    # These credentials are made up for the test.
     typed = [(name, word) for name in "abc" for word in ("Tulip+", "listed")] + [("a", "rare")] * 3
     bodies = [f"email={name}%40mail.test&password={word}" for name, word in typed]
     posts = posts_of(spark, bodies)

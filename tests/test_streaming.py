@@ -167,6 +167,7 @@ def test_alert_windows_span_restarts_and_close_with_the_input(stream_of):
 
 def test_form_checks_finish_both_tables_after_a_stop(stream_of):
     stream = stream_of(commands.stream_forms)
+    # These credentials are made up for the test.
     good = {"post_id": 1, "ts": NOON, "body": "email=a%40b&password=Hush1"}
     bad = {"post_id": 2, "ts": None, "body": "email=+&password=Hush2"}
     with stopping_before_commit("post_quarantine"):
@@ -184,7 +185,7 @@ def test_posts_meet_their_answers_whichever_comes_first(stream_of):
     stream = stream_of(commands.stream_post_outcomes)
 
     def post(post_id, minute):
-        return {"post_id": post_id, "ts": at(minutes=minute), "body": "password=Hush"}
+        return {"post_id": post_id, "ts": at(minutes=minute)}
 
     stream.run(form_posts=[post(0, -3), post(1, -2)], logins=[login(10, at(minutes=1), post_id=2)])
     stream.run(
