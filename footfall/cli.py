@@ -53,7 +53,7 @@ def _report(
     if output:
         save_table(result, output, name)
     else:
-        result.show(rows, truncate=60)
+        result.orderBy(*result.columns).show(rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,11 +84,12 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     readers = {datetime: datetime.fromisoformat, timedelta: duration, timedelta | None: duration}
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
         reader = readers.get(parameter.annotation, str)
+        meaning = commands.ARGUMENTS[parameter.name]
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, type=reader)
+            parser.add_argument(parameter.name, type=reader, help=meaning)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, type=reader, default=parameter.default)
+            parser.add_argument(flag, type=reader, default=parameter.default, help=meaning)
     parser.description = inspect.getdoc(command)
     parser.set_defaults(run=command)
 

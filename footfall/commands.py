@@ -1,8 +1,4 @@
-"""The jobs and streams as commands that take folders.
-
-``tables`` is a folder of the site's tables, ``inbox`` one with a subfolder of arriving files
-for each streamed table, and ``output`` the folder in which a job keeps its own tables.
-"""
+"""The jobs and streams as commands that take folders."""
 
 from datetime import datetime, timedelta
 
@@ -21,6 +17,19 @@ from footfall.sources import VersionedTable, load_table, load_tables
 from footfall.streaming import accounts, logins, posts, requests
 from footfall.streaming.inbox import close_inbox, read_inbox
 
+ARGUMENTS = {
+    "tables": "the folder of the site's tables",
+    "output": "the folder in which the job keeps its own tables",
+    "landed": "the folder of JSON-lines files",
+    "inbox": "the folder with a subfolder of arriving Parquet files for each streamed table",
+    "table": "the name of a table",
+    "batch": "a name for this batch; one that is done already is skipped",
+    "as_of": "a time in UTC, such as 2025-11-09T06:00",
+    "gap": "the longest pause within a session, such as 30m",
+    "login_lifetime": "how long a sign-in holds, such as 14d",
+    "every": "keep running and look for new files this often, such as 1m",
+}
+
 
 def load_requests(spark: SparkSession, landed: str, output: str) -> None:
     """Load a folder of JSON-lines request logs into a table by day and a quarantine."""

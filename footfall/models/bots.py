@@ -7,15 +7,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import share_of
 from footfall.functions.responses import is_client_error
 from footfall.functions.urls import is_page
-from footfall.models.classifier import (
-    area_under_roc,
-    as_vector,
-    fit_classifier,
-    share_of,
-    with_score,
-)
+from footfall.models.classifier import area_under_roc, as_vector, fit_classifier, with_score
 from footfall.operators.copies import distinct_requests
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached

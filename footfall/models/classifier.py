@@ -14,11 +14,6 @@ _PRIOR_WEIGHT = 0.01
 _SCORE_DIGITS = 6
 
 
-def share_of(condition: Column) -> Column:
-    """The share of a group's rows for which ``condition`` is true; null counts as false."""
-    return F.count_if(condition) / F.count("*")
-
-
 def as_vector(features: Sequence[Column]) -> Column:
     """Non-null numbers as the vector column ``features``."""
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import first_with_most
 from footfall.functions.times import moment
 from footfall.reports.visits import SESSION_START, page_steps
 
@@ -16,13 +17,14 @@ def next_route_model(requests: DataFrame, routes: DataFrame, cutoff: datetime) -
     first handler by code point.
     """
     trains = F.col("ts") < moment(cutoff)
-    steps = page_steps(requests, routes).dropna(subset="one_back").select(
+    moves = page_steps(requests, routes).dropna(subset="one_back")
+    steps = moves.select(
         F.coalesce("two_back", F.lit(SESSION_START)).alias("previous_handler"),
         F.col("one_back").alias("handler"),
         F.col("handler").alias("target"),
         trains.alias("trains"),
     )
-    best = F.min(F.struct((-F.col("n_train")).alias("rarity"), "target", "n_test"))
+    best = first_with_most("n_train", "target", "n_test")
     return (
         steps.groupBy("previous_handler", "handler", "target")
         .agg(F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test"))

@@ -4,9 +4,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import share_of
 from footfall.functions.times import day_of
 from footfall.functions.urls import is_page
-from footfall.models.classifier import as_vector, share_of
+from footfall.models.classifier import as_vector
 from footfall.operators.copies import distinct_requests
 from footfall.operators.sessions import tracked
 from footfall.sources.scratch import checkpoint

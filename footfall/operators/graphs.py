@@ -1,8 +1,8 @@
 """Iterative algorithms on graphs given as tables of edges ``src``, ``dst``.
 
 Each step is a join and an aggregation. Steps are saved to the shared checkpoint folder, which
-keeps plans short and means that a lost executor repeats one step and not the whole run. Only a
-single number per step, which tells whether to go on, leaves the cluster.
+keeps plans short and means that a lost executor repeats a few steps and not the whole run. Only
+the totals that tell whether to go on are collected.
 """
 
 from functools import reduce
@@ -32,18 +32,18 @@ def page_rank(
     weight, own = F.col("weight"), F.col("own")
     inflow = F.sum(F.when(own, 0.0).otherwise(weight / F.col("n_out")))
     update = [(1 + damping * inflow).alias("weight"), F.max(F.when(own, weight)).alias("before")]
-    # Rounding alone can move a very large weight by more than the tolerance.
-    rise = weight * (1 - 1e-13) - F.col("before")
+    rise = F.max(weight - F.col("before"))
 
     with Network(nodes, edges) as network:
         weights = network.nodes.withColumn("weight", F.lit(1.0))
-        while True:
+        for n_steps in count(_STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
                 weights = network.send(weights, *update)
             weights = checkpoint(weights)
+            most, total, n_nodes = weights.agg(rise, F.sum(weight), F.count("*")).first()
             # If no weight rose by more than e, none is short of its limit by more than a share e.
-            n_rising, total = weights.agg(F.count_if(rise > tolerance), F.sum(weight)).first()
-            if not n_rising:
+            # The bound on the rise ends a run in which rounding keeps a huge weight moving.
+            if min(most or 0, n_nodes * damping**n_steps) <= tolerance:
                 break
     scores = weights.select("node", (weight / F.lit(total)).alias("score"))
     return network.nodes.select("node", "n_in", "n_out").join(scores, "node")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import STATIC_URL
+from footfall.functions.aggregates import first_with_most
 from footfall.functions.markup import attribute, forms_in, input_tags, opening_tag, quoted_value
 from footfall.functions.urls import path_of, web_host
 from footfall.operators.hosts import flag_allowed
@@ -84,7 +85,7 @@ def page_weights(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
     sizes = static_files.groupBy(F.concat(F.lit(STATIC_URL), "file_path").alias("asset_path")).agg(
         F.max("size_bytes").alias("size_bytes")
     )
-    heaviest = F.min(F.struct((-F.col("size_bytes")).alias("lightness"), "asset_path"))
+    heaviest = first_with_most("size_bytes", "asset_path")
     return (
         lookup_join(_static_refs(site_pages), sizes, "asset_path", "inner")
         .groupBy("url")

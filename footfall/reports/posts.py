@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import LOGIN_URL
+from footfall.functions.aggregates import first_with_most
 from footfall.functions.emails import address_of, domain_of
 from footfall.operators.copies import distinct_posts
 from footfall.operators.forms import with_address
@@ -61,8 +62,8 @@ def email_domain_typos(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
     # A gap of width 1 on both sides is a replacement; of width 0 on one, an insertion or deletion.
     known_gaps = _with_gaps(_near_in_length(known, "suggestion", unknown, "domain"), "suggestion")
     unknown_gaps = _with_gaps(_near_in_length(unknown, "domain", known, "suggestion"), "domain")
-    likeliest = F.struct((-F.col("n_accounts")).alias("rarity"), "suggestion", "n_accounts")
-    best_per_gap = known_gaps.groupBy("before", "after").agg(F.min(likeliest).alias("best"))
+    likeliest = first_with_most("n_accounts", "suggestion", "n_accounts")
+    best_per_gap = known_gaps.groupBy("before", "after").agg(likeliest.alias("best"))
     return (
         lookup_join(unknown_gaps, best_per_gap, ["before", "after"], "inner")
         .groupBy("domain", "n_posts")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import ADMIN_URL, LOGIN_LIFETIME
+from footfall.functions.aggregates import first_with_most
 from footfall.functions.emails import address_of
 from footfall.functions.text import non_empty
 from footfall.functions.times import (
@@ -178,10 +179,9 @@ def request_rate_peaks(
         .withColumn("rate", F.sum("change").over(so_far))
         .where("counts")
     )
-    highest_and_first = F.struct((-F.col("rate")).alias("depth"), "at")
     return rates.groupBy("ip").agg(
         F.sum("change").alias("n_requests"),
         F.max("rate").alias("peak_rate"),
-        from_epoch_micros(F.min(highest_and_first)["at"]).alias("peak_ts"),
+        from_epoch_micros(first_with_most("rate", "at")["at"]).alias("peak_ts"),
         F.sum(F.when(F.col("rate") > limit, F.col("change")).otherwise(0)).alias("n_over"),
     )

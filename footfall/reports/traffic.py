@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import STATIC_URL
+from footfall.functions.aggregates import total_bytes
 from footfall.functions.responses import is_client_error, is_server_error
 from footfall.functions.times import DAY, HOUR, MINUTE, day_of, hour_start, interval
 from footfall.functions.urls import is_page
@@ -195,10 +196,5 @@ def log_delays(requests: DataFrame, limits: Mapping[str, timedelta] = _DELAY_LIM
     )
 
 
-def total_bytes() -> Column:
-    """The aggregate ``total_bytes``: the sum of ``bytes_sent``, with null as 0."""
-    return F.sum(F.coalesce("bytes_sent", F.lit(0))).alias("total_bytes")
-
-
 def _dated(requests: DataFrame) -> DataFrame:
     return requests.where("ts IS NOT NULL").withColumn("day", day_of(F.col("ts")))

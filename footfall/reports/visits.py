@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import LOGIN_URL, SESSION_GAP
+from footfall.functions.aggregates import first_with_most
 from footfall.functions.text import non_empty
 from footfall.functions.times import DAY, MICROSECOND, day_of, elapsed, interval
 from footfall.functions.urlencoded import field_value
@@ -178,9 +179,8 @@ def concurrent_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Da
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_opened"))
     )
     levels = SlicedOrder(changes, ["day"], ["at"]).running_sums(changes, level=F.col("change"))
-    highest_and_first = F.struct((-F.col("level")).alias("depth"), "at")
     return levels.groupBy("day").agg(
         F.sum("n_opened").alias("n_sessions"),
         F.max("level").alias("peak_sessions"),
-        F.min(highest_and_first)["at"].alias("peak_at"),
+        first_with_most("level", "at")["at"].alias("peak_at"),
     )

@@ -139,10 +139,11 @@ class VersionedTable:
             self.restate(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
-        """The commit folders that this version doesn't read, for a retention job to remove."""
-        used = {commit for commits in self._commits.values() for commit in commits}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("commit=") and n not in used]
+        """The data folders that this version doesn't read, for a retention job to remove."""
+        root = Folder(self.spark, self.path)
+        commits = [f"{self.path}/{name}" for name in root.names() if name.startswith("commit=")]
+        written = {self._folder(c, name) for c in commits for name in self._partitions_in(c)}
+        return sorted(written - set(self._folders(self.partitions)))
 
     def _latest_version(self) -> int:
         """Found by bisection, since a stream leaves too many versions to list for every batch."""
@@ -161,23 +162,29 @@ class VersionedTable:
         self._commits = state["commits"]
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
-        prefix = f"{self.partition_by}=" if self.partition_by else ""
         return [
-            f"{self.path}/{commit}/{prefix}{name}"
+            self._folder(f"{self.path}/{commit}", name)
             for name in set(partitions)
             for commit in self._commits.get(name, [])
         ]
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _folder(self, commit_path: str, partition: str) -> str:
+        return f"{commit_path}/{self.partition_by}={partition}" if partition else commit_path
+
+    def _partitions_in(self, commit_path: str) -> list[str]:
         if not self.partition_by:
-            rows.write.parquet(folder)
             return [_ONLY_PARTITION]
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(folder)
         prefix = f"{self.partition_by}="
-        names = Folder(self.spark, folder).names()
+        names = Folder(self.spark, commit_path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _write(self, rows: DataFrame, commit_path: str) -> list[str]:
+        if self.partition_by:
+            # A large partition is then written by many tasks, and a small one into one file.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(commit_path, partitionBy=self.partition_by)
+        return self._partitions_in(commit_path)
+
 
 def _version_file(version: int) -> str:
     return f"{version:06d}.json"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.defaults import SESSION_GAP
+from footfall.functions.aggregates import total_bytes
 from footfall.functions.responses import is_server_error
 from footfall.functions.times import (
     DAY,
@@ -22,7 +23,6 @@ from footfall.operators.copies import distinct_requests
 from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import tracked, watermarked_sessions
-from footfall.reports.traffic import total_bytes
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
 from footfall.streaming.copies import once_on_arrival, once_when_settled

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 
 from footfall.sources import VersionedTable, load_table, save_table
 from footfall.sources.scratch import scratch_folder, shared_folder
+from footfall.sources.versioned import NULL_PARTITION
 from tests.support import at, frame, rows, stopping_before_commit
 
 DAY_1, DAY_2 = date(2025, 10, 1), date(2025, 10, 2)
@@ -84,6 +85,8 @@ class TestVersionedTable:
         ]
         assert reopen().read(["2025-10-02"]).inputFiles() == untouched
         assert reopen().notes == {"batch": 1}
+        replaced = [folder.rpartition("/")[2] for folder in reopen().unused_folders()]
+        assert replaced == ["day=2025-10-01", f"day={NULL_PARTITION}"]
 
     def test_append_new_makes_no_version_when_nothing_is_new(self, reopen, dated):
         for _ in range(2):
