@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from footfall.operators.pinning import with_pinned
 from footfall.tuning import ROWS_PER_SLICE
 
-# Bounds the constant in the plan and the two tables with one row per slice, which are broadcast.
+# Bounds the constant in the plan and the table of carried rows, which is broadcast.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -39,8 +40,11 @@ class SlicedOrder:
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
         self._order_by = list(order_by)
         self._key = F.struct(*keys) if keys else F.lit(0)
-        self._position = F.struct(self._key.alias("key"), F.struct(*order_by).alias("order"))
-        self._cuts, self.n_slices = _sample_cuts(like, self._position)
+        position = F.struct(self._key.alias("key"), F.struct(*order_by).alias("order"))
+        self._type = like.select(position).schema.toNullable()[0].dataType
+        self._position = position.cast(self._type)
+        self._cuts = self._sample_cuts(like.select(*keys, *order_by))
+        self.n_slices = len(self._cuts) + 1
         self._window = Window.partitionBy("_slice", *keys).orderBy(*order_by)
 
     def running_sums(self, df: DataFrame, **values: Column) -> DataFrame:
@@ -101,15 +105,16 @@ class SlicedOrder:
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row.
 
-        This is a binary search with one projection per step, which Spark compiles. Join on the
-        column and don't filter by it, or Spark will expand all steps into the condition.
+        This is a binary search that Spark can compile. Each step finds one bit of the number, and
+        holds only the cuts that can come up at that step.
         """
-        df = df.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        df = df.withColumns({"_position": self._position, "_bits": F.lit(0)})
         for bit in reversed(range(self.n_slices.bit_length())):
-            further = F.col("_slice") + 2**bit
-            passed = F.get(self._cuts, further - 1) <= F.col("_position")
-            df = df.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return df.drop("_position")
+            candidates = self._constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = (F.get(candidates, F.col("_bits")) <= F.col("_position")).eqNullSafe(True)
+            df = df.withColumn("_bits", 2 * F.col("_bits") + passed.cast("int"))
+        # Unpinned, the optimiser would expand the steps into each other, doubling with every one.
+        return with_pinned(df, _slice=F.col("_bits")).drop("_position", "_bits")
 
     def _with_carry(
         self,
@@ -128,38 +133,38 @@ class SlicedOrder:
             nothing = F.lit(None).cast(summarise(sliced).schema["_end"].dataType)
             return sliced.withColumn("_carry", nothing)
 
-        def meet(per_slice: DataFrame, distance: int, how: str) -> DataFrame:
-            same = (F.col("_slice") == F.col("_from") + distance) & (self._key == F.col("_key"))
-            renamed = F.broadcast(per_slice.withColumnRenamed("_slice", "_from"))
-            return sliced.join(renamed, same, how).drop("_from", "_key")
-
-        one_row = df.sparkSession.range(0, 1, numPartitions=1)
-        last_keys = one_row.select(F.posexplode(self._cuts["key"]).alias("_slice", "_key"))
+        last_keys = self._constant(self._cuts)["key"]
+        ends = summarise(sliced.where(self._key == F.get(last_keys, F.col("_slice"))))
         carried = (
-            last_keys.unionByName(summarise(meet(last_keys, 0, "inner")), allowMissingColumns=True)
-            .groupBy("_slice")
+            df.sparkSession.range(0, 1, numPartitions=1)
+            .select(F.posexplode(last_keys).alias("_slice", "_key"))
+            .unionByName(ends, allowMissingColumns=True)
+            .groupBy((F.col("_slice") + 1).alias("_into"))
             .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("_key", "_end")])
-            .withColumn("_carry", fold(Window.partitionBy("_key").orderBy("_slice")))
+            .withColumn("_carry", fold(Window.partitionBy("_key").orderBy("_into")))
+            .drop("_end")
+        )
+        goes_on = (F.col("_slice") == F.col("_into")) & (self._key == F.col("_key"))
+        return sliced.join(F.broadcast(carried), goes_on, "left").drop("_into", "_key")
+
+    def _sample_cuts(self, df: DataFrame) -> list[str]:
+        """The sorted positions at which slices begin, as JSON; fewer than ``MAX_SLICES``."""
+        step = min(_SAMPLES_PER_SLICE, ROWS_PER_SLICE.of(df))
+        draw = F.xxhash64(*df.columns)
+        sample = (
+            df.where(draw <= step * (2**64 - 1) // ROWS_PER_SLICE.of(df) - 2**63)
+            .distinct()
+            .orderBy(draw)
+            .limit(MAX_SLICES * step)
         )
-        return meet(carried.drop("_end"), 1, "left")
-
-
-def _sample_cuts(df: DataFrame, position: Column) -> tuple[Column, int]:
-    """A constant sorted array of the positions at which slices begin, and the number of slices."""
-    step = min(_SAMPLES_PER_SLICE, ROWS_PER_SLICE.of(df))
-    draw = F.xxhash64("position")
-    sample = (
-        df.select(position.alias("position"))
-        .where(draw <= step * (2**64 - 1) // ROWS_PER_SLICE.of(df) - 2**63)
-        .distinct()
-        .orderBy(draw)
-        .limit(MAX_SLICES * step)
-    )
-    in_order = F.sort_array(F.collect_list("position"))
-    cuts = F.filter(in_order, lambda _, i: (i > 0) & (i % step == 0))
-    text, n_cuts = sample.agg(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
-    cuts_type = ArrayType(sample.schema["position"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), cuts_type, _EXACT_TIMES)), n_cuts + 1
+        # Cuts are sorted as they will be read back, in case JSON alters a value.
+        read_back = F.from_json(F.to_json(self._position, _EXACT_TIMES), self._type, _EXACT_TIMES)
+        in_order = F.sort_array(F.collect_list(read_back))
+        cuts = F.filter(in_order, lambda _, i: (i > 0) & (i % step == 0))
+        return sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
+
+    def _constant(self, cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._type), _EXACT_TIMES)
 
 
 def _latest_end(slices: WindowSpec) -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators.ordering import SlicedOrder
+from footfall.operators.ordering import MAX_SLICES, SlicedOrder
 from footfall.session import session_settings
 from footfall.tuning import ROWS_PER_SLICE
 from tests.support import at, frame, rows
@@ -46,3 +46,11 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
         order = SlicedOrder(df, ["key"], ["ts", "id"])
     sizes = [size for _, size in order.with_slice(df).groupBy("_slice").count().collect()]
     assert max(sizes) < 2_500
+
+
+def test_the_largest_number_of_slices_can_still_be_planned(spark):
+    df = spark.range(2 * MAX_SLICES)
+    with session_settings(spark, {ROWS_PER_SLICE.name: 1}):
+        order = SlicedOrder(df, [], ["id"])
+    assert order.n_slices == MAX_SLICES
+    assert order.running_sums(df, place=F.lit(1)).where("place = id + 1").count() == 2 * MAX_SLICES
