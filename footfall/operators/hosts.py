@@ -4,8 +4,7 @@ A pattern allows the host that equals it, in any case. A pattern ``.d`` also all
 host that ends in ``.d``. There are no other wildcards.
 """
 
-from functools import reduce
-from operator import or_
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,9 @@ def flag_allowed(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
 def _matches(host: Column, patterns: set[str]) -> Column:
     domains = sorted(pattern for pattern in patterns if pattern.startswith("."))
     names = (patterns | {domain[1:] for domain in domains}) - {""}
-    return reduce(or_, map(host.endswith, domains), host.isin(sorted(names)))
+    # Read backwards, all the domains are one pattern that is tried at one place.
+    endings = "|".join(re.escape(domain[::-1]) for domain in domains) or "(?!)"
+    return host.isin(sorted(names)) | F.reverse(host).rlike(rf"\A(?:{endings})")
 
 
 def _allowed_among(hosts: DataFrame, host: str, patterns: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ class Setting:
 ROWS_PER_SLICE = Setting("spark.footfall.rowsPerSlice", 250_000)
 
 # Route and host tables up to this many rows become expressions. Larger ones are joined.
-MAX_INLINE_RULES = Setting("spark.footfall.maxInlineRules", 200)
+MAX_INLINE_RULES = Setting("spark.footfall.maxInlineRules", 250)
 
 # About how many accounts of one address a password is compared with in a single task.
 OWNERS_PER_SHARD = Setting("spark.footfall.ownersPerShard", 2_000)

@@ -1,6 +1,7 @@
 """The operators on hand-picked rows. All addresses and passwords are made up for the tests."""
 
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 
@@ -104,6 +105,31 @@ def test_first_matching_route_wins(spark, either_size):
     assert added(spark, operators.resolve_routes, templates, "template", routes) == templates
 
 
+@pytest.mark.parametrize("n_routes", [12, 150, 1_500])
+def test_route_tables_of_any_size_agree_with_a_plain_search(spark, n_routes):
+    rng = Random(n_routes)
+
+    def text(shortest: int, longest: int) -> str:
+        return "".join(rng.choices("/a.|\\\n 🔑", k=rng.randint(shortest, longest)))
+
+    listed = [(rng.choice(["exact", "prefix"]), text(2, 4)) for _ in range(n_routes)]
+    listed += [("exact", ""), ("exact", "/"), ("prefix", "/")]
+    records = [
+        {"priority": n, "kind": kind, "pattern": pattern, "handler": str(n)}
+        for n, (kind, pattern) in enumerate(listed)
+    ]
+
+    def first_handler(path: str) -> str | None:
+        for n, (kind, pattern) in enumerate(listed):
+            if path == pattern or (kind == "prefix" and path.startswith(pattern)):
+                return str(n)
+        return None
+
+    cases = {path: first_handler(path) for path in (text(0, 5) for _ in range(2_000))}
+    routes = table(spark, "routes", rng.sample(records, len(records)))
+    assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
+
+
 def test_empty_rule_tables_match_nothing(spark):
     df = frame(spark, "value string", [("/",)])
     routed = operators.resolve_routes(df, "value", table(spark, "routes"))
