@@ -5,6 +5,7 @@ keeps plans short and means that a lost executor repeats a few steps and not the
 the totals that tell whether to go on are collected.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -23,29 +24,15 @@ def page_rank(
 ) -> DataFrame:
     """``n_in``, ``n_out`` and the PageRank ``score`` of each ``node``.
 
-    Scores sum to 1, and each is within the relative ``tolerance`` of its exact value. Nodes
-    without outgoing edges pass their score to all nodes alike. That only scales the solution of
-    ``weight = 1 + damping * inflow``, so the steps need no total and one division ends the run.
+    Scores sum to 1, and each is within twice the relative ``tolerance`` of its exact value.
+    Nodes without outgoing edges pass their score to all nodes alike. That only scales the solution
+    of ``weight = 1 + damping * inflow``, so a step needs no total and one division ends the run.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    weight, own = F.col("weight"), F.col("own")
-    inflow = F.sum(F.when(own, 0.0).otherwise(weight / F.col("n_out")))
-    update = [(1 + damping * inflow).alias("weight"), F.max(F.when(own, weight)).alias("before")]
-    rise = F.max(weight - F.col("before"))
-
     with Network(nodes, edges) as network:
-        weights = network.nodes.withColumn("weight", F.lit(1.0))
-        for n_steps in count(_STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT):
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                weights = network.send(weights, *update)
-            weights = checkpoint(weights)
-            most, total, n_nodes = weights.agg(rise, F.sum(weight), F.count("*")).first()
-            # If no weight rose by more than e, none is short of its limit by more than a share e.
-            # The bound on the rise ends a run in which rounding keeps a huge weight moving.
-            if min(most or 0, n_nodes * damping**n_steps) <= tolerance:
-                break
-    scores = weights.select("node", (weight / F.lit(total)).alias("score"))
+        weights, total = _settle_weights(network, damping, tolerance)
+    scores = weights.select("node", (F.col("weight") / F.lit(total)).alias("score"))
     return network.nodes.select("node", "n_in", "n_out").join(scores, "node")
 
 
@@ -112,6 +99,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow_renaming, reversed(renamings), edges.toDF("node", "component"))
 
 
+def _settle_weights(network: Network, damping: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The solution of ``weight = 1 + damping * inflow``, and the sum of its weights."""
+    weight, own = F.col("weight"), F.col("own")
+    stepped = 1 + damping * F.sum(F.when(own, 0.0).otherwise(weight / F.col("n_out")))
+    update = [stepped.alias("weight"), (stepped - F.max(F.when(own, weight))).alias("change")]
+    checks = [F.max(F.abs("change")), F.sum(F.abs("change")), F.avg("change"), F.sum(weight)]
+
+    weights = network.nodes.withColumn("weight", F.lit(1.0))
+    rescaling, moved_before = True, math.inf
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            weights = network.send(weights, *update)
+        weights = checkpoint(weights)
+        largest, moved, drift, total = weights.agg(*checks).first()
+        # If no weight changed by more than e, none is off by more than a share e. Plain steps
+        # always move less than those before, unless only rounding errors are left.
+        if (largest or 0) <= tolerance or (not rescaling and moved >= moved_before):
+            return weights, total
+        # Scaling all weights so that their sum stops drifting saves steps, as long as it helps.
+        rescaling = rescaling and moved <= damping * moved_before
+        moved_before = moved
+        if rescaling:
+            weights = weights.withColumn("weight", 1 + (weight - 1) / (1 - drift))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     return ordered.where("src <> dst").distinct()

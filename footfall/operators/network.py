@@ -10,9 +10,6 @@ from footfall.session import session_settings
 from footfall.sources.scratch import cached, checkpoint
 from footfall.tuning import ROWS_PER_SLICE
 
-# Steps are short and many, so they get smaller tasks than a single sort would.
-_TASKS_PER_SLICE = 4
-
 
 class Network:
     """The distinct edges ``src``, ``dst`` between different nodes, laid out for repeated steps.
@@ -29,7 +26,7 @@ class Network:
         most_shards, n_links = self.nodes.agg(F.max("shards"), F.expr("sum(n_out + 1)")).first()
         self._has_hubs = (most_shards or 1) > 1
         self._by = ["node", "shard"] if self._has_hubs else ["node"]
-        self._n_tasks = (n_links or 0) * _TASKS_PER_SLICE // ROWS_PER_SLICE.of(edges) + 2
+        self._n_tasks = (n_links or 0) // ROWS_PER_SLICE.of(edges) + 2
         self._links = checkpoint(_links(self.nodes, edges)).repartition(*self._by)
         self._exits = ExitStack()
 

@@ -22,6 +22,9 @@ from footfall.tuning import ROWS_PER_SLICE
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
+# Each of these tasks cuts its part of the sample to the full limit, which bounds the last merge.
+_THINNING_TASKS = 16
+
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -154,6 +157,7 @@ class SlicedOrder:
         sample = (
             df.where(draw <= step * (2**64 - 1) // ROWS_PER_SLICE.of(df) - 2**63)
             .distinct()
+            .coalesce(_THINNING_TASKS)
             .orderBy(draw)
             .limit(MAX_SLICES * step)
         )

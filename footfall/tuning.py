@@ -18,7 +18,7 @@ class Setting:
 
 
 # About how many rows of one key a task takes before the key is split.
-ROWS_PER_SLICE = Setting("spark.footfall.rowsPerSlice", 250_000)
+ROWS_PER_SLICE = Setting("spark.footfall.rowsPerSlice", 50_000)
 
 # Route and host tables up to this many rows become expressions. Larger ones are joined.
 MAX_INLINE_RULES = Setting("spark.footfall.maxInlineRules", 250)
