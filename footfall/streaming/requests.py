@@ -116,8 +116,9 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Append each session to ``closed_sessions`` once a watermark ``max_lag`` behind has passed it.
 
-    Rows arrive in ``logged_at`` order. Those whose ``ts`` is ahead of that or lags by more go to
-    ``untimely_requests`` and never reach the watermark, so one wrong clock closes no sessions.
+    Each batch was logged later than the one before. Rows whose ``ts`` is ahead of ``logged_at``, or
+    lags by more than ``max_lag``, go to ``untimely_requests`` and never reach the watermark, so one
+    wrong clock closes no sessions.
     """
     timely = is_timely(max_lag, max_lead=timedelta(0))
     events = with_event_time(tracked(requests).where(timely), "at", max_lag)

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from footfall import operators
+from footfall.operators.counting import count_ids
 from footfall.operators.policy import flag_similar_to_owners
 from tests.support import NOON, at, frame, rows, table
 
@@ -180,6 +181,13 @@ def test_assign_ids_is_dense_beyond_32_bits_with_ties_and_nulls(spark, either_si
     assert rows(keyed, "id", "n") == list(enumerate(in_order, start=2**31))
 
 
+def test_count_ids_is_exact_for_any_64_bit_values(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**32, 2**63 - 1]
+    records = [(None, n, None) for n in ids * 2] + [("k", None, 7)]
+    df = frame(spark, "key string, a bigint, b int", records)
+    assert rows(count_ids(df, ["key"], n_a="a", n_b="b")) == [(None, len(ids), 0), ("k", 0, 1)]
+
+
 def test_resolve_links(spark):
     html = """<link\nHREF="static\\a.css"> <img src="{% static 'a.css' %}" data-src="x">
         <!-- <a href="#top"> --> <a href='single'> <a href="../b#c"> <a href="tel:1">"""
