@@ -30,6 +30,8 @@ def update_sessions(
     """
     spark = requests.sparkSession
     sessions = VersionedTable(spark, f"{output_folder}/{SESSIONS}", "end_day")
+    if sessions.notes.get("gap", str(gap)) != str(gap):
+        raise ValueError(f"the stored sessions were built with a gap of {sessions.notes['gap']}")
     if batch in finished_batches(sessions):
         return
 
@@ -46,7 +48,7 @@ def update_sessions(
         spans = spans.unionByName(sessions.read(end_days).drop("end_day"))
     merged = merge_spans(spans, "client_id", **_ENDS)
     merged = merged.withColumn("end_day", day_of(F.col("session_end")))
-    sessions.restate(merged, end_days, finishing(sessions, batch))
+    sessions.restate(merged, end_days, {**finishing(sessions, batch), "gap": str(gap)})
 
 
 def stored_sessions(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -74,6 +74,7 @@ class UserTable:
         )
 
         version = ["last_edited_at", "last_edit_id"]
+        # Nulls inside a struct sort first, so any edit is newer than none.
         is_newer = F.struct(*[f"edit.{name}" for name in version]) > F.struct(*version)
         from_feed = F.coalesce("from_feed", F.lit(True))
         date_joined = F.least("date_joined", F.when(from_feed, F.col("first_set")))

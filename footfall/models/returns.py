@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
 from footfall.models.classifier import as_vector, fit_classifier, with_score
+from footfall.operators.counting import count_ids
 from footfall.operators.sessions import tracked
 from footfall.sources.scratch import checkpoint
 
@@ -17,11 +18,8 @@ def predict_returns(requests: DataFrame, cutoff: date, horizon_days: int = 7) ->
     The model learns by stepping back one horizon: what was known of a client then, and whether it
     came between then and the cut-off. Later requests only fill ``returned``, to check ``score``.
     """
-    client_days = checkpoint(
-        tracked(requests)
-        .groupBy("client_id", day_of(F.col("ts")).alias("day"))
-        .agg(F.count_distinct("request_id").alias("n_requests"))
-    )
+    dated = tracked(requests).withColumn("day", day_of(F.col("ts")))
+    client_days = checkpoint(count_ids(dated, ["client_id", "day"], n_requests="request_id"))
     past = _clients_at(client_days, cutoff - timedelta(days=horizon_days), horizon_days)
     model = fit_classifier(past.withColumnRenamed("returned", "label"), len(_habits()))
     return with_score(_clients_at(client_days, cutoff, horizon_days), model)

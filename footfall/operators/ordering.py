@@ -37,7 +37,8 @@ class SlicedOrder:
 
     Making one runs a job that samples ``like``. That is best the raw table from which the rows
     derive, since it only has to resemble them: the cuts decide balance, never results. Rows that
-    tie in ``order_by`` stay in one slice. Without ``keys``, all rows form one sequence.
+    tie in ``order_by`` stay in one slice, in no fixed order. Without ``keys``, all rows form one
+    sequence.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):

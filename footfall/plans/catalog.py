@@ -1,39 +1,19 @@
 """All plans by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import (
-    accounts,
-    audience,
-    estimates,
-    forms,
-    models,
-    pages,
-    passwords,
-    requests,
-    routing,
-    security,
-    traffic,
-    visits,
-)
+from footfall import plans
 
-_MODULES = (
-    accounts,
-    audience,
-    estimates,
-    forms,
-    models,
-    pages,
-    passwords,
-    requests,
-    routing,
-    security,
-    traffic,
-    visits,
-)
+_MODULES = [
+    import_module(f"{plans.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(plans.__path__)
+    if module.name not in ("catalog", "sql_parts")
+]
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan

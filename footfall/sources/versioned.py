@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from footfall.sources.files import Folder
 from footfall.sources.scratch import cached
@@ -164,7 +164,7 @@ class VersionedTable:
     def _folders(self, partitions: Collection[str]) -> list[str]:
         return [
             self._folder(f"{self.path}/{commit}", name)
-            for name in set(partitions)
+            for name in sorted(set(partitions))
             for commit in self._commits.get(name, [])
         ]
 
@@ -180,6 +180,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, commit_path: str) -> list[str]:
         if self.partition_by:
+            if not isinstance(rows.schema[self.partition_by].dataType, DateType | IntegralType):
+                raise TypeError(f"{self.partition_by} must be a date or an integer to partition by")
             # A large partition is then written by many tasks, and a small one into one file.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(commit_path, partitionBy=self.partition_by)

@@ -46,12 +46,9 @@ def start_post_outcomes(
     """
     # The join also keys on a time slot, which spreads a post that very many sign-ins name.
     slot = _WAITS_PER_SLOT * max_wait
-    # Spark would drop an end marker with a null key before it reached the watermark.
-    post_id = F.coalesce("post_id", F.lit(0))
-
     posts = (
         with_event_time(form_posts.where("ts IS NOT NULL"), "posted_at", lateness)
-        .select(post_id.alias("post_id"), "posted_at", slot_number(F.col("ts"), slot).alias("slot"))
+        .select("post_id", "posted_at", slot_number(F.col("ts"), slot).alias("slot"))
         .transform(once_when_settled)
     )
     post_slots = F.sequence(
@@ -62,7 +59,8 @@ def start_post_outcomes(
         "login_id",
         "succeeded",
         "answered_at",
-        post_id.alias("answers_post"),
+        # With a null key, Spark would drop the end marker before it reached the watermark.
+        F.coalesce("post_id", F.lit(0)).alias("answers_post"),
         F.explode(post_slots).alias("answers_slot"),
     )
 
@@ -84,5 +82,4 @@ def start_post_outcomes(
         outcome.alias("outcome"),
         (F.unix_micros(answered_at) - F.unix_micros(posted_at)).alias("wait_us"),
     )
-    # The two end markers meet in a row without an outcome.
-    return start_appending(outcomes.dropna(subset="outcome"), output_folder, OUTCOMES, every)
+    return start_appending(outcomes, output_folder, OUTCOMES, every)

@@ -191,6 +191,11 @@ class TestSessionTable:
         assert deliver("c under another name", 710) == [("/650", "/740", 4)]
         assert VersionedTable(spark, tmp_path / "sessions").partitions == ["2025-10-02"]
 
+    def test_the_gap_cannot_change_between_batches(self, spark, tmp_path):
+        update_sessions(table(spark, "requests"), "a", tmp_path)
+        with pytest.raises(ValueError, match="gap of 0:30:00"):
+            update_sessions(table(spark, "requests"), "b", tmp_path, gap=timedelta(minutes=5))
+
     def test_any_batches_and_a_stop_give_the_same_sessions(self, spark, odd_site, tmp_path):
         batches = dict(zip("ab", in_batches(load_table(spark, odd_site, "requests"), 2)))
         update_sessions(batches["a"], "a", tmp_path)

@@ -112,6 +112,10 @@ class TestVersionedTable:
         with pytest.raises(ValueError, match="columns"):
             reopen().append(dated((4, "d", 1)).drop("value"))
 
+    def test_text_cannot_be_a_partition(self, spark, dated, tmp_path):
+        with pytest.raises(TypeError, match="date or an integer"):
+            VersionedTable(spark, tmp_path, "value").append(dated((1, "a/b", 1)))
+
     def test_compaction_keeps_the_rows_in_fewer_files(self, reopen, dated):
         reopen().append(dated((4, "d", 1)))
         before = reopen().read()
