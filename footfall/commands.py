@@ -13,6 +13,7 @@ from footfall.jobs.form_intake import take_in_posts
 from footfall.jobs.session_table import update_sessions
 from footfall.jobs.users import UserTable
 from footfall.models.bots import train_bot_classifier
+from footfall.session import STATE_ON_DISK, session_settings
 from footfall.sources import VersionedTable, load_table, load_tables
 from footfall.streaming import accounts, logins, posts, requests
 from footfall.streaming.inbox import close_inbox, read_inbox
@@ -152,7 +153,10 @@ def stream_hourly_traffic(
 ) -> StreamingQuery:
     """Keep hourly counts per handler current from arriving requests."""
     routes = load_table(spark, tables, "routes")
-    return requests.start_hourly_traffic(*_streams(spark, inbox, "requests"), routes, output, every)
+    (arriving,) = _streams(spark, inbox, "requests")
+    # This stream remembers four days of requests. The others remember an hour at most.
+    with session_settings(spark, STATE_ON_DISK):
+        return requests.start_hourly_traffic(arriving, routes, output, every)
 
 
 def stream_sessions(

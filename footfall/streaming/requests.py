@@ -71,6 +71,7 @@ def start_hourly_traffic(
 
     Rows arrive in ``logged_at`` order, and those whose ``ts`` lags or leads it by too much are
     left out. That bounds how late a row can be, so the ids that catch copies can be forgotten.
+    On a busy site they are still many: start this query with the settings ``STATE_ON_DISK``.
     """
     timely = requests.where(is_timely(max_lag, max_lead))
     timely = with_event_time(timely, "at", max_lag + max_lead + SECOND)
