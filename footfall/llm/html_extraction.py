@@ -58,7 +58,9 @@ class TokenWeights:
     def of(self, feature: str) -> float:
         """A word's chance of lying in the main text, or the logarithm of a tag's."""
         expected = _PRIOR_TOKENS * _PRIOR_SHARES.get(feature, _OTHER_PRIOR_SHARE)
-        share = (self.inside.get(feature, 0) + expected) / (self.seen.get(feature, 0) + _PRIOR_TOKENS)
+        share = (self.inside.get(feature, 0) + expected) / (
+            self.seen.get(feature, 0) + _PRIOR_TOKENS
+        )
         return share if feature.endswith("word") else math.log(max(share, _LEAST_TAG_SHARE))
 
 
@@ -130,7 +132,7 @@ def main_text(html: str, weights: TokenWeights) -> str:
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
-    """The start and end of the first contiguous run with the largest sum; empty if none is above 0."""
+    """The start and end of the first run with the largest sum; empty if none is above 0."""
     best, best_sum = (0, 0), 0.0
     start, running = 0, 0.0
     for position, score in enumerate(scores):

@@ -43,18 +43,17 @@ _ENDED_BY = {
 # Words in a class, id or role that mark furniture. The first kind often holds articles that
 # aren't the page's own.
 _FOREIGN_WORDS = frozenset(
-    "aside comment comments complementary discussion disqus recommended related replies reply "
-    "responses teaser teasers trending".split()
+    "aside comment comments complementary discussion disqus footer nav recommended related replies "
+    "reply responses sidebar teaser teasers trending widget".split()
 )
 _FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs consent contentinfo cookie cookies copyright dialog foot footer gdpr header "
-    "masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination "
-    "popup promo search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "breadcrumbs consent contentinfo cookie cookies copyright dialog foot gdpr header masthead "
+    "menu menubar modal navbar navigation newsletter notice overlay pager pagination popup promo "
+    "search share sharing signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe a page and don't name the element.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -84,6 +83,7 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     name: str
     zone: str
+    outer_zone: str
     in_link: bool
     foreign: bool
 
@@ -106,7 +106,7 @@ def read_tokens(html: str) -> list[Token]:
 class _Reader:
     def __init__(self):
         self.tokens: list[Token] = []
-        self._open = [_Element("", ELSEWHERE, False, False)]
+        self._open = [_Element("", ELSEWHERE, ELSEWHERE, False, False)]
         self._n_open: Counter[str] = Counter()
         self._block = 0
 
@@ -125,7 +125,9 @@ class _Reader:
         self._add_tag(element)
         if name == "br":
             self.text(" ")
-        elif name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
+        elif name not in _VOID and not attributes.endswith(
+            ('"/', "'/", " /")
+        ) and attributes != "/":
             self._open.append(element)
             self._n_open[name] += 1
 
@@ -146,7 +148,10 @@ class _Reader:
         name = element.name
         known = name in INLINE or name in TEXT_BLOCKS or name in CONTAINERS
         self._block += name in _ENDED_BY["p"]
-        self.tokens.append(Token(f"<{name if known else 'other'}>", element.zone, self._block))
+        # Furniture is one obstacle whatever it holds, and none within what the markup calls
+        # content.
+        if element.zone != FURNITURE or element.outer_zone == ELSEWHERE:
+            self.tokens.append(Token(f"<{name if known else 'other'}>", element.zone, self._block))
 
 
 def _enter(parent: _Element, name: str, attributes: str) -> _Element:
@@ -167,7 +172,7 @@ def _enter(parent: _Element, name: str, attributes: str) -> _Element:
         zone = ARTICLE
     else:
         zone = parent.zone
-    return _Element(name, zone, parent.in_link or name == "a", foreign)
+    return _Element(name, zone, parent.zone, parent.in_link or name == "a", foreign)
 
 
 def _furniture_marks(attributes: str) -> set[str]:
@@ -175,8 +180,10 @@ def _furniture_marks(attributes: str) -> set[str]:
     for name, quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted.strip("\"'")
         if name in ("class", "id", "role"):
-            names = " ".join(part for part in value.split() if not part.startswith(_DESCRIPTIVE))
-            marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
+            for part in value.split():
+                words = {word.lower() for word in _NAME_WORD.findall(part)}
+                if words.isdisjoint(_DESCRIPTIVE_WORDS):
+                    marks |= words & _FURNITURE_WORDS
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             marks.add("hidden")
     return marks
