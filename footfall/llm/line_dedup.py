@@ -1,14 +1,16 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
 Overlapping documents are found through anchors: hashes of lines that are too rare to recur by
-chance. A short line, which may, is hashed together with the lines after it. An anchor pairs every
+chance. A short line, which may, is hashed together with its neighbours. An anchor pairs every
 document that has it with the first that did, so pairs grow in step with the lines however many
 documents share one. Each pair is aligned by patience diff, and the later document loses the
 common blocks.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +24,9 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.pinning import with_pinned
 from footfall.sources.scratch import materialize
 
-_OUTLINE = """lines array<struct<hash: bigint, number: int, n_words: int>>, anchors array<bigint>"""
+_OUTLINE = """
+    lines array<struct<hash: bigint, number: int, n_words: int>>,
+    anchors array<struct<anchor: bigint, place: int, n_lines: int>>"""
 _PAIRS_AT_ONCE = 256
 
 
@@ -52,7 +56,7 @@ def remove_repeated_blocks(
     outline = partial(_outline_texts, min_words=min_block_words)
     outlines = with_computed(rows.where("doc.id IS NOT NULL"), F.col("text"), outline, _OUTLINE)
     outlines = materialize(outlines.select("doc", "lines", "anchors").distinct())
-    pairs = _with_lines(_overlapping_pairs(outlines, max_occurrences), outlines, min_block_words)
+    pairs = _with_lines(_overlapping_pairs(outlines, max_occurrences), outlines)
     cuts = materialize(_repeated_lines(pairs, min_block_words))
     n_removed = cuts.agg(F.sum(F.size("removed"))).first()[0] or 0
 
@@ -68,15 +72,15 @@ def remove_repeated_blocks(
 
 
 def _overlapping_pairs(outlines: DataFrame, max_occurrences: int | None) -> DataFrame:
-    """``later``, ``earlier`` and the ``seeds``: where their anchors stand among the lines of each."""
-    anchors = outlines.select("doc", F.posexplode("anchors").alias("place", "anchor"))
+    """``later``, ``earlier`` and the ``seeds``: where their shared anchors stand in each."""
+    anchors = outlines.select("doc", F.inline("anchors"))
     firsts = anchors.groupBy("anchor").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")
     )
     shared = firsts.where("n > 1")
     if max_occurrences is not None:
         shared = shared.where(F.col("n") <= max_occurrences)
-    seed = F.struct(F.col("place").alias("later"), F.col("first.place").alias("earlier"))
+    seed = F.struct(F.col("place").alias("later"), F.col("first.place").alias("earlier"), "n_lines")
     return (
         lookup_join(anchors, shared, "anchor", "inner")
         .where("first.doc.id < doc.id")
@@ -85,17 +89,17 @@ def _overlapping_pairs(outlines: DataFrame, max_occurrences: int | None) -> Data
     )
 
 
-def _with_lines(pairs: DataFrame, outlines: DataFrame, min_words: int) -> DataFrame:
-    """Add each side's lines from its first seed to where the block of its last one must end.
+def _with_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add each side's lines from its first seed to the end of its last one.
 
     A long document that many others quote a line of doesn't travel whole to each of them.
     """
     for side in ("later", "earlier"):
         places = F.col("seeds")[side]
-        start, n_lines = F.array_min(places), F.array_max(places) - F.array_min(places)
+        start = F.array_min(places)
+        end = F.array_max(F.zip_with(places, "seeds.n_lines", lambda place, size: place + size))
         stretch = {
-            f"{side}_start": start,
-            f"{side}_lines": F.slice("lines", start + 1, n_lines + 2 * min_words),
+            f"{side}_start": start, f"{side}_lines": F.slice("lines", start + 1, end - start)
         }
         own = outlines.select(F.col("doc").alias(side), "lines")
         pairs = pairs.join(own, side).withColumns(stretch).drop("lines")
@@ -114,7 +118,9 @@ def _repeated_lines(pairs: DataFrame, min_words: int) -> DataFrame:
                 yield pa.record_batch({"doc": piece["later"], "removed": removed})
 
     schema = f"doc {pairs.schema['later'].dataType.simpleString()}, removed array<int>"
-    numbers = pairs.mapInArrow(align_pairs, schema).select("doc", F.explode("removed").alias("number"))
+    numbers = pairs.mapInArrow(align_pairs, schema).select(
+        "doc", F.explode("removed").alias("number")
+    )
     return numbers.groupBy("doc").agg(F.collect_set("number").alias("removed"))
 
 
@@ -122,28 +128,28 @@ def _lines_in_common(pair: dict, min_words: int) -> list[int]:
     """The numbers of the later document's lines that lie in a block shared with the earlier."""
     lines = pair["later_lines"]
     old, new = ([line["hash"] for line in pair[side]] for side in ("earlier_lines", "later_lines"))
-    aligned = common_blocks(old, new)
-    blocks = [b for b in aligned if sum(lines[j]["n_words"] for j in b) >= min_words]
-
-    # An alignment keeps the order of lines. Blocks that were moved or repeated grow from a seed.
-    reached: dict[int, int] = {}
+    gone: set[int] = set()
+
+    def align(old_start: int, new_start: int, size: int) -> None:
+        for block in common_blocks(
+            old[old_start : old_start + size], new[new_start : new_start + size]
+        ):
+            own = lines[new_start + block.start : new_start + block.stop]
+            if sum(line["n_words"] for line in own) >= min_words:
+                gone.update(range(own[0]["number"], own[-1]["number"] + 1))
+
+    align(0, 0, max(len(old), len(new)))
+    # One alignment keeps the order of lines, so what was moved or repeated needs one of its own.
     for seed in pair["seeds"]:
-        start = seed["later"] - pair["later_start"]
-        shift = seed["earlier"] - pair["earlier_start"] - start
-        if start >= reached.get(shift, 0):
-            end, limit = start, min(len(new), len(old) - shift, start + 2 * min_words)
-            while end < limit and new[end] == old[end + shift]:
-                end += 1
-            blocks.append(range(start, end))
-            reached[shift] = end - min_words
-
-    numbers = (range(lines[b[0]]["number"], lines[b[-1]]["number"] + 1) for b in blocks if b)
-    return sorted(set().union(*numbers))
+        start, size = seed["later"] - pair["later_start"], seed["n_lines"]
+        if any(line["number"] not in gone for line in lines[start : start + size]):
+            align(seed["earlier"] - pair["earlier_start"], start, size)
+    return sorted(gone)
 
 
 def _outline_texts(texts: pa.Array, min_words: int) -> tuple[list, list]:
     lines = [_hash_lines(text) for text in texts.cast(pa.binary()).to_pylist()]
-    return lines, [list(_anchors(own, min_words)) for own in lines]
+    return lines, [_anchors(own, min_words) for own in lines]
 
 
 def _hash_lines(text: bytes) -> list[tuple[int, int, int]]:
@@ -152,15 +158,17 @@ def _hash_lines(text: bytes) -> list[tuple[int, int, int]]:
     return [(_hash(b" ".join(words)), number, len(words)) for number, words in split if words]
 
 
-def _anchors(lines: list[tuple[int, int, int]], min_words: int) -> Iterator[int]:
-    """For each line, a hash of the fewest lines from it on that are long enough to be a block."""
-    for start, (anchor, _, n_words) in enumerate(lines):
-        for next_hash, _, more_words in lines[start + 1 : start + min_words]:
-            if n_words >= min_words:
-                break
-            anchor, n_words = _hash(b"%d %d" % (anchor, next_hash)), n_words + more_words
-        if n_words >= min_words:
-            yield anchor
+def _anchors(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
+    """The hash, place and size of the shortest block that starts, or ends, with each line."""
+    hashes = [b"%d" % line_hash for line_hash, _, _ in lines]
+    borders = [0, *accumulate(n_words for _, _, n_words in lines)]
+    runs = {(at, bisect_left(borders, words + min_words)) for at, words in enumerate(borders)}
+    runs |= {(bisect_right(borders, words - min_words) - 1, at) for at, words in enumerate(borders)}
+    return [
+        (_hash(b" ".join(hashes[start:end])), start, end - start)
+        for start, end in sorted(runs)
+        if start >= 0 and end <= len(lines)
+    ]
 
 
 def _hash(data: bytes) -> int:
