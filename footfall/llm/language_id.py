@@ -7,6 +7,7 @@ for each language, and documents are scored in batches by a matrix product.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ _MATRIX_CELLS = 4_000_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each n-gram of ``vocabulary``, a row of ``weights`` with one for each of ``languages``."""
+    """``weights`` has a row for each n-gram of ``vocabulary`` and a column for each language."""
 
     languages: list[str]
     vocabulary: np.ndarray
@@ -69,8 +70,8 @@ def fit_language_model(
         raise ValueError(f"{language_col} has more than {_MAX_LANGUAGES} values")
 
     # Stretching the draws of frequent languages gives each about the same number of rows.
-    frequency = F.create_map(*[F.lit(value) for entry in counts.items() for value in entry])
-    draw = uniform_draw("language", "text") * frequency[F.col("language")].cast("double")
+    frequencies = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, double>")
+    draw = uniform_draw("language", "text") * frequencies[F.col("language")]
     sample = lowest_draws(examples.where(F.col("text").rlike(r"\p{L}")), draw, max_training_rows)
     sample = materialize(sample.withColumn("draw", draw))
     languages = sorted(row.language for row in sample.select("language").distinct().collect())
