@@ -34,7 +34,7 @@ def byte_grams(texts: list[bytes], depth: int) -> pa.ListArray:
     sizes = np.array([len(text) + 1 for text in texts])
     starts = ranges(offsets_of(sizes + depth)[:-1], sizes)
     windows = np.ndarray(len(data) - 8, "<i8", data, strides=1)[starts]
-    grams = (windows & (256**depth - 1)) << 8 | (windows >> 8 * depth) & 255
+    grams = ((windows & (256**depth - 1)) << 8) | ((windows >> (8 * depth)) & 255)
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), grams)
 
 
@@ -45,19 +45,25 @@ def weigh_grams(counts: DataFrame, depth: int) -> DataFrame:
     weighs whole subtrees, whose size the depth bounds however large the corpus is.
     """
     subtree = F.shiftright("token", 8 * (depth - SPLIT_DEPTH + 1))
-    ordered = counts.withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("token")
+    ordered = counts.withColumn(
+        "subtree", subtree
+    ).repartition("subtree").sortWithinPartitions("token")
     crown = _weigh_crown(ordered, depth)
 
+    def chances(rows: pa.Table, step: int) -> np.ndarray:
+        leaves, bits = _decisions(rows, step)
+        mixed = 0.0
+        for level, places in _weigh_subtrees(rows, step, depth):
+            mixed = level.mix(places, bits, mixed)
+        for up, level in enumerate(crown, start=depth - SPLIT_DEPTH + 1):
+            mixed = level.mix(np.searchsorted(level.nodes, _above(leaves, up)), bits, mixed)
+        return mixed
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "subtree"):
-            nodes, bits = _decisions(rows["token"].to_numpy())
-            chances = 0.0
-            for level, places in _weigh_subtrees(rows, depth):
-                chances = level.mix(places, bits, chances)
-            for up, level in enumerate(crown, start=depth - SPLIT_DEPTH + 1):
-                chances = level.mix(np.searchsorted(level.nodes, _above(nodes, up)), bits, chances)
-            log10_p = np.log10(chances).reshape(8, -1).sum(axis=0)
-            yield from rows.select(["token", "n_all"]).append_column("log10_p", [log10_p]).to_batches()
+            log10_p = sum(np.log10(chances(rows, step)) for step in range(8))
+            predicted = rows.select(["token", "n_all"]).append_column("log10_p", [log10_p])
+            yield from predicted.to_batches()
 
     return ordered.mapInArrow(predict, "token long, n_all long, log10_p double")
 
@@ -100,10 +106,10 @@ class _Level:
         return own + self.doubt[places] * (from_below - own)
 
 
-def _weigh_subtrees(rows: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray]]:
-    """The levels from the leaves up to ``SPLIT_DEPTH``, with each decision's place in them."""
-    nodes, bits = _decisions(rows["token"].to_numpy())
-    counts = np.tile(rows["n_training"].to_numpy(), 8)
+def _weigh_subtrees(rows: pa.Table, step: int, depth: int) -> Iterator[tuple[_Level, np.ndarray]]:
+    """One decision's levels from the leaves up to ``SPLIT_DEPTH``, and each gram's place there."""
+    nodes, bits = _decisions(rows, step)
+    counts = rows["n_training"].to_numpy()
     leaves, places = np.unique(nodes, return_inverse=True)
     zeros, ones = (np.bincount(places, counts * (bits == bit)) for bit in (0, 1))
     level = _Level.of(leaves, zeros, ones, None)
@@ -120,8 +126,9 @@ def _weigh_crown(ordered: DataFrame, depth: int) -> list[_Level]:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "subtree"):
-            *_, (top, _) = _weigh_subtrees(rows, depth)
-            yield pa.record_batch(top.parents()[0], names=names)
+            for step in range(8):
+                *_, (top, _) = _weigh_subtrees(rows, step, depth)
+                yield pa.record_batch(top.parents()[0], names=names)
 
     parts = ordered.mapInArrow(summarise, "node long, zeros double, ones double, log_below double")
     sums = parts.groupBy("node").sum(*names[1:]).toArrow().sort_by("node")
@@ -129,20 +136,20 @@ def _weigh_crown(ordered: DataFrame, depth: int) -> list[_Level]:
     return [first, _Level.of(*first.parents()[0])]
 
 
-def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves and outcomes of all grams' first decisions, then of their second, and so on."""
-    undecided = np.arange(8, 0, -1)[:, None]
-    nodes = grams & ~255 | (grams & 255 | 256) >> undecided
-    return nodes.ravel(), (grams >> undecided - 1 & 1).astype(bool).ravel()
+def _decisions(rows: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf at which each gram's byte takes its ``step``-th decision, and the bit decided."""
+    grams = rows["token"].to_numpy()
+    decided = ((grams & 255) | 256) >> (8 - step)
+    return (grams & ~255) | decided, ((grams >> (7 - step)) & 1).astype(bool)
 
 
 def _above(nodes: np.ndarray, steps: int) -> np.ndarray:
     """The nodes whose contexts are shorter by the ``steps`` oldest bytes."""
-    return nodes >> 8 * (steps + 1) << 8 | nodes & 255
+    return (nodes >> (8 * steps + 8) << 8) | (nodes & 255)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """The log-gamma function of positive multiples of one half; Stirling's series for large ones."""
+    """Log-gamma of positive multiples of one half, by Stirling's series for large ones."""
     small = np.array([math.lgamma(n / 2) for n in range(1, 128)])
     series = (x - 0.5) * np.log(x) - x + math.log(math.tau) / 2 + (1 - 1 / (30 * x * x)) / (12 * x)
     return np.where(x < 64, small.take((2 * x - 1).astype(np.int64), mode="clip"), series)
