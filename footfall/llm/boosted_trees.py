@@ -59,7 +59,9 @@ class Boosting:
                 features[tree, level], thresholds[tree, level] = feature, edges[feature, last_bin]
                 tested = bins[feature[places], np.arange(len(rows))]
                 nodes = 2 * nodes + 1 + (tested > last_bin[places])
-            pull, stiffness = (np.bincount(nodes, sums, shape[1]) for sums in (gradients, curvatures))
+            pull, stiffness = (
+                np.bincount(nodes, sums, shape[1]) for sums in (gradients, curvatures)
+            )
             values[tree] = self.learning_rate * pull / (stiffness + self.shrinkage)
             log_odds += values[tree, nodes]
         return Forest(self.depth, bias, features.ravel(), thresholds.ravel(), values.ravel())

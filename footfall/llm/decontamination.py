@@ -109,7 +109,9 @@ def _add_hits(rows: DataFrame, index: WindowIndex, id_list: str) -> DataFrame:
         lambda texts: scan_texts(WindowIndex(*shared.value), texts),
         f"n_words bigint, new_pieces {_SPANS}, new_items {id_list}",
     )
-    merged = {"pieces": F.concat("pieces", "new_pieces"), "items": F.array_union("items", "new_items")}
+    merged = {
+        "pieces": F.concat("pieces", "new_pieces"), "items": F.array_union("items", "new_items")
+    }
     return scanned.withColumns(merged).drop("new_pieces", "new_items")
 
 
@@ -121,10 +123,14 @@ def _merge_spans(pieces: Column) -> Column:
     """
 
     def sorted_side(word: str, character: str) -> Column:
-        return F.sort_array(F.arrays_zip(pieces[word].alias(word), pieces[character].alias(character)))
+        return F.sort_array(
+            F.arrays_zip(pieces[word].alias(word), pieces[character].alias(character))
+        )
 
     starts, ends = sorted_side("first_word", "start"), sorted_side("end_word", "end")
-    borders = F.arrays_zip(F.array_insert(ends, 1, F.lit(None)).alias("before"), starts.alias("after"))
+    borders = F.arrays_zip(
+        F.array_insert(ends, 1, F.lit(None)).alias("before"), starts.alias("after")
+    )
     gaps = F.filter(borders, lambda b: ~(b.after.first_word <= b.before.end_word).eqNullSafe(True))
     return F.zip_with(
         F.array_compact(gaps["after"]),

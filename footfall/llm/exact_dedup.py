@@ -42,7 +42,11 @@ def exact_duplicates(
     goes_on = F.col("leads") & F.col("n_runs").isNotNull()
     runs = materialize(
         _sorted_runs(salted.withColumn("salt", salt), id_order).select(
-            "doc_id", "digest", "leads", "leader", F.when(goes_on, F.col("content")).alias("content")
+            "doc_id",
+            "digest",
+            "leads",
+            "leader",
+            F.when(goes_on, F.col("content")).alias("content"),
         )
     )
 

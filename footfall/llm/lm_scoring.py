@@ -52,7 +52,9 @@ def score_documents(
     )
     words = materialize(count_tokens(texts, _words, "string"))
     n_ends = texts.where("training").count()
-    n_words, n_distinct = words.agg(F.sum("n_training"), F.count_if(F.col("n_training") > 0)).first()
+    n_words, n_distinct = words.agg(
+        F.sum("n_training"), F.count_if(F.col("n_training") > 0)
+    ).first()
     n_training = (n_words or 0) + n_ends
     smoothed_total = n_training + n_distinct + (n_ends > 0) + 1
 

@@ -79,8 +79,12 @@ def mix_sources(
     source_col: str = "source",
 ) -> DataFrame:
     """The mix: each row as often as :func:`count_copies` says, numbered from 1 in ``copy``."""
-    rows = docs.select(column(id_col), column(source_col), F.struct(*columns_except(docs, ["copy"])))
-    counted = count_copies(rows.toDF("doc_id", "source", "row"), rates.select("source", "rate"), seed)
+    rows = docs.select(
+        column(id_col), column(source_col), F.struct(*columns_except(docs, ["copy"]))
+    )
+    counted = count_copies(
+        rows.toDF("doc_id", "source", "row"), rates.select("source", "rate"), seed
+    )
     copies = F.explode(F.sequence(F.lit(1), "n_copies")).alias("copy")
     return counted.where("n_copies > 0").select("row.*", copies)
 

@@ -33,7 +33,7 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Class the texts by links between those whose shingles have a Jaccard similarity of ``percent``.
+    """Class the texts, linking those whose sets of shingles share ``percent`` of their union.
 
     Words are parted by ASCII white space and have A-Z in lower case. A text with fewer than
     ``shingle_words`` is one shingle; one that is null or has no words is linked with nothing. Every
@@ -50,12 +50,16 @@ def near_duplicates(
     rule = LinkRule(percent, shingle_words, Banding.tuned(percent / 100, miss_rate))
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
     summary = "n_shingles long, digest binary, bands array<long>"
-    sketches = materialize(with_computed(texts, F.col("text"), rule.summarise, summary).drop("text"))
+    sketches = materialize(
+        with_computed(texts, F.col("text"), rule.summarise, summary).drop("text")
+    )
 
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = F.min("doc_id").alias("first")
     copies = attach(filled, F.col("digest"), filled.groupBy("digest").agg(first))
-    members = _neighbourhoods(filled.groupBy("digest", "n_shingles", "bands").agg(first), block_size)
+    members = _neighbourhoods(
+        filled.groupBy("digest", "n_shingles", "bands").agg(first), block_size
+    )
     member_ids = broadcast_if_small(members.select("doc_id"))
     member_texts = checkpoint(texts.join(member_ids, "doc_id", "left_semi").distinct())
 
@@ -79,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
 
 
 def _neighbourhoods(distinct_sets: DataFrame, block_size: int) -> DataFrame:
-    """``pivot``, ``doc_id``, the share of a block that the text takes, and the pivot's ``n_blocks``."""
+    """``pivot``, ``doc_id``, the text's ``share`` of a block, and the pivot's ``n_blocks``."""
     places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
     banded = distinct_sets.select(
         F.col("first").alias("doc_id"),
@@ -106,7 +110,7 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame | None:
-    """Tiles in which the strays of each large neighbourhood meet all its texts; None if none has any.
+    """Tiles in which the strays of each large neighbourhood meet all its texts, if it has any.
 
     Strays are those outside its largest class, whose texts needn't meet each other again. They
     fill the first blocks, and each of those is paired with itself and every later one.
@@ -114,7 +118,9 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame | None:
     large = members.where("n_blocks > 1")
     if large.isEmpty():
         return None
-    labelled = attach(large, F.col("doc_id"), roots).withColumn("label", F.coalesce("root", "doc_id"))
+    labelled = attach(large, F.col("doc_id"), roots).withColumn(
+        "label", F.coalesce("root", "doc_id")
+    )
     labelled = materialize(labelled)
     classes = labelled.groupBy("pivot", "label").agg(F.sum("share").alias("share"))
     layouts = classes.groupBy("pivot").agg(

@@ -69,7 +69,9 @@ class LinkRule:
             others = others[(keys[others] == keys[row]).any(axis=1)]
             if not len(others):
                 continue
-            likeness = estimate_similarity(registers[row], registers[others], sizes[row], sizes[others])
+            likeness = estimate_similarity(
+                registers[row], registers[others], sizes[row], sizes[others]
+            )
             others = others[likeness >= self._least_estimate()]
             shared = overlaps.between(row, others)
             linked = others[100 * shared >= self.percent * (sizes[row] + sizes[others] - shared)]

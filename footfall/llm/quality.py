@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.llm.batches import with_computed
 from footfall.llm.boosted_trees import Boosting, Forest

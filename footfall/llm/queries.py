@@ -120,20 +120,22 @@ WITH texts AS (
            regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME FROM benchmark)
 ), windows AS (
-    SELECT item_id, n, array_to_string(words[i : i + n - 1], ' ') AS phrase
+    SELECT DISTINCT item_id, words[i : i + n - 1] AS phrase, array_to_string(phrase, ' ') AS spelt
     FROM (SELECT *, least(len(words), 13) AS n, unnest(range(1, len(words) - n + 2)) AS i
           FROM texts WHERE doc_id IS NULL AND len(words) > 0)
-), phrases AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS i,
-           unnest([array_to_string(words[j : j + n - 1], ' ')
-                   FOR j IN range(1, len(words) - n + 2)]) AS phrase
-    FROM texts, (SELECT DISTINCT n FROM windows) WHERE doc_id IS NOT NULL
+), wanted AS (
+    SELECT doc_id, item_id, phrase, unnest(phrase) AS word, unnest(range(len(phrase))) AS step
+    FROM (SELECT doc_id, array_to_string(words, ' ') AS whole FROM texts)
+    JOIN windows ON contains(whole, spelt)
+), occurrences AS (
+    SELECT doc_id, item_id, unnest(list(place)) AS place
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    JOIN wanted USING (doc_id, word)
+    GROUP BY doc_id, item_id, phrase, place - step HAVING count(*) = len(phrase)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS items
-    FROM (SELECT doc_id, item_id, unnest(range(i, i + n)) AS place
-          FROM phrases JOIN windows USING (n, phrase))
-    GROUP BY doc_id
+    FROM occurrences GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(items, '')) AS items_sha256,

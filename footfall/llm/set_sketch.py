@@ -1,4 +1,4 @@
-"""SetSketches of word shingles (Ertl, "SetSketch: filling the gap between MinHash and HyperLogLog").
+"""SetSketches of word shingles (Ertl, 2021).
 
 Every register keeps the least of an exponentially distributed hash over a set, truncated to its
 place on a logarithmic scale. The register-wise maximum of two sketches is the sketch of the union,
@@ -83,7 +83,7 @@ def estimate_similarity(
 
 @dataclass(frozen=True)
 class Banding:
-    """``n_bands`` groups of ``band_size`` registers; sets that agree in a whole band are compared."""
+    """``n_bands`` groups of ``band_size`` registers. Sets that agree in one are compared."""
 
     n_bands: int
     band_size: int
@@ -105,7 +105,9 @@ class Banding:
 
     def keys(self, registers: np.ndarray) -> np.ndarray:
         """A 64-bit key for each band of each sketch. Different bands have different keys."""
-        terms = _scramble((registers.astype(np.uint64) + 1) * _odd_numbers(self.n_registers, seed=3))
+        terms = _scramble(
+            (registers.astype(np.uint64) + 1) * _odd_numbers(self.n_registers, seed=3)
+        )
         return terms.reshape(-1, self.n_bands, self.band_size).sum(axis=-1).view(np.int64)
 
 

@@ -33,7 +33,9 @@ class Spectra:
         """The spectra of the lower-cased words of ``texts``, with one space around each word."""
         lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
         padding = bytes(_LONGEST_GRAM - 1)
-        spaced = [b" ".join([b"", *text.translate(_TO_SPACES).split(), padding]) for text in lowered]
+        spaced = [
+            b" ".join([b"", *text.translate(_TO_SPACES).split(), padding]) for text in lowered
+        ]
         offsets = offsets_of([len(text) for text in spaced])
         longest = np.ndarray(offsets[-1], ">u4", b"".join([*spaced, padding]), strides=1)
 

@@ -67,7 +67,9 @@ def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     cells = owners_of(offsets) * n_kinds + np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
     counts = np.bincount(cells, minlength=len(texts) * n_kinds).reshape(-1, n_kinds)
     shares = counts.T / np.maximum(n_bytes, 1)
-    return {"n_bytes": n_bytes} | {f"{k}_share": s for k, s in zip(_BYTE_KINDS, shares, strict=True)}
+    return {"n_bytes": n_bytes} | {
+        f"{k}_share": s for k, s in zip(_BYTE_KINDS, shares, strict=True)
+    }
 
 
 def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -48,7 +48,9 @@ def count_tokens(texts: DataFrame, tokenise: Tokeniser, token_type: str) -> Data
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for training in (False, True):
-                for chunk in text_chunks(batch["text"].filter(pc.equal(batch["training"], training))):
+                for chunk in text_chunks(
+                    batch["text"].filter(pc.equal(batch["training"], training))
+                ):
                     tokens, counts = pc.value_counts(tokenise(chunk).flatten()).flatten()
                     n_training = pc.multiply(counts, int(training))
                     yield pa.table({"token": tokens, "n_all": counts, "n_training": n_training})
@@ -87,7 +89,9 @@ def sum_token_values(texts: DataFrame, tables: Sequence[TokenTable], n_frequent:
         ", ".join(columns),
     )
     # Stored before use, so that a retried task can't number the rows differently.
-    sums = partly = materialize(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    sums = partly = materialize(
+        partly.drop("text").withColumn("row", F.monotonically_increasing_id())
+    )
 
     for number, table in enumerate(tables):
         rare = partly.select("row", F.explode(f"rare_{number}").alias("token"))

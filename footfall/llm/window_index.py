@@ -58,7 +58,7 @@ def index_windows(item_ids: pa.Array, texts: pa.Array, window: int) -> WindowInd
 
 
 def scan_texts(index: WindowIndex, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """For each text: its number of words, the spans that windows cover, and those windows' items."""
+    """For each text: its number of words, the spans that windows cover, and their items."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     owners = words.owners
     positions, windows = np.hstack([np.empty((2, 0), np.int64), *_occurrences(index, words)])
@@ -87,7 +87,9 @@ def _occurrences(index: WindowIndex, words: Words) -> Iterator[np.ndarray]:
         windows = np.searchsorted(index.hashes, hashes).clip(max=len(index.hashes) - 1)
         hit = (index.hashes[windows] == hashes) & (index.lengths[windows] == length)
         starts, windows = starts[hit], windows[hit]
-        same = _same_words(codes, starts, index.codes, index.starts[windows], index.lengths[windows])
+        same = _same_words(
+            codes, starts, index.codes, index.starts[windows], index.lengths[windows]
+        )
         yield np.stack([starts[same], windows[same]])
 
 
@@ -109,7 +111,9 @@ def _covered_spans(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.n
     return lists_by_owner(pa.StructArray.from_arrays(fields, SPAN_FIELDS), owners, len(texts))
 
 
-def _hash_windows(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+def _hash_windows(
+    codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int
+) -> np.ndarray:
     """The sum of each window's codes, each times a random factor for its place, modulo 2**64."""
     factors = np.random.PCG64(seed).random_raw(lengths.max(initial=0))
     hashes = np.zeros(len(starts), np.uint64)
