@@ -1,9 +1,12 @@
 """Spotting sign-ins that don't fit their account."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
+from footfall.functions.times import HOUR, interval
 from footfall.operators.copies import distinct_posts, requests_behind
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedOrder
@@ -13,15 +16,24 @@ FACETS = ("client", "ip", "zone", "hour")
 
 _HOURS_PER_BAND = 4
 
+# What all accounts do weighs as much as this many of an account's own sign-ins.
+_PRIOR_SIGN_INS = 4
+
+# Of the attempts just before a sign-in, one may be a typing error. Each further failure is about
+# as rare as a second slip in a row.
+_RECENT_ATTEMPTS = 5
+_BITS_PER_GUESS = 2.5
+
 
 def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
     """A ``score`` for each successful sign-in: how many bits of surprise it holds for its account.
 
-    Client, network address, time zone and time of day are each judged by the account's earlier
-    sign-ins alone, so an intruder who stays doesn't dilute the score of the break-in. A new value
-    is as likely as new values have been, so it means little for an account that roams and much for
-    one that never does. Each earlier use makes a value likelier. A first sign-in and unknown
-    values score 0. ``unfamiliar`` names the facets that were new.
+    Client, network address, time zone and time of day are each compared with the account's earlier
+    sign-ins, and ``unfamiliar`` names those that are new. A new value is as likely as new values
+    have been, so it means little for an account that roams and much for one that never does. That
+    rate starts from the rate over all accounts, so even a second sign-in can stand out. Familiar
+    and unknown values add nothing. An account's first value, which may be either, lies midway.
+    Takeovers mostly follow guessing, so failures in the hour before add ``guess_bits``.
     """
     facets = {
         "client": F.col("client_id"),
@@ -35,6 +47,7 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
             "login_id",
             "account_id",
             "ts",
+            "guess_bits",
             F.explode(F.map_from_arrays(F.lit(list(FACETS)), values)).alias("facet", "value"),
         )
     )
@@ -47,22 +60,41 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     is_new = F.col("n_same") == 1
     counted = by_facet.running_sums(counted, n_known=known.cast("int"), n_new=is_new.cast("int"))
 
-    # The counts include the sign-in itself, which keeps every chance above zero.
-    n_alike = F.col("n_new") + F.col("n_same") - 1
-    bits = F.when(known, F.log2(F.col("n_known") / n_alike)).otherwise(0.0)
-    unfamiliar = F.when(is_new & (F.col("n_known") > 1), F.col("facet"))
+    # The counts include the sign-in itself, and an account's first value, which can't but be new.
+    facet, n_chances, n_taken = F.col("facet"), F.col("n_known") - 2, F.col("n_new") - 2
+    usual_rate = F.create_map(*map(F.lit, chain(*_usual_rates(observed).items())))[facet]
+    rate = (n_taken + _PRIOR_SIGN_INS * usual_rate) / (n_chances + _PRIOR_SIGN_INS)
+    is_unfamiliar = is_new & (F.col("n_known") > 1)
+    bits = F.when(is_unfamiliar, -F.log2(rate)).when(is_new, -F.log2(usual_rate) / 2).otherwise(0.0)
     return (
-        counted.groupBy("login_id", "account_id", "ts")
+        counted.groupBy("login_id", "account_id", "ts", "guess_bits")
         .agg(
-            *[F.max(F.when(F.col("facet") == name, bits)).alias(f"{name}_bits") for name in FACETS],
-            F.sort_array(F.collect_list(unfamiliar)).alias("unfamiliar"),
+            *[F.max(F.when(facet == name, bits)).alias(f"{name}_bits") for name in FACETS],
+            F.sort_array(F.collect_list(F.when(is_unfamiliar, facet))).alias("unfamiliar"),
         )
-        .withColumn("score", sum(F.col(f"{name}_bits") for name in FACETS))
+        .withColumn("score", sum(F.col(f"{name}_bits") for name in (*FACETS, "guess")))
     )
 
 
+def _usual_rates(observed: DataFrame) -> dict[str, float]:
+    """For each facet, how often a known value after an account's first is new to the account."""
+    uses = observed.dropna(subset="value").groupBy("facet", "account_id", "value").count()
+    accounts = uses.groupBy("facet", "account_id").agg(
+        (F.count("*") - 1).alias("n_taken"), (F.sum("count") - 1).alias("n_chances")
+    )
+    rates = accounts.groupBy("facet").agg((F.sum("n_taken") + 1) / (F.sum("n_chances") + 2))
+    return dict.fromkeys(FACETS, 0.5) | dict(rates.collect())
+
+
 def _sign_ins(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The successful sign-ins, with ``ip`` and ``tz`` of the request behind each where known."""
-    sign_ins = logins.where("succeeded AND account_id IS NOT NULL AND ts IS NOT NULL")
+    """The successful sign-ins, with ``guess_bits``, and their request's ``ip`` and ``tz``."""
+    attempts = logins.where("account_id IS NOT NULL AND ts IS NOT NULL")
+    recent = [f"failed_{back}_back" for back in range(1, _RECENT_ATTEMPTS + 1)]
+    order = SlicedOrder(attempts, ["account_id"], ["ts", "login_id"])
+    attempts = order.previous(attempts, recent, F.when(~F.col("succeeded"), F.col("ts")))
+    n_failures = F.size(F.filter(F.array(*recent), lambda at: at >= F.col("ts") - interval(HOUR)))
+    guess_bits = _BITS_PER_GUESS * F.greatest(n_failures - 1, F.lit(0))
+
+    sign_ins = attempts.where("succeeded").withColumn("guess_bits", guess_bits)
     posted = lookup_join(sign_ins, distinct_posts(form_posts, "request_id"), "post_id")
     return lookup_join(posted, requests_behind(form_posts, requests, "ip", "tz"), "request_id")

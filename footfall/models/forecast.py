@@ -10,19 +10,17 @@ from footfall.operators.counting import count_ids
 from footfall.sources.scratch import checkpoint
 
 
-def forecast_traffic(
-    requests: DataFrame, cutoff: datetime, horizon: timedelta = WEEK, history: timedelta = 8 * WEEK
-) -> DataFrame:
+def forecast_traffic(requests: DataFrame, cutoff: datetime, horizon: timedelta = WEEK) -> DataFrame:
     """The ``forecast`` and the real ``n_actual`` requests for each hour from ``cutoff`` on.
 
     The forecast is the usual traffic of that hour of the day times the usual factor of that
-    weekday, both from the ``history`` before the cut-off. Medians keep rushes and outages out.
+    weekday, both from all hours before the cut-off. Medians keep rushes and outages out.
     """
     hour = F.col("hour")
     first_hour = slot_number(moment(cutoff), HOUR)
-    recent = requests.where(F.col("ts").between(moment(cutoff - history), moment(cutoff + horizon)))
-    recent = recent.withColumn("hour", slot_number(F.col("ts"), HOUR))
-    counts = checkpoint(count_ids(recent, ["hour"], n_actual="request_id"))
+    known = requests.where(F.col("ts") < moment(cutoff + horizon))
+    known = known.withColumn("hour", slot_number(F.col("ts"), HOUR))
+    counts = checkpoint(count_ids(known, ["hour"], n_actual="request_id"))
     all_hours = F.sequence(F.least(F.min(hour), first_hour), first_hour + horizon // HOUR - 1)
     hours = (
         counts.agg(all_hours.alias("hours"))

@@ -22,6 +22,7 @@ SCHEMAS = {
         page_id bigint, url string, fetched_at timestamp_ntz, status int, redirect_to string,
         html string""",
     "bot_labels": "client_id bigint, is_bot boolean, holdout boolean",
+    "takeover_labels": "login_id bigint, is_takeover boolean",
     "routes": "priority bigint, kind string, pattern string, handler string, template string",
     "allowed_hosts": "pattern string",
     "common_values": "word string",

@@ -93,6 +93,13 @@ class TestForecast:
         assert [forecast for _, _, forecast in week] == [actual for _, actual, _ in week]
         assert sum(actual for _, actual, _ in week) == 16
 
+    def test_the_oldest_weeks_take_part(self, spark):
+        times = [at(days=day) for day in range(-140, 0) for _ in range(6 if day < -56 else 1)]
+        requests = table(
+            spark, "requests", [{"request_id": n, "ts": t} for n, t in enumerate(times)]
+        )
+        assert rows(forecast_traffic(requests, NOON))[0] == (NOON, 0, 6)
+
     def test_forecasts_nothing_from_nothing(self, spark, empty_site):
         week = models.traffic_forecast(spark, empty_site)
         assert rows(week, "n_actual", "forecast") == [(0, 0)] * 168
@@ -146,8 +153,28 @@ class TestLoginAnomalies:
         )
         top, *others = sorted(scored.collect(), key=lambda login: -login.score)
         assert (top.login_id, top.unfamiliar) == (30, ["client", "hour", "ip", "zone"])
-        assert top.score == pytest.approx(4 * np.log2(31 / 2))
-        assert {login.score for login in others if not 30 <= login.login_id < 40} == {0}
+        usual_rates = np.array([2 / 80, 41 / 80, 2 / 41, 2 / 80])
+        assert top.score == pytest.approx(-np.log2(4 * usual_rates / (29 + 4)).sum())
+        later = [login for login in others if login.ts > NOON]
+        assert {login.score for login in later if login.account_id == 1} == {0}
+        assert max(login.score for login in later) < 1
+
+    def test_an_all_new_sign_in_stands_out_after_one_to_three_others(self, make):
+        usual = [(n, at(days=day), n, True) for n in (1, 2, 3) for day in range(n)]
+        strange = [(n, at(days=9, hours=9), 99, True) for n in (1, 2, 3)]
+        familiar = [(n, at(days=10), n, True) for n in (1, 2, 3)]
+        logins = make("logins", "account_id ts client_id succeeded", *strange, *usual, *familiar)
+        scored = login_anomalies(logins, make("form_posts", ""), make("requests", ""))
+        scores = [score for _, score in rows(scored, "login_id", "score")]
+        assert min(scores[:3]) > max(scores[3:]) and scores[-3:] == [0, 0, 0]
+
+    def test_reviewed_takeovers_rank_above_other_sign_ins(self, spark, data_dir):
+        site = str(data_dir / "sf0.1")
+        labels = load_table(spark, site, "takeover_labels").dropna()
+        reviewed = models.login_anomalies(spark, site).join(labels, "login_id")
+        scored = rows(reviewed, "score", "is_takeover")
+        assert area_under_roc(scored) >= 0.8
+        assert np.mean([is_takeover for _, is_takeover in scored[-50:]]) >= 0.8
 
     def test_every_successful_sign_in_gets_one_score(self, spark, odd_site):
         scored = models.login_anomalies(spark, odd_site).where("score >= 0").select("login_id")
