@@ -4,13 +4,12 @@ A pattern allows the host that equals it, in any case. A pattern ``.d`` also all
 host that ends in ``.d``. There are no other wildcards.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.text import non_empty
 from footfall.functions.urls import normalise_host
-from footfall.operators.joins import inline_rules, lookup_join
+from footfall.operators.patterns import PatternTable
 from footfall.operators.pinning import with_pinned
 
 
@@ -27,34 +26,17 @@ def check_hosts(df: DataFrame, patterns: DataFrame, host: str = "host") -> DataF
 
 def flag_allowed(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
     """Add ``host_allowed`` for a normalised ``host``. Null and empty hosts are never allowed."""
-    patterns = patterns.select(F.lower("pattern").alias("pattern")).where("pattern <> ''")
-    rules = inline_rules(patterns)
-    if rules is None:
-        df = lookup_join(df, _allowed_among(df.select(host).distinct(), host, patterns), host)
-    else:
-        df = df.withColumn("host_allowed", _matches(F.col(host), {rule.pattern for rule in rules}))
-    return df.withColumn("host_allowed", F.coalesce("host_allowed", F.lit(False)))
-
-
-def _matches(host: Column, patterns: set[str]) -> Column:
-    domains = sorted(pattern for pattern in patterns if pattern.startswith("."))
-    names = (patterns | {domain[1:] for domain in domains}) - {""}
-    # Read backwards, all the domains are one pattern that is tried at one place.
-    endings = "|".join(re.escape(domain[::-1]) for domain in domains) or "(?!)"
-    return host.isin(sorted(names)) | F.reverse(host).rlike(rf"\A(?:{endings})")
-
-
-def _allowed_among(hosts: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
-    """The allowed ``hosts``, by an equi-join on the patterns that would allow each."""
-    (longest,) = patterns.agg(F.max(F.length("pattern"))).first()
-    dotted = F.concat(F.lit("."), host)
-    lengths = F.sequence(F.lit(1), F.least(F.length(dotted), F.lit(longest)))
-    endings = F.transform(lengths, lambda n: F.right(dotted, n))
-    would_allow = F.array_append(F.filter(endings, lambda end: end.startswith(".")), F.col(host))
-    return (
-        hosts.where(F.col(host) != "")
-        .select(host, F.explode(would_allow).alias("_pattern"))
-        .join(patterns.toDF("_pattern"), "_pattern", "left_semi")
-        .select(host, F.lit(True).alias("host_allowed"))
-        .distinct()
+    # Read backwards and with a dot put first, a host starts with each domain that it lies in.
+    pattern = F.lower("pattern")
+    is_domain = pattern.startswith(".")
+    rules = patterns.where("pattern <> ''").select(
+        F.when(is_domain, "prefix").otherwise("exact").alias("kind"),
+        F.when(is_domain, F.reverse(pattern)).otherwise(_backwards(pattern)).alias("pattern"),
+        F.lit(True).alias("outcome"),
     )
+    matched = PatternTable(rules).match(df, _backwards(non_empty(F.col(host))), "host_allowed")
+    return matched.withColumn("host_allowed", F.isnotnull("host_allowed"))
+
+
+def _backwards(host: Column) -> Column:
+    return F.reverse(F.concat(F.lit("."), host))

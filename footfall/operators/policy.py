@@ -15,7 +15,9 @@ from footfall.functions.passwords import (
 )
 from footfall.operators.joins import lookup_join
 from footfall.operators.pinning import with_pinned
-from footfall.tuning import OWNERS_PER_SHARD
+from footfall.operators.signatures import frequent_characters, with_signatures
+from footfall.sources.scratch import materialize
+from footfall.tuning import MAX_OWNERS_TO_SCAN
 
 
 def flag_too_short(df: DataFrame, col: str, minimum: int = MIN_PASSWORD_LENGTH) -> DataFrame:
@@ -62,35 +64,36 @@ def flag_similar_to_owners(
     """Add ``like_owner``: :func:`flag_similar` against every row of ``owners`` with the same key.
 
     Each distinct value of a key is compared with that key's distinct texts until one is too alike;
-    no pairs are produced. A key that very many owners share has its texts spread over shards.
+    no pairs are produced. Where many owners share a key, a value meets only the texts with which it
+    shares a signature. That spreads the key over all tasks and passes over no match.
     """
     owners = owners.dropna(subset=key)
-    crowded = (
-        owners.groupBy(key)
-        .agg(F.ceil(F.count("*") / OWNERS_PER_SHARD.of(df)).alias("_shards"))
-        .where("_shards > 1")
-    )
-    n_shards = F.coalesce("_shards", F.lit(1))
+    is_crowded = (F.count("*") > MAX_OWNERS_TO_SCAN.of(df)).alias("_crowded")
+    crowded = owners.groupBy(key).agg(is_crowded).where("_crowded").select(key)
 
     candidates = likeness_candidates(*map(F.col, attributes))
-    texts = owners.select(key, F.explode(candidates).alias("_text"))
-    texts = lookup_join(texts.distinct(), crowded, key).select(
-        F.col(key).alias("_owner"),
-        F.pmod(F.hash("_text"), n_shards).alias("_text_shard"),
-        character_profile(F.col("_text")).alias("_text_profile"),
-    )
+    texts = owners.select(key, F.explode(candidates).alias("_text")).distinct()
     df = with_pinned(df, _lower=F.lower(col))
-    values = (
-        lookup_join(df.select(key, "_lower").distinct(), crowded, key)
-        .transform(with_pinned, _profile=character_profile(F.col("_lower")))
-        .withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    )
-    alike = [
-        F.col(key) == F.col("_owner"),
-        F.col("_shard") == F.col("_text_shard"),
-        profiles_resemble(F.col("_profile"), F.col("_text_profile"), percent),
-    ]
-    found = values.join(texts, alike, "left_semi").select(key, "_lower").distinct()
+    values = df.select(key, F.col("_lower").alias("_text")).distinct()
+
+    def profiles(rows: DataFrame, how: str) -> DataFrame:
+        chosen = lookup_join(rows, crowded, key, how)
+        return with_pinned(chosen, _profile=character_profile(F.col("_text")))
+
+    def alike(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        right = right.select(F.struct(*on, "_profile").alias("_other"))
+        similar = profiles_resemble(F.col("_profile"), F.col("_other._profile"), percent)
+        same = [F.col(name) == F.col("_other")[name] for name in on]
+        return left.join(right, [*same, similar], "left_semi").select(key, "_text")
+
+    found = alike(profiles(values, "left_anti"), profiles(texts, "left_anti"), key)
+    if not crowded.isEmpty():
+        values, texts = (materialize(profiles(rows, "left_semi")) for rows in (values, texts))
+        frequent = frequent_characters(texts, "_profile")
+        values = with_signatures(values, "_profile", frequent, percent, probing=True)
+        texts = with_signatures(texts, "_profile", frequent, percent, probing=False)
+        found = found.union(alike(values, texts.hint("merge"), key, "_signature")).distinct()
+    found = found.withColumnRenamed("_text", "_lower")
     df = lookup_join(df, found.withColumn("_found", F.lit(True)), [key, "_lower"])
     like_owner = F.when(F.col("_lower").isNotNull(), F.col("_found").isNotNull())
     return df.withColumn("like_owner", like_owner).drop("_lower", "_found")

@@ -5,56 +5,26 @@ A route has a ``priority``, a ``kind``, a literal ``pattern``, a ``handler`` and
 with it. Case matters, and the matching route of smallest priority wins.
 """
 
-import json
-import re
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from footfall.operators.joins import inline_rules, lookup_join
-from footfall.operators.pinning import with_pinned
+from footfall.operators.patterns import PatternTable
 
 UNMATCHED = "unmatched"
 
-# A CASE is the fastest way to match, but with many more branches the JVM no longer compiles it.
-_MAX_CASE_BRANCHES = 40
-
 
 class Router:
-    """A route table, ready to be applied any number of times.
-
-    A table of usual size becomes an expression, which needs no join and also works on streams.
-    A larger one is joined with the distinct paths; use that inside ``foreachBatch``.
-    """
+    """A route table of any size, ready to be applied to any number of tables and streams."""
 
     def __init__(self, routes: DataFrame):
-        self._routes = routes.where(F.col("kind").isin("exact", "prefix"))
-        self._rules = inline_rules(self._routes)
+        route = F.struct("priority", "handler", "template").alias("outcome")
+        self._patterns = PatternTable(routes.select("kind", "pattern", route))
 
     def look_up(self, df: DataFrame, path: Column, **fields: str) -> DataFrame:
         """Add fields of the winning route, null without one, as ``new_column="field"``."""
-        df = df.withColumn("_path", path).drop(*fields)
-        method = self._by_join if self._rules is None else self._by_expression
-        return method(df, fields).drop("_path")
-
-    def _by_expression(self, df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-        rules = sorted(self._rules, key=lambda rule: rule.priority)
-        df = (_match_by_case if len(rules) <= _MAX_CASE_BRANCHES else _match_by_pattern)(df, rules)
-        for new, field in fields.items():
-            kind = ArrayType(self._routes.schema[field].dataType)
-            values = _constant([rule[field] for rule in rules], kind)
-            df = df.withColumn(new, F.get(values, F.col("_place")))
-        return df.drop("_place")
-
-    def _by_join(self, df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-        winners = (
-            matching_routes(df.select("_path").distinct(), "_path", self._routes)
-            .groupBy("_path")
-            .agg(*[F.min_by(f"route.{f}", "route.priority").alias(n) for n, f in fields.items()])
-        )
-        return lookup_join(df, winners, "_path")
+        routed = self._patterns.match(df, path, "_route").drop(*fields)
+        added = {new: F.col("_route")[field] for new, field in fields.items()}
+        return routed.withColumns(added).drop("_route")
 
 
 def resolve_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:
@@ -93,36 +63,3 @@ def matching_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:
     )
     matches = df.select("*", F.inline(offers)).join(keyed_routes, ["_kind", "_pattern"])
     return matches.drop("_kind", "_pattern")
-
-
-def _match_by_case(df: DataFrame, rules: list[Row]) -> DataFrame:
-    """Add as ``_place`` the index of the first of ``rules`` that matches ``_path``, or null."""
-    path = F.col("_path")
-    choice = F.when(F.lit(False), 0)
-    for place, rule in enumerate(rules):
-        matches = path == rule.pattern if rule.kind == "exact" else path.startswith(rule.pattern)
-        choice = choice.when(matches, place)
-    return with_pinned(df, _place=choice)
-
-
-def _match_by_pattern(df: DataFrame, rules: list[Row]) -> DataFrame:
-    """Like :func:`_match_by_case`, with one regular expression.
-
-    Its alternatives are tried in order, so the text that matches is the winner's pattern.
-    """
-    ends = {"exact": r"\z", "prefix": ""}
-    alternatives = "|".join(re.escape(rule.pattern) + ends[rule.kind] for rule in rules)
-    df = with_pinned(df, _matched=F.regexp_extract("_path", rf"\A(?:{alternatives})", 0))
-
-    def first_of(*kinds: str) -> Column:
-        backwards = reversed(list(enumerate(rules)))
-        places = {rule.pattern: place for place, rule in backwards if rule.kind in kinds}
-        return F.try_element_at(_constant(places, "map<string, int>"), "_matched")
-
-    is_whole = F.col("_matched") == F.col("_path")
-    choice = F.when(is_whole, first_of("exact", "prefix")).otherwise(first_of("prefix"))
-    return with_pinned(df, _place=choice).drop("_matched")
-
-
-def _constant(value: list | dict, kind: DataType | str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -20,8 +20,8 @@ class Setting:
 # About how many rows of one key a task takes before the key is split.
 ROWS_PER_SLICE = Setting("spark.footfall.rowsPerSlice", 50_000)
 
-# Route and host tables up to this many rows become expressions. Larger ones are joined.
-MAX_INLINE_RULES = Setting("spark.footfall.maxInlineRules", 250)
+# Route and host tables up to this size are broadcast. Larger ones are shuffled.
+MAX_BROADCAST_RULE_BYTES = Setting("spark.footfall.maxBroadcastRuleBytes", 16 << 20)
 
-# About how many accounts of one address a password is compared with in a single task.
-OWNERS_PER_SHARD = Setting("spark.footfall.ownersPerShard", 2_000)
+# With more accounts than this on one address, its passwords meet their names through signatures.
+MAX_OWNERS_TO_SCAN = Setting("spark.footfall.maxOwnersToScan", 200)

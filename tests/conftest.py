@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from footfall.session import build_session, session_settings
-from footfall.tuning import MAX_INLINE_RULES, OWNERS_PER_SHARD, ROWS_PER_SLICE
+from footfall.sources.schemas import SCHEMAS
+from footfall.tuning import MAX_BROADCAST_RULE_BYTES, MAX_OWNERS_TO_SCAN, ROWS_PER_SLICE
 from tests.odd_site import odd_tables
-from tests.support import write_site
+from tests.support import table, write_site
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,8 +51,8 @@ def empty_site(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Makes small inputs take the paths meant for hot keys and for large rule tables."""
-    settings = {ROWS_PER_SLICE.name: 20, MAX_INLINE_RULES.name: 2, OWNERS_PER_SHARD.name: 2}
-    with session_settings(spark, settings):
+    sizes = {ROWS_PER_SLICE: 20, MAX_BROADCAST_RULE_BYTES: 0, MAX_OWNERS_TO_SCAN: 2}
+    with session_settings(spark, {setting.name: size for setting, size in sizes.items()}):
         yield
 
 
@@ -58,3 +61,15 @@ def either_size(request):
     """Runs a test on the paths for small inputs and again on those for large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def make(spark):
+    """Builds a table from some of its columns, and numbers the rows unless ids are among them."""
+
+    def build(name: str, columns: str, *values: tuple):
+        id_column = SCHEMAS[name].split()[0]
+        records = [{id_column: n, **dict(zip(columns.split(), v))} for n, v in enumerate(values, 1)]
+        return table(spark, name, records)
+
+    return build

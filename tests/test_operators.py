@@ -1,5 +1,6 @@
 """The operators on hand-picked rows. All addresses and passwords are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -88,6 +89,31 @@ def test_passwords_are_compared_with_every_owner_of_their_key(spark, either_size
     assert rows(flag_similar_to_owners(posts, "password", "key", owners, ["name"])) == expected
 
 
+@pytest.mark.parametrize("percent", [50, 70, 90])
+def test_signatures_find_every_likeness_that_brute_force_does(spark, as_if_large, percent):
+    rng = Random(percent)
+    letters = [chr(code) for code in range(0x4E00, 0x4E50)]
+
+    def altered(name: str) -> str:
+        kept = [c for c in name if rng.random() < percent / 100 + 0.05]
+        return "".join(
+            kept + rng.choices(letters, k=rng.randint(0, len(name) * (110 - percent) // 50))
+        )
+
+    def is_alike(a: str, b: str) -> bool:
+        return 200 * (Counter(a) & Counter(b)).total() >= percent * (len(a) + len(b))
+
+    names = ["".join(rng.choices(letters, k=length)) for length in [*range(1, 30), 47, 48, 70]]
+    passwords = sorted({altered(name) for name in names for _ in range(12)})
+    expected = [("k", word, any(is_alike(word, name) for name in names)) for word in passwords]
+    assert 0.1 < sum(alike for *_, alike in expected) / len(expected) < 0.95
+    owners = frame(spark, "key string, name string", [("k", name) for name in names])
+    posts = frame(spark, "key string, password string", expected)
+    assert rows(
+        flag_similar_to_owners(posts, "password", "key", owners, ["name"], percent)
+    ) == expected
+
+
 def test_first_matching_route_wins(spark, either_size):
     routes = frame(
         spark,
@@ -131,6 +157,20 @@ def test_route_tables_of_any_size_agree_with_a_plain_search(spark, n_routes):
     assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
 
 
+def test_nested_prefixes_of_many_lengths_agree_with_a_plain_search(spark):
+    rng = Random(7)
+    stems = ["".join(rng.choices("ab", k=25)) for _ in range(12)]
+    patterns = [*(rng.choice(stems)[: rng.randint(3, 22)] for _ in range(40)), ""]
+    records = [
+        {"priority": n, "kind": "prefix", "pattern": pattern, "handler": pattern}
+        for n, pattern in enumerate(patterns)
+    ]
+    paths = {stem[:n] + end for stem in stems for n in range(26) for end in ("", "c" * 20)}
+    cases = {path: next(p for p in patterns if path.startswith(p)) for path in paths}
+    routes = table(spark, "routes", records)
+    assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
+
+
 def test_empty_rule_tables_match_nothing(spark):
     df = frame(spark, "value string", [("/",)])
     routed = operators.resolve_routes(df, "value", table(spark, "routes"))

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from footfall.jobs.account_history import account_versions
 from footfall.reports import (
     accounts,
@@ -15,24 +13,11 @@ from footfall.reports import (
     traffic,
     visits,
 )
-from footfall.sources.schemas import SCHEMAS
-from tests.support import NOON, at, rows, table
+from tests.support import NOON, at, rows
 
 TODAY, TOMORROW = date(2025, 10, 1), date(2025, 10, 2)
 
 
-@pytest.fixture
-def make(spark):
-    """Builds a table from some of its columns, and numbers the rows unless ids are among them."""
-
-    def build(name: str, columns: str, *values: tuple):
-        id_column = SCHEMAS[name].split()[0]
-        records = [{id_column: n, **dict(zip(columns.split(), v))} for n, v in enumerate(values, 1)]
-        return table(spark, name, records)
-
-    return build
-
-
 def test_percentiles_are_values_that_occurred(make):
     requests = make("requests", "ts duration_ms", *[(NOON, ms) for ms in (*range(1, 21), None)])
     health = traffic.route_health(requests, make("routes", ""))
