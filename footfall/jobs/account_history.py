@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.jobs.users import EDITED_COLUMNS
 from footfall.operators.ordering import SlicedOrder
 from footfall.sources import VersionedTable
+from footfall.sources.user_rows import EDITED_COLUMNS
 
 HISTORY = "account_history"
 

@@ -1,7 +1,8 @@
 """The stored user table, and the jobs that change it.
 
-The table is spread over buckets by account, and a job rewrites only the buckets in which a row
-changes. Beside the columns of ``accounts`` it records what the jobs need to be repeatable:
+The table is spread over buckets by account. A batch job rewrites the buckets in which a row
+changes; a stream appends its edits and folds them in now and then. Beside the columns of
+``accounts`` the table records what the jobs need to be repeatable:
 
 - ``last_edit_id`` and ``last_edited_at``: the newest edit seen, so that older ones are ignored;
 - ``deleted``: a deleted account keeps its row, so that a late change can't bring it back;
@@ -19,14 +20,21 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.keys import assign_ids
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
-
-USERS = "users"
-
-# The values that an edit sets.
-EDITED_COLUMNS = ("username", "email", "is_staff", "is_active")
+from footfall.sources.user_rows import (
+    EDITED_COLUMNS,
+    PENDING,
+    USERS,
+    in_buckets,
+    merge_rows,
+    read_users,
+)
 
 _ACCOUNTS_PER_BUCKET = 2_000_000
 
+# Pending edits are folded in at this share of the table's bytes, which spreads the rewrite's cost
+# over edits of a proportionate size.
+_MAX_PENDING_SHARE = 0.2
+
 
 class UserTable:
     """The table ``users`` in an output folder."""
@@ -43,7 +51,7 @@ class UserTable:
         if not users.table.exists:
             n_buckets = n_buckets or accounts.count() // _ACCOUNTS_PER_BUCKET + 1
             rows = _as_unedited(accounts.withColumn("post_id", F.lit(None).cast("long")))
-            users.table.replace(_in_buckets(rows, n_buckets), {"n_buckets": n_buckets})
+            users.table.replace(in_buckets(rows, n_buckets), {"n_buckets": n_buckets})
         return users
 
     def accounts(self) -> DataFrame:
@@ -53,7 +61,7 @@ class UserTable:
             .when(F.col("last_edit_id").isNotNull(), "updated")
             .otherwise("kept")
         )
-        return self.table.read().where("NOT deleted").withColumn("origin", origin)
+        return read_users(self.table).where("NOT deleted").withColumn("origin", origin)
 
     def merge_edits(self, edits: DataFrame) -> None:
         """Apply a batch of the change feed. Batches may come in any order and more than once.
@@ -61,39 +69,30 @@ class UserTable:
         An account's last edit by ``edited_at`` and ``edit_id`` decides. An account that the feed
         creates joined at its earliest edit that isn't a delete.
         """
-        is_delete = F.col("op") == "delete"
-        edit = F.struct(
-            F.col("edited_at").alias("last_edited_at"),
-            F.col("edit_id").alias("last_edit_id"),
-            is_delete.alias("deleted"),
-            *[F.when(~is_delete, F.col(name)).alias(name) for name in EDITED_COLUMNS],
-        )
-        news = edits.groupBy("account_id").agg(
-            F.max(edit).alias("edit"),
-            F.min(F.when(~is_delete, F.col("edited_at"))).alias("first_set"),
-        )
-
-        version = ["last_edited_at", "last_edit_id"]
-        # Nulls inside a struct sort first, so any edit is newer than none.
-        is_newer = F.struct(*[f"edit.{name}" for name in version]) > F.struct(*version)
-        from_feed = F.coalesce("from_feed", F.lit(True))
-        date_joined = F.least("date_joined", F.when(from_feed, F.col("first_set")))
-        merged = {
-            name: F.when(is_newer, F.col("edit")[name]).otherwise(F.col(name))
-            for name in (*version, "deleted", *EDITED_COLUMNS)
-        }
-        changed = (
-            news.join(self._buckets_of(edits), "account_id", "left")
-            .where(is_newer | ~date_joined.eqNullSafe(F.col("date_joined")))
-            .withColumns({**merged, "from_feed": from_feed, "date_joined": date_joined})
-        )
-        self.table.upsert(self._bucketed(changed.drop("edit", "first_set")), ["account_id"])
+        self.fold_pending()
+        touched = self.table.read(self.table.partitions_of(self._bucketed(edits)))
+        news = self._bucketed(self._as_rows(edits))
+        before = touched.join(news, "account_id", "left_semi")
+        changed = merge_rows(before.unionByName(news)).subtract(before)
+        self.table.upsert(changed, ["account_id"])
+
+    def append_edits(self, edits: DataFrame) -> None:
+        """Like :meth:`merge_edits`, but usually at the cost of the batch and not of the table."""
+        self.table.append(self._as_rows(edits).withColumn("bucket", F.lit(int(PENDING))))
+        if self.table.size([PENDING]) > _MAX_PENDING_SHARE * self.table.size(self.table.partitions):
+            self.fold_pending()
+
+    def fold_pending(self) -> None:
+        """Rewrite the table with the pending edits merged in, if there are any."""
+        if PENDING in self.table.partitions:
+            self.table.replace(read_users(self.table))
 
     def update_last_login(self, logins: DataFrame) -> DataFrame:
         """Move each account's ``last_login`` up to its latest successful sign-in, and never back.
 
         Returns ``account_id``, ``last_login`` and ``changed`` for every account.
         """
+        self.fold_pending()
         latest = logins.where("succeeded").groupBy("account_id").agg(F.max("ts").alias("latest"))
         last_login = F.greatest("last_login", "latest")
         changed = ~last_login.eqNullSafe(F.col("last_login"))
@@ -108,7 +107,7 @@ class UserTable:
 
     def register(self, form_posts: DataFrame, common_values: DataFrame) -> None:
         """Add an account for each of the :func:`sign_ups`, with keys after the largest so far."""
-        stored = self.table.read()
+        stored = read_users(self.table)
         (largest_id,) = stored.agg(F.max("account_id")).first()
         with cached(sign_ups(form_posts, stored, common_values)) as new:
             keyed = assign_ids(new, ["date_joined", "post_id"], start=(largest_id or 0) + 1)
@@ -129,11 +128,21 @@ class UserTable:
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         if not self.table.exists:
             raise FileNotFoundError(f"there is no user table at {self.table.path}")
-        return _in_buckets(rows, self.table.notes["n_buckets"])
+        return in_buckets(rows, self.table.notes["n_buckets"])
 
-    def _buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets in which the accounts of ``rows`` lie."""
-        return self.table.read(self.table.partitions_of(self._bucketed(rows)))
+    def _as_rows(self, edits: DataFrame) -> DataFrame:
+        """For each edited account, the row that it would have if these edits had created it."""
+        is_delete = F.col("op") == "delete"
+        rows = edits.select(
+            "account_id",
+            F.col("edited_at").alias("last_edited_at"),
+            F.col("edit_id").alias("last_edit_id"),
+            is_delete.alias("deleted"),
+            *[F.when(~is_delete, F.col(name)).alias(name) for name in EDITED_COLUMNS],
+            F.when(~is_delete, F.col("edited_at")).alias("date_joined"),
+            F.lit(True).alias("from_feed"),
+        )
+        return merge_rows(rows).unionByName(self.table.read([]), allowMissingColumns=True)
 
 
 def sign_ups(form_posts: DataFrame, accounts: DataFrame, common_values: DataFrame) -> DataFrame:
@@ -169,7 +178,3 @@ def _as_unedited(accounts: DataFrame) -> DataFrame:
             "from_feed": F.lit(False),
         }
     )
-
-
-def _in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(n_buckets)).cast("int"))

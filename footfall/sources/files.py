@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))

@@ -38,15 +38,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, so that Spark knows its true size.
 
     A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates
-    multiply until they are useless for choosing a join and slow to compute.
+    multiply until they are useless for choosing a join and slow to compute. The result can be
+    handed ``into`` another session.
     """
     folder = scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return (into or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

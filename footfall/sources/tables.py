@@ -2,15 +2,18 @@
 
 import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Folder
 from footfall.sources.schemas import SCHEMAS
+from footfall.sources.user_rows import USERS, read_users
 from footfall.sources.versioned import VersionedTable
 
 _LAYOUT_FILE = "_layout.json"
+_REPLACED_FOLDER = "_replaced"
 _MODES = ("error", "overwrite", "append")
 
 
@@ -24,7 +27,7 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         versioned = VersionedTable(spark, f"{root}/{name}")
         if not versioned.exists:
             raise FileNotFoundError(f"there is no table {name!r} in {root}")
-        return versioned.read()
+        return read_users(versioned) if name == USERS else versioned.read()
 
     folder = Folder(spark, f"{root}/{name}.parquet")
     if folder.has(_LAYOUT_FILE):
@@ -48,11 +51,17 @@ def save_table(
     and ``"append"`` adds rows of the same columns and partitioning. Nothing is shuffled: every
     task writes its own rows, so a partition with most of the table is written by all of them.
     Folder names can't tell the empty string from null: partition by other types if that matters.
+
+    An overwrite is written beside the table and swapped in when it is complete, so ``df`` may read
+    the table itself, and a failed write leaves it as it was. The old files are kept in
+    ``ROOT/_replaced``.
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}, not {mode!r}")
     folder = Folder(df.sparkSession, f"{root}/{name}.parquet")
     partition_by = list(partition_by)
+    if mode == "overwrite":
+        return _overwrite(df, Folder(df.sparkSession, root), name, partition_by)
     if mode == "append" and folder.has(_LAYOUT_FILE):
         schema, partitioned_by = _read_layout(folder)
         columns = {field.name: field.dataType.simpleString() for field in schema}
@@ -65,6 +74,20 @@ def save_table(
         folder.publish_text(_LAYOUT_FILE, json.dumps(layout))
 
 
+def _overwrite(df: DataFrame, root: Folder, name: str, partition_by: list[str]) -> None:
+    entry = f"{name}.parquet"
+    if not root.has(entry):
+        return save_table(df, root.path, name, partition_by)
+    beside = Folder(df.sparkSession, f"{root.path}/{_REPLACED_FOLDER}/{name}-{uuid4().hex[:12]}")
+    save_table(df, beside.path, "new", partition_by)
+    root.move(entry, f"{beside.path}/{entry}")
+    try:
+        beside.move("new.parquet", f"{root.path}/{entry}")
+    except BaseException:
+        beside.move(entry, f"{root.path}/{entry}")
+        raise
+
+
 def _read_layout(folder: Folder) -> tuple[StructType, list[str]]:
     layout = json.loads(folder.read_text(_LAYOUT_FILE))
     return StructType.fromJson(layout["schema"]), layout["partition_by"]

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from footfall.sources.files import Folder
+from footfall.sources.pruning import near_keys
 from footfall.sources.scratch import cached
 
 # The folder name that Spark gives to the null value of a partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONLY_PARTITION = ""
+_MAX_COMMITS = 8
 
 
 class VersionedTable:
@@ -33,13 +35,15 @@ class VersionedTable:
 
     ``partition_by`` names a date or integer column and is needed only to create the table.
     Partitions go by their values as text. Each change can also record ``notes``, such as the
-    batches that are done, which take effect at the same moment as its rows.
+    batches that are done, which take effect at the same moment as its rows. Files are written in
+    the order of the column ``sort_by``, if that is set.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
+        self.sort_by: str | None = None
         self.version = 0
         self.notes: dict = {}
         self._schema: StructType | None = None
@@ -70,31 +74,33 @@ class VersionedTable:
         """All rows, or those of some partitions."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = self._folders(self.partitions if partitions is None else partitions)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._schema.names)
+        return self._read(self._folders(self.partitions if partitions is None else partitions))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.restate(rows, self.partitions, notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add ``rows``."""
+        """Add ``rows``, and merge the small commits of any partition that now has too many."""
         self.restate(rows, [], notes)
+        crowded = [name for name, commits in self._commits.items() if len(commits) > _MAX_COMMITS]
+        self._merge({name: self._small_commits(name) for name in crowded})
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Add the rows whose ``key`` isn't stored yet, so that repeating the call adds nothing.
 
-        Returns the partitions of all ``rows``. Only those are searched, and only their key columns
-        are read, so a key must always fall into the same partition.
+        Returns the partitions of all ``rows``. Only those are searched, so a key must always fall
+        into the same partition, and only near the values that its first column, an integer, has.
         """
+        self.sort_by = key[0]
         if not self._commits:
             self.append(rows)
             return self.partitions
         with cached(rows):
             if touched := self.partitions_of(rows):
+                stored = self.read(touched).where(near_keys(rows, key[0]))
                 # Narrowing the stored side first lets Spark broadcast a small batch to it.
-                known = _match_keys(self.read(touched), rows, key, "left_semi")
+                known = _match_keys(stored, rows, key, "left_semi")
                 self.append(_match_keys(rows, known, key, "left_anti"))
         return touched
 
@@ -113,6 +119,24 @@ class VersionedTable:
     ) -> None:
         """Take ``partitions`` out of the table and add ``rows``, in one step."""
         commits = {name: self._commits[name] for name in self._commits.keys() - set(partitions)}
+        self._commit(rows, commits, notes)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several commits."""
+        self._merge({name: commits for name, commits in self._commits.items() if len(commits) > 1})
+
+    def size(self, partitions: Collection[str]) -> int:
+        """The bytes that some partitions hold."""
+        return sum(Folder(self.spark, folder).size() for folder in self._folders(partitions))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version doesn't read, for a retention job to remove."""
+        root = Folder(self.spark, self.path)
+        commits = [f"{self.path}/{name}" for name in root.names() if name.startswith("commit=")]
+        written = {self._folder(c, name) for c in commits for name in self._partitions_in(c)}
+        return sorted(written - set(self._folders(self.partitions)))
+
+    def _commit(self, rows: DataFrame, commits: dict, notes: Mapping | None = None) -> None:
         schema = self._schema if commits else rows.schema
         if _column_types(rows.schema) != _column_types(schema):
             raise ValueError(f"{self.path} has the columns {_column_types(schema)}")
@@ -126,24 +150,28 @@ class VersionedTable:
         state = {
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
             "commits": commits,
             "notes": notes,
         }
         self._log.publish_text(_version_file(self.version + 1), json.dumps(state, sort_keys=True))
         self._load(self.version + 1)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several commits."""
-        scattered = [name for name, commits in self._commits.items() if len(commits) > 1]
-        if scattered:
-            self.restate(self.read(scattered), scattered)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that this version doesn't read, for a retention job to remove."""
-        root = Folder(self.spark, self.path)
-        commits = [f"{self.path}/{name}" for name in root.names() if name.startswith("commit=")]
-        written = {self._folder(c, name) for c in commits for name in self._partitions_in(c)}
-        return sorted(written - set(self._folders(self.partitions)))
+    def _merge(self, chosen: Mapping[str, list[str]]) -> None:
+        if chosen:
+            others = {
+                name: [commit for commit in commits if commit not in chosen.get(name, [])]
+                for name, commits in self._commits.items()
+            }
+            self._commit(self._read(self._folders(chosen, chosen)), others)
+
+    def _small_commits(self, partition: str) -> list[str]:
+        """All but those that outweigh the smaller ones together, so rows are seldom rewritten."""
+        sizes = [Folder(self.spark, folder).size() for folder in self._folders([partition])]
+        small = sorted(zip(sizes, self._commits[partition], strict=True))
+        while len(small) > 2 and small[-1][0] > sum(size for size, _ in small[:-1]):
+            small.pop()
+        return [commit for _, commit in small]
 
     def _latest_version(self) -> int:
         """Found by bisection, since a stream leaves too many versions to list for every batch."""
@@ -157,15 +185,20 @@ class VersionedTable:
         state = json.loads(self._log.read_text(_version_file(version)))
         self.version = version
         self.partition_by = state["partition_by"]
+        self.sort_by = state.get("sort_by")
         self.notes = state["notes"]
         self._schema = StructType.fromJson(state["schema"])
         self._commits = state["commits"]
 
-    def _folders(self, partitions: Collection[str]) -> list[str]:
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self._schema.names)
+
+    def _folders(self, partitions: Collection[str], commits: Mapping | None = None) -> list[str]:
         return [
             self._folder(f"{self.path}/{commit}", name)
             for name in sorted(set(partitions))
-            for commit in self._commits.get(name, [])
+            for commit in (commits or self._commits).get(name, [])
         ]
 
     def _folder(self, commit_path: str, partition: str) -> str:
@@ -184,6 +217,8 @@ class VersionedTable:
                 raise TypeError(f"{self.partition_by} must be a date or an integer to partition by")
             # A large partition is then written by many tasks, and a small one into one file.
             rows = rows.hint("rebalance", self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         rows.write.parquet(commit_path, partitionBy=self.partition_by)
         return self._partitions_in(commit_path)
 

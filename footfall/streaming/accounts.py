@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.jobs.users import USERS, UserTable
+from footfall.jobs.users import UserTable
+from footfall.sources.user_rows import USERS
 from footfall.streaming.inbox import start
 
 
@@ -18,10 +19,11 @@ def start_account_merge(
     """Merge edits that arrive in any order into the table ``users``, which starts as ``accounts``.
 
     Each account remembers its newest edit, so late edits, copies and replayed batches do no harm.
+    A batch is only appended; readers merge it in until enough have gathered to rewrite the table.
     """
     UserTable.start_from(accounts, output_folder)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        UserTable(batch.sparkSession, output_folder).merge_edits(batch)
+        UserTable(batch.sparkSession, output_folder).append_edits(batch)
 
     return start(account_edits.writeStream.foreachBatch(merge), output_folder, USERS, every)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from footfall.sources import VersionedTable, load_table, save_table
+from footfall.sources.pruning import near_keys
 from footfall.sources.scratch import scratch_folder, shared_folder
 from footfall.sources.versioned import NULL_PARTITION
 from tests.support import at, frame, rows, stopping_before_commit
@@ -39,6 +40,29 @@ def test_saving_onto_a_table_fails_unless_asked_for(spark, sample, tmp_path):
     assert load_table(spark, tmp_path, "sample").count() == 0
 
 
+def test_a_table_can_be_overwritten_with_a_part_of_itself(spark, sample, tmp_path):
+    save_table(sample, tmp_path, "sample", ["code"], mode="overwrite")
+    part = load_table(spark, tmp_path, "sample").where("n = 2")
+    save_table(part, tmp_path, "sample", mode="overwrite")
+    assert rows(load_table(spark, tmp_path, "sample")) == [(None, 2)]
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark, sample, tmp_path):
+    save_table(sample, tmp_path, "sample")
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('stopped midway'), id) AS n")
+    with pytest.raises(Exception, match="stopped midway"):
+        save_table(failing, tmp_path, "sample", mode="overwrite")
+    assert rows(load_table(spark, tmp_path, "sample")) == rows(sample)
+
+
+def test_ranges_cover_all_keys_of_a_batch_and_few_others(spark):
+    keys = [None, -(2**63), 2**63 - 1, 7, *range(5_000, 5_300), *range(90_000, 90_300, 3)]
+    batch = frame(spark, "id bigint", [(key,) for key in keys])
+    near = near_keys(batch, "id")
+    assert batch.where(near).count() == len(keys)
+    assert spark.range(100_000).where(near).count() <= 601
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="requests"):
         load_table(spark, tmp_path, "requests")
