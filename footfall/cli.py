@@ -81,7 +81,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """A command's parameters after the session become arguments; those with defaults, options."""
-    readers = {datetime: datetime.fromisoformat, timedelta: duration, timedelta | None: duration}
+    readers = {
+        datetime: datetime.fromisoformat,
+        timedelta: duration,
+        timedelta | None: duration,
+        int | None: int,
+    }
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
         reader = readers.get(parameter.annotation, str)
         meaning = commands.ARGUMENTS[parameter.name]

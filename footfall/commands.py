@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.defaults import LOGIN_LIFETIME, SESSION_GAP
+from footfall.functions.times import MINUTE
 from footfall.jobs import access_log, login_sessions, passwords, request_log, route_report
 from footfall.jobs.account_history import write_account_history
 from footfall.jobs.asset_check import check_page_assets
@@ -13,8 +14,8 @@ from footfall.jobs.form_intake import take_in_posts
 from footfall.jobs.session_table import update_sessions
 from footfall.jobs.users import UserTable
 from footfall.models.bots import train_bot_classifier
-from footfall.session import STATE_ON_DISK, session_settings
 from footfall.sources import VersionedTable, load_table, load_tables
+from footfall.sources.schemas import SCHEMAS
 from footfall.streaming import accounts, logins, posts, requests
 from footfall.streaming.inbox import close_inbox, read_inbox
 
@@ -29,6 +30,8 @@ ARGUMENTS = {
     "gap": "the longest pause within a session, such as 30m",
     "login_lifetime": "how long a sign-in holds, such as 14d",
     "every": "keep running and look for new files this often, such as 1m",
+    "batch_bytes": "work off a backlog in batches of about this many bytes",
+    "lateness": "how far out of time order rows may come, such as 3d; later ones are set aside",
 }
 
 
@@ -141,71 +144,115 @@ def compact(spark: SparkSession, output: str, table: str) -> None:
 
 
 def stream_requests(
-    spark: SparkSession, inbox: str, tables: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append arriving requests to allowed hosts, each once and with its handler."""
     rules = load_tables(spark, tables, "allowed_hosts", "routes")
-    return requests.start_request_load(*_streams(spark, inbox, "requests"), *rules, output, every)
+    arriving = _stream(spark, inbox, "requests", batch_bytes)
+    return requests.start_request_load(arriving, *rules, output, every)
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, inbox: str, tables: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly counts per handler current from arriving requests."""
     routes = load_table(spark, tables, "routes")
-    (arriving,) = _streams(spark, inbox, "requests")
-    # This stream remembers four days of requests. The others remember an hour at most.
-    with session_settings(spark, STATE_ON_DISK):
-        return requests.start_hourly_traffic(arriving, routes, output, every)
+    arriving = _stream(spark, inbox, "requests", batch_bytes)
+    return requests.start_hourly_traffic(arriving, routes, output, every)
 
 
 def stream_sessions(
-    spark: SparkSession, inbox: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> list[StreamingQuery]:
     """Append each session of the arriving requests when it closes."""
-    return requests.start_sessions(*_streams(spark, inbox, "requests"), output, every)
+    return requests.start_sessions(_stream(spark, inbox, "requests", batch_bytes), output, every)
 
 
 def stream_request_logins(
-    spark: SparkSession, inbox: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Give each arriving request its client's current login."""
-    streams = _streams(spark, inbox, "requests", "logins")
+    # Sign-ins are never held back, since they must not fall behind the requests that they cover.
+    streams = _stream(spark, inbox, "requests", batch_bytes), _stream(spark, inbox, "logins", None)
     return logins.start_attaching_logins(*streams, output, every)
 
 
 def stream_login_alerts(
-    spark: SparkSession, inbox: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
+    lateness: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Raise an alert when an account has five failed sign-ins within ten minutes."""
-    return logins.start_failed_login_alerts(*_streams(spark, inbox, "logins"), output, every)
+    arriving = _stream(spark, inbox, "logins", batch_bytes)
+    return logins.start_failed_login_alerts(arriving, output, every, lateness=lateness)
 
 
 def stream_forms(
-    spark: SparkSession, inbox: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Sort arriving posts into accepted posts and a quarantine."""
-    return posts.start_form_checks(*_streams(spark, inbox, "form_posts"), output, every)
+    return posts.start_form_checks(_stream(spark, inbox, "form_posts", batch_bytes), output, every)
 
 
 def stream_post_outcomes(
-    spark: SparkSession, inbox: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
+    lateness: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Match arriving posts with the sign-ins that answer them."""
-    return posts.start_post_outcomes(*_streams(spark, inbox, "form_posts", "logins"), output, every)
+    streams = [_stream(spark, inbox, table, batch_bytes) for table in ("form_posts", "logins")]
+    return posts.start_post_outcomes(*streams, output, every, lateness=lateness)
 
 
 def stream_accounts(
-    spark: SparkSession, inbox: str, tables: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Keep the stored user table current from arriving edits."""
-    (edits,) = _streams(spark, inbox, "account_edits")
+    edits = _stream(spark, inbox, "account_edits", batch_bytes)
     return accounts.start_account_merge(edits, load_table(spark, tables, "accounts"), output, every)
 
 
 def end_input(spark: SparkSession, inbox: str, table: str) -> None:
-    """Say that no more logins or form_posts will arrive, so that waiting windows are settled."""
-    close_inbox(spark, f"{inbox}/{table}")
+    """Say that no more rows of a table will arrive, so that waiting windows are settled."""
+    folder = f"{inbox}/{table}"
+    if table == "requests":
+        delivered = spark.read.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+        requests.end_sessions(delivered, folder)
+    else:
+        close_inbox(spark, folder)
 
 
 def _users(spark: SparkSession, tables: str, output: str) -> UserTable:
@@ -215,8 +262,8 @@ def _users(spark: SparkSession, tables: str, output: str) -> UserTable:
     return UserTable.start_from(load_table(spark, tables, "accounts"), output)
 
 
-def _streams(spark: SparkSession, inbox: str, *tables: str) -> list[DataFrame]:
-    return [read_inbox(spark, f"{inbox}/{table}", table) for table in tables]
+def _stream(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None) -> DataFrame:
+    return read_inbox(spark, f"{inbox}/{table}", table, batch_bytes)
 
 
 COMMANDS = (

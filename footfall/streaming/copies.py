@@ -14,9 +14,10 @@ def once_when_settled(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).count().drop("count")
 
 
-def once_on_arrival(rows: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that brings it; for update mode."""
+def once_on_arrival(rows: DataFrame, *key: str) -> DataFrame:
+    """One row for each ``key``, in the first batch that brings it; for update mode."""
     # On a stream this is the time of the batch, which stays the same when the batch is replayed.
     stamped = rows.withColumn("_batch", F.current_timestamp())
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")
+    others = [F.min(name).alias(name) for name in rows.columns if name not in key]
+    return stamped.groupBy(*key).agg(is_new, *others).where("_is_new").drop("_is_new")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import duration_text, moment, to_instant
 from footfall.session import session_settings
+from footfall.sources import VersionedTable
 from footfall.sources.schemas import SCHEMAS
 
 END_OF_INPUT = datetime(9000, 1, 1)
@@ -16,25 +17,33 @@ END_OF_INPUT = datetime(9000, 1, 1)
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, by the schema of ``table``."""
+def read_inbox(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, by the schema of ``table``.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest files first.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
-def close_inbox(spark: SparkSession, folder: str) -> None:
+def close_inbox(spark: SparkSession, folder: str, summary: DataFrame | None = None) -> None:
     """Say that no more files will arrive in ``folder``.
 
     A watermark only moves when later rows come, so the last windows of a finite input would stay
-    open. This adds a marker row with a time far ahead. Rows that follow it count as late.
+    open. This adds a marker row with a time far ahead, and with the columns of the one row of
+    ``summary``. Rows that follow it count as late.
     """
-    marker = spark.range(0, 1, numPartitions=1).select(moment(END_OF_INPUT).alias("ts"))
-    marker.write.mode("append").parquet(folder)
+    marker = spark.range(0, 1, numPartitions=1).drop("id") if summary is None else summary
+    marker.withColumn("ts", moment(END_OF_INPUT)).write.mode("append").parquet(folder)
 
 
 def is_end_marker() -> Column:
     """Whether a row is the marker from :func:`close_inbox`."""
-    return F.col("ts") == moment(END_OF_INPUT)
+    return F.col("ts").eqNullSafe(moment(END_OF_INPUT))
 
 
 def with_event_time(rows: DataFrame, name: str, lateness: timedelta) -> DataFrame:
@@ -43,12 +52,23 @@ def with_event_time(rows: DataFrame, name: str, lateness: timedelta) -> DataFram
     return timed.withWatermark(name, duration_text(lateness))
 
 
+def checkpoint_folder(output_folder: str, name: str) -> str:
+    """Where the query that keeps the table ``name`` records its progress."""
+    return f"{output_folder}/_checkpoints/{name}"
+
+
+def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int, **notes: str) -> None:
+    """Append a batch's rows. Its number is stored with them, so a replay adds nothing."""
+    if batch_id > table.notes.get("last_batch", -1):
+        table.append(rows, {"last_batch": batch_id, **notes})
+
+
 def start(
     writer: DataStreamWriter, output_folder: str, name: str, every: timedelta | None
 ) -> StreamingQuery:
     """Start the query that keeps the table ``name``, with its checkpoint in the output folder."""
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
-    checkpoint = f"{output_folder}/_checkpoints/{name}"
+    checkpoint = checkpoint_folder(output_folder, name)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.defaults import LOGIN_LIFETIME
-from footfall.functions.times import MINUTE, day_of, from_instant, interval
+from footfall.functions.times import (
+    MINUTE,
+    day_of,
+    duration_text,
+    from_instant,
+    interval,
+    slot_number,
+    slot_start,
+)
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.copies import distinct_requests
 from footfall.operators.joins import lookup_join
 from footfall.sources import VersionedTable
+from footfall.sources.pruning import near_keys
 from footfall.sources.scratch import cached
-from footfall.streaming.inbox import is_end_marker, start, start_appending, with_event_time
+from footfall.streaming.inbox import append_batch, is_end_marker, start, with_event_time
+from footfall.streaming.late_rows import Watched, start_keeping_late_rows
 
 ALERTS = "failed_login_alerts"
+LATE_FAILURES = "late_failures"
 REQUEST_LOGINS = "request_logins"
 CURRENT_LOGINS = "current_logins"
 
+_SLIDE = 5 * MINUTE
+
 
 def start_failed_login_alerts(
     logins: DataFrame,
@@ -30,14 +43,15 @@ def start_failed_login_alerts(
     """Append to ``failed_login_alerts`` each window in which an account has ``min_failures``.
 
     Windows are ten minutes long and start every five. One is written when sign-ins ``lateness``
-    past its end have arrived, or when the inbox is closed.
+    past its end have arrived, or when the inbox is closed. A failure that comes after one of its
+    windows was settled is missing from that window, and is appended to ``late_failures``.
     """
     # Successes are counted as nothing and not filtered out, so that they move the watermark too.
     failed_at = F.when(~F.col("succeeded"), F.col("ts"))
     attempts = logins.where(F.expr("ts IS NOT NULL AND account_id IS NOT NULL") | is_end_marker())
     alerts = (
         with_event_time(attempts, "at", lateness)
-        .groupBy("account_id", F.window("at", "10 minutes", "5 minutes"))
+        .groupBy("account_id", F.window("at", duration_text(2 * _SLIDE), duration_text(_SLIDE)))
         .agg(F.count(failed_at).alias("n_failures"), F.max(failed_at).alias("last_failure"))
         .where(F.col("n_failures") >= min_failures)
         .select(
@@ -47,7 +61,9 @@ def start_failed_login_alerts(
             "last_failure",
         )
     )
-    return start_appending(alerts, output_folder, ALERTS, every)
+    first_end = slot_start(slot_number(F.col("ts"), _SLIDE) + 1, _SLIDE)
+    failures = Watched(LATE_FAILURES, attempts.where("NOT succeeded"), first_end)
+    return start_keeping_late_rows(alerts, [failures], output_folder, ALERTS, every)
 
 
 def start_attaching_logins(
@@ -62,44 +78,52 @@ def start_attaching_logins(
     Batches of requests follow each other in time, and a sign-in arrives no later than the requests
     that it covers. It may arrive earlier, and order within a batch doesn't matter.
     """
-    both = requests.select("request_id", "client_id", "ts").unionByName(
-        successful_logins(logins), allowMissingColumns=True
-    )
+    asking = requests.where(~is_end_marker()).select("request_id", "client_id", "ts")
+    both = asking.unionByName(successful_logins(logins), allowMissingColumns=True)
 
-    def attach(batch: DataFrame, _batch_id: int) -> None:
+    def attach(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             is_login = F.col("login_id").isNotNull()
             new_logins = batch.where(is_login).drop("request_id")
-            attach_batch(batch.where(~is_login), new_logins, output_folder, lifetime)
+            attach_batch(batch.where(~is_login), new_logins, batch_id, output_folder, lifetime)
 
     return start(both.writeStream.foreachBatch(attach), output_folder, REQUEST_LOGINS, every)
 
 
 def attach_batch(
-    requests: DataFrame, new_logins: DataFrame, output_folder: str, lifetime: timedelta
+    requests: DataFrame,
+    new_logins: DataFrame,
+    batch_id: int,
+    output_folder: str,
+    lifetime: timedelta,
 ) -> None:
     """One step of :func:`start_attaching_logins`.
 
     Logins are kept in the table ``current_logins`` and not in per-client stream state, so a client
-    with most of a batch is still spread over many tasks. That table only grows by appends, and a
-    day is dropped from it whole when its last login has expired. Requests are stored before logins
-    are forgotten, which makes a replay harmless at any point.
+    with most of a batch is still spread over many tasks. A day is dropped from that table whole,
+    once its logins have expired for every request of this batch and for some request of the batch
+    before. So a wrong clock in one batch forgets nothing. Requests are stored before logins are
+    forgotten, which makes a replay harmless at any point.
     """
     spark = requests.sparkSession
     current = VersionedTable(spark, f"{output_folder}/{CURRENT_LOGINS}", "day")
+    current.sort_by = "client_id"
     logins = new_logins
     if current.exists:
         clients = requests.select("client_id").distinct()
-        earlier = lookup_join(current.read(), clients, "client_id", "left_semi")
-        logins = new_logins.unionByName(earlier.drop("day"))
+        nearby = current.read().where(near_keys(requests, "client_id")).drop("day")
+        logins = new_logins.unionByName(lookup_join(nearby, clients, "client_id", "left_semi"))
 
     day = day_of(F.col("ts"))
     attached = attach_login(distinct_requests(requests, "client_id", "ts"), logins, ttl=lifetime)
     stored = VersionedTable(spark, f"{output_folder}/{REQUEST_LOGINS}", "day")
     stored.append_new(attached.withColumn("day", day), ["request_id"])
 
-    oldest_live = F.max("ts") - interval(lifetime)
-    (first_live_day,) = requests.agg(day_of(oldest_live).cast("string")).first()
-    expired = [name for name in current.partitions if name < (first_live_day or "")]
-    live = new_logins.withColumn("day", day).where(day.cast("string") >= (first_live_day or ""))
-    current.restate(live, expired)
+    needs_from = day_of(F.col("ts") - interval(lifetime)).cast("string")
+    earliest, latest = requests.agg(F.min(needs_from), F.max(needs_from)).first()
+    before = current.notes.get("needed_from", "")
+    first_live_day = min(earliest or "", before)
+    expired = [name for name in current.partitions if name < first_live_day]
+    if expired and batch_id > current.notes["last_batch"]:
+        current.restate(current.read([]), expired)
+    append_batch(current, new_logins.withColumn("day", day), batch_id, needed_from=latest or before)

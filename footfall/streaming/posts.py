@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import MINUTE, interval, slot_number
+from footfall.functions.times import MINUTE, interval
 from footfall.jobs.form_intake import ACCEPTED, take_in_posts
 from footfall.streaming.copies import once_when_settled
-from footfall.streaming.inbox import is_end_marker, start, start_appending, with_event_time
+from footfall.streaming.inbox import is_end_marker, start, with_event_time
+from footfall.streaming.late_rows import Watched, start_keeping_late_rows
 
 OUTCOMES = "post_outcomes"
-
-_WAITS_PER_SLOT = 4
+LATE_POSTS = "late_posts"
+LATE_ANSWERS = "late_answers"
 
 
 def start_form_checks(
@@ -37,37 +38,35 @@ def start_post_outcomes(
     every: timedelta | None = None,
     max_wait: timedelta = 5 * MINUTE,
     lateness: timedelta = MINUTE,
+    n_shards: int = 8,
 ) -> StreamingQuery:
     """Append to ``post_outcomes`` each post with each sign-in that answers it within ``max_wait``.
 
     The outcome is ``succeeded`` or ``failed``. A post is ``unanswered`` once both streams have
     moved past its wait, or both inboxes are closed. Each stream arrives in time order, give or
-    take ``lateness``, and either may be ahead of the other.
+    take ``lateness``, and either may be ahead of the other. Rows that come too late to be matched
+    are appended to ``late_posts`` and ``late_answers``.
+
+    A post waits in each of ``n_shards`` and a sign-in goes to one of them, which spreads a post
+    that very many sign-ins name. The number must stay the same for an output folder.
     """
-    # The join also keys on a time slot, which spreads a post that very many sign-ins name.
-    slot = _WAITS_PER_SLOT * max_wait
-    posts = (
-        with_event_time(form_posts.where("ts IS NOT NULL"), "posted_at", lateness)
-        .select("post_id", "posted_at", slot_number(F.col("ts"), slot).alias("slot"))
-        .transform(once_when_settled)
-    )
-    post_slots = F.sequence(
-        slot_number(F.col("ts") - interval(max_wait), slot), slot_number(F.col("ts"), slot)
-    )
-    answers = logins.where(F.expr("ts IS NOT NULL AND post_id IS NOT NULL") | is_end_marker())
-    answers = with_event_time(answers, "answered_at", lateness).select(
+    timed_posts = form_posts.where("ts IS NOT NULL").select("post_id", "ts")
+    posts = once_when_settled(with_event_time(timed_posts, "posted_at", lateness).drop("ts"))
+    posts = posts.withColumn("shard", F.explode(F.lit(list(range(n_shards)))))
+    naming = logins.where(F.expr("ts IS NOT NULL AND post_id IS NOT NULL") | is_end_marker())
+    answers = with_event_time(naming, "answered_at", lateness).select(
         "login_id",
         "succeeded",
         "answered_at",
         # With a null key, Spark would drop the end marker before it reached the watermark.
         F.coalesce("post_id", F.lit(0)).alias("answers_post"),
-        F.explode(post_slots).alias("answers_slot"),
+        F.pmod(F.hash("login_id"), F.lit(n_shards)).alias("answers_shard"),
     )
 
     posted_at, answered_at = F.col("posted_at"), F.col("answered_at")
     answers_in_time = [
         F.col("post_id") == F.col("answers_post"),
-        F.col("slot") == F.col("answers_slot"),
+        F.col("shard") == F.col("answers_shard"),
         answered_at >= posted_at,
         answered_at <= posted_at + interval(max_wait),
     ]
@@ -76,10 +75,20 @@ def start_post_outcomes(
         .when(F.col("succeeded"), "succeeded")
         .when(~F.col("succeeded"), "failed")
     )
-    outcomes = posts.join(answers, answers_in_time, "left").select(
+    by_shard = posts.join(answers, answers_in_time, "left").select(
         "post_id",
         "login_id",
         outcome.alias("outcome"),
         (F.unix_micros(answered_at) - F.unix_micros(posted_at)).alias("wait_us"),
     )
-    return start_appending(outcomes, output_folder, OUTCOMES, every)
+
+    def over_all_shards(outcomes: DataFrame) -> DataFrame:
+        # All shards of a post give up waiting in the same batch.
+        counted = outcomes.groupBy(*outcomes.columns).count()
+        return counted.where(F.isnotnull("wait_us") | (F.col("count") == n_shards)).drop("count")
+
+    ts = F.col("ts")
+    watched = [Watched(LATE_POSTS, timed_posts, ts), Watched(LATE_ANSWERS, naming, ts)]
+    return start_keeping_late_rows(
+        by_shard, watched, output_folder, OUTCOMES, every, over_all_shards
+    )

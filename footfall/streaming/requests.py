@@ -23,16 +23,24 @@ from footfall.operators.copies import distinct_requests
 from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import with_handler
 from footfall.operators.sessions import tracked, watermarked_sessions
+from footfall.session import STATE_ON_DISK, session_settings
 from footfall.sources import VersionedTable
 from footfall.sources.scratch import cached
 from footfall.streaming.copies import once_on_arrival, once_when_settled
-from footfall.streaming.inbox import start, start_appending, with_event_time
+from footfall.streaming.inbox import (
+    close_inbox,
+    is_end_marker,
+    start,
+    start_appending,
+    with_event_time,
+)
 
 ROUTED = "routed_requests"
 HOURLY = "hourly_traffic"
 SESSIONS = "closed_sessions"
 SET_ASIDE = "untimely_requests"
 
+_WATERMARK_STEP = timedelta(milliseconds=1)
 _HOURLY_SUMS = ("n_requests", "n_server_errors", "total_bytes")
 
 
@@ -46,7 +54,7 @@ def start_request_load(
     """Append each request to an allowed host once to ``routed_requests``, with its handler.
 
     A copy can come any time later, so no watermark could bound the ids to remember. The table
-    itself is the memory: a batch is checked against the stored ids of the days that it touches.
+    itself is the memory: a batch is checked against the stored ids that lie near its own.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
@@ -71,18 +79,20 @@ def start_hourly_traffic(
 
     Rows arrive in ``logged_at`` order, and those whose ``ts`` lags or leads it by too much are
     left out. That bounds how late a row can be, so the ids that catch copies can be forgotten.
-    On a busy site they are still many: start this query with the settings ``STATE_ON_DISK``.
+    On a busy site they are still many, so they are kept on disk, and without their paths.
     """
     timely = requests.where(is_timely(max_lag, max_lead))
-    timely = with_event_time(timely, "at", max_lag + max_lead + SECOND)
-    once = once_on_arrival(timely.select("request_id", "at", "path", "status", "bytes_sent"))
+    routed = with_event_time(with_handler(timely, routes), "at", max_lag + max_lead + SECOND)
+    routed = routed.select("request_id", "at", "handler", "status", "bytes_sent")
+    once = once_on_arrival(routed, "request_id", "at")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        routed = with_handler(batch.withColumn("ts", from_instant(F.col("at"))), routes)
-        add_hourly_counts(routed, batch_id, output_folder)
+        timed = batch.withColumn("ts", from_instant(F.col("at")))
+        add_hourly_counts(timed, batch_id, output_folder)
 
     writer = once.writeStream.outputMode("update").foreachBatch(add)
-    return start(writer, output_folder, HOURLY, every)
+    with session_settings(requests.sparkSession, STATE_ON_DISK):
+        return start(writer, output_folder, HOURLY, every)
 
 
 def add_hourly_counts(routed: DataFrame, batch_id: int, output_folder: str) -> None:
@@ -117,20 +127,34 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Append each session to ``closed_sessions`` once a watermark ``max_lag`` behind has passed it.
 
-    Each batch was logged later than the one before. Rows whose ``ts`` is ahead of ``logged_at``, or
-    lags by more than ``max_lag``, go to ``untimely_requests`` and never reach the watermark, so one
-    wrong clock closes no sessions.
+    Rows arrive in ``logged_at`` order. Those whose ``ts`` is ahead of ``logged_at``, or lags by
+    more than ``max_lag``, go to ``untimely_requests`` and never reach the watermark, so one wrong
+    clock closes no sessions. A row that lags by exactly ``max_lag`` is timely, but Spark drops rows
+    at the watermark. So that is held back by one step, which :func:`end_sessions` releases.
     """
     timely = is_timely(max_lag, max_lead=timedelta(0))
-    events = with_event_time(tracked(requests).where(timely), "at", max_lag)
+    last_step = F.col("logged_at") + interval(_WATERMARK_STEP)
+    events = requests.where((timely & F.isnotnull("client_id")) | is_end_marker())
+    events = events.withColumn("ts", F.when(is_end_marker(), last_step).otherwise(F.col("ts")))
+    events = with_event_time(events, "at", max_lag + _WATERMARK_STEP)
     events = once_when_settled(events.select("request_id", "client_id", "at"))
     sessions = watermarked_sessions(events, "client_id", "at", gap)
+    set_aside = requests.where(~timely & ~is_end_marker())
     return [
         start_appending(sessions, output_folder, SESSIONS, every),
-        start_appending(requests.where(~timely), output_folder, SET_ASIDE, every),
+        start_appending(set_aside, output_folder, SET_ASIDE, every),
     ]
 
 
+def end_sessions(delivered: DataFrame, inbox_folder: str, max_lag: timedelta = HOUR) -> None:
+    """Say that the requests that were ``delivered`` are all, for :func:`start_sessions`.
+
+    The end marker carries the time of their latest timely event as its ``logged_at``.
+    """
+    events = tracked(delivered).where(is_timely(max_lag, max_lead=timedelta(0)))
+    close_inbox(delivered.sparkSession, inbox_folder, events.agg(F.max("ts").alias("logged_at")))
+
+
 def is_timely(max_lag: timedelta, max_lead: timedelta) -> Column:
     """Whether ``ts`` is at most ``max_lag`` before ``logged_at`` and ``max_lead`` after it."""
     logged_at = F.col("logged_at")

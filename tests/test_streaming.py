@@ -11,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import commands, operators
+from footfall.operators.asof import successful_logins
 from footfall.sources import load_table
 from footfall.sources.files import Folder
 from footfall.streaming.inbox import read_inbox, start_appending
-from tests.support import NOON, at, deliver, rows, stopping_before_commit, stored_text
+from footfall.streaming.logins import attach_batch
+from tests.support import NOON, at, deliver, rows, stopping_before_commit, stored_text, table
 
 
 class Stream:
@@ -105,13 +107,59 @@ def test_sessions_stay_open_across_restarts_until_the_watermark_passes(stream_of
     stream.run(requests=[request(1, NOON), request(2, at(minutes=30))])
     assert stream.stored("closed_sessions") == []
 
-    sessions, _ = stream.run(requests=[request(3, at(hours=2), client_id=2)])
+    sessions, _ = stream.run(requests=[request(3, at(hours=2, milliseconds=1), client_id=2)])
     assert stream.stored("closed_sessions") == [(1, NOON, at(hours=1), 2)]
     assert stream.stored("untimely_requests", "request_id") == [(9,)]
     # No session is left in the state, only the one request that the watermark hasn't reached.
     assert [state.numRowsTotal for state in sessions.lastProgress.stateOperators] == [0, 1]
 
 
+@pytest.mark.parametrize("cut", [2, 3, 5])
+def test_rows_exactly_an_hour_late_count_wherever_the_batches_are_cut(stream_of, cut):
+    stream = stream_of(commands.stream_sessions)
+    minutes = [(1, 0, 0), (2, 90, 90), (1, 30, 90), (3, 30, 90), (4, 180, 180)]
+    log = [
+        request(n, at(minutes=ts), client_id=client, logged_at=at(minutes=logged))
+        for n, (client, ts, logged) in enumerate(minutes)
+    ]
+    for batch in filter(None, [log[:cut], log[cut:]]):
+        stream.run(requests=batch)
+    stream.end("requests")
+    # Client 2's session ends exactly at the final watermark.
+    assert stream.stored("closed_sessions", "client_id", "n_events") == [(1, 2), (2, 1), (3, 1)]
+    assert stream.stored("untimely_requests") == []
+
+
+@pytest.mark.parametrize("n_rules", [8, 251, 1_500])
+def test_rules_of_any_number_give_the_same_rows_on_a_stream(spark, make, tmp_path, n_rules):
+    kinds = ["exact", "prefix"]
+    listed = [(kinds[n % 2], f"/{n}/", str(n)) for n in range(n_rules)]
+    routes = make("routes", "kind pattern handler", *listed)
+    hosts = make("allowed_hosts", "pattern", *[(f"{'.' * (n % 2)}h{n}",) for n in range(n_rules)])
+    asked = [("h6", "/6/"), ("a.h6", "/6/"), ("a.H7:80", "/7/a"), ("h7", "/6/a"), (None, None)]
+    log = [request(n, NOON, host=host, path=path) for n, (host, path) in enumerate(asked)]
+    deliver(tmp_path, "requests", log)
+
+    def served(requests):
+        return operators.resolve_routes(
+            operators.filter_hosts(requests, "host", hosts), "path", routes
+        )
+
+    arriving = read_inbox(spark, str(tmp_path / "requests"), "requests")
+    start_appending(served(arriving), tmp_path, "served", None).awaitTermination(300)
+    for result in (load_table(spark, tmp_path, "served"), served(table(spark, "requests", log))):
+        assert rows(result, "request_id", "handler") == [(0, "6"), (2, "7"), (3, None)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(stream_of, odd_site):
+    stream = stream_of(commands.stream_hourly_traffic, tables=odd_site, batch_bytes=1)
+    deliver(stream.inbox, "requests", [request(1, NOON, path="/a-path-to-forget")])
+    (query,) = stream.run(requests=[request(2, NOON)])
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [1, 1]
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "path-to-forget" not in stored_text(stream.output)
+
+
 def test_sessionize_gives_the_same_sessions_on_a_stream(spark, tmp_path):
     deliver(tmp_path, "requests", [request(m, at(minutes=m)) for m in (0, 30, 61, 500)])
     stream = read_inbox(spark, str(tmp_path / "requests"), "requests")
@@ -149,6 +197,49 @@ def test_logins_outlive_their_batch_until_replaced_or_expired(stream_of):
     assert stream.stored("current_logins", "login_id") == [(3,)]
 
 
+def test_a_replay_or_a_wrong_clock_leaves_the_stored_logins_intact(spark, make, tmp_path):
+    def step(batch_id, asked, *signed_in):
+        new_logins = make("logins", "client_id ts succeeded", *signed_in)
+        requests = make("requests", "request_id client_id ts", (batch_id, *asked))
+        attach_batch(
+            requests, successful_logins(new_logins), batch_id, tmp_path, timedelta(days=14)
+        )
+
+    for _ in range(2):
+        step(0, (1, NOON), (1, NOON, True))
+    step(1, (2, at(days=30)))
+    step(2, (1, at(hours=1)))
+    assert rows(load_table(spark, tmp_path, "current_logins"), "login_id") == [(1,)]
+    attached = load_table(spark, tmp_path, "request_logins")
+    assert rows(attached, "request_id", "login_id") == [(0, 1), (1, None), (2, 1)]
+
+
+def test_a_failure_is_either_counted_or_set_aside(stream_of):
+    stream = stream_of(commands.stream_login_alerts, lateness=timedelta(minutes=10))
+    stream.run(logins=[login(1, at(minutes=20))])
+    just_in_time = [login(n, at(minutes=10), succeeded=False) for n in range(2, 7)]
+    too_late = login(7, at(minutes=10, microseconds=-1), account_id=6, succeeded=False)
+    stream.run(logins=[*just_in_time, too_late, login(8, NOON), login(9, at(hours=9))])
+    assert stream.stored("failed_login_alerts", "n_failures") == [(5,), (5,)]
+    assert stream.stored("late_failures", "login_id") == [(7,)]
+
+
+def test_a_post_or_answer_is_either_matched_or_set_aside(stream_of):
+    stream = stream_of(commands.stream_post_outcomes)
+
+    def run(*numbered):
+        stream.run(
+            form_posts=[{"post_id": n, "ts": ts} for n, ts in numbered],
+            logins=[login(n, ts, post_id=n) for n, ts in numbered],
+        )
+
+    run((1, at(minutes=1)))
+    run((2, NOON), (3, at(microseconds=1)), (4, at(hours=9)))
+    assert stream.stored("post_outcomes", "post_id", "login_id") == [(1, 1), (3, 3)]
+    assert stream.stored("late_posts") == [(2, NOON)]
+    assert stream.stored("late_answers", "login_id") == [(2,)]
+
+
 def test_alert_windows_span_restarts_and_close_with_the_input(stream_of):
     stream, ids = stream_of(commands.stream_login_alerts), count()
 
