@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from footfall.defaults import LOGIN_LIFETIME
 from footfall.functions.times import day_of
 from footfall.operators.asof import attach_login, successful_logins
+from footfall.operators.copies import distinct_requests
 from footfall.operators.hosts import check_hosts
-from footfall.operators.pinning import with_pinned
-from footfall.operators.routing import resolve_routes
+from footfall.operators.routing import Router
+from footfall.operators.sessions import tracked
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.landing import UNREADABLE_LINE, read_json_lines
 from footfall.sources.schemas import SCHEMAS
-from footfall.sources.scratch import cached
+from footfall.sources.scratch import cached, materialize
 
 LOADED = "requests"
 LOAD_QUARANTINE = "request_quarantine"
@@ -74,42 +75,40 @@ def dispatch_request_log(
 ) -> None:
     """Write :func:`dispatch` as ``dispatched_requests``, by day, and ``host_quarantine``.
 
-    The log is split by host before anything is shuffled. So each request is sorted for one of the
-    two tables only, and the log never has to be cached.
+    Logins are looked up once, on three columns of the log. Whole rows are then split by host and
+    shuffled twice at most: by id, to drop copies and meet their login, and by day, to be written.
     """
     requests, allowed_hosts, routes, logins = load_tables(
         spark, table_folder, "requests", "allowed_hosts", "routes", "logins"
     )
-    checked = check_hosts(requests, allowed_hosts)
-    allowed = dispatch(checked.where("host_allowed"), routes, logins, login_lifetime)
+    asking = distinct_requests(tracked(requests), "client_id", "ts")
+    answered = attach_login(asking, successful_logins(logins), ttl=login_lifetime)
+    signed_in = materialize(answered.dropna(subset="login_id").drop("client_id", "ts"))
+
+    checked, router = check_hosts(requests, allowed_hosts), Router(routes)
+    allowed = dispatch(checked.where("host_allowed"), router, signed_in)
     allowed = allowed.withColumn("day", day_of(F.col("ts")))
     VersionedTable(spark, f"{output_folder}/{DISPATCHED}", "day").replace(allowed)
-    refused = dispatch(checked.where("NOT host_allowed"), routes, logins, login_lifetime)
+    refused = dispatch(checked.where("NOT host_allowed"), router, signed_in)
     VersionedTable(spark, f"{output_folder}/{HOST_QUARANTINE}").replace(refused)
 
 
-def dispatch(
-    checked: DataFrame,
-    routes: DataFrame,
-    logins: DataFrame,
-    login_lifetime: timedelta = LOGIN_LIFETIME,
-) -> DataFrame:
+def dispatch(checked: DataFrame, router: Router, signed_in: DataFrame) -> DataFrame:
     """Each request that went through ``check_hosts`` once, with what the site makes of it.
 
     The ``outcome`` is ``bad_host``, ``not_found`` or ``served``. Served requests get a ``handler``
-    and ``template``, and all get the ``login_id`` and ``account_id`` that were signed in.
+    and ``template``, and all get the columns that ``signed_in`` has for their ``request_id``.
     """
     outcome = (
         F.when(~F.col("host_allowed"), "bad_host")
         .when(F.col("handler").isNull(), "not_found")
         .otherwise("served")
     )
+    admitted_path = F.when(F.col("host_allowed"), F.col("path"))
     return (
-        checked.drop("host_name")
-        .distinct()
-        .transform(attach_login, successful_logins(logins), ttl=login_lifetime)
-        .transform(with_pinned, _admitted_path=F.when(F.col("host_allowed"), F.col("path")))
-        .transform(resolve_routes, "_admitted_path", routes)
+        router.look_up(checked, admitted_path, handler="handler", template="template")
         .withColumn("outcome", outcome)
-        .drop("host_allowed", "_admitted_path")
+        .drop("host_name", "host_allowed")
+        .dropDuplicates(["request_id"])
+        .join(signed_in, "request_id", "left")
     )

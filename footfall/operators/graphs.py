@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
 from footfall.operators.network import Network
-from footfall.sources.scratch import checkpoint, materialize
+from footfall.sources.scratch import checkpoint, materialize, scratch_folder
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -33,21 +33,38 @@ def page_rank(
     with Network(nodes, edges) as network:
         weights, total = _settle_weights(network, damping, tolerance)
     scores = weights.select("node", (F.col("weight") / F.lit(total)).alias("score"))
-    return network.nodes.select("node", "n_in", "n_out").join(scores, "node")
+    ranks = network.nodes.select("node", "n_in", "n_out").join(scores, "node")
+    return materialize(ranks, into=nodes.sparkSession)
 
 
-def hop_counts(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``depth``, the fewest edges from any ``node`` of ``starts``, for each node in reach."""
-    depth, own = F.col("depth"), F.col("own")
-    nearest = F.min(F.when(own, depth).otherwise(depth + 1)).alias("depth")
-    with Network(nodes, edges) as network:
-        reached = network.nodes.join(starts, "node", "left_semi").withColumn("depth", F.lit(0))
-        for level in count(1):
-            reached = network.send(reached, nearest, only=depth == level - 1)
-            if level % _STEPS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached)
-                if reached.where(depth == level).isEmpty():
-                    return reached.select("node", "depth")
+def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``depth``, the fewest edges from any ``node`` of ``starts``, for each node in reach.
+
+    Only the frontier is joined with the edges. Every few levels the nodes reached are set aside
+    for good, and the edges that lead to them are dropped, so the graph shrinks as the search goes.
+    """
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "depths")
+    reached = starts.select("node", F.lit(0).alias("depth")).distinct()
+    reader = spark.read.schema(reached.schema).option("recursiveFileLookup", True)
+    for level in count(0, _STEPS_PER_CHECKPOINT):
+        reached.write.parquet(f"{folder}/{level}")
+        settled = reader.parquet(f"{folder}/{level}")
+        frontier = settled.where(F.col("depth") == level)
+        if frontier.isEmpty():
+            return reader.parquet(folder)
+        closed = settled.select(F.col("node").alias("dst"))
+        edges = materialize(lookup_join(edges, closed, "dst", "left_anti"))
+        reached = advance(frontier, edges, _STEPS_PER_CHECKPOINT)
+
+
+def advance(frontier: DataFrame, edges: DataFrame, n_steps: int) -> DataFrame:
+    """The least ``depth`` of each ``node`` up to ``n_steps`` edges beyond ``frontier``."""
+    reached = frontier.limit(0)
+    for _ in range(n_steps):
+        leaving = lookup_join(edges, frontier.toDF("src", "depth"), "src", "inner")
+        frontier = leaving.selectExpr("dst AS node", "depth + 1 AS depth").distinct()
+        reached = reached.union(frontier)
+    return reached.groupBy("node").agg(F.min("depth").alias("depth"))
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:

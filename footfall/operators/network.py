@@ -2,12 +2,11 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
-from footfall.session import session_settings
-from footfall.sources.scratch import cached, checkpoint
+from footfall.sources.scratch import cached, materialize
 from footfall.tuning import ROWS_PER_SLICE
 
 
@@ -18,52 +17,55 @@ class Network:
     shuffles only what is sent, already combined per target, and never the edges. The edges of a
     node with very many lie in several shards, so no task holds all of them.
 
-    ``nodes`` has each ``node`` with ``n_in``, ``n_out`` and its number of ``shards``.
+    All steps keep one partitioning, which adaptive execution would undo. So the network lives in a
+    session of its own, and the caller's settings stay as they are. ``nodes``, in that session, has
+    each ``node`` with ``n_in``, ``n_out`` and its number of ``shards``.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
-        self.nodes = checkpoint(_degrees(nodes, edges))
-        most_shards, n_links = self.nodes.agg(F.max("shards"), F.expr("sum(n_out + 1)")).first()
+        degrees = materialize(_degrees(nodes, edges))
+        most_shards, n_links = degrees.agg(F.max("shards"), F.expr("sum(n_out + 1)")).first()
         self._has_hubs = (most_shards or 1) > 1
         self._by = ["node", "shard"] if self._has_hubs else ["node"]
-        self._n_tasks = (n_links or 0) // ROWS_PER_SLICE.of(edges) + 2
-        self._links = checkpoint(_links(self.nodes, edges)).repartition(*self._by)
+        own = _fixed_plan_session(
+            edges.sparkSession, (n_links or 0) // ROWS_PER_SLICE.of(edges) + 2
+        )
+        self.nodes = materialize(degrees, into=own)
+        self._links = materialize(_links(degrees, edges), into=own).repartition(*self._by)
         self._exits = ExitStack()
 
     def __enter__(self) -> "Network":
-        spark = self.nodes.sparkSession
-        most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # All steps keep one partitioning. Planning each of them anew would only undo that.
-        fixed_plan = {
-            "spark.sql.adaptive.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
-            "spark.sql.shuffle.partitions": min(self._n_tasks, most_tasks),
-        }
-        self._exits.enter_context(session_settings(spark, fixed_plan))
         self._exits.enter_context(cached(self._links))
         return self
 
     def __exit__(self, *_exception) -> None:
         self._exits.close()
 
-    def send(self, states: DataFrame, *update: Column, only: Column | None = None) -> DataFrame:
+    def send(self, states: DataFrame, *update: Column) -> DataFrame:
         """Send each node's row of ``states`` along its edges, and aggregate what arrives.
 
         ``states`` derives from ``nodes`` or from the previous step. A node also receives its own
         row, marked by ``own``. The aggregates in ``update`` see that, the sender's columns and its
-        ``n_out``. With ``only``, just the nodes that meet the condition send to others.
+        ``n_out``.
         """
         states = states.drop("n_in", "n_out")
         if self._has_hubs:
             states = states.withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
         messages = self._links.join(states.hint("shuffle_hash"), self._by)
-        if only is not None:
-            messages = messages.where(F.col("own") | only)
         arrivals = messages.groupBy(F.col("dst").alias("node"))
         return arrivals.agg(F.max("dst_shards").alias("shards"), *update)
 
 
+def _fixed_plan_session(spark: SparkSession, n_tasks: int) -> SparkSession:
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", min(n_tasks, most_tasks))
+    return session
+
+
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     def tally(df: DataFrame, node: str, n_in: int, n_out: int) -> DataFrame:
         return df.select(node, F.lit(n_in), F.lit(n_out)).toDF("node", "n_in", "n_out")

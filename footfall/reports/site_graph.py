@@ -37,7 +37,7 @@ def page_rank(site_pages: DataFrame, damping: float = 0.85) -> DataFrame:
 def click_depth(site_pages: DataFrame) -> DataFrame:
     """The fewest steps from any home page to each page; null if it can't be reached."""
     pages, edges = link_graph(site_pages)
-    depths = graphs.hop_counts(pages, edges, starts=pages.where(is_home_page(F.col("url"))))
+    depths = graphs.hop_counts(edges, starts=pages.where(is_home_page(F.col("url"))))
     return pages.join(depths, "node", "left").select("url", "depth")
 
 

@@ -49,7 +49,7 @@ def test_hop_counts_take_the_shortest_way_at_any_depth(spark, either_size):
     chain = {(n, n + 1) for n in range(19)} | {(19, 0), (2, 9)}
     edges = chain | {(12, n) for n in range(20, 70)} | {(70, 0), (71, 17)}
     starts = frame(spark, "node bigint", [(0,), (71,), (71,)])
-    depths = graphs.hop_counts(spark.range(73).toDF("node"), edge_table(spark, edges), starts)
+    depths = graphs.hop_counts(edge_table(spark, edges), starts)
 
     expected, frontier = {}, {0, 71}
     for depth in range(73):

@@ -1,20 +1,28 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
+import re
+from statistics import median
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.jobs.request_log import dispatch_request_log
+from footfall.jobs.users import UserTable
+from footfall.operators import graphs
 from footfall.operators.joins import lookup_join
 from footfall.plans.catalog import PLANS
 from footfall.session import session_settings
-from tests.support import physical_plan
+from footfall.sources import VersionedTable, load_table
+from footfall.sources.files import Folder
+from footfall.sources.scratch import checkpoint, materialize
+from tests.support import NOON, physical_plan, rows
 
 ROW_BY_ROW = [
     "decode_forms",
-    "filter_hosts",
     "flag_similar",
     "page_form_fields",
     "resolve_links",
-    "resolve_routes",
     "to_utc",
     "validate_email",
 ]
@@ -26,6 +34,14 @@ def test_row_operators_neither_shuffle_nor_join(spark, sample_site, name):
     assert "Exchange" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("name", ["filter_hosts", "resolve_routes"])
+def test_small_rule_tables_are_broadcast_to_one_scan_of_the_log(spark, sample_site, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(PLANS[name](spark, sample_site))
+    above_the_log, _ = plan.split("requests.parquet")
+    assert "BroadcastHashJoin" in above_the_log and "Exchange" not in above_the_log
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_site):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = physical_plan(PLANS["top_paths_daily"](spark, sample_site))
@@ -55,3 +71,91 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark):
         joined = lookup_join(df, df.groupBy("key").count(), "key").agg(F.sum("count"), F.max("id"))
         assert joined.collect()[0][0] == 100_000**2 + 200_000
         assert "skew=true" in physical_plan(joined)
+
+
+def test_dispatch_shuffles_whole_rows_once_before_they_are_dealt_by_day(spark, odd_site, tmp_path):
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        patch.object(VersionedTable, "replace") as replace,
+    ):
+        dispatch_request_log(spark, odd_site, tmp_path)
+        plans = [physical_plan(call.args[0]) for call in replace.call_args_list]
+    assert [plan.split("FileScan")[0].count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_only_the_frontier_is_read_and_edges_into_settled_nodes_go(spark):
+    edges = spark.range(10).selectExpr("id AS src", "id + 1 AS dst")
+    with patch.object(graphs, "advance", wraps=graphs.advance) as advance:
+        depths = graphs.hop_counts(edges, spark.range(1).toDF("node"))
+    assert rows(depths) == [(n, n) for n in range(11)]
+    frontier, remaining, _ = advance.call_args.args
+    assert re.search(r"PushedFilters: .*EqualTo\(depth,6\)", physical_plan(frontier))
+    assert remaining.count() == 4
+
+
+def test_page_rank_leaves_the_callers_settings_alone(spark):
+    def watching(df):
+        assert spark.conf.getAll == before
+        return checkpoint(df)
+
+    before, edges = spark.conf.getAll, spark.range(2).selectExpr("id AS src", "id + 1 AS dst")
+    with patch.object(graphs, "checkpoint", side_effect=watching) as watched:
+        ranks = graphs.page_rank(spark.range(3).toDF("node"), edges)
+    assert watched.called and ranks.sparkSession is spark
+
+
+def batch_costs(spark, folder, step, n_batches: int) -> tuple[list[int], list[int]]:
+    """The bytes that each of some batches reads from files, and adds to ``folder``."""
+
+    def totals() -> tuple[int, int]:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in file_systems), Folder(spark, folder).size()
+
+    marks = [totals()]
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": False}):
+        for number in range(n_batches):
+            step(number)
+            marks.append(totals())
+    return [[after - before for before, after in zip(own, own[1:])] for own in zip(*marks)]
+
+
+def test_a_small_batch_of_new_rows_costs_little_however_many_are_stored(spark, tmp_path):
+    def append(first: int, end: int) -> None:
+        keys = spark.range(first, end, 1, 1).selectExpr("id * 4096 + pmod(hash(id), 4096) AS key")
+        dated = materialize(keys.selectExpr("key", "DATE '2025-10-01' AS day"))
+        VersionedTable(spark, tmp_path, "day").append_new(dated, ["key"])
+
+    n_stored = 1_000_000
+    append(0, n_stored)
+    whole = Folder(spark, tmp_path).size()
+    read, written = batch_costs(
+        spark, tmp_path, lambda n: append(n_stored - 9, n_stored + n + 1), 12
+    )
+    assert 0 < max(read) < whole / 5 and max(written) < whole / 100
+    stored = VersionedTable(spark, tmp_path).read()
+    assert stored.count() == n_stored + 12 and len(stored.inputFiles()) <= 8
+
+
+def test_a_small_batch_of_edits_leaves_the_buckets_alone_until_it_is_folded(spark, make, tmp_path):
+    ids = spark.range(100_000).selectExpr("id AS account_id", "md5(string(id)) AS username")
+    accounts = make("accounts", "").unionByName(ids, allowMissingColumns=True)
+    users = UserTable.start_from(accounts, tmp_path, n_buckets=16)
+    whole = Folder(spark, tmp_path).size()
+
+    def append(batch: int) -> None:
+        edits = [(100 * batch + n, 1_020 * n, NOON, "change", f"batch {batch}") for n in range(100)]
+        users.append_edits(
+            make("account_edits", "edit_id account_id edited_at op username", *edits)
+        )
+
+    read, written = batch_costs(spark, tmp_path, append, 12)
+    assert median(read) < whole / 100 and max(written) < whole / 20
+    assert len(users.table.read().inputFiles()) <= 16 + 8
+
+    expected = [(1_020 * n, "batch 11") for n in range(100)]
+    for _ in range(2):
+        stored = load_table(spark, tmp_path, "users")
+        assert rows(stored.dropna(subset="last_edit_id"), "account_id", "username") == expected
+        assert stored.count() == 100_001
+        users.fold_pending()
+    assert len(users.table.partitions) == 16
