@@ -20,6 +20,17 @@ def link_attributes(html: Column) -> Column:
     return F.regexp_extract_all(html, F.lit(f'(?i){_SPACE}((?:href|src)="[^"]*+")'), 1)
 
 
+def without_comments(html: Column) -> Column:
+    """``html`` without its comments. One that is never closed takes the rest of the page."""
+    return F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
+
+
+def loading_attributes(html: Column) -> Column:
+    """``html`` cut down to what makes a browser load a file: ``<link>`` tags and every ``src``."""
+    pattern = f'(?i)<link{_SPACE}(?:"[^"]*+"|[^>])*+|{_SPACE}src="[^"]*+"'
+    return F.array_join(F.regexp_extract_all(without_comments(html), F.lit(pattern), 0), " ")
+
+
 def forms_in(html: Column) -> Column:
     """The text of every closed form, from its opening tag up to ``</form>``."""
     up_to_last_close = F.regexp_extract(html, r"(?is)\A.*</form>", 0)

@@ -33,26 +33,32 @@ def _attribute_value_sql(tag: str, name: str) -> str:
     return f"""string_split({_attribute_sql(tag, name)}, '"')[2]"""
 
 
-PAGE_FORM_FIELDS_SQL = rf"""
-WITH forms AS (
-    SELECT page_id, unnest(found) AS form, unnest(range(len(found)))::INT AS form_pos
-    FROM (
-        SELECT page_id, regexp_extract_all(html, '(?is)<form(?:[\s=/][^>]*)?>.*?</form>') AS found
-        FROM site_pages)),
-inputs AS (
-    SELECT page_id, form_pos, head,
-        unnest(found) AS tag, unnest(range(len(found)))::INT AS field_pos
-    FROM (
+def _forms_sql(source: str) -> str:
+    return rf"""(
         SELECT *, form[:instr(form, '>')] AS head,
-            regexp_extract_all(form[length(head) + 1:-8], '(?i)<input(?:[\s=/][^>]*)?>') AS found
-        FROM forms))
-SELECT page_id, form_pos, field_pos,
-    coalesce(upper({_attribute_value_sql("head", "method")}), 'GET') AS form_method,
-    {_attribute_value_sql("tag", "name")} AS field_name,
-    coalesce(lower({_attribute_value_sql("tag", "type")}), 'text') AS field_type,
-    {_attribute_sql("tag", "required")} IS NOT NULL AS required
-FROM inputs
-"""
+            coalesce(upper({_attribute_value_sql("head", "method")}), 'GET') AS form_method
+        FROM (
+            SELECT page_id, url, unnest(found) AS form, unnest(range(len(found)))::INT AS form_pos
+            FROM (
+                SELECT *, regexp_extract_all(html, '(?is)<form(?:[\s=/][^>]*)?>.*?</form>') AS found
+                FROM {source})))"""
+
+
+def _fields_sql(forms: str) -> str:
+    return rf"""(
+        SELECT page_id, url, form_pos, field_pos, form_method,
+            {_attribute_value_sql("tag", "name")} AS field_name,
+            coalesce(lower({_attribute_value_sql("tag", "type")}), 'text') AS field_type,
+            {_attribute_sql("tag", "required")} IS NOT NULL AS required
+        FROM (
+            SELECT *, unnest(found) AS tag, unnest(range(len(found)))::INT AS field_pos
+            FROM (
+                SELECT *, regexp_extract_all(
+                    form[length(head) + 1:-8], '(?i)<input(?:[\s=/][^>]*)?>') AS found
+                FROM {forms})))"""
+
+
+PAGE_FORM_FIELDS_SQL = f"SELECT * EXCLUDE (url) FROM {_fields_sql(_forms_sql('site_pages'))}"
 
 
 def form_problems(spark: SparkSession, root: str) -> DataFrame:
@@ -60,12 +66,17 @@ def form_problems(spark: SparkSession, root: str) -> DataFrame:
     return pages.form_problems(load_table(spark, root, "site_pages"))
 
 
-FORM_PROBLEMS_SQL = f"""
-WITH fields AS (FROM ({PAGE_FORM_FIELDS_SQL}) JOIN {sql.CURRENT_PAGES} USING (page_id)),
+_SHOWN_PAGES_SQL = f"""(
+    SELECT * REPLACE (regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g') AS html)
+    FROM {sql.CURRENT_PAGES})"""
+
+FORM_PROBLEMS_SQL = rf"""
+WITH forms AS {_forms_sql(_SHOWN_PAGES_SQL)},
+fields AS {_fields_sql("forms")},
 tokens AS (FROM fields WHERE field_type = 'hidden' AND field_name ILIKE '%token%'),
 passwords AS (FROM fields WHERE field_type = 'password')
-SELECT url, form_pos, 'no_token' AS problem
-FROM fields ANTI JOIN tokens USING (url, form_pos) WHERE form_method = 'POST'
+SELECT url, form_pos, 'no_token' AS problem FROM forms ANTI JOIN tokens USING (url, form_pos)
+WHERE form_method = 'POST' AND NOT regexp_matches(form, '\{{%\s*csrf_token\s*%\}}')
 UNION SELECT url, form_pos, 'password_in_url' FROM passwords WHERE form_method <> 'POST'
 UNION SELECT url, form_pos, 'optional_password' FROM passwords WHERE NOT required
 """
@@ -92,14 +103,19 @@ def page_weights(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_weights(*load_tables(spark, root, "site_pages", "static_files"))
 
 
-PAGE_WEIGHTS_SQL = f"""
-SELECT url, count(*) AS n_files, sum(size)::BIGINT AS total_bytes,
+PAGE_WEIGHTS_SQL = rf"""
+WITH loading AS (
+    SELECT * REPLACE (array_to_string(
+        regexp_extract_all(html, '(?i)<link\s(?:"[^"]*"|[^>])*|\ssrc="[^"]*"'), ' ') AS html)
+    FROM {_SHOWN_PAGES_SQL}),
+loaded AS (
+    SELECT url, '/static/' || file_path AS asset_path, max(size_bytes) AS size
+    FROM {sql.links("loading")} JOIN static_files
+        ON {sql.url_path("resolved")} = '/static/' || file_path
+    WHERE {sql.origin("resolved")} = origin GROUP BY ALL)
+SELECT url, count(size) AS n_files, coalesce(sum(size), 0)::BIGINT AS total_bytes,
     first(asset_path ORDER BY size DESC, asset_path) AS heaviest_file
-FROM (
-    SELECT url, asset_path, max(size_bytes) AS size
-    FROM ({PAGE_ASSET_CHECK_SQL}) JOIN static_files ON asset_path = '/static/' || file_path
-    GROUP BY ALL)
-GROUP BY url
+FROM loading LEFT JOIN loaded USING (url) GROUP BY url
 """
 
 

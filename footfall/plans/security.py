@@ -68,17 +68,17 @@ WHERE p.ts IS NOT NULL AND ip IS NOT NULL GROUP BY day, ip HAVING n_addresses >=
 
 
 def leaked_passwords(spark: SparkSession, root: str) -> DataFrame:
-    """The addresses that stood in a requested URL together with a password."""
+    """The addresses that stood in a requested URL with a password, and the accounts to reset."""
     return security.leaked_passwords(*load_tables(spark, root, "requests", "accounts"))
 
 
 LEAKED_PASSWORDS_SQL = f"""
 WITH queries AS (SELECT ts, query_string AS body FROM {sql.REQUESTS}),
-owners AS (SELECT {sql.address("email")} AS owned, is_staff FROM accounts)
-SELECT address, count(*) AS n_requests, max(ts) AS last_leaked,
-    (SELECT count(*) FROM owners WHERE owned = address) AS n_accounts,
-    (SELECT count(*) FROM owners WHERE owned = address AND is_staff) AS n_staff
-FROM {sql.decoded_posts("queries")} WHERE password <> '' AND address IS NOT NULL GROUP BY address
+owners AS (SELECT {sql.address("email")} AS address, account_id, is_staff FROM accounts),
+leaks AS (
+    SELECT address, count(*) AS n_requests, max(ts) AS last_leaked
+    FROM {sql.decoded_posts("queries")} WHERE password <> '' AND address IS NOT NULL GROUP BY ALL)
+FROM leaks LEFT JOIN owners USING (address)
 """
 
 

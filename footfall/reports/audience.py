@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import day_of, monday_of
 from footfall.operators.copies import distinct_requests
 from footfall.operators.sessions import tracked
+from footfall.sources.scratch import checkpoint
 
 _ACTIVE_WINDOWS = {"n_day": 1, "n_7_days": 7, "n_28_days": 28}
 
@@ -22,7 +23,7 @@ def active_clients(requests: DataFrame) -> DataFrame:
     client_days = tracked(requests).select("client_id", seen).distinct()
     by_day = Window.partitionBy("client_id").orderBy("seen")
     away = F.least(F.datediff(F.lead("seen").over(by_day), "seen"), F.lit(longest))
-    absences = (
+    absences = checkpoint(
         client_days.withColumns({"away": away, "is_new": F.lag("seen").over(by_day).isNull()})
         .groupBy("seen", "away", "is_new")
         .count()
@@ -40,7 +41,7 @@ def active_clients(requests: DataFrame) -> DataFrame:
             clients(F.col("is_new") & (age == 0), "n_new"),
         )
     )
-    calendar = client_days.agg(F.sequence(F.min("seen"), F.max("seen")).alias("days"))
+    calendar = absences.agg(F.sequence(F.min("seen"), F.max("seen")).alias("days"))
     return calendar.select(F.explode("days").alias("day")).join(counts, "day", "left").fillna(0)
 
 

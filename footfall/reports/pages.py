@@ -1,11 +1,19 @@
 """What the site's pages contain and point to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import STATIC_URL
 from footfall.functions.aggregates import first_with_most
-from footfall.functions.markup import attribute, forms_in, input_tags, opening_tag, quoted_value
+from footfall.functions.markup import (
+    attribute,
+    forms_in,
+    input_tags,
+    loading_attributes,
+    opening_tag,
+    quoted_value,
+    without_comments,
+)
 from footfall.functions.urls import path_of, web_host
 from footfall.operators.hosts import flag_allowed
 from footfall.operators.joins import lookup_join
@@ -13,48 +21,40 @@ from footfall.operators.links import internal_links, latest_fetches, page_links
 from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import Router
 
+_TOKEN_TAG = r"\{%\s*csrf_token\s*%\}"
 
-def page_form_fields(site_pages: DataFrame, page: str = "page_id") -> DataFrame:
+
+def page_form_fields(site_pages: DataFrame) -> DataFrame:
     """The schema of every form on every fetch: one row per input, with the browser's defaults."""
-    form, tag = F.col("form"), F.col("tag")
-    method = F.upper(quoted_value(attribute(opening_tag(form), "method")))
-    field_type = F.lower(quoted_value(attribute(tag, "type")))
-    forms = F.posexplode(forms_in(F.col("html"))).alias("form_pos", "form")
-    return (
-        site_pages.select(page, forms)
-        .transform(with_pinned, form_method=F.coalesce(method, F.lit("GET")))
-        .select("*", F.posexplode(input_tags(form)).alias("field_pos", "tag"))
-        .select(
-            page,
-            "form_pos",
-            "field_pos",
-            "form_method",
-            quoted_value(attribute(tag, "name")).alias("field_name"),
-            F.coalesce(field_type, F.lit("text")).alias("field_type"),
-            attribute(tag, "required").isNotNull().alias("required"),
-        )
-    )
+    inputs = F.posexplode(input_tags(F.col("form"))).alias("field_pos", "tag")
+    properties = [value.alias(name) for name, value in _field(F.col("tag")).items()]
+    fields = _forms(site_pages, "page_id", F.col("html")).select("*", inputs)
+    return fields.select("page_id", "form_pos", "field_pos", "form_method", *properties)
 
 
 def form_problems(site_pages: DataFrame) -> DataFrame:
     """The forms on current pages that the site would refuse or that put a password at risk.
 
-    The ``problem`` is ``no_token`` for a posted form without a hidden token field, which the site's
-    forgery check turns away; ``password_in_url`` for a password in a form that isn't posted; and
-    ``optional_password`` for a password field that the browser lets through empty.
+    The ``problem`` is ``no_token`` for a posted form with neither a hidden token field nor the
+    template tag that makes one, which the site's forgery check turns away; ``password_in_url`` for
+    a password in a form that isn't posted; and ``optional_password`` for a password field that the
+    browser lets through empty. What stands in comments doesn't count, not for ``form_pos`` either.
     """
-    is_password = F.col("field_type") == "password"
-    is_token = (F.col("field_type") == "hidden") & F.lower("field_name").contains("token")
+    field = _field(F.col("tag"))
+    is_password = field["field_type"] == "password"
+    is_token = (field["field_type"] == "hidden") & F.lower(field["field_name"]).contains("token")
     is_posted = F.col("form_method") == "POST"
     problems = {
-        "no_token": is_posted & (F.count_if(is_token) == 0),
+        "no_token": is_posted & ~F.col("has_token_tag") & (F.count_if(is_token) == 0),
         "password_in_url": ~is_posted & F.bool_or(is_password),
-        "optional_password": F.bool_or(is_password & ~F.col("required")),
+        "optional_password": F.bool_or(is_password & ~field["required"]),
     }
     found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
     return (
-        page_form_fields(latest_fetches(site_pages), page="url")
-        .groupBy("url", "form_pos", "form_method")
+        _forms(latest_fetches(site_pages), "url", without_comments(F.col("html")))
+        .transform(with_pinned, has_token_tag=F.col("form").rlike(_TOKEN_TAG))
+        .withColumn("tag", F.explode_outer(input_tags(F.col("form"))))
+        .groupBy("url", "form_pos", "form_method", "has_token_tag")
         .agg(found.alias("problems"))
         .select("url", "form_pos", F.explode("problems").alias("problem"))
     )
@@ -80,21 +80,25 @@ def page_assets(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
 def page_weights(site_pages: DataFrame, static_files: DataFrame) -> DataFrame:
     """The static files and bytes that a first visit to each current page has to load.
 
-    A file counts once however often the page names it. If two apps ship it, the larger counts.
+    Those are the files that a ``src`` or a ``<link>`` outside comments names; a link to a download
+    loads nothing. A file counts once however often the page names it. If two apps ship it, the
+    larger counts. A page that loads no known file has zeros.
     """
     sizes = static_files.groupBy(F.concat(F.lit(STATIC_URL), "file_path").alias("asset_path")).agg(
         F.max("size_bytes").alias("size_bytes")
     )
-    heaviest = first_with_most("size_bytes", "asset_path")
-    return (
-        lookup_join(_static_refs(site_pages), sizes, "asset_path", "inner")
+    current = latest_fetches(site_pages.withColumn("html", loading_attributes(F.col("html"))))
+    assets = internal_links(current).select("url", path_of(F.col("target")).alias("asset_path"))
+    weights = (
+        lookup_join(assets.distinct(), sizes, "asset_path", "inner")
         .groupBy("url")
         .agg(
             F.count("*").alias("n_files"),
             F.sum("size_bytes").alias("total_bytes"),
-            heaviest["asset_path"].alias("heaviest_file"),
+            first_with_most("size_bytes", "asset_path")["asset_path"].alias("heaviest_file"),
         )
     )
+    return site_pages.select("url").distinct().join(weights, "url", "left").fillna(0)
 
 
 def broken_links(site_pages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -139,6 +143,20 @@ def external_hosts(site_pages: DataFrame, allowed_hosts: DataFrame) -> DataFrame
     return flagged.where("host IS NOT NULL AND NOT host_allowed").drop("host_allowed")
 
 
+def _forms(pages: DataFrame, key: str, html: Column) -> DataFrame:
+    method = F.upper(quoted_value(attribute(opening_tag(F.col("form")), "method")))
+    forms = pages.select(key, F.posexplode(forms_in(html)).alias("form_pos", "form"))
+    return with_pinned(forms, form_method=F.coalesce(method, F.lit("GET")))
+
+
+def _field(tag: Column) -> dict[str, Column]:
+    return {
+        "field_name": quoted_value(attribute(tag, "name")),
+        "field_type": F.coalesce(F.lower(quoted_value(attribute(tag, "type"))), F.lit("text")),
+        "required": attribute(tag, "required").isNotNull(),
+    }
+
+
 def _static_refs(site_pages: DataFrame) -> DataFrame:
     return (
         internal_links(latest_fetches(site_pages))

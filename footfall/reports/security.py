@@ -25,7 +25,7 @@ from footfall.operators.forms import with_address, with_password
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.pinning import with_pinned
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import checkpoint, materialize
 
 _WINDOWS_PER_STRETCH = 5
 
@@ -79,7 +79,7 @@ def failed_login_bursts(
     order = SlicedOrder(attempts, ["account_id"], ["ts", "login_id"])
     failed = ~F.col("succeeded")
     failed_at = F.when(failed, F.col("ts"))
-    attempts = order.previous(attempts, ["previous_failure"], failed_at)
+    attempts = checkpoint(order.previous(attempts, ["previous_failure"], failed_at))
     # The success that ends a run still belongs to it, and the attempt after it begins a new one.
     goes_on = F.coalesce(F.col("ts") <= F.col("previous_failure") + interval(pause), F.lit(False))
     return (
@@ -127,6 +127,7 @@ def credential_stuffing(
 def leaked_passwords(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The addresses that stood in a URL together with a password, and the accounts to reset.
 
+    There is one row for each ``account_id`` that has the address, or one with nulls if none does.
     URLs end up in logs, browser histories and referrers. The report never holds the password.
     """
     query = F.col("query_string")
@@ -138,10 +139,12 @@ def leaked_passwords(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy(address)
         .agg(F.count_distinct("request_id").alias("n_requests"), F.max("ts").alias("last_leaked"))
     )
-    owners = accounts.groupBy(address).agg(
-        F.count("*").alias("n_accounts"), F.count_if("is_staff").alias("n_staff")
-    )
-    return leaks.dropna(subset="address").join(owners, "address", "left").fillna(0)
+    leaks = materialize(leaks.dropna(subset="address"))
+    owners = accounts.select(address, "account_id", "is_staff")
+    # Joined in two halves, because Spark can't split a hot key on the inner side of an outer join.
+    unknown = leaks.join(owners.select("address").distinct(), "address", "left_anti")
+    known = lookup_join(owners, leaks, "address", "inner")
+    return unknown.unionByName(known, allowMissingColumns=True)
 
 
 def request_rate_peaks(
