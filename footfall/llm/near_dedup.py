@@ -3,26 +3,33 @@
 1. Every text is sketched, and texts with the same set of shingles are folded into one.
 2. Texts that agree in a band share a bucket. All buckets with the same smallest id, their pivot,
    form a neighbourhood, so a text travels once for each pivot and not once for each band.
-3. Neighbourhoods are cut into tiles of bounded size, in which tasks estimate and verify links.
-4. What a large neighbourhood has not joined to its main class is then compared with all the rest
-   of it, tile by tile, so cutting loses no link.
+3. A task estimates and verifies the links within a tile. Most neighbourhoods are one tile. A
+   crowded one is dealt at random into several, which is enough to join its close copies.
+4. No link is lost to that cut: in a crowd, the texts whose rarest shingles allow a link between
+   their classes form new, far smaller neighbourhoods, and those are compared in full.
 
 Pairs never become rows: a tile returns a spanning forest, and the classes are its components.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import with_computed
 from footfall.llm.components import smallest_reachable
-from footfall.llm.frames import attach, broadcast_if_small, column
+from footfall.llm.frames import attach, broadcast_if_small, column, uniform_draw
 from footfall.llm.near_links import BOTH, LEFT, RIGHT, LinkRule
 from footfall.llm.set_sketch import Banding
+from footfall.operators.joins import lookup_join
 from footfall.sources.scratch import checkpoint, materialize
 
 # A text takes one place in a block, or one for each this many of its shingles.
 _SHINGLES_PER_PLACE = 1_000
 
+# Texts with about this many shingles are drawn to tell which are rare. That affects only speed.
+_SAMPLED_SHINGLES = 500_000
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -43,30 +50,32 @@ def near_duplicates(
 
     Gives one row for each input row: the integer ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id that links reach) and ``kept`` (the two are equal). Rows that share an id share a
-    class. A row without an id is linked with nothing and kept. Further columns are ignored.
+    class. A row without an id is linked with nothing and kept. Further columns are ignored, and an
+    empty table gives an empty result.
     """
     if not (0 < percent <= 100 and shingle_words > 0 and 0 < miss_rate < 1 and block_size > 0):
         raise ValueError("percent, shingle_words, miss_rate or block_size is out of range")
     rule = LinkRule(percent, shingle_words, Banding.tuned(percent / 100, miss_rate))
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
     summary = "n_shingles long, digest binary, bands array<long>"
-    sketches = materialize(
-        with_computed(texts, F.col("text"), rule.summarise, summary).drop("text")
-    )
+    sketched = with_computed(texts, F.col("text"), rule.summarise, summary)
+    sketches = materialize(sketched.drop("text"))
 
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = F.min("doc_id").alias("first")
-    copies = attach(filled, F.col("digest"), filled.groupBy("digest").agg(first))
-    members = _neighbourhoods(
-        filled.groupBy("digest", "n_shingles", "bands").agg(first), block_size
-    )
+    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = attach(filled, F.col("digest"), firsts).select("doc_id", "first")
+    places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    share = (places / block_size).cast("decimal(24, 9)")
+    members = _with_block_counts(_band_neighbourhoods(filled).withColumn("share", share))
     member_ids = broadcast_if_small(members.select("doc_id"))
-    member_texts = checkpoint(texts.join(member_ids, "doc_id", "left_semi").distinct())
+    # The hint keeps Spark from broadcasting texts on the strength of a checkpoint's guessed size.
+    texts = checkpoint(texts.join(member_ids, "doc_id", "left_semi").distinct()).hint("merge")
 
-    links = _links(_first_tiles(members), member_texts, rule)
-    roots = smallest_reachable(links.union(copies.select("doc_id", "first")))
-    if (tiles := _remaining_tiles(members, roots)) is not None:
-        roots = smallest_reachable(_links(tiles, member_texts, rule).union(roots))
+    roots = smallest_reachable(_links(_random_tiles(members), texts, rule).union(copies))
+    crowds = members.where("n_blocks > 1")
+    if not crowds.isEmpty():
+        suspects = _rarity_neighbourhoods(crowds, texts, roots, rule).withColumn("share", share)
+        roots = smallest_reachable(_links(_complete_tiles(suspects), texts, rule).union(roots))
 
     component = F.coalesce("root", "doc_id")
     return attach(sketches, F.col("doc_id"), roots).select(
@@ -82,24 +91,55 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
-def _neighbourhoods(distinct_sets: DataFrame, block_size: int) -> DataFrame:
-    """``pivot``, ``doc_id``, the text's ``share`` of a block, and the pivot's ``n_blocks``."""
-    places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    banded = distinct_sets.select(
-        F.col("first").alias("doc_id"),
-        (places / block_size).cast("decimal(24, 9)").alias("share"),
-        F.explode("bands").alias("band"),
-    )
+def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and each ``pivot`` of the distinct sets that share a band."""
+    sets = sketches.groupBy("digest", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id"))
+    banded = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     pivots = broadcast_if_small(materialize(buckets.where("n > 1").drop("n")))
-    members = materialize(banded.join(pivots, "band").drop("band").distinct())
+    return materialize(banded.join(pivots, "band").drop("band").distinct())
+
+
+def _rarity_neighbourhoods(
+    crowds: DataFrame, texts: DataFrame, roots: DataFrame, rule: LinkRule
+) -> DataFrame:
+    """Neighbourhoods, with each text's class as ``label``, that hold all links still to be found.
+
+    With shingles in any fixed order, the first one that two linked texts share leaves enough after
+    it in both to make up their overlap (the prefix and position filters of Xiao et al., 2008).
+    Putting rare ones first means that texts which merely share a template meet in no bucket.
+    """
+    ids = crowds.select("doc_id", "n_shingles").distinct()
+    n_shingles = ids.agg(F.sum("n_shingles")).first()[0]
+    crowd = materialize(attach(texts.join(ids, "doc_id", "left_semi"), F.col("doc_id"), roots))
+    sample = crowd.where(uniform_draw("doc_id", "text") * n_shingles < _SAMPLED_SHINGLES)
+    frequencies = rule.count_shingles(sample.select("text").toArrow()["text"])
+
+    rarest = partial(rule.rarest_shingles, frequencies=frequencies)
+    keyed = with_computed(crowd, F.col("text"), rarest, "n_shingles long, rarest array<long>")
+    label = F.coalesce("root", "doc_id").alias("label")
+    keys = materialize(keyed.drop("text")).select(
+        "doc_id", "n_shingles", label, F.posexplode("rarest").alias("place", "shingle")
+    )
+    buckets = keys.groupBy("shingle").agg(
+        F.min("doc_id").alias("pivot"),
+        F.min("n_shingles").alias("smallest"),
+        (F.min("label") < F.max("label")).alias("divided"),
+    )
+    size, percent = F.col("n_shingles"), rule.percent
+    can_link = (100 + percent) * (size - F.col("place")) >= percent * (size + F.col("smallest"))
+    suspects = lookup_join(keys, buckets.where("divided"), "shingle", "inner").where(can_link)
+    return materialize(suspects.select("pivot", "doc_id", "n_shingles", "label").distinct())
+
+
+def _with_block_counts(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("share")).cast("long").alias("n_blocks"))
-    large = materialize(sizes.where("n_blocks > 1"))
-    return members.join(large, "pivot", "left").fillna({"n_blocks": 1})
+    crowded = materialize(sizes.where("n_blocks > 1"))
+    return members.join(crowded, "pivot", "left").fillna({"n_blocks": 1})
 
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """A small neighbourhood is one tile. In a large one each text is in two, which ties them."""
+def _random_tiles(members: DataFrame) -> DataFrame:
+    """One tile for a small neighbourhood. In a crowd each text is in two, which ties them."""
     blocks = F.array_distinct(F.array(*[_block(F.col("n_blocks"), seed) for seed in (0, 1)]))
     return members.withColumn("block", F.explode(blocks)).select(
         "doc_id",
@@ -109,20 +149,13 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame | None:
-    """Tiles in which the strays of each large neighbourhood meet all its texts, if it has any.
+def _complete_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two texts of a neighbourhood meet, unless both are in its main class.
 
-    Strays are those outside its largest class, whose texts needn't meet each other again. They
-    fill the first blocks, and each of those is paired with itself and every later one.
+    The others, its strays, fill the first blocks, and each of those is paired with itself and with
+    every later one.
     """
-    large = members.where("n_blocks > 1")
-    if large.isEmpty():
-        return None
-    labelled = attach(large, F.col("doc_id"), roots).withColumn(
-        "label", F.coalesce("root", "doc_id")
-    )
-    labelled = materialize(labelled)
-    classes = labelled.groupBy("pivot", "label").agg(F.sum("share").alias("share"))
+    classes = members.groupBy("pivot", "label").agg(F.sum("share").alias("share"))
     layouts = classes.groupBy("pivot").agg(
         F.max(F.struct("share", "label"))["label"].alias("main"),
         F.ceil(F.max("share")).cast("long").alias("n_main"),
@@ -134,8 +167,7 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame | None:
     own = F.when(is_stray, _block(n_stray, 2)).otherwise(n_stray + _block(F.col("n_main"), 2))
     last = F.when(is_stray, n_stray + F.col("n_main")).otherwise(n_stray) - 1
     return (
-        attach(labelled, F.col("pivot"), layouts)
-        .where(n_stray > 0)
+        lookup_join(members, layouts.where(n_stray > 0), "pivot", "inner")
         .withColumns({"block": own, "other": F.explode(F.sequence(F.lit(0), last))})
         .select(
             "doc_id",
@@ -151,7 +183,7 @@ def _block(n_blocks: Column, seed: int) -> Column:
 
 
 def _links(tiles: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    # The hint keeps Spark from broadcasting texts on the strength of a checkpoint's guessed size.
-    rows = tiles.join(texts.hint("merge"), "doc_id").drop("doc_id")
+    # Another row with a member's id may have no words.
+    rows = tiles.join(texts, "doc_id").where(F.col("text").rlike(r"\S")).drop("doc_id")
     in_tiles = rows.repartition("tile").sortWithinPartitions("tile", "side")
     return in_tiles.mapInArrow(rule.link_tiles, "label long, joined long")

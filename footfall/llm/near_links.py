@@ -33,14 +33,32 @@ class LinkRule:
         keys = self.banding.keys(sketch_sets(sets, self.banding.n_registers))
         return [len(one) for one in sets], [xxhash.xxh3_128_digest(one) for one in sets], list(keys)
 
+    def count_shingles(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted shingles of ``texts``, closed by the largest hash, and how many have each."""
+        last_possible = np.array([2**64 - 1], np.uint64)
+        return np.unique(np.concatenate([*self._sets(texts), last_possible]), return_counts=True)
+
+    def rarest_shingles(
+        self, texts: pa.Array, frequencies: tuple[np.ndarray, np.ndarray]
+    ) -> tuple[list[int], list[np.ndarray]]:
+        """The size of each text's set, and enough of its rarest shingles that a link has one."""
+        counted, counts = frequencies
+
+        def rarest(own: np.ndarray) -> np.ndarray:
+            places = np.searchsorted(counted, own)
+            order = np.argsort(counts[places] * (counted[places] == own), kind="stable")
+            return own[order[: len(own) * (100 - self.percent) // 100 + 1]].view(np.int64)
+
+        sets = shingle_sets(texts, self.shingle_words)
+        return [len(one) for one in sets], [rarest(one) for one in sets]
+
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows sorted by ``tile`` and ``side``, edges between the ``label``s of linked texts.
 
         A tile gives at most one edge per row, which is enough to connect all that its links do.
         """
         for rows in whole_groups(batches, "tile", step=64):
-            chunks = (chunk for part in rows["text"].chunks for chunk in text_chunks(part))
-            sets = [one for chunk in chunks for one in shingle_sets(chunk, self.shingle_words)]
+            sets = self._sets(rows["text"])
             registers = sketch_sets(sets, self.banding.n_registers)
             tiles, sides, labels = (rows[name].to_numpy() for name in ("tile", "side", "label"))
             borders = [*np.unique(tiles, return_index=True)[1], len(tiles)]
@@ -80,6 +98,10 @@ class LinkRule:
                 labels[np.isin(labels, merging)] = merging.min()
         return labels
 
+    def _sets(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
+        chunks = (chunk for part in texts.chunks for chunk in text_chunks(part))
+        return [one for chunk in chunks for one in shingle_sets(chunk, self.shingle_words)]
+
     def _least_estimate(self) -> float:
         similarity = min(self.percent / 100, 0.95)
         error = math.sqrt(similarity * (1 - similarity) / self.banding.n_registers)

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from footfall.llm import frames, queries
+from footfall.llm import frames, near_dedup, queries
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicates
 from footfall.llm.set_sketch import Banding, estimate_similarity, merge_sketches, sketch_sets
 from tests.llm.support import documents, prose, read_rows, with_clutter, words_of
@@ -63,13 +63,24 @@ def test_classes_equal_brute_force_however_a_hot_group_is_tiled(spark, block_siz
         for place in rng.sample(range(150), rng.randint(0, 5)):
             words[place] = f"edit{n}"
         family.append(words)
-    texts = [" ".join(words) for words in family] + [prose(n, 30) for n in range(1, 50)]
+    texts = [" ".join(words[rng.choice([0, 0, 0, 9, 29]) :]) for words in family]
+    texts += [prose(n, 30) for n in range(1, 50)]
     texts = dict(enumerate(rng.sample(texts, len(texts))))
     with patch.object(frames, "MAX_BROADCAST_ROWS", max_broadcast):
         found = near_duplicates(documents(spark, list(texts.items())), block_size=block_size)
     assert rows(found) == brute_force(texts, 80)
 
 
+def test_texts_that_only_share_a_template_are_not_all_compared(spark):
+    texts = [f"{prose(0, 100)} {prose(n, 18)}" for n in range(1, 600)]
+    texts.append(f"{texts[300]} and more")
+    with patch.object(near_dedup, "_links", wraps=near_dedup._links) as links:
+        found = near_duplicates(documents(spark, texts), block_size=16)
+    assert rows(found.where("NOT kept"), "doc_id", "component_id") == [(599, 300)]
+    last_tiles = links.call_args.args[0]
+    assert links.call_count == 2 and last_tiles.count() < 10
+
+
 @pytest.mark.parametrize("corpus", ["sample_corpus", "odd_corpus"])
 def test_the_query_equals_brute_force(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
@@ -83,7 +94,7 @@ def test_the_threshold_odd_rows_and_clashing_columns(spark):
         [" ".join(prose(s, 104).split()[:n]) for n in (104, m)] for s, m in [(2, 84), (3, 83)]
     )
     texts = [None, "", " ", "a b", "A\tB", "é", "É", *at_80, *below_80, long, f"start {long}"]
-    records = [*enumerate(texts), (3, "a b"), (4, "a b"), (None, "a b")]
+    records = [*enumerate(texts), (3, "a b"), (4, "a b"), (8, None), (None, "a b")]
     docs = with_clutter(documents(spark, records), "kept digest row root")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
