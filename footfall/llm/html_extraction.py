@@ -111,7 +111,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_col: str = "
     The region is widened to whole blocks, and furniture inside it, such as an advert between two
     paragraphs, is left out. White space within a block becomes one space, and a blank line parts
     the blocks. Of two equally good regions the first wins. A page that is null, empty or all
-    furniture gives the empty text. Every row stays; new columns replace those of the same names.
+    furniture gives the empty text. Pages of any length are read whole. Every row stays, repeated or
+    not, so an empty table gives an empty one. New columns replace those of the same names.
     """
 
     def extract(sources: pa.Array) -> tuple[list[str], list[int]]:
@@ -170,10 +171,13 @@ def _observations(tokens: list[Token], known_text: str) -> Iterator[tuple[str, i
     found = [i for i, token in enumerate(tokens) if token.block in blocks and token.text.strip()]
     if not found:
         return
+    edges = (min(blocks), max(blocks) + 1)
     for position, (token, feature) in enumerate(zip(tokens, _features(tokens))):
         size, is_inside = _size(token), found[0] <= position <= found[-1]
         if token.text:
             is_inside = token.block in blocks and token.zone != FURNITURE
+        elif token.block in edges and not is_inside:
+            continue  # The tags that enclose the text are neither inside nor outside it.
         yield feature, size, is_inside
         # Pages that mark their article also show what to do on those that don't.
         if feature != token.kind and token.zone != FURNITURE:
