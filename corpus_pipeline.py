@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
-given; the last adds ``copy``. An empty table passes through every stage as an empty table.
+given; the last adds ``copy``. Further columns and texts of any length pass through, and so does
+an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from footfall.llm.line_dedup import remove_repeated_blocks
 from footfall.llm.mixing import mix_sources, word_count
 from footfall.llm.near_dedup import drop_near_duplicates
 from footfall.llm.queries import standard_rates
-from footfall.sources import load_table
+from footfall.session import build_session
+from footfall.sources import load_table, save_table
 from footfall.sources.scratch import materialize
 
 
@@ -84,3 +88,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Save the training mix of a folder of corpus tables as the table ``training_mix``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="the folder in which to save the mix")
+    folders = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    save_table(run(spark, folders.tables), folders.output, "training_mix")
+
+
+if __name__ == "__main__":
+    main()
