@@ -40,9 +40,10 @@ def find_contamination(
       ``start`` up to ``end``, all counted from 0;
     - ``contaminated``: some words are hit, and at least ``min_percent`` of all.
 
-    A null text has no words, on either side. Each row is judged alone, so repeated rows stay and no
-    id is needed. New columns replace those of the same names. A benchmark with more text than
-    ``bytes_per_pass`` is broadcast in parts of about that size, one for each pass over ``docs``.
+    A null or empty text has no words, on either side, and a long one is scanned to its end. Each
+    row is judged alone, so repeated rows stay, no id is needed and an empty table gives an empty
+    one. New columns replace those of the same names. An empty benchmark hits nothing; one with more
+    text than ``bytes_per_pass`` is broadcast in parts of about that size, each with its own pass.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -30,7 +30,8 @@ def exact_duplicates(
     Gives one row for each input row: ``doc_id``, ``keep_id`` (the ``"smallest"`` or ``"largest"``
     id of its group), ``group_size``, ``kept`` and ``text_sha256`` of the normalised text. Exactly
     one row of a group is ``kept``, even if that row is repeated. A null id is kept only if the
-    group has no other. Further columns are ignored, and an empty table gives an empty result.
+    group has no other. Texts of any length are compared whole, further columns are ignored, and an
+    empty table gives an empty result.
     """
     if keep not in _ID_ORDERS:
         raise ValueError(f"keep must be one of {list(_ID_ORDERS)}, not {keep!r}")

@@ -86,11 +86,11 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, judged from the whole text alone.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole text, however long.
 
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no
-    language. A tie goes to the language that sorts first. Every row stays, and the new columns
-    replace those of the same names.
+    language. A tie goes to the language that sorts first. Every row stays, repeated or not, so an
+    empty table gives an empty one. The new columns replace those of the same names.
     """
     return with_computed(docs, column(text_col), model.predict, "lang_pred string, score double")
 

@@ -46,7 +46,8 @@ def remove_repeated_blocks(
     Every row stays, with its text cut and with ``n_removed_lines`` added or replaced; a copy of an
     earlier document is left empty. The first document to have a line never loses it. Null and empty
     texts and rows without an id are unchanged. Rows that share an id aren't compared with each
-    other, and repeated rows are cut alike.
+    other, and repeated rows are cut alike. Texts of any length are compared whole, other columns
+    pass through, and an empty table gives an empty one.
     """
     if min_block_words < 1:
         raise ValueError("a block has at least one word")

@@ -38,10 +38,11 @@ def score_documents(
     - ``base_score``: the log10 probability of its tokens by their counts plus one;
     - ``n_tokens``, ``n_known`` (those seen in training) and ``train_tokens`` (all that were).
 
-    Null counts as the empty text, which is its end alone. Equal texts score the same, repeated rows
-    all count, ids may be null, and further columns are ignored. With nothing to learn from, a byte
-    costs eight bits and the base score is 0. ``n_frequent`` bounds the part of each model that
-    tasks hold in memory; the rest is joined, so it doesn't change the result.
+    Null counts as the empty text, which is its end alone, and a long text is scored whole. Equal
+    texts score the same, repeated rows all count, ids may be null, further columns are ignored and
+    an empty table gives an empty result. With nothing to learn from, a byte costs eight bits and
+    the base score is 0. ``n_frequent`` bounds the part of each model that tasks hold in memory; the
+    rest is joined, so it doesn't change the result.
     """
     if not SPLIT_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SPLIT_DEPTH} to {MAX_DEPTH}")

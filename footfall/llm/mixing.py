@@ -78,7 +78,11 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """The mix: each row as often as :func:`count_copies` says, numbered from 1 in ``copy``."""
+    """The mix: each row as often as :func:`count_copies` says, numbered from 1 in ``copy``.
+
+    Texts pass through unread, be they null, empty or long, as do all other columns but an earlier
+    ``copy``. A repeated row is mixed once for each repeat, and an empty table gives an empty mix.
+    """
     rows = docs.select(
         column(id_col), column(source_col), F.struct(*columns_except(docs, ["copy"]))
     )

@@ -42,8 +42,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: Forest, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from one half up, else 0.
 
-    A null text scores like an empty one, and equal texts score the same. Every row stays, and the
-    new columns replace those of the same names.
+    A null text scores like an empty one, a text of any length is measured whole, and equal texts
+    score the same. Every row stays, repeated or not, so an empty table gives an empty one. The new
+    columns replace those of the same names.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

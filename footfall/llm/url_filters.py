@@ -42,8 +42,9 @@ def filter_urls(
     first of those. All others are allowed. URLs that differ only in scheme, fragment or the case of
     the host are one.
 
-    A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows
-    stay, and new columns replace those of the same names.
+    A null URL, or one without ``://``, has an empty host and path and is allowed, as is every URL
+    if there are no rules. URLs may be of any length. Every row stays, repeated or not, so an empty
+    table gives an empty one. New columns replace those of the same names.
     """
     rules = materialize(_usable_rules(rules))
     edges = aliases.select(_address(F.col("url")), _address(F.col("target")))

@@ -51,9 +51,11 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_corp
     assert mixed.where(small).count() == 2 * docs.where(small).count()
 
 
-def test_the_whole_run_on_sample_documents(spark, data_dir):
+def test_the_whole_run_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
     folder = str(data_dir / "sf0.001")
-    mixed = corpus_pipeline.run(spark, folder).collect()
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path)])
+    corpus_pipeline.main()
+    mixed = load_table(spark, tmp_path, "training_mix").collect()
     texts = {row.doc_id: row.text for row in mixed}
     assert len(set(texts.values())) == len(texts) > 0.7 * len(read_rows(folder, "documents"))
     assert {row.copy for row in mixed} == {1, 2}
