@@ -7,9 +7,27 @@ a ``prefix`` rule every text that starts with it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup_join
+from footfall.sources.scratch import materialize
 from footfall.tuning import MAX_BROADCAST_RULE_BYTES
 
+# Each prefix is also listed cut to the lengths at which a search for it must go on, and every entry
+# has the least outcome among the rules that it starts with. A key begins with a mark of its kind.
+_SIGNPOSTS = """
+WITH prefixes AS (SELECT pattern, outcome FROM {rules} WHERE kind = 'prefix'),
+posts AS (
+    SELECT left(pattern, {lengths}[level - 1]) AS post, level
+    FROM (SELECT pattern, int(array_position({lengths}, length(pattern))) AS own FROM prefixes)
+    LATERAL VIEW explode(transform({strides}, stride -> own - own % stride)) AS level
+    WHERE level > 0),
+starts AS (
+    SELECT post, left(post, n) AS pattern
+    FROM posts LATERAL VIEW explode(slice({lengths}, 1, level)) AS n)
+SELECT /*+ MERGE(prefixes) */ '^' || post AS _post, min(outcome) AS _outcome
+FROM starts LEFT JOIN prefixes USING (pattern) GROUP BY post
+UNION ALL
+SELECT '=' || pattern, min(outcome) FROM {rules} WHERE kind = 'exact' GROUP BY pattern
+"""
+
 
 class PatternTable:
     """Rules with a ``kind``, a ``pattern`` and an ``outcome``, ready to be applied many times.
@@ -21,58 +39,37 @@ class PatternTable:
     """
 
     def __init__(self, rules: DataFrame):
-        is_prefix = F.col("kind") == "prefix"
         # Patterns with k different lengths take up k * k / 2 characters, so this list stays short.
-        lengths, n_bytes = rules.agg(
-            F.collect_set(F.when(is_prefix, F.length("pattern"))),
-            F.sum(F.octet_length(F.struct("pattern", "outcome").cast("string"))),
-        ).first()
-        self._lengths = sorted(lengths)
-        self._n_steps = len(lengths).bit_length()
-        is_small = (n_bytes or 0) * (self._n_steps + 1) <= MAX_BROADCAST_RULE_BYTES.of(rules)
-        strategy = "broadcast" if is_small else "merge"
-        exact = rules.where("kind = 'exact' AND pattern IS NOT NULL").select("pattern", "outcome")
-        self._exact = _least_outcomes(exact).hint(strategy)
-        self._signposts = self._find_signposts(rules.where(is_prefix)).hint(strategy)
+        ((lengths, n_bytes),) = rules.selectExpr(
+            "collect_set(length(pattern)) FILTER (WHERE kind = 'prefix')",
+            "zeroifnull(sum(octet_length(string(struct(pattern, outcome)))))",
+        ).collect()
+        self._lengths = _array_text(sorted(lengths))
+        self._strides = [2**step for step in reversed(range(len(lengths).bit_length()))]
+
+        spark, strides = rules.sparkSession, _array_text(self._strides)
+        query = _SIGNPOSTS.format(rules="{rules}", lengths=self._lengths, strides=strides)
+        if n_bytes * (len(self._strides) + 1) <= MAX_BROADCAST_RULE_BYTES.of(rules):
+            signposts = spark.sql(query, rules=rules.coalesce(1)).toArrow()
+            self._signposts = F.broadcast(spark.createDataFrame(signposts))
+        else:
+            self._signposts = materialize(spark.sql(query, rules=rules)).hint("merge")
 
     def match(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add as ``name`` the least outcome among the rules that match ``text``, or null."""
-        df = df.withColumns({"_text": text, "_key": text, "_level": F.lit(0)})
-        df = lookup_join(df, self._exact, "_key").withColumn(name, F.col("_outcome"))
-        for step in reversed(range(self._n_steps)):
-            level = F.col("_level") + 2**step
-            length = F.get(self._length_list(), level - 1)
-            key = F.when(F.length("_text") >= length, F.left("_text", length))
-            df = df.drop("_outcome", "_listed").withColumn("_key", key)
-            reached = F.when(F.col("_listed"), level).otherwise(F.col("_level"))
-            df = lookup_join(df, self._signposts, "_key")
-            df = df.withColumns({"_level": reached, name: F.least(name, "_outcome")})
-        return df.drop("_text", "_key", "_level", "_outcome", "_listed")
-
-    def _find_signposts(self, prefixes: DataFrame) -> DataFrame:
-        """Each prefix cut at the lengths that a search for it tries and must not fall back from.
-
-        A signpost has the least outcome among the rules that it starts with.
-        """
-
-        def cut(text: str, level: Column) -> Column:
-            return F.left(text, F.get(self._length_list(), level - 1))
-
-        def level_of(text: str) -> Column:
-            return F.array_position(self._length_list(), F.length(text)).cast("int")
-
-        own = level_of("pattern")
-        on_the_way = F.array(own, *[own - own % 2**step for step in range(1, self._n_steps)])
-        posts = prefixes.select("pattern", F.explode(on_the_way).alias("level")).where("level > 0")
-        posts = posts.select(cut("pattern", F.col("level")).alias("post"))
-        starts = F.transform(F.sequence(F.lit(1), level_of("post")), lambda n: cut("post", n))
-        asked = posts.select("post", F.explode(starts).alias("pattern"))
-        return _least_outcomes(asked.join(prefixes, "pattern", "left").select("post", "outcome"))
-
-    def _length_list(self) -> Column:
-        return F.lit(self._lengths).cast("array<int>")
-
-
-def _least_outcomes(pairs: DataFrame) -> DataFrame:
-    least = pairs.toDF("_key", "outcome").groupBy("_key").agg(F.min("outcome").alias("_outcome"))
-    return least.withColumn("_listed", F.lit(True))
+        df = df.withColumns({"_text": F.concat(F.lit("^"), text), "_level": F.lit(0)})
+        df = df.join(self._signposts, F.expr("_post = '=' || substr(_text, 2)"), "left")
+        df = df.withColumn(name, F.col("_outcome"))
+        for stride in self._strides:
+            length = f"get({self._lengths}, _level + {stride - 1}) + 1"
+            key = f"if(length(_text) >= {length}, left(_text, {length}), NULL)"
+            df = df.drop("_post", "_outcome").join(
+                self._signposts, F.expr(f"_post = {key}"), "left"
+            )
+            level = F.expr(f"_level + if(_post IS NULL, 0, {stride})")
+            df = df.withColumns({"_level": level, name: F.least(name, "_outcome")})
+        return df.drop("_text", "_level", "_post", "_outcome")
+
+
+def _array_text(numbers: list[int]) -> str:
+    return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
