@@ -19,10 +19,8 @@ _HOURS_PER_BAND = 4
 # What all accounts do weighs as much as this many of an account's own sign-ins.
 _PRIOR_SIGN_INS = 4
 
-# Of the attempts just before a sign-in, one may be a typing error. Each further failure is about
-# as rare as a second slip in a row.
+# Failures are counted among this many attempts before a sign-in, which is a burst already.
 _RECENT_ATTEMPTS = 5
-_BITS_PER_GUESS = 2.5
 
 
 def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -33,7 +31,8 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     have been, so it means little for an account that roams and much for one that never does. That
     rate starts from the rate over all accounts, so even a second sign-in can stand out. Familiar
     and unknown values add nothing. An account's first value, which may be either, lies midway.
-    Takeovers mostly follow guessing, so failures in the hour before add ``guess_bits``.
+    Takeovers mostly follow guessing. So of the ``n_failures`` just before, within an hour, all but
+    one add to ``guess_bits``, each as rare as a slip is among all sign-ins.
     """
     facets = {
         "client": F.col("client_id"),
@@ -47,7 +46,7 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
             "login_id",
             "account_id",
             "ts",
-            "guess_bits",
+            "n_failures",
             F.explode(F.map_from_arrays(F.lit(list(FACETS)), values)).alias("facet", "value"),
         )
     )
@@ -66,12 +65,15 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     rate = (n_taken + _PRIOR_SIGN_INS * usual_rate) / (n_chances + _PRIOR_SIGN_INS)
     is_unfamiliar = is_new & (F.col("n_known") > 1)
     bits = F.when(is_unfamiliar, -F.log2(rate)).when(is_new, -F.log2(usual_rate) / 2).otherwise(0.0)
+    slip_rate = (F.count_if(F.col("n_failures") > 0) + 1) / (F.count("*") + 2)
+    (bits_per_failure,) = observed.agg(-F.log2(slip_rate)).first()
     return (
-        counted.groupBy("login_id", "account_id", "ts", "guess_bits")
+        counted.groupBy("login_id", "account_id", "ts", "n_failures")
         .agg(
             *[F.max(F.when(facet == name, bits)).alias(f"{name}_bits") for name in FACETS],
             F.sort_array(F.collect_list(F.when(is_unfamiliar, facet))).alias("unfamiliar"),
         )
+        .withColumn("guess_bits", F.greatest(F.col("n_failures") - 1, F.lit(0)) * bits_per_failure)
         .withColumn("score", sum(F.col(f"{name}_bits") for name in (*FACETS, "guess")))
     )
 
@@ -87,14 +89,13 @@ def _usual_rates(observed: DataFrame) -> dict[str, float]:
 
 
 def _sign_ins(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The successful sign-ins, with ``guess_bits``, and their request's ``ip`` and ``tz``."""
+    """The successful sign-ins, with ``n_failures``, and their request's ``ip`` and ``tz``."""
     attempts = logins.where("account_id IS NOT NULL AND ts IS NOT NULL")
     recent = [f"failed_{back}_back" for back in range(1, _RECENT_ATTEMPTS + 1)]
     order = SlicedOrder(attempts, ["account_id"], ["ts", "login_id"])
     attempts = order.previous(attempts, recent, F.when(~F.col("succeeded"), F.col("ts")))
     n_failures = F.size(F.filter(F.array(*recent), lambda at: at >= F.col("ts") - interval(HOUR)))
-    guess_bits = _BITS_PER_GUESS * F.greatest(n_failures - 1, F.lit(0))
 
-    sign_ins = attempts.where("succeeded").withColumn("guess_bits", guess_bits)
+    sign_ins = attempts.where("succeeded").withColumn("n_failures", n_failures)
     posted = lookup_join(sign_ins, distinct_posts(form_posts, "request_id"), "post_id")
     return lookup_join(posted, requests_behind(form_posts, requests, "ip", "tz"), "request_id")
