@@ -21,7 +21,7 @@ from footfall.sources.scratch import materialize
 Tokeniser = Callable[[pa.Array], pa.ListArray]
 
 # A task combines its counts when it has this many, and hands them on if half of them remain.
-_MAX_PENDING_COUNTS = 1_500_000
+_MAX_PENDING_COUNTS = 800_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def _frequent_lookup(table: TokenTable, n_frequent: int) -> Callable[[pa.Array],
     def look_up(texts: pa.Array) -> list:
         lists = tokenise(texts)
         tokens, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        places = pc.index_in(tokens, known).fill_null(len(known)).to_numpy()
+        places = _places_in(known, tokens)
         sums = [np.bincount(owners, value.take(places), len(texts)) for value in values]
         rare = np.flatnonzero(places == len(known))
         return [*sums, lists_by_owner(tokens.take(rare), owners[rare], len(texts))]
@@ -122,6 +122,19 @@ def _frequent_lookup(table: TokenTable, n_frequent: int) -> Callable[[pa.Array],
     return look_up
 
 
+def _places_in(known: pa.Array, tokens: pa.Array) -> np.ndarray:
+    """The place of each token in ``known``, or the length of that if it isn't there.
+
+    Arrow hashes the searched side anew on every call, so the chunk's few distinct tokens are made
+    that side, and not the many known ones.
+    """
+    encoded = tokens.dictionary_encode()
+    codes = pc.index_in(known, encoded.dictionary)
+    places = np.full(len(encoded.dictionary), len(known))
+    places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+    return places.take(encoded.indices.to_numpy())
+
+
 def _cut_off(rows: DataFrame, n_frequent: int) -> int:
     """A number of occurrences that at most ``n_frequent`` tokens exceed."""
     level = F.floor(8 * F.log2("n_all")).alias("level")
