@@ -23,6 +23,9 @@ Tokeniser = Callable[[pa.Array], pa.ListArray]
 # A task combines its counts when it has this many, and hands them on if half of them remain.
 _MAX_PENDING_COUNTS = 800_000
 
+# Longer tokens are always joined, so that the frequent ones are bounded in bytes too.
+_MAX_FREQUENT_BYTES = 64
+
 
 @dataclass(frozen=True)
 class TokenTable:
@@ -107,7 +110,8 @@ def sum_token_values(texts: DataFrame, tables: Sequence[TokenTable], n_frequent:
 def _frequent_lookup(table: TokenTable, n_frequent: int) -> Callable[[pa.Array], list]:
     """A function from texts to their sums over frequent tokens, and their other tokens."""
     tokenise = table.tokenise
-    frequent = table.rows.where(F.col("n_all") > _cut_off(table.rows, n_frequent)).toArrow()
+    short = table.rows.where(F.octet_length(F.col("token").cast("string")) <= _MAX_FREQUENT_BYTES)
+    frequent = short.where(F.col("n_all") > _cut_off(table.rows, n_frequent)).toArrow()
     known = frequent["token"].combine_chunks()
     values = [np.append(frequent[name].to_numpy(), 0.0) for name in table.values]
 
