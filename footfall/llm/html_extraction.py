@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_chunks, with_computed
-from footfall.llm.frames import column
+from footfall.llm.frames import column, lowest_draws, uniform_draw
 from footfall.llm.html_tokens import (
     ARTICLE,
     FURNITURE,
@@ -64,10 +64,11 @@ class TokenWeights:
         return share if feature.endswith("word") else math.log(max(share, _LEAST_TAG_SHARE))
 
 
-def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``html`` and ``main_text`` of the pages that mark their text as an ``<article>``.
+def label_by_markup(pages: DataFrame, max_pages: int = 5_000, html_col: str = "html") -> DataFrame:
+    """``html`` and ``main_text`` of up to ``max_pages`` that mark their text as an ``<article>``.
 
-    They can stand in for pages labelled by hand, and teach what to do with all the others.
+    They can stand in for pages labelled by hand, and teach what to do with all the others. They are
+    drawn by a hash of their source, so every run gives the same ones and none twice.
     """
 
     def marked_text(sources: pa.Array) -> list[list[str]]:
@@ -75,7 +76,8 @@ def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
         return [[_render(t for t in tokens if t.zone == ARTICLE) for tokens in tokenised]]
 
     marked = pages.select(column(html_col).alias("html")).where("html RLIKE '(?i)<article'")
-    labelled = with_computed(marked, F.col("html"), marked_text, "main_text string")
+    drawn = lowest_draws(marked, uniform_draw("html"), max_pages)
+    labelled = with_computed(drawn, F.col("html"), marked_text, "main_text string")
     return labelled.where("main_text <> ''")
 
 
