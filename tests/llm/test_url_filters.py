@@ -8,7 +8,7 @@ RULES = "verdict string, host string, path string"
 ALIASES = "url string, target string"
 
 
-def judge(spark, urls, rules, aliases=()):
+def filtered(spark, urls, rules, aliases=()):
     pages = with_clutter(frame(spark, "url string", [(url,) for url in urls]), "Host address root")
     return filter_urls(pages, frame(spark, RULES, rules), frame(spark, ALIASES, list(aliases)))
 
@@ -31,7 +31,7 @@ def test_the_longest_rule_wins_as_in_a_plain_search(spark):
     rules = [(rng.choice(["allow", "block"]), *place(3)) for _ in range(60)]
     places = sorted({place(4) for _ in range(500)})
     urls = [f"https://{host.upper()}{path}?q=/a#b" for host, path in places]
-    judged = judge(
+    judged = filtered(
         spark, urls, rules * 2 + [(None, "a", "/"), ("block", None, "/"), ("block", "a", None)]
     )
     assert rows(judged, "host", "path", "verdict", "rule") == [search(*place) for place in places]
@@ -59,14 +59,14 @@ def test_blocks_spread_to_aliases_but_not_over_an_allow(spark):
         ("https://hop.test/0#part", None, "block", "bad.test/end"),
         ("junk", None, "allow", None),
     ]
-    judged = judge(spark, [url for url, *_ in expected], rules, aliases)
+    judged = filtered(spark, [url for url, *_ in expected], rules, aliases)
     assert rows(judged, "url", "rule", "verdict", "blocked_alias") == expected
 
 
 def test_odd_urls_and_clashing_columns(spark):
     long_host = "a." * 50_000 + "test"
     urls = ["", "://", "x://É.TEST:80/A", "x://test?/a", f"x://{long_host}/{'b' * 99_999}"]
-    judged = judge(spark, urls, [("block", "TEST", "/")])
+    judged = filtered(spark, urls, [("block", "TEST", "/")])
     assert judged.columns[:5] == ["url", "address", "root", "a.b c", "host"]
     assert rows(judged, "host", "verdict") == [
         ("", "allow"),
