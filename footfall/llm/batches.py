@@ -15,6 +15,10 @@ from footfall.llm.frames import columns_except
 _CHUNK_BYTES = 1 << 20
 _CHUNK_ROWS = 4_096
 
+# Both the JVM and Python hold a batch several times over, outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * _CHUNK_BYTES
+
 
 def text_chunks(
     texts: pa.Array, max_bytes: int = _CHUNK_BYTES, max_rows: int = _CHUNK_ROWS
@@ -36,8 +40,11 @@ def with_computed(
     """Add the ``columns``, given in DDL, that ``compute`` returns for each chunk of ``text``.
 
     They replace columns of the same names. Only the text is sent to Python, once, however the
-    new columns are used afterwards, and nothing is shuffled.
+    new columns are used afterwards, and nothing is shuffled. If the session doesn't set a size for
+    Arrow batches, it is given one of a few chunks.
     """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     row_type = to_arrow_type(schema)
 

@@ -59,7 +59,7 @@ class Spectra:
         rows[self.owners, places.to_numpy()] = scales[self.owners]
         return rows[:, :-1]
 
-    def kernel(self, other: "Spectra", columns_at_once: int = 16_384) -> np.ndarray:
+    def kernel(self, other: "Spectra", columns_at_once: int = 4_096) -> np.ndarray:
         """The similarity of each of these texts with each of the ``other`` ones."""
         shared = np.intersect1d(pc.unique(self.grams), pc.unique(other.grams), assume_unique=True)
         products = np.zeros((self.n_texts, other.n_texts))
