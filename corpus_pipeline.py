@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.language_id import fit_language_model, keep_languages
 from footfall.llm.line_dedup import remove_repeated_blocks
-from footfall.llm.mixing import mix_sources, word_count
+from footfall.llm.mixing import mix_sources
 from footfall.llm.near_dedup import drop_near_duplicates
-from footfall.llm.queries import standard_rates
+from footfall.llm.queries import document_sizes, standard_rates
 from footfall.session import build_session
 from footfall.sources import load_table, save_table
 from footfall.sources.scratch import materialize
@@ -70,7 +70,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, and a source without any word is left out.
     """
-    return mix_sources(docs, standard_rates(docs, word_count(F.col("text"))))
+    return mix_sources(docs, standard_rates(document_sizes(docs)))
 
 
 STAGES = [

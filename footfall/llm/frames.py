@@ -52,7 +52,7 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
-def uniform_draw(*values: Column, seed: int = 0) -> Column:
+def uniform_draw(*values: Column, seed: int | Column = 0) -> Column:
     """A number from 0 up to 1 that looks random but depends only on ``values`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 

@@ -50,6 +50,39 @@ def repetition_rates(sources: DataFrame, scale: float = 1.0, max_rate: float = 4
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def choose_seeds(
+    docs: DataFrame,
+    size: Column,
+    rates: DataFrame,
+    seeds: Sequence[int] = range(32),
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """Add to ``rates`` the ``seed``, of ``seeds``, whose draws come nearest to each source's rate.
+
+    Under any one seed, a source with few or very uneven documents can miss its target by half.
+    Trying ``k`` seeds makes the miss about ``k`` times smaller (rejective sampling), for one pass
+    that keeps ``k`` sums per source. The price is that a document holding much of its source is
+    rounded to the nearer number of copies more often than chance would. A tie goes to the smallest
+    seed, a null size is 0, and a source without documents gets a null seed.
+    """
+    if not seeds:
+        raise ValueError("there must be a seed to choose")
+    sizes = docs.select(column(id_col), column(source_col), F.zeroifnull(size))
+    rated = attach(
+        sizes.toDF("doc_id", "source", "size"), F.col("source"), rates.select("source", "rate")
+    )
+
+    def trial(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _n_copies(F.col("doc_id"), seed))
+        miss = F.abs(taken - F.col("rate") * F.sum("size"))
+        return F.struct(miss.alias("miss"), F.lit(seed).alias("seed"))
+
+    best = F.array_min(F.array(*map(trial, seeds)))["seed"].alias("seed")
+    chosen = rated.groupBy("source", "rate").agg(best).drop("rate")
+    return materialize(attach(rates, F.col("source"), chosen))
+
+
 def count_copies(
     docs: DataFrame,
     rates: DataFrame,
@@ -60,15 +93,14 @@ def count_copies(
     """Add the other columns of ``rates``, and ``n_copies``: how often the mix takes the document.
 
     That is its source's ``rate`` rounded down, plus one with a probability of the rate's fraction.
-    The draw is a hash of ``seed`` and the id, so reruns and retried tasks agree, and so do rows
-    that share an id or have none. A source that ``rates`` lacks gets no copies. New columns replace
-    those of the same names.
+    The draw is a hash of the id and a seed: the source's own from :func:`choose_seeds`, or else
+    ``seed``. So reruns and retried tasks agree, and so do a source's rows that share an id or have
+    none. A source that ``rates`` lacks gets no copies. New columns replace those of the same names.
     """
-    rate = F.coalesce("rate", F.lit(0.0))
-    extra = uniform_draw(column(id_col), seed=seed) < rate - F.floor(rate)
+    own_seed = F.col("seed") if "seed" in rates.columns else seed
     by_source = rates.select("source", *columns_except(rates, ["source"]))
     rated = attach(docs, column(source_col), by_source)
-    return rated.withColumn("n_copies", F.floor(rate) + extra.cast("long"))
+    return rated.withColumn("n_copies", _n_copies(column(id_col), own_seed))
 
 
 def mix_sources(
@@ -86,13 +118,18 @@ def mix_sources(
     rows = docs.select(
         column(id_col), column(source_col), F.struct(*columns_except(docs, ["copy"]))
     )
-    counted = count_copies(
-        rows.toDF("doc_id", "source", "row"), rates.select("source", "rate"), seed
-    )
+    needed = [name for name in ("source", "rate", "seed") if name in rates.columns]
+    counted = count_copies(rows.toDF("doc_id", "source", "row"), rates.select(needed), seed)
     copies = F.explode(F.sequence(F.lit(1), "n_copies")).alias("copy")
     return counted.where("n_copies > 0").select("row.*", copies)
 
 
+def _n_copies(doc_id: Column, seed: int | Column) -> Column:
+    rate = F.coalesce("rate", F.lit(0.0))
+    extra = uniform_draw(doc_id, seed=F.lit(seed).cast("long")) < rate - F.floor(rate)
+    return F.floor(rate) + extra.cast("long")
+
+
 def _size_per_weight(sources: DataFrame, scale: float, max_rate: float) -> float:
     """What a unit of weight earns once full sources have passed on their excess.
 

@@ -14,6 +14,7 @@ from footfall.llm.language_id import fit_language_model, identify_languages
 from footfall.llm.line_dedup import remove_repeated_blocks
 from footfall.llm.lm_scoring import score_documents
 from footfall.llm.mixing import (
+    choose_seeds,
     count_copies,
     cycle_weights,
     repetition_rates,
@@ -50,10 +51,16 @@ def in_fold(remainder: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(remainder)
 
 
-def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The repetition rates of the standard mix of ``docs``."""
-    weighted = cycle_weights(source_sizes(docs, size), SOURCE_WEIGHTS)
-    return repetition_rates(weighted, MIX_SCALE, MAX_REPETITIONS)
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words, stored so that texts are counted only once."""
+    return materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+
+
+def standard_rates(sizes: DataFrame) -> DataFrame:
+    """The repetition rates and seeds of the standard mix, from :func:`document_sizes`."""
+    size = F.col("size")
+    weighted = cycle_weights(source_sizes(sizes, size), SOURCE_WEIGHTS)
+    return choose_seeds(sizes, size, repetition_rates(weighted, MIX_SCALE, MAX_REPETITIONS))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,9 +72,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
-    docs = load_table(spark, sf_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    counted = count_copies(sized, standard_rates(sized, F.col("size")))
+    sizes = document_sizes(load_table(spark, sf_dir, "documents"))
+    counted = count_copies(sizes, standard_rates(sizes))
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 

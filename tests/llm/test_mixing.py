@@ -1,9 +1,11 @@
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.mixing import (
+    choose_seeds,
     count_copies,
     cycle_weights,
     mix_sources,
@@ -11,6 +13,7 @@ from footfall.llm.mixing import (
     source_sizes,
     word_count,
 )
+from footfall.llm.queries import source_mix
 from tests.llm.support import with_clutter
 from tests.support import frame, rows
 
@@ -53,3 +56,37 @@ def test_the_mix_keeps_repeated_rows_null_ids_and_clashing_columns(spark):
     mixed = mix_sources(docs, spark.sql("SELECT 's' AS source, 2D AS rate"))
     assert mixed.columns == ["doc_id", "source", "text", "rate", "n_copies", "row", "a.b c", "copy"]
     assert rows(mixed, "rate", "copy") == [("clutter", 1)] * 2 + [("clutter", 2)] * 2
+
+
+def test_each_source_draws_with_the_seed_that_misses_its_target_least(spark):
+    rng = Random(2)
+    sized = [(n, [None, "thinned"][n % 2], int(rng.lognormvariate(5, 1))) for n in range(60)]
+    docs = frame(spark, "doc_id bigint, source string, words bigint", sized)
+    rates = spark.sql("VALUES (NULL, 1.25D), ('thinned', 0.5D) AS rates(source, rate)")
+
+    def misses(mixed) -> list[float]:
+        taken = dict(rows(mixed.groupBy("source").sum("words")))
+        return [
+            abs(taken[source] - rate * sum(size for _, own, size in sized if own == source))
+            for source, rate in rows(rates)
+        ]
+
+    trials = [misses(mix_sources(docs, rates, seed)) for seed in range(6)]
+    seeded = choose_seeds(docs.repartition(5), F.col("words"), rates, range(6))
+    assert misses(mix_sources(docs, seeded)) == [min(own) for own in zip(*trials)] != trials[0]
+
+
+def test_seeds_are_chosen_for_ties_nulls_and_sources_without_documents(spark):
+    sized = [(None, "whole", 5), (None, "whole", 5), (1, "blank", None), (2, "unlisted", 3)]
+    docs = with_clutter(frame(spark, "doc_id bigint, source string, n bigint", sized), "seed rate")
+    rates = spark.sql("VALUES ('whole', 2D), ('blank', 0.5D), ('absent', 1D) AS t(source, rate)")
+    seeded = choose_seeds(docs, F.col("n"), rates, [7, 3, 2**40])
+    assert rows(seeded, "source", "seed") == [("absent", None), ("blank", 3), ("whole", 3)]
+    assert rows(count_copies(docs, seeded).where("n > 0"), "n_copies") == [(0,), (2,), (2,)]
+    assert rows(choose_seeds(docs.limit(0), F.col("n"), rates), "seed") == [(None,)] * 3
+
+
+def test_sources_of_fifty_uneven_documents_come_near_their_targets(spark, sample_corpus):
+    totals = source_mix(spark, sample_corpus).groupBy("source", "target").sum("taken")
+    shares = [taken / target for _, target, taken in totals.collect()]
+    assert shares and all(0.95 < share < 1.05 for share in shares)
