@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import offsets_of, ranges, whole_groups
+from footfall.llm.batches import offsets_of, whole_groups
 
 # No UTF-8 text has this byte. It ends every text, and fills the context before its start.
 END = b"\xff"
@@ -32,9 +32,12 @@ def byte_grams(texts: list[bytes], depth: int) -> pa.ListArray:
     """For each text, the gram of each of its bytes and of its end."""
     data = b"".join(END * depth + text + END for text in texts) + bytes(8)
     sizes = np.array([len(text) + 1 for text in texts])
-    starts = ranges(offsets_of(sizes + depth)[:-1], sizes)
-    windows = np.ndarray(len(data) - 8, "<i8", data, strides=1)[starts]
-    grams = ((windows & (256**depth - 1)) << 8) | ((windows >> (8 * depth)) & 255)
+    in_one_text = np.ones(len(data) - 8, bool)
+    in_one_text[np.cumsum(sizes + depth)[:, None] - np.arange(1, depth + 1)] = False
+    contexts = np.ndarray(len(in_one_text), "<u4", data, strides=1) & (256**depth - 1)
+    grams = contexts[in_one_text].astype(np.int64)
+    grams <<= 8
+    grams |= np.frombuffer(data, np.uint8, len(in_one_text), depth)[in_one_text]
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), grams)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import lists_by_owner, text_chunks, with_computed
+from footfall.llm.token_index import token_index
 from footfall.sources.scratch import materialize
 
 # Turns a chunk of texts into a list of tokens for each.
@@ -51,10 +52,9 @@ def count_tokens(texts: DataFrame, tokenise: Tokeniser, token_type: str) -> Data
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for training in (False, True):
-                for chunk in text_chunks(
-                    batch["text"].filter(pc.equal(batch["training"], training))
-                ):
-                    tokens, counts = pc.value_counts(tokenise(chunk).flatten()).flatten()
+                chosen = batch["text"].filter(pc.equal(batch["training"], training))
+                for chunk in text_chunks(chosen):
+                    tokens, counts = _value_counts(tokenise(chunk).flatten())
                     n_training = pc.multiply(counts, int(training))
                     yield pa.table({"token": tokens, "n_all": counts, "n_training": n_training})
 
@@ -112,31 +112,26 @@ def _frequent_lookup(table: TokenTable, n_frequent: int) -> Callable[[pa.Array],
     tokenise = table.tokenise
     short = table.rows.where(F.octet_length(F.col("token").cast("string")) <= _MAX_FREQUENT_BYTES)
     frequent = short.where(F.col("n_all") > _cut_off(table.rows, n_frequent)).toArrow()
-    known = frequent["token"].combine_chunks()
+    frequent = frequent.sort_by([("n_all", "descending")])
+    places_of, n_known = token_index(frequent["token"].combine_chunks()), len(frequent)
     values = [np.append(frequent[name].to_numpy(), 0.0) for name in table.values]
 
     def look_up(texts: pa.Array) -> list:
         lists = tokenise(texts)
         tokens, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        places = _places_in(known, tokens)
+        places = places_of(tokens)
         sums = [np.bincount(owners, value.take(places), len(texts)) for value in values]
-        rare = np.flatnonzero(places == len(known))
+        rare = np.flatnonzero(places == n_known)
         return [*sums, lists_by_owner(tokens.take(rare), owners[rare], len(texts))]
 
     return look_up
 
 
-def _places_in(known: pa.Array, tokens: pa.Array) -> np.ndarray:
-    """The place of each token in ``known``, or the length of that if it isn't there.
-
-    Arrow hashes the searched side anew on every call, so the chunk's few distinct tokens are made
-    that side, and not the many known ones.
-    """
-    encoded = tokens.dictionary_encode()
-    codes = pc.index_in(known, encoded.dictionary)
-    places = np.full(len(encoded.dictionary), len(known))
-    places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
-    return places.take(encoded.indices.to_numpy())
+def _value_counts(tokens: pa.Array) -> Sequence[pa.Array]:
+    """The distinct tokens and their counts. Numbers are sorted, which is faster than hashing."""
+    if pa.types.is_integer(tokens.type):
+        return [pa.array(part) for part in np.unique(tokens.to_numpy(), return_counts=True)]
+    return pc.value_counts(tokens).flatten()
 
 
 def _cut_off(rows: DataFrame, n_frequent: int) -> int:

@@ -5,14 +5,20 @@ from fractions import Fraction
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.lm_scoring import score_documents
+from footfall.llm.token_index import token_index
 from tests.llm.support import documents, read_rows, with_clutter, words_of
 from tests.support import rows
 
+NUMBERS = st.lists(st.integers(-(2**63), 2**63 - 1), unique=True)
+
 
 def decisions(text: str | None, depth: int):
     """The tree, the context (latest byte first) and the outcome of each bit of a text."""
@@ -96,3 +102,12 @@ def test_the_query_counts_tokens_of_the_training_fold(spark, odd_corpus):
     bases = base_scores(list(texts.values()), [text for n, text in texts.items() if not held[n]])
     expected = [pytest.approx((n, held[n], *base), rel=1e-9) for n, base in zip(texts, bases)]
     assert [row[:6] for row in rows(queries.likelihoods(spark, odd_corpus))] == expected
+
+
+@settings(deadline=None)
+@given(NUMBERS, NUMBERS, st.sampled_from([pa.int64(), pa.string()]))
+def test_an_index_finds_exactly_the_known_tokens(known, others, kind):
+    tokens = [*others, *known, *others]
+    places_of = token_index(pa.array(known, pa.int64()).cast(kind))
+    expected = [known.index(token) if token in known else len(known) for token in tokens]
+    assert places_of(pa.array(tokens, pa.int64()).cast(kind)).tolist() == expected
