@@ -48,9 +48,8 @@ def weigh_grams(counts: DataFrame, depth: int) -> DataFrame:
     weighs whole subtrees, whose size the depth bounds however large the corpus is.
     """
     subtree = F.shiftright("token", 8 * (depth - SPLIT_DEPTH + 1))
-    ordered = counts.withColumn(
-        "subtree", subtree
-    ).repartition("subtree").sortWithinPartitions("token")
+    by_subtree = counts.withColumn("subtree", subtree).repartition("subtree")
+    ordered = by_subtree.sortWithinPartitions("token")
     crown = _weigh_crown(ordered, depth)
 
     def chances(rows: pa.Table, step: int) -> np.ndarray:

@@ -58,9 +58,8 @@ class TokenWeights:
     def of(self, feature: str) -> float:
         """A word's chance of lying in the main text, or the logarithm of a tag's."""
         expected = _PRIOR_TOKENS * _PRIOR_SHARES.get(feature, _OTHER_PRIOR_SHARE)
-        share = (self.inside.get(feature, 0) + expected) / (
-            self.seen.get(feature, 0) + _PRIOR_TOKENS
-        )
+        n_inside, n_seen = self.inside.get(feature, 0), self.seen.get(feature, 0)
+        share = (n_inside + expected) / (n_seen + _PRIOR_TOKENS)
         return share if feature.endswith("word") else math.log(max(share, _LEAST_TAG_SHARE))
 
 

@@ -123,11 +123,10 @@ class _Reader:
             self._close("p")
         element = _enter(self._open[-1], name, attributes)
         self._add_tag(element)
+        closes_itself = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
         if name == "br":
             self.text(" ")
-        elif name not in _VOID and not attributes.endswith(
-            ('"/', "'/", " /")
-        ) and attributes != "/":
+        elif name not in _VOID and not closes_itself:
             self._open.append(element)
             self._n_open[name] += 1
 
