@@ -50,9 +50,8 @@ def start_keeping_late_rows(
         with cached(batch.where(F.isnotnull(name) | (F.col("deadline") <= cut_off))) as kept:
             for table, n_rows in zip(tables, kept.agg(*map(F.count, tables)).first(), strict=True):
                 stored = VersionedTable(spark, f"{output_folder}/{table}")
-                rows = kept.where(
-                    F.isnotnull(table) if n_rows else F.lit(False)
-                ).select(f"{table}.*")
+                belongs = F.isnotnull(table) if n_rows else F.lit(False)
+                rows = kept.where(belongs).select(f"{table}.*")
                 if n_rows or not stored.exists:
                     append_batch(stored, finish(rows) if table == name else rows, batch_id)
 
@@ -67,7 +66,6 @@ def _late_until(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
     """
     if batch_id == 0:
         return 0
-    _, metadata, *_ = Folder(
-        spark, f"{checkpoint}/offsets"
-    ).read_text(str(batch_id - 1)).split("\n")
+    offsets = Folder(spark, f"{checkpoint}/offsets")
+    _, metadata, *_ = offsets.read_text(str(batch_id - 1)).split("\n")
     return 1_000 * json.loads(metadata)["batchWatermarkMs"]
