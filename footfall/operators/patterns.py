@@ -4,12 +4,18 @@ A rule has a ``kind`` and a ``pattern``. An ``exact`` rule matches the text that
 a ``prefix`` rule every text that starts with it.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import materialize
 from footfall.tuning import MAX_BROADCAST_RULE_BYTES
 
+# So few rules, none of them longer than this, are prepared in place. That spares several jobs.
+_FEW_RULES = 1_000
+_SHORT_RULE_BYTES = 500
+_RULE_BYTES = "octet_length(string(struct(pattern, outcome)))"
+
 # Each prefix is also listed cut to the lengths at which a search for it must go on, and every entry
 # has the least outcome among the rules that it starts with. A key begins with a mark of its kind.
 _SIGNPOSTS = """
@@ -39,36 +45,66 @@ class PatternTable:
     """
 
     def __init__(self, rules: DataFrame):
-        # Patterns with k different lengths take up k * k / 2 characters, so this list stays short.
-        ((lengths, n_bytes),) = rules.selectExpr(
-            "collect_set(length(pattern)) FILTER (WHERE kind = 'prefix')",
-            "zeroifnull(sum(octet_length(string(struct(pattern, outcome)))))",
-        ).collect()
-        self._lengths = _array_text(sorted(lengths))
-        self._strides = [2**step for step in reversed(range(len(lengths).bit_length()))]
-
-        spark, strides = rules.sparkSession, _array_text(self._strides)
-        query = _SIGNPOSTS.format(rules="{rules}", lengths=self._lengths, strides=strides)
-        if n_bytes * (len(self._strides) + 1) <= MAX_BROADCAST_RULE_BYTES.of(rules):
-            signposts = spark.sql(query, rules=rules.coalesce(1)).toArrow()
-            self._signposts = F.broadcast(spark.createDataFrame(signposts))
-        else:
-            self._signposts = materialize(spark.sql(query, rules=rules)).hint("merge")
+        self._lengths, signposts, n_bytes = _prepare_few(rules) or _prepare_many(rules)
+        is_small = n_bytes <= MAX_BROADCAST_RULE_BYTES.of(rules)
+        self._signposts = signposts.hint("broadcast" if is_small else "merge")
 
     def match(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add as ``name`` the least outcome among the rules that match ``text``, or null."""
-        df = df.withColumns({"_text": F.concat(F.lit("^"), text), "_level": F.lit(0)})
+        own = ["`" + column.replace("`", "``") + "`" for column in df.columns if column != name]
+        df = df.select(*own, F.concat(F.lit("^"), text).alias("_text"))
         df = df.join(self._signposts, F.expr("_post = '=' || substr(_text, 2)"), "left")
-        df = df.withColumn(name, F.col("_outcome"))
-        for stride in self._strides:
-            length = f"get({self._lengths}, _level + {stride - 1}) + 1"
+        level, best = "0", "_outcome"
+        for stride in _strides(self._lengths):
+            df = df.selectExpr(*own, "_text", f"{level} AS _level", f"{best} AS _best")
+            length = f"get({_array_text(self._lengths)}, _level + {stride - 1}) + 1"
             key = f"if(length(_text) >= {length}, left(_text, {length}), NULL)"
-            df = df.drop("_post", "_outcome").join(
-                self._signposts, F.expr(f"_post = {key}"), "left"
-            )
-            level = F.expr(f"_level + if(_post IS NULL, 0, {stride})")
-            df = df.withColumns({"_level": level, name: F.least(name, "_outcome")})
-        return df.drop("_text", "_level", "_post", "_outcome")
+            df = df.join(self._signposts, F.expr(f"_post = {key}"), "left")
+            level, best = f"_level + if(_post IS NULL, 0, {stride})", "least(_best, _outcome)"
+        return df.selectExpr(*own, f"{best} AS `{name}`")
+
+
+def _prepare_many(rules: DataFrame) -> tuple[list[int], DataFrame, int]:
+    """The lengths of the prefixes, the signposts, and a bound on their bytes."""
+    # Patterns with k different lengths take up k * k / 2 characters, so this list stays short.
+    ((lengths, n_bytes),) = rules.selectExpr(
+        "sort_array(collect_set(length(pattern)) FILTER (WHERE kind = 'prefix'))",
+        f"zeroifnull(sum({_RULE_BYTES}))",
+    ).collect()
+    strides = _strides(lengths)
+    arrays = {"lengths": _array_text(lengths), "strides": _array_text(strides)}
+    signposts = rules.sparkSession.sql(_SIGNPOSTS.format(rules="{rules}", **arrays), rules=rules)
+    return lengths, materialize(signposts), n_bytes * (len(strides) + 1)
+
+
+def _prepare_few(rules: DataFrame) -> tuple[list[int], DataFrame, int] | None:
+    """The same as :func:`_prepare_many` from one bounded fetch, if that holds all the rules."""
+    key = "CASE kind WHEN 'exact' THEN '=' WHEN 'prefix' THEN '^' END || pattern"
+    # Arrow takes a null struct only if its fields may be null too, as they may after this cast.
+    outcome = f"CAST(outcome AS {rules.schema['outcome'].dataType.simpleString()})"
+    is_short = f"{_RULE_BYTES} <= {_SHORT_RULE_BYTES}"
+    ranked = rules.selectExpr(
+        f"if({is_short}, {key}, NULL) AS key", f"if({is_short}, {outcome}, NULL) AS outcome"
+    ).orderBy(F.asc_nulls_last("outcome"))
+    keys, outcomes = ranked.limit(_FEW_RULES + 1).toArrow().columns
+    if keys.null_count or not 0 < len(keys) <= _FEW_RULES:
+        return None
+
+    ranks = {key: rank for rank, key in reversed(list(enumerate(keys.to_pylist())))}
+    prefixes = [key for key in ranks if key.startswith("^")]
+    lengths = sorted({len(key) - 1 for key in prefixes})
+    posts = dict(ranks)
+    for key in prefixes:
+        starts = [key[: length + 1] for length in lengths if length < len(key)]
+        for stride in _strides(lengths):
+            if passed := starts[: len(starts) - len(starts) % stride]:
+                posts[passed[-1]] = min((ranks[s] for s in passed if s in ranks), default=None)
+    signposts = pa.table({"_post": list(posts), "_outcome": outcomes.take(list(posts.values()))})
+    return lengths, rules.sparkSession.createDataFrame(signposts), signposts.nbytes
+
+
+def _strides(lengths: list[int]) -> list[int]:
+    return [2**step for step in reversed(range(len(lengths).bit_length()))]
 
 
 def _array_text(numbers: list[int]) -> str:

@@ -157,20 +157,33 @@ def test_route_tables_of_any_size_agree_with_a_plain_search(spark, n_routes):
     assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
 
 
-def test_nested_prefixes_of_many_lengths_agree_with_a_plain_search(spark):
+@pytest.mark.parametrize("long_patterns", [[], ["a" * 2_000]], ids=["all short", "one long"])
+def test_nested_prefixes_of_many_lengths_agree_with_a_plain_search(
+    spark, either_size, long_patterns
+):
     rng = Random(7)
     stems = ["".join(rng.choices("ab", k=25)) for _ in range(12)]
-    patterns = [*(rng.choice(stems)[: rng.randint(3, 22)] for _ in range(40)), ""]
+    patterns = [*(rng.choice(stems)[: rng.randint(3, 22)] for _ in range(40)), *long_patterns, ""]
     records = [
         {"priority": n, "kind": "prefix", "pattern": pattern, "handler": pattern}
         for n, pattern in enumerate(patterns)
     ]
     paths = {stem[:n] + end for stem in stems for n in range(26) for end in ("", "c" * 20)}
+    paths.add("a" * 2_001)
     cases = {path: next(p for p in patterns if path.startswith(p)) for path in paths}
     routes = table(spark, "routes", records)
     assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
 
 
+@pytest.mark.parametrize("length", [5, 2_000])
+def test_route_columns_may_be_declared_not_null(spark, length):
+    routes = spark.sql(f"""
+        SELECT priority, 'prefix' AS kind, pattern, pattern AS handler, '' AS template
+        FROM VALUES (1, 'a'), (2, 'bb'), (3, repeat('c', {length})) AS t(priority, pattern)""")
+    cases = {"ab": "a", "cc": None, "c" * 2_001: "c" * length}
+    assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
+
+
 def test_empty_rule_tables_match_nothing(spark):
     df = frame(spark, "value string", [("/",)])
     routed = operators.resolve_routes(df, "value", table(spark, "routes"))
