@@ -13,6 +13,7 @@ Pairs never become rows: a tile returns a spanning forest, and the classes are i
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from footfall.sources.scratch import checkpoint, materialize
 # A text takes one place in a block, or one for each this many of its shingles.
 _SHINGLES_PER_PLACE = 1_000
 
-# Texts with about this many shingles are drawn to tell which are rare. That affects only speed.
+# Texts with about this many shingles are drawn to tell which are rare, and tasks hold the counts of
+# at most this many. That affects only speed.
 _SAMPLED_SHINGLES = 500_000
 
 
@@ -113,7 +115,7 @@ def _rarity_neighbourhoods(
     n_shingles = ids.agg(F.sum("n_shingles")).first()[0]
     crowd = materialize(attach(texts.join(ids, "doc_id", "left_semi"), F.col("doc_id"), roots))
     sample = crowd.where(uniform_draw("doc_id", "text") * n_shingles < _SAMPLED_SHINGLES)
-    frequencies = rule.count_shingles(sample.select("text").toArrow()["text"])
+    frequencies = _shingle_counts(sample, rule)
 
     rarest = partial(rule.rarest_shingles, frequencies=frequencies)
     keyed = with_computed(crowd, F.col("text"), rarest, "n_shingles long, rarest array<long>")
@@ -132,6 +134,19 @@ def _rarity_neighbourhoods(
     return materialize(suspects.select("pivot", "doc_id", "n_shingles", "label").distinct())
 
 
+def _shingle_counts(sample: DataFrame, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's commonest shingles, sorted and closed by the largest hash, and their counts.
+
+    Both arrays are bounded, however long the drawn texts are.
+    """
+    sets = with_computed(sample, F.col("text"), rule.list_shingles, "shingles array<long>")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    commonest = counted.orderBy(F.desc("count"), "shingle").limit(_SAMPLED_SHINGLES).toArrow()
+    shingles = np.append(commonest["shingle"].to_numpy(), -1).view(np.uint64)
+    order = np.argsort(shingles, kind="stable")
+    return shingles[order], np.append(commonest["count"].to_numpy(), 0)[order]
+
+
 def _with_block_counts(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("share")).cast("long").alias("n_blocks"))
     crowded = materialize(sizes.where("n_blocks > 1"))

@@ -33,10 +33,9 @@ class LinkRule:
         keys = self.banding.keys(sketch_sets(sets, self.banding.n_registers))
         return [len(one) for one in sets], [xxhash.xxh3_128_digest(one) for one in sets], list(keys)
 
-    def count_shingles(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted shingles of ``texts``, closed by the largest hash, and how many have each."""
-        last_possible = np.array([2**64 - 1], np.uint64)
-        return np.unique(np.concatenate([*self._sets(texts), last_possible]), return_counts=True)
+    def list_shingles(self, texts: pa.Array) -> list[list[np.ndarray]]:
+        """One column, with each text's set as signed hashes."""
+        return [[one.view(np.int64) for one in shingle_sets(texts, self.shingle_words)]]
 
     def rarest_shingles(
         self, texts: pa.Array, frequencies: tuple[np.ndarray, np.ndarray]

@@ -3,11 +3,19 @@ from random import Random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import frames, near_dedup, queries
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicates
-from footfall.llm.set_sketch import Banding, estimate_similarity, merge_sketches, sketch_sets
+from footfall.llm.near_links import LinkRule
+from footfall.llm.set_sketch import (
+    Banding,
+    estimate_similarity,
+    merge_sketches,
+    shingle_sets,
+    sketch_sets,
+)
 from tests.llm.support import documents, prose, read_rows, with_clutter, words_of
 from tests.support import rows
 
@@ -81,6 +89,18 @@ def test_texts_that_only_share_a_template_are_not_all_compared(spark):
     assert links.call_count == 2 and last_tiles.count() < 10
 
 
+@pytest.mark.parametrize("n_texts", [0, 3])
+def test_tasks_hold_only_the_commonest_shingles_of_long_texts(spark, n_texts):
+    template = prose(0, 54)
+    sample = documents(spark, [f"{template} {prose(n + 1, 20_000)}" for n in range(n_texts)])
+    rule = LinkRule(80, 5, Banding.tuned(0.8, 1e-6))
+    with patch.object(near_dedup, "_SAMPLED_SHINGLES", 50):
+        shingles, counts = near_dedup._shingle_counts(sample, rule)
+    shared = shingle_sets(pa.array([template]), 5)[0].tolist() if n_texts else []
+    assert shingles.tolist() == [*shared, 2**64 - 1]
+    assert counts.tolist() == [n_texts] * len(shared) + [0]
+
+
 @pytest.mark.parametrize("corpus", ["sample_corpus", "odd_corpus"])
 def test_the_query_equals_brute_force(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
