@@ -18,6 +18,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.pinning import with_pinned
 from footfall.operators.routing import with_handler
 from footfall.operators.zones import to_local
+from footfall.sources.scratch import materialize
 
 _DELAY_LIMITS = {"n_over_minute": MINUTE, "n_over_hour": HOUR, "n_over_day": DAY}
 
@@ -122,13 +123,18 @@ def error_incidents(requests: DataFrame, min_errors: int = 2, min_percent: int =
     """Outages, as unbroken runs of bad hours, with the number of clients that got an error.
 
     An hour is bad if its server errors reach both ``min_errors`` and ``min_percent`` of its
-    requests.
+    requests. The log is read once, into counts per hour and client that got an error.
     """
     failed = is_server_error(F.col("status"))
-    timed = requests.where("ts IS NOT NULL").withColumn("hour", hour_start(F.col("ts")))
+    groups = {"hour": hour_start(F.col("ts")), "client_hit": F.when(failed, F.col("client_id"))}
+    timed = requests.where("ts IS NOT NULL").withColumns(groups)
     failed_request = F.when(failed, F.col("request_id"))
+    counts = materialize(
+        count_ids(timed, list(groups), n_requests="request_id", n_errors=failed_request)
+    )
     bad_hours = (
-        count_ids(timed, ["hour"], n_requests="request_id", n_errors=failed_request)
+        counts.groupBy("hour")
+        .agg(*[F.sum(n).alias(n) for n in ("n_requests", "n_errors")])
         .where(F.col("n_errors") >= min_errors)
         .where(100 * F.col("n_errors") >= min_percent * F.col("n_requests"))
     )
@@ -142,11 +148,10 @@ def error_incidents(requests: DataFrame, min_errors: int = 2, min_percent: int =
         "n_errors": F.sum("n_errors").over(same_run),
     }
     incident_hours = bad_hours.withColumn("run", run).withColumns(incident)
-    hit = timed.where(failed).select("hour", "client_id")
     return (
-        lookup_join(hit, incident_hours, "hour", "inner")
+        lookup_join(counts.select(*groups), incident_hours, "hour", "inner")
         .groupBy(*incident)
-        .agg(F.count_distinct("client_id").alias("n_clients_hit"))
+        .agg(F.count_distinct("client_hit").alias("n_clients_hit"))
     )
 
 

@@ -58,6 +58,12 @@ def test_pages_are_searched_once_however_links_are_filtered(spark, sample_site):
     assert physical_plan(PLANS["external_hosts"](spark, sample_site)).count("% static") == 1
 
 
+@pytest.mark.parametrize("name", ["active_clients", "error_incidents"])
+def test_reports_work_from_stored_counts_and_not_from_the_log_again(spark, sample_site, name):
+    read_again = PLANS[name](spark, sample_site).inputFiles()
+    assert not any("requests.parquet" in path for path in read_again)
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(spark):
     small_partitions = {
         "spark.sql.shuffle.partitions": 16,
@@ -129,11 +135,11 @@ def test_a_small_batch_of_new_rows_costs_little_however_many_are_stored(spark, t
     append(0, n_stored)
     whole = Folder(spark, tmp_path).size()
     read, written = batch_costs(
-        spark, tmp_path, lambda n: append(n_stored - 9, n_stored + n + 1), 12
+        spark, tmp_path, lambda n: append(n_stored - 9, n_stored + n + 1), 30
     )
     assert 0 < max(read) < whole / 5 and max(written) < whole / 100
     stored = VersionedTable(spark, tmp_path).read()
-    assert stored.count() == n_stored + 12 and len(stored.inputFiles()) <= 8
+    assert stored.count() == n_stored + 30 and len(stored.inputFiles()) <= 8
 
 
 def test_a_small_batch_of_edits_leaves_the_buckets_alone_until_it_is_folded(spark, make, tmp_path):
@@ -148,11 +154,11 @@ def test_a_small_batch_of_edits_leaves_the_buckets_alone_until_it_is_folded(spar
             make("account_edits", "edit_id account_id edited_at op username", *edits)
         )
 
-    read, written = batch_costs(spark, tmp_path, append, 12)
+    read, written = batch_costs(spark, tmp_path, append, 30)
     assert median(read) < whole / 100 and max(written) < whole / 20
     assert len(users.table.read().inputFiles()) <= 16 + 8
 
-    expected = [(1_020 * n, "batch 11") for n in range(100)]
+    expected = [(1_020 * n, "batch 29") for n in range(100)]
     for _ in range(2):
         stored = load_table(spark, tmp_path, "users")
         assert rows(stored.dropna(subset="last_edit_id"), "account_id", "username") == expected
