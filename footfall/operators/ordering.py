@@ -37,19 +37,25 @@ class SlicedOrder:
 
     Making one runs a job that samples ``like``. That is best the raw table from which the rows
     derive, since it only has to resemble them: the cuts decide balance, never results. Rows that
-    tie in ``order_by`` stay in one slice, in no fixed order. Without ``keys``, all rows form one
-    sequence.
+    tie in ``order_by`` stay in one slice, in the order of ``then_by``, which suits columns that are
+    too wide to stand in a cut. Without ``keys``, all rows form one sequence.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self._order_by = list(order_by)
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        then_by: Sequence[str] = (),
+    ):
+        self._order_by = [*order_by, *then_by]
         self._key = F.struct(*keys) if keys else F.lit(0)
         position = F.struct(self._key.alias("key"), F.struct(*order_by).alias("order"))
         self._type = like.select(position).schema.toNullable()[0].dataType
         self._position = position.cast(self._type)
         self._cuts = self._sample_cuts(like.select(*keys, *order_by))
         self.n_slices = len(self._cuts) + 1
-        self._window = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+        self._window = Window.partitionBy("_slice", *keys).orderBy(*self._order_by)
 
     def running_sums(self, df: DataFrame, **values: Column) -> DataFrame:
         """Add sums of non-null ``values`` over the key's rows up to and including this one."""
