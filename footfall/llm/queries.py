@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.exact_dedup import exact_duplicates
 from footfall.llm.html_extraction import extract_main_text, fit_token_weights, label_by_markup
+from footfall.llm.id_digests import digest_ids
 from footfall.llm.language_id import fit_language_model, identify_languages
 from footfall.llm.line_dedup import remove_repeated_blocks
 from footfall.llm.lm_scoring import score_documents
+from footfall.llm.merkle import audit_copy
 from footfall.llm.mixing import (
     choose_seeds,
     count_copies,
@@ -22,7 +24,9 @@ from footfall.llm.mixing import (
     word_count,
 )
 from footfall.llm.near_dedup import near_duplicates
+from footfall.llm.prefix_trie import build_trie
 from footfall.llm.quality import fit_quality_model, score_quality
+from footfall.llm.secret_scan import GENERIC_RULES, find_secrets
 from footfall.llm.url_filters import declared_aliases, filter_urls
 from footfall.sources import load_table, load_tables
 from footfall.sources.scratch import materialize
@@ -206,3 +210,56 @@ def likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of texts that share 85% of their five-word shingles."""
     return near_duplicates(load_table(spark, sf_dir, "documents"), percent=85)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the ids that end at it."""
+    nodes, ends = build_trie(turns, conversations)
+    node = ["conv_id", "depth"]
+    digested = nodes.join(digest_ids(ends, node, "member", "ends_sha256"), node, "left")
+    return digested.select(
+        *nodes.drop("n_words").columns,
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        "n_words",
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether ``copy`` has it unchanged."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audited = audit_copy(docs, copy)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and digests of the generic ones.
+
+    ``base_sha256`` covers whole matches, and ``values_sha256`` only what masking would hide.
+    """
+    kinds = [rule.kind for rule in GENERIC_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def spelt(secrets: Column, start: str = "start") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
+        return F.array_join(spans, ",")
+
+    return find_secrets(load_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(spelt(of_kinds(*kinds)), 256).alias("base_sha256"),
+        spelt(F.col("secrets")).alias("spans"),
+        F.sha2(spelt(of_kinds(*kinds), "value_start"), 256).alias("values_sha256"),
+    )
+
+
+SECRET_COUNTS_SQL = r"""
+SELECT doc_id,
+       len([v FOR v IN regexp_extract_all(plain, '(?i)(password|passwd|secret|token|api_?key)'
+           || '["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2) IF length(v) >= 6]) AS n_assign,
+       len(regexp_extract_all(plain, 'AKIA[A-Z0-9]{16,}')) AS n_access,
+       len(regexp_extract_all(plain, '[0-9a-f]{24,}')) AS n_hex
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[^\x00-\x7F]', '?', 'g') AS plain
+      FROM documents)"""

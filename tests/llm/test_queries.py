@@ -13,6 +13,7 @@ STATED = {
     queries.benchmark_overlap: queries.BENCHMARK_OVERLAP_SQL,
     queries.url_verdicts: queries.URL_RULES_SQL,
     queries.exact_copies: queries.EXACT_COPIES_SQL,
+    queries.secret_spans: queries.SECRET_COUNTS_SQL,
 }
 LEARNED = [queries.page_texts, queries.quality_scores, queries.languages, queries.likelihoods]
 
