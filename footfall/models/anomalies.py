@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
-from footfall.functions.times import HOUR, interval
+from footfall.functions.times import HOUR, MICROSECOND, interval
 from footfall.operators.copies import distinct_posts, requests_behind
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedOrder
@@ -19,8 +19,8 @@ _HOURS_PER_BAND = 4
 # What all accounts do weighs as much as this many of an account's own sign-ins.
 _PRIOR_SIGN_INS = 4
 
-# Failures are counted among this many attempts before a sign-in, which is a burst already.
-_RECENT_ATTEMPTS = 5
+# This many failures show an attack. More don't tell whether its author or the owner got in.
+_BURST = 5
 
 
 def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     have been, so it means little for an account that roams and much for one that never does. That
     rate starts from the rate over all accounts, so even a second sign-in can stand out. Familiar
     and unknown values add nothing. An account's first value, which may be either, lies midway.
-    Takeovers mostly follow guessing. So of the ``n_failures`` just before, within an hour, all but
-    one add to ``guess_bits``, each as rare as a slip is among all sign-ins.
+    Takeovers mostly follow guessing. ``n_failures`` counts all of the hour before. From the second
+    on, each adds to ``guess_bits`` as much as a slip does, until that levels off at a burst.
     """
     facets = {
         "client": F.col("client_id"),
@@ -66,14 +66,15 @@ def login_anomalies(logins: DataFrame, form_posts: DataFrame, requests: DataFram
     is_unfamiliar = is_new & (F.col("n_known") > 1)
     bits = F.when(is_unfamiliar, -F.log2(rate)).when(is_new, -F.log2(usual_rate) / 2).otherwise(0.0)
     slip_rate = (F.count_if(F.col("n_failures") > 0) + 1) / (F.count("*") + 2)
-    (bits_per_failure,) = observed.agg(-F.log2(slip_rate)).first()
+    (bits_per_slip,) = observed.agg(-F.log2(slip_rate)).first()
+    n_guesses = F.greatest(F.least("n_failures", F.lit(_BURST)) - 1, F.lit(0))
     return (
         counted.groupBy("login_id", "account_id", "ts", "n_failures")
         .agg(
             *[F.max(F.when(facet == name, bits)).alias(f"{name}_bits") for name in FACETS],
             F.sort_array(F.collect_list(F.when(is_unfamiliar, facet))).alias("unfamiliar"),
         )
-        .withColumn("guess_bits", F.greatest(F.col("n_failures") - 1, F.lit(0)) * bits_per_failure)
+        .withColumn("guess_bits", n_guesses * bits_per_slip)
         .withColumn("score", sum(F.col(f"{name}_bits") for name in (*FACETS, "guess")))
     )
 
@@ -91,11 +92,13 @@ def _usual_rates(observed: DataFrame) -> dict[str, float]:
 def _sign_ins(logins: DataFrame, form_posts: DataFrame, requests: DataFrame) -> DataFrame:
     """The successful sign-ins, with ``n_failures``, and their request's ``ip`` and ``tz``."""
     attempts = logins.where("account_id IS NOT NULL AND ts IS NOT NULL")
-    recent = [f"failed_{back}_back" for back in range(1, _RECENT_ATTEMPTS + 1)]
-    order = SlicedOrder(attempts, ["account_id"], ["ts", "login_id"])
-    attempts = order.previous(attempts, recent, F.when(~F.col("succeeded"), F.col("ts")))
-    n_failures = F.size(F.filter(F.array(*recent), lambda at: at >= F.col("ts") - interval(HOUR)))
-
-    sign_ins = attempts.where("succeeded").withColumn("n_failures", n_failures)
+    # A failure raises a running sum, and lowers it again once it is more than an hour old.
+    expired = {"ts": F.col("ts") + interval(HOUR + MICROSECOND), "change": F.lit(-1)}
+    events = attempts.withColumn("change", (~F.col("succeeded")).cast("int"))
+    events = events.union(events.where("NOT succeeded").withColumns(expired))
+    events = events.withColumn("is_attempt", F.col("change") >= 0)
+    order = SlicedOrder(events, ["account_id"], ["ts", "is_attempt", "login_id"])
+
+    sign_ins = order.running_sums(events, n_failures=F.col("change")).where("succeeded")
     posted = lookup_join(sign_ins, distinct_posts(form_posts, "request_id"), "post_id")
     return lookup_join(posted, requests_behind(form_posts, requests, "ip", "tz"), "request_id")

@@ -168,6 +168,14 @@ class TestLoginAnomalies:
         scores = [score for _, score in rows(scored, "login_id", "score")]
         assert min(scores[:3]) > max(scores[3:]) and scores[-3:] == [0, 0, 0]
 
+    def test_all_failures_of_the_hour_before_are_counted(self, make, either_size):
+        guesses = [(1, at(seconds=n), False) for n in range(40)]
+        old = [(1, at(minutes=-1), False), (1, at(minutes=-1, microseconds=-1), False)]
+        tied = [(1, at(minutes=59), succeeded) for succeeded in (False, True, False)]
+        logins = make("logins", "account_id ts succeeded", *guesses, *old, *tied, (2, NOON, True))
+        scored = login_anomalies(logins, make("form_posts", ""), make("requests", ""))
+        assert rows(scored, "account_id", "n_failures") == [(1, 42), (2, 0)]
+
     def test_reviewed_takeovers_rank_above_other_sign_ins(self, spark, data_dir):
         site = str(data_dir / "sf0.1")
         labels = load_table(spark, site, "takeover_labels").dropna()
