@@ -16,7 +16,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -41,12 +41,12 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970."""
-    return elapsed(moment(_EPOCH), ts, MICROSECOND)
+    return elapsed(moment(EPOCH), ts, MICROSECOND)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return moment(_EPOCH) + interval(MICROSECOND) * micros
+    return moment(EPOCH) + interval(MICROSECOND) * micros
 
 
 def slot_number(ts: Column, width: timedelta) -> Column:

@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.defaults import LOGIN_LIFETIME
 from footfall.functions.times import (
+    EPOCH,
+    MICROSECOND,
     MINUTE,
     day_of,
     duration_text,
+    epoch_micros,
     from_instant,
     interval,
     slot_number,
@@ -22,7 +25,7 @@ from footfall.operators.joins import lookup_join
 from footfall.sources import VersionedTable
 from footfall.sources.pruning import near_keys
 from footfall.sources.scratch import cached
-from footfall.streaming.inbox import append_batch, is_end_marker, start, with_event_time
+from footfall.streaming.inbox import is_end_marker, start, with_event_time
 from footfall.streaming.late_rows import Watched, start_keeping_late_rows
 
 ALERTS = "failed_login_alerts"
@@ -100,9 +103,7 @@ def attach_batch(
     """One step of :func:`start_attaching_logins`.
 
     Logins are kept in the table ``current_logins`` and not in per-client stream state, so a client
-    with most of a batch is still spread over many tasks. A day is dropped from that table whole,
-    once its logins have expired for every request of this batch and for some request of the batch
-    before. So a wrong clock in one batch forgets nothing. Requests are stored before logins are
+    with most of a batch is still spread over many tasks. Requests are stored before logins are
     forgotten, which makes a replay harmless at any point.
     """
     spark = requests.sparkSession
@@ -118,12 +119,46 @@ def attach_batch(
     attached = attach_login(distinct_requests(requests, "client_id", "ts"), logins, ttl=lifetime)
     stored = VersionedTable(spark, f"{output_folder}/{REQUEST_LOGINS}", "day")
     stored.append_new(attached.withColumn("day", day), ["request_id"])
+    if batch_id > current.notes.get("last_batch", -1):
+        _update_logins(current, new_logins, requests, batch_id, lifetime)
 
-    needs_from = day_of(F.col("ts") - interval(lifetime)).cast("string")
-    earliest, latest = requests.agg(F.min(needs_from), F.max(needs_from)).first()
-    before = current.notes.get("needed_from", "")
-    first_live_day = min(earliest or "", before)
+
+def _update_logins(
+    current: VersionedTable,
+    new_logins: DataFrame,
+    requests: DataFrame,
+    batch_id: int,
+    lifetime: timedelta,
+) -> None:
+    """Add ``new_logins``, and forget those that no request can need any more.
+
+    A time is past once every request of this batch and some request of the batch before have
+    reached it, so a wrong clock in one batch forgets nothing. Days whose logins had expired by then
+    are dropped whole. Whenever the table has doubled, it is also thinned to each client's last past
+    login and the later ones. So it grows with the clients, and not with how often they sign in.
+    """
+    day, micros = day_of(F.col("ts")), epoch_micros(F.col("ts"))
+    earliest, latest = requests.agg(F.min(micros), F.max(micros)).first()
+    before = current.notes.get("asked_until")
+    size = current.size(current.partitions)
+    notes = {
+        "last_batch": batch_id,
+        "asked_until": before if latest is None else latest,
+        "thinned_size": min(current.notes.get("thinned_size") or size, size),
+    }
+    if earliest is None or before is None:
+        return current.append(new_logins.withColumn("day", day), notes)
+
+    past = min(earliest, before)
+    first_live_day = (EPOCH + past * MICROSECOND - lifetime).date().isoformat()
     expired = [name for name in current.partitions if name < first_live_day]
-    if expired and batch_id > current.notes["last_batch"]:
+    if expired:
         current.restate(current.read([]), expired)
-    append_batch(current, new_logins.withColumn("day", day), batch_id, needed_from=latest or before)
+    if size < 2 * notes["thinned_size"]:
+        return current.append(new_logins.withColumn("day", day), notes)
+
+    logins = new_logins.unionByName(current.read().drop("day"))
+    last = F.max(F.struct("ts", "login_id", "account_id")).alias("last")
+    standing = logins.where(micros <= past).groupBy("client_id").agg(last)
+    thinned = logins.where(micros > past).unionByName(standing.select("client_id", "last.*"))
+    current.replace(thinned.withColumn("day", day), notes | {"thinned_size": None})

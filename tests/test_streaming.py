@@ -197,6 +197,20 @@ def test_logins_outlive_their_batch_until_replaced_or_expired(stream_of):
     assert stream.stored("current_logins", "login_id") == [(3,)]
 
 
+def test_stored_logins_grow_with_the_clients_and_not_with_their_history(spark, make, tmp_path):
+    clients, n_stored = [n * 10**9 for n in range(2_000)], []
+    for hour in range(10):
+        signed_in = [(client + hour, client, at(hours=hour), True) for client in clients]
+        logins = successful_logins(make("logins", "login_id client_id ts succeeded", *signed_in))
+        asked = [(2 * hour + n, clients[7], at(hours=hour, seconds=n - 1)) for n in (0, 1)]
+        requests = make("requests", "request_id client_id ts", *asked)
+        attach_batch(requests, logins, hour, tmp_path, timedelta(days=14))
+        n_stored.append(load_table(spark, tmp_path, "current_logins").count())
+    assert max(n_stored) <= 6 * len(clients)
+    attached = rows(load_table(spark, tmp_path, "request_logins"), "request_id", "login_id")
+    assert attached == [(0, None)] + [(n, clients[7] + (n - 1) // 2) for n in range(1, 20)]
+
+
 def test_a_replay_or_a_wrong_clock_leaves_the_stored_logins_intact(spark, make, tmp_path):
     def step(batch_id, asked, *signed_in):
         new_logins = make("logins", "client_id ts succeeded", *signed_in)
