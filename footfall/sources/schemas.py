@@ -28,3 +28,19 @@ SCHEMAS = {
     "common_values": "word string",
     "static_files": "file_path string, app string, size_bytes bigint",
 }
+
+# The tables that hold what people did, each with the column that names its rows.
+LINKED_TABLES = {
+    "accounts": "account_id",
+    "account_edits": "edit_id",
+    "logins": "login_id",
+    "form_posts": "post_id",
+    "requests": "request_id",
+}
+
+# The columns that name a row of another table, with that table.
+REFERENCES = {
+    ("form_posts", "request_id"): "requests",
+    ("logins", "post_id"): "form_posts",
+    ("logins", "account_id"): "accounts",
+}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Folder
-from footfall.sources.schemas import SCHEMAS
+from footfall.sources.schemas import LINKED_TABLES, SCHEMAS
 from footfall.sources.user_rows import USERS, read_users
 from footfall.sources.versioned import VersionedTable
 
@@ -42,6 +42,11 @@ def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, root, name) for name in names]
 
 
+def load_linked_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Accounts, their edits, sign-ins, posts and requests, by name."""
+    return {name: load_table(spark, root, name) for name in LINKED_TABLES}
+
+
 def save_table(
     df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (), mode: str = "error"
 ) -> None:

@@ -2,6 +2,7 @@
 
 import io
 from collections import Counter
+from collections.abc import Collection
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -114,9 +115,9 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
-def stored_text(folder: Path) -> str:
+def stored_text(folder: Path, skipped: Collection[Path] = ()) -> str:
     """Everything that is stored below ``folder``, with Parquet files decoded."""
-    files = [path for path in folder.rglob("*") if path.is_file()]
+    files = [path for path in folder.rglob("*") if path.is_file() and path not in skipped]
     return " ".join(
         str(pq.ParquetFile(path).read().to_pylist())
         if path.suffix == ".parquet"
