@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import sql_parts as sql
-from footfall.reports import visits
+from footfall.reports import visit_paths, visits
 from footfall.sources import load_table, load_tables
 
 
@@ -105,3 +105,31 @@ SELECT day, count(*) AS n_sessions, max(level) AS peak_sessions,
     first(instant ORDER BY level DESC, instant) AS peak_at
 FROM levels GROUP BY day
 """
+
+
+def frequent_visit_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The sequences of two to five page handlers that many visits pass through in order."""
+    return visit_paths.frequent_visit_paths(*load_tables(spark, root, "requests", "routes"))
+
+
+def _longer_paths_sql(length: int) -> str:
+    return f""",
+paths_{length} AS (
+    SELECT visit, list_append(handlers, handler) AS handlers, min(moves.step) AS step
+    FROM paths_{length - 1} shorter JOIN moves USING (visit) WHERE moves.step > shorter.step
+    GROUP BY 1, 2 QUALIFY count(*) OVER (PARTITION BY list_append(shorter.handlers, handler))
+        >= greatest(10, (SELECT count(*) FROM paths_0) / 100))"""
+
+
+FREQUENT_VISIT_PATHS_SQL = f"""
+WITH moves AS (
+    SELECT [client_id, session] AS visit, handler, row_number() OVER own AS step
+    FROM {sql.in_sessions(sql.handled(sql.PAGE_VIEWS))}
+    WINDOW own AS (PARTITION BY client_id, session ORDER BY ts, request_id)
+    QUALIFY handler IS DISTINCT FROM lag(handler) OVER own),
+paths_0 AS (SELECT DISTINCT visit, []::VARCHAR[] AS handlers, 0 AS step FROM moves)
+{"".join(map(_longer_paths_sql, range(1, 6)))}
+SELECT handlers, count(*) AS n_sessions, count(*) / (SELECT count(*) FROM paths_0) AS share
+FROM (FROM paths_2 UNION ALL FROM paths_3 UNION ALL FROM paths_4 UNION ALL FROM paths_5)
+GROUP BY handlers
+"""

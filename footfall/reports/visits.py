@@ -76,6 +76,8 @@ def page_steps(requests: DataFrame, routes: DataFrame, gap: timedelta = SESSION_
     follows_one = F.col("ts") <= F.col("one.ts") + interval(gap)
     follows_two = follows_one & (F.col("one.ts") <= F.col("two.ts") + interval(gap))
     return steps.select(
+        "client_id",
+        "request_id",
         "ts",
         "handler",
         F.when(follows_one, F.col("one.handler")).alias("one_back"),
