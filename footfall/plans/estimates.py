@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.route_report import store_client_sketches
-from footfall.reports import estimates
+from footfall.reports import estimates, overlap
 from footfall.sources import load_table, load_tables
 from footfall.sources.scratch import scratch_folder
 
@@ -23,3 +23,10 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_addresses(spark: SparkSession, root: str) -> DataFrame:
     """The network addresses that send the most traffic, found in fixed memory."""
     return estimates.heavy_addresses(load_table(spark, root, "requests"))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """The clients that each two page handlers share or have alone, from stored sketches."""
+    tables = load_tables(spark, root, "requests", "routes")
+    sketches = overlap.store_audiences(*tables, scratch_folder(spark, "audiences"))
+    return overlap.audience_overlap(sketches)

@@ -30,7 +30,7 @@ def latency_quantiles(
     by_permille = F.map_from_arrays(F.lit(list(permilles)), quantiles)
     return (
         with_handler(requests.where("duration_ms IS NOT NULL"), routes)
-        .groupBy("handler", _task_group())
+        .groupBy("handler", task_group())
         .agg(F.kll_sketch_agg_bigint("duration_ms", sketch_size).alias("sketch"))
         .groupBy("handler")
         .agg(F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
@@ -55,7 +55,7 @@ def heavy_addresses(requests: DataFrame, share: float = 0.002, error: float = 0.
     all_rows = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
     counts = (
         requests.where("ip IS NOT NULL")
-        .groupBy(_task_group())
+        .groupBy(task_group())
         .agg(F.array_append(frequent, all_rows).alias("counts"))
         .select(F.inline("counts").alias("ip", "count"))
         .groupBy("ip")
@@ -90,6 +90,6 @@ def clients_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _task_group() -> Column:
+def task_group() -> Column:
     """Groups the reading tasks, so that no single task has to merge the summaries of all."""
     return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")
