@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.models import anomalies, bots, forecast, next_route, returns, segments
+from footfall.models import anomalies, bots, change_points, forecast, next_route, returns, segments
+from footfall.models import path_templates as templates
+from footfall.models.linkage import link_accounts
+from footfall.models.recommendations import recommend_pages
 from footfall.plans import sql_parts as sql
 from footfall.sources import load_table, load_tables
 from footfall.sources.scratch import scratch_folder
@@ -58,3 +61,24 @@ def client_segments(spark: SparkSession, root: str) -> DataFrame:
 def login_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Each successful sign-in scored by how unusual it is for its account."""
     return anomalies.login_anomalies(*load_tables(spark, root, "logins", "form_posts", "requests"))
+
+
+def page_recommendations(spark: SparkSession, root: str, as_of: datetime = CUTOFF) -> DataFrame:
+    """Ten unseen pages for every client seen before the cut-off, and whether it viewed them next."""
+    requests = load_table(spark, root, "requests")
+    return recommend_pages(requests, as_of, scratch_folder(spark, "recommendations"))
+
+
+def latency_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each page handler's history in stretches of steady response time."""
+    return change_points.latency_change_points(*load_tables(spark, root, "requests", "routes"))
+
+
+def path_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested path with the URL pattern that the log shows it to belong to."""
+    return templates.path_templates(load_table(spark, root, "requests"))
+
+
+def account_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Every account with the person that it probably belongs to, and its likeliest partner."""
+    return link_accounts(load_table(spark, root, "accounts"), scratch_folder(spark, "linkage"))
