@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.reports import audience
+from footfall.reports import audience, clocks
 from footfall.sources import load_table
 
 
@@ -49,3 +49,8 @@ FROM weeks JOIN cohorts USING (client_id) GROUP BY cohort_week, week, cohort_siz
 def client_sample(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable sample of one client in ten, with all its requests."""
     return audience.client_sample(load_table(spark, root, "requests"))
+
+
+def client_clock_skew(spark: SparkSession, root: str) -> DataFrame:
+    """The clients whose clocks stay more than five minutes from the server's."""
+    return clocks.client_clock_skew(load_table(spark, root, "requests"))

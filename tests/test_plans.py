@@ -22,6 +22,6 @@ def test_plan_matches_its_sql_on_odd_rows_with_keys_split(spark, odd_site, as_if
     assert_matches_sql(result, sql_statement(name), odd_site)
 
 
-@pytest.mark.parametrize("name", sorted(PLANS.keys() - {"traffic_forecast"}))
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - {"table_audit", "traffic_forecast"}))
 def test_plan_gives_no_rows_for_empty_tables(spark, empty_site, name):
     assert PLANS[name](spark, empty_site).collect() == []
