@@ -1,6 +1,7 @@
 """The jobs and streams as commands that take folders."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +11,20 @@ from footfall.functions.times import MINUTE
 from footfall.jobs import access_log, login_sessions, passwords, request_log, route_report
 from footfall.jobs.account_history import write_account_history
 from footfall.jobs.asset_check import check_page_assets
+from footfall.jobs.erasure import erase_accounts
+from footfall.jobs.export import export_requests
 from footfall.jobs.form_intake import take_in_posts
 from footfall.jobs.session_table import update_sessions
+from footfall.jobs.table_audit import audit_tables
 from footfall.jobs.users import UserTable
 from footfall.models.bots import train_bot_classifier
+from footfall.models.linkage import link_accounts
+from footfall.models.recommendations import recommend_pages
+from footfall.reports.overlap import store_audiences
 from footfall.sources import VersionedTable, load_table, load_tables
 from footfall.sources.schemas import SCHEMAS
-from footfall.streaming import accounts, logins, posts, requests
+from footfall.sources.tables import load_linked_tables
+from footfall.streaming import accounts, lockout, logins, posts, requests
 from footfall.streaming.inbox import close_inbox, read_inbox
 
 ARGUMENTS = {
@@ -27,6 +35,7 @@ ARGUMENTS = {
     "table": "the name of a table",
     "batch": "a name for this batch; one that is done already is skipped",
     "as_of": "a time in UTC, such as 2025-11-09T06:00",
+    "key_file": "a file on this machine that holds the secret key of the pseudonyms",
     "gap": "the longest pause within a session, such as 30m",
     "login_lifetime": "how long a sign-in holds, such as 14d",
     "every": "keep running and look for new files this often, such as 1m",
@@ -136,6 +145,39 @@ def train_bots(spark: SparkSession, tables: str, output: str) -> None:
     train_bot_classifier(*load_tables(spark, tables, "requests", "bot_labels"), output)
 
 
+def recommend(spark: SparkSession, tables: str, output: str, as_of: datetime) -> None:
+    """Choose ten unseen pages for every client from the views before a UTC time."""
+    recommend_pages(load_table(spark, tables, "requests"), as_of, output)
+
+
+def link_persons(spark: SparkSession, tables: str, output: str) -> None:
+    """Link the accounts that probably belong to one person."""
+    link_accounts(load_table(spark, tables, "accounts"), output)
+
+
+def update_audiences(spark: SparkSession, tables: str, output: str) -> None:
+    """Merge requests into the stored sketches of each handler's audience."""
+    store_audiences(*load_tables(spark, tables, "requests", "routes"), output)
+
+
+def erase(
+    spark: SparkSession, tables: str, output: str, login_lifetime: timedelta = LOGIN_LIFETIME
+) -> None:
+    """Keep copies of the linked tables without the rows of deleted accounts, and a record of those."""
+    erase_accounts(load_linked_tables(spark, tables), output, login_lifetime)
+
+
+def export(spark: SparkSession, tables: str, output: str, key_file: str) -> None:
+    """Publish the request log with clients under pseudonyms and without sign-in fields."""
+    key = Path(key_file).read_bytes().strip()
+    export_requests(load_table(spark, tables, "requests"), key, output)
+
+
+def audit(spark: SparkSession, tables: str, output: str) -> None:
+    """Count copies, missing and dominant values in the linked tables; list dangling references."""
+    audit_tables(load_linked_tables(spark, tables), output)
+
+
 def compact(spark: SparkSession, output: str, table: str) -> None:
     """Merge a stored table's small appends, and print the folders that it no longer reads."""
     stored = VersionedTable(spark, f"{output}/{table}")
@@ -208,6 +250,19 @@ def stream_login_alerts(
     return logins.start_failed_login_alerts(arriving, output, every, lateness=lateness)
 
 
+def stream_lockouts(
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = 256 << 20,
+    lateness: timedelta = MINUTE,
+) -> StreamingQuery:
+    """Lock an account after five failed sign-ins, for twice as long each time."""
+    arriving = _stream(spark, inbox, "logins", batch_bytes)
+    return lockout.start_account_lockout(arriving, output, every, lateness=lateness)
+
+
 def stream_forms(
     spark: SparkSession,
     inbox: str,
@@ -284,12 +339,19 @@ COMMANDS = (
     purge_logins,
     check_assets,
     train_bots,
+    recommend,
+    link_persons,
+    update_audiences,
+    erase,
+    export,
+    audit,
     compact,
     stream_requests,
     stream_hourly_traffic,
     stream_sessions,
     stream_request_logins,
     stream_login_alerts,
+    stream_lockouts,
     stream_forms,
     stream_post_outcomes,
     stream_accounts,

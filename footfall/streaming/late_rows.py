@@ -20,6 +20,8 @@ from footfall.sources.files import Folder
 from footfall.sources.scratch import cached
 from footfall.streaming.inbox import append_batch, checkpoint_folder, start
 
+_OFFSET_LOG_VERSION = "v1"
+
 
 class Watched(NamedTuple):
     """Input ``rows`` that go to ``table`` if the watermark has reached their ``deadline``."""
@@ -36,8 +38,9 @@ def start_keeping_late_rows(
     name: str,
     every: timedelta | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    write: Callable[[VersionedTable, DataFrame, int], None] = append_batch,
 ) -> StreamingQuery:
-    """Append each batch of ``results``, after ``finish``, exactly once to the table ``name``."""
+    """``write`` each batch of ``results``, after ``finish``, exactly once to the table ``name``."""
     parts = [results.select(F.struct("*").alias(name))] + [
         rows.select(F.struct("*").alias(table), epoch_micros(deadline).alias("deadline"))
         for table, rows, deadline in watched
@@ -52,8 +55,12 @@ def start_keeping_late_rows(
                 stored = VersionedTable(spark, f"{output_folder}/{table}")
                 belongs = F.isnotnull(table) if n_rows else F.lit(False)
                 rows = kept.where(belongs).select(f"{table}.*")
-                if n_rows or not stored.exists:
-                    append_batch(stored, finish(rows) if table == name else rows, batch_id)
+                if stored.exists and not n_rows:
+                    continue
+                if table == name:
+                    write(stored, finish(rows), batch_id)
+                else:
+                    append_batch(stored, rows, batch_id)
 
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return start(together.writeStream.foreachBatch(store), output_folder, name, every)
@@ -67,5 +74,7 @@ def _late_until(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
     if batch_id == 0:
         return 0
     offsets = Folder(spark, f"{checkpoint}/offsets")
-    _, metadata, *_ = offsets.read_text(str(batch_id - 1)).split("\n")
+    version, metadata, *_ = offsets.read_text(str(batch_id - 1)).split("\n")
+    if version != _OFFSET_LOG_VERSION:
+        raise RuntimeError(f"{offsets.path} has the format {version}, not {_OFFSET_LOG_VERSION}")
     return 1_000 * json.loads(metadata)["batchWatermarkMs"]

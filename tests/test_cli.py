@@ -56,6 +56,11 @@ def test_reports_read_what_the_load_wrote(spark, run, odd_site, tmp_path, capsys
         ("store-logins", ["2025-11-09"], "login_sessions"),
         ("check-assets", [], "asset_problems"),
         ("train-bots", [], "bot_scores"),
+        ("recommend", ["2025-11-03"], "page_recommendations"),
+        ("link-persons", [], "account_persons"),
+        ("update-audiences", [], "audience_sketches"),
+        ("erase", [], "erasure_record"),
+        ("audit", [], "table_audit"),
     ],
 )
 def test_job_writes_its_table(spark, run, odd_site, tmp_path, command, extra, written):
