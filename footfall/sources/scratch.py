@@ -50,6 +50,21 @@ def materialize(df: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return (into or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
+class ScratchTable:
+    """``df`` stored as ``rows`` in a new folder, which is this object's own to remove again."""
+
+    def __init__(self, df: DataFrame):
+        spark, folder = df.sparkSession, scratch_folder(df.sparkSession, "stage")
+        df.write.mode("error").parquet(folder)
+        self.rows = spark.read.schema(df.schema).parquet(folder)
+        self._made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        self._file_system = self._made.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def free(self) -> None:
+        """Remove the files. Nothing that is still to be computed may depend on ``rows``."""
+        self._file_system.delete(self._made, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions of a ``with`` block. Lost parts are computed again."""
