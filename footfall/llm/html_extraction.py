@@ -3,12 +3,17 @@
 Every word adds to a region's score and every tag takes from it, by weights learned from labelled
 pages, and one linear scan finds the best contiguous region (Pasternack and Roth, "Extracting
 article text from the web with maximum subsequence segmentation", 2009).
+
+A token's weight depends on its kind and its block. It is scaled by a learned factor for each mark
+on the elements around it, such as ``footer``, relative to the page's strongest text. No mark rules
+anything out, so a story is found even if a misleading one encloses it.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import groupby
 from operator import attrgetter
 
@@ -18,35 +23,40 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_chunks, with_computed
 from footfall.llm.frames import column, lowest_draws, uniform_draw
-from footfall.llm.html_tokens import (
-    ARTICLE,
-    FURNITURE,
-    INLINE,
-    MAIN,
-    TEXT_BLOCKS,
-    Token,
-    read_tokens,
-)
+from footfall.llm.html_marks import ARTICLE, MAIN, Scope
+from footfall.llm.html_tokens import INLINE, TEXT_BLOCKS, Page, Token, read_page
 
 BLOCK_SEPARATOR = "\n\n"
 
-# The share of tokens expected in the main text before any page is seen, and how many tokens that
-# expectation is worth.
+# The share of tokens expected in the main text before any page is seen, by a feature's first word.
 _PRIOR_SHARES = {
     **{f"<{name}>": 0.9 for name in INLINE},
     **{f"<{name}>": 0.8 for name in TEXT_BLOCKS},
     "<a>": 0.5,
-    "word": 0.8,
-    "link word": 0.1,
-    "article word": 0.99,
-    "article tag": 0.99,
-    "outlying word": 0.02,
-    "furniture word": 0.001,
+    "article": 0.99,
+    "long": 0.8,
+    "short": 0.8,
+    "link": 0.1,
+    "topic": 0.7,
+    "enclosing": 0.1,
+    "outlying": 0.02,
+    "marked": 0.001,
 }
 _OTHER_PRIOR_SHARE = 0.05
 _PRIOR_TOKENS = 20
 _LEAST_TAG_SHARE = 0.002
 
+_LONG_BLOCK_WORDS = 25
+_SECTION_TAGS = ("<article>", "<main>", "<section>", "<other>")
+
+# Within the best region, text with less than this part of the strongest text's factor is an insert.
+# A page whose strongest text has a factor below the second value is mostly furniture.
+_INSERT_FACTOR = 0.25
+_LEAST_STRONGEST_FACTOR = 0.02
+
+# An article or main element with this share of the page's weighted words makes the rest outlying.
+_CENTRAL_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class TokenWeights:
@@ -57,9 +67,12 @@ class TokenWeights:
 
     def of(self, feature: str) -> float:
         """A word's chance of lying in the main text, or the logarithm of a tag's."""
-        expected = _PRIOR_TOKENS * _PRIOR_SHARES.get(feature, _OTHER_PRIOR_SHARE)
+        expected = _PRIOR_TOKENS * _PRIOR_SHARES.get(feature.split()[0], _OTHER_PRIOR_SHARE)
         n_inside, n_seen = self.inside.get(feature, 0), self.seen.get(feature, 0)
         share = (n_inside + expected) / (n_seen + _PRIOR_TOKENS)
+        if feature.startswith(("long", "short")):
+            # Labelled pages show few layouts, and plain text can stand in any kind of block.
+            return max(share, _INSERT_FACTOR)
         return share if feature.endswith("word") else math.log(max(share, _LEAST_TAG_SHARE))
 
 
@@ -71,8 +84,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5_000, html_col: str = "h
     """
 
     def marked_text(sources: pa.Array) -> list[list[str]]:
-        tokenised = map(read_tokens, sources.to_pylist())
-        return [[_render(t for t in tokens if t.zone == ARTICLE) for tokens in tokenised]]
+        return [[_declared_text(read_page(html)) for html in sources.to_pylist()]]
 
     marked = pages.select(column(html_col).alias("html")).where("html RLIKE '(?i)<article'")
     drawn = lowest_draws(marked, uniform_draw("html"), max_pages)
@@ -83,8 +95,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5_000, html_col: str = "h
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of all ``html`` pages inside and outside their known ``main_text``.
 
+    Each page also counts with its marks masked, which teaches what to do on pages that have none.
     The text has a blank line between blocks. Pages in which none of its blocks is found, or with a
-    null in either column, are ignored, and repeated rows all count. Only the totals of about a
+    null in either column, are ignored, and repeated rows all count. Only the totals of a few
     hundred features are collected. Without any page the weights are those expected beforehand.
     """
 
@@ -93,7 +106,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
         for batch in batches:
             pages = (html for chunk in text_chunks(batch["html"]) for html in chunk.to_pylist())
             for html, main_text in zip(pages, batch["main_text"], strict=True):
-                for feature, size, is_inside in _observations(read_tokens(html), main_text.as_py()):
+                for feature, size, is_inside in _observations(read_page(html), main_text.as_py()):
                     seen[feature] += size
                     inside[feature] += size * is_inside
         if seen:
@@ -109,11 +122,11 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 def extract_main_text(pages: DataFrame, weights: TokenWeights, html_col: str = "html") -> DataFrame:
     """Add the ``text`` of each page's best region, and its length in code points as ``n_chars``.
 
-    The region is widened to whole blocks, and furniture inside it, such as an advert between two
-    paragraphs, is left out. White space within a block becomes one space, and a blank line parts
-    the blocks. Of two equally good regions the first wins. A page that is null, empty or all
-    furniture gives the empty text. Pages of any length are read whole. Every row stays, repeated or
-    not, so an empty table gives an empty one. New columns replace those of the same names.
+    The region is widened to whole blocks, and what weighs far less than the rest, such as an advert
+    between two paragraphs, is left out. White space within a block becomes one space, and a blank
+    line parts the blocks. Of two equally good regions the first wins. A page that is null, empty or
+    all links in a menu gives the empty text. Pages of any length are read whole. Every row stays,
+    repeated or not, so an empty table gives an empty one. New columns replace their namesakes.
     """
 
     def extract(sources: pa.Array) -> tuple[list[str], list[int]]:
@@ -125,12 +138,14 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_col: str = "
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The text that :func:`extract_main_text` finds in one page."""
-    tokens = read_tokens(html)
-    features = _features(tokens)
-    weight = {feature: weights.of(feature) for feature in set(features)}
-    start, end = best_subsequence([weight[f] * _size(t) for f, t in zip(features, tokens)])
-    blocks = {token.block for token in tokens[start:end]}
-    return _render(token for token in tokens if token.block in blocks)
+    page, weight_of = read_page(html), cache(weights.of)
+    factors, _ = _factors(page, weights)
+    features = zip(page.tokens, _plain_features(page), strict=True)
+    scores = [weight_of(_feature(t, plain)) * t.size * factors[t.scope] for t, plain in features]
+    start, end = best_subsequence(scores)
+    blocks = {token.block for token in page.tokens[start:end]}
+    region = (token for token in page.tokens if token.block in blocks)
+    return _render(token for token in region if factors[token.scope] >= _INSERT_FACTOR)
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
@@ -146,48 +161,79 @@ def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
-def _size(token: Token) -> int:
-    return len(token.text.split()) if token.text else 1
+def _factors(page: Page, weights: TokenWeights) -> tuple[dict[Scope, float], str | None]:
+    """From 0 to 1, how much the tokens of each scope count; and the zone at the page's centre."""
+    factors: dict[Scope, float] = {}
+    for scope in page.scopes:
+        own = weights.of(scope.feature) if scope.feature else 1
+        factors[scope] = factors.get(scope.parent, 1) * own
+
+    masses = Counter({scope: factors[scope] * scope.n_own_words for scope in page.scopes})
+    for scope in reversed(page.scopes):
+        masses[scope.parent] += masses[scope]
+    large = [scope for scope in page.scopes if masses[scope] > _CENTRAL_SHARE * masses[None]]
+    centre = next((z for z in (ARTICLE, MAIN) if any(scope.zone == z for scope in large)), None)
+    for scope in page.scopes:
+        if centre and scope.zone not in (ARTICLE, centre):
+            factors[scope] *= weights.of("outlying word")
+
+    def strength(scope: Scope) -> float:
+        return factors[scope] * min(scope.n_own_words, 2 * _LONG_BLOCK_WORDS)
 
+    full = max(factors[max(page.scopes, key=strength)], _LEAST_STRONGEST_FACTOR)
+    return {scope: min(factor / full, 1) for scope, factor in factors.items()}, centre
 
-def _features(tokens: list[Token]) -> list[str]:
-    """What is known of each token: its zone where the markup tells one, and else its kind."""
-    zones = {token.zone for token in tokens if token.text.strip()}
+
+def _plain_features(page: Page) -> list[str]:
+    """What is known of each token without any mark: its kind, and the length of its block."""
+    lengths = Counter()
+    for token in page.tokens:
+        lengths[token.block] += token.size * bool(token.text)
 
     def feature(token: Token) -> str:
-        unit = "word" if token.text else "tag"
-        if token.zone in (FURNITURE, ARTICLE):
-            return f"{token.zone} {unit}"
-        if ARTICLE in zones or (MAIN in zones and token.zone != MAIN):
-            return f"outlying {unit}"
-        return token.kind
+        if token.text and token.kind != "link word":
+            return f"{'long' if lengths[token.block] >= _LONG_BLOCK_WORDS else 'short'} {token.kind}"
+        return "<div>" if token.kind in _SECTION_TAGS else token.kind
+
+    return [feature(token) for token in page.tokens]
+
+
+def _feature(token: Token, plain: str) -> str:
+    """Within an article, and between the sections of a main element, tags part no texts."""
+    if token.scope.zone == ARTICLE or (token.scope.zone == MAIN and token.is_marked):
+        return "article word" if token.text else "article tag"
+    return plain
+
 
-    return [feature(token) for token in tokens]
+def _declared_text(page: Page) -> str:
+    factors, centre = _factors(page, TokenWeights())
+    declared = (token for token in page.tokens if token.scope.zone == centre == ARTICLE)
+    return _render(token for token in declared if factors[token.scope] >= _INSERT_FACTOR)
 
 
-def _observations(tokens: list[Token], known_text: str) -> Iterator[tuple[str, int, bool]]:
+def _observations(page: Page, known_text: str) -> Iterator[tuple[str, int, bool]]:
     """Each token's features, its size, and whether it lies within the known text."""
+    tokens = page.tokens
     wanted = {" ".join(block.split()) for block in known_text.split(BLOCK_SEPARATOR)}
     blocks = {number for number, text in _blocks(tokens) if text in wanted}
     found = [i for i, token in enumerate(tokens) if token.block in blocks and token.text.strip()]
     if not found:
         return
-    edges = (min(blocks), max(blocks) + 1)
-    for position, (token, feature) in enumerate(zip(tokens, _features(tokens))):
-        size, is_inside = _size(token), found[0] <= position <= found[-1]
-        if token.text:
-            is_inside = token.block in blocks and token.zone != FURNITURE
-        elif token.block in edges and not is_inside:
+    edges, (_, centre) = (min(blocks), max(blocks) + 1), _factors(page, TokenWeights())
+    for position, (token, plain) in enumerate(zip(tokens, _plain_features(page), strict=True)):
+        is_inside = token.block in blocks if token.text else found[0] <= position <= found[-1]
+        if token.block in edges and not (token.text or is_inside):
             continue  # The tags that enclose the text are neither inside nor outside it.
-        yield feature, size, is_inside
-        # Pages that mark their article also show what to do on those that don't.
-        if feature != token.kind and token.zone != FURNITURE:
-            yield token.kind, size, is_inside
+        features = {plain, _feature(token, plain)}
+        if token.text and token.scope.feature:
+            features = {plain, token.scope.feature}
+        elif token.text and centre and token.scope.zone not in (ARTICLE, centre):
+            features.add("outlying word")
+        yield from ((feature, token.size, is_inside) for feature in features)
 
 
 def _blocks(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:
-    visible = (token for token in tokens if token.text and token.zone != FURNITURE)
-    for number, pieces in groupby(visible, attrgetter("block")):
+    for number, pieces in groupby(tokens, attrgetter("block")):
         if words := "".join(piece.text for piece in pieces).split():
             yield number, " ".join(words)
 

@@ -9,9 +9,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# Where a token stands: in page furniture, in what the markup calls the article, in the main part
-# of the page but in no article, or anywhere else.
-FURNITURE, ARTICLE, MAIN, ELSEWHERE = "furniture", "article", "main", "elsewhere"
+from footfall.llm.html_marks import MARKING_ELEMENTS, Scope, name_features, scope_within
 
 # Elements of the HTML standard, by what they mean for the text.
 INLINE = frozenset(
@@ -25,9 +23,6 @@ CONTAINERS = frozenset(
     "address article body center details div html main section summary table tbody td tfoot th "
     "thead tr".split()
 )
-_FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog fieldset footer form header label menu nav select".split()
-)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = "script|style|title|noscript|template|textarea|iframe|svg"
 _ENDED_BY = {
@@ -37,24 +32,9 @@ _ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-    "p": TEXT_BLOCKS | CONTAINERS | _FURNITURE_ELEMENTS - {"button", "label", "select"},
+    "p": TEXT_BLOCKS | CONTAINERS | MARKING_ELEMENTS - {"button", "label", "select"},
 }
 
-# Words in a class, id or role that mark furniture. The first kind often holds articles that
-# aren't the page's own.
-_FOREIGN_WORDS = frozenset(
-    "aside comment comments complementary discussion disqus footer nav recommended related replies "
-    "reply responses sidebar teaser teasers trending widget".split()
-)
-_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs consent contentinfo cookie cookies copyright dialog foot gdpr header masthead "
-    "menu menubar modal navbar navigation newsletter notice overlay pager pagination popup promo "
-    "search share sharing signup social sponsor sponsored subscribe toolbar topbar".split()
-)
-# Class names such as "has-sidebar" or "tag-social" describe a page and don't name the element.
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -69,27 +49,37 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Token(NamedTuple):
-    """A tag, or the ``text`` between two tags, in the ``block``-th block of its page.
+    """A tag, or the ``size`` words of ``text`` between two, in the ``block``-th block of its page.
 
-    ``kind`` is ``<name>`` for a tag, and ``word`` or ``link word`` for text.
+    ``kind`` is ``<name>`` for a tag, and ``link word``, ``paragraph word`` or ``loose word`` for
+    text. The tags of an element that ``is_marked`` stand in the scope around it.
     """
 
     kind: str
-    zone: str
+    scope: Scope
     block: int
+    size: int = 1
     text: str = ""
+    is_marked: bool = False
+
+
+class Page(NamedTuple):
+    """The tokens of a page and its scopes, both in the order in which they begin."""
+
+    tokens: list[Token]
+    scopes: list[Scope]
 
 
 class _Element(NamedTuple):
     name: str
-    zone: str
-    outer_zone: str
-    in_link: bool
-    foreign: bool
+    scope: Scope
+    outer_scope: Scope
+    word_kind: str
+    is_hidden: bool
 
 
-def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page, with character references decoded and invisible content left out."""
+def read_page(html: str) -> Page:
+    """A page with character references decoded and invisible content left out."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         reader.text(html[position : markup.start()])
@@ -100,21 +90,28 @@ def read_tokens(html: str) -> list[Token]:
         elif name:
             reader.start_tag(name.lower(), attributes)
     reader.text(html[position:])
-    return reader.tokens
+    name_features(reader.page.scopes)
+    return reader.page
 
 
 class _Reader:
     def __init__(self):
-        self.tokens: list[Token] = []
-        self._open = [_Element("", ELSEWHERE, ELSEWHERE, False, False)]
+        whole = Scope()
+        self.page = Page([], [whole])
+        self._open = [_Element("", whole, whole, "loose word", False)]
         self._n_open: Counter[str] = Counter()
         self._block = 0
 
     def text(self, source: str) -> None:
-        if source:
-            parent = self._open[-1]
-            kind = "link word" if parent.in_link else "word"
-            self.tokens.append(Token(kind, parent.zone, self._block, _decode(source)))
+        _, scope, _, kind, is_hidden = self._open[-1]
+        if source and not is_hidden:
+            text = _decode(source)
+            size = len(text.split())
+            self.page.tokens.append(Token(kind, scope, self._block, size, text))
+            if kind == "link word":
+                scope.n_link_words += size
+            else:
+                scope.n_own_words += size
 
     def start_tag(self, name: str, attributes: str) -> None:
         while name in _ENDED_BY.get(self._open[-1].name, ()):
@@ -122,6 +119,9 @@ class _Reader:
         if name in _ENDED_BY["p"] and self._n_open["p"]:
             self._close("p")
         element = _enter(self._open[-1], name, attributes)
+        if element.scope is not element.outer_scope:
+            self.page.scopes.append(element.scope)
+        element.scope.holds_headline |= name == "h1"
         self._add_tag(element)
         closes_itself = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
         if name == "br":
@@ -144,48 +144,25 @@ class _Reader:
                 return element
 
     def _add_tag(self, element: _Element) -> None:
-        name = element.name
-        known = name in INLINE or name in TEXT_BLOCKS or name in CONTAINERS
+        name, scope, outer_scope, _, is_hidden = element
         self._block += name in _ENDED_BY["p"]
-        # Furniture is one obstacle whatever it holds, and none within what the markup calls
-        # content.
-        if element.zone != FURNITURE or element.outer_zone == ELSEWHERE:
-            self.tokens.append(Token(f"<{name if known else 'other'}>", element.zone, self._block))
-
-
-def _enter(parent: _Element, name: str, attributes: str) -> _Element:
-    marks = _furniture_marks(attributes) if attributes else set()
-    if name in _FURNITURE_ELEMENTS:
-        marks.add(name)
-    if name in ("html", "body", "main"):
-        marks.clear()
-    elif parent.zone == ARTICLE:
-        marks.discard("header")  # An article's own header holds its headline.
-
-    foreign = parent.foreign or not marks.isdisjoint(_FOREIGN_WORDS)
-    if marks:
-        zone = FURNITURE
-    elif name == "main":
-        zone, foreign = ARTICLE if parent.zone == ARTICLE else MAIN, False
-    elif name == "article" and not foreign:
-        zone = ARTICLE
+        if not is_hidden:
+            known = name in INLINE or name in TEXT_BLOCKS or name in CONTAINERS
+            kind, is_marked = f"<{name if known else 'other'}>", scope is not outer_scope
+            self.page.tokens.append(Token(kind, outer_scope, self._block, is_marked=is_marked))
+
+
+def _enter(parent: _Element, name: str, source: str) -> _Element:
+    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
+    hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    # A page that is hidden as a whole waits for a script to show it.
+    is_hidden = parent.is_hidden or (hides and name not in ("html", "body", "main"))
+    if name == "a" or parent.word_kind == "link word":
+        word_kind = "link word"
     else:
-        zone = parent.zone
-    return _Element(name, zone, parent.zone, parent.in_link or name == "a", foreign)
-
-
-def _furniture_marks(attributes: str) -> set[str]:
-    marks = set()
-    for name, quoted in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), quoted.strip("\"'")
-        if name in ("class", "id", "role"):
-            for part in value.split():
-                words = {word.lower() for word in _NAME_WORD.findall(part)}
-                if words.isdisjoint(_DESCRIPTIVE_WORDS):
-                    marks |= words & _FURNITURE_WORDS
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            marks.add("hidden")
-    return marks
+        word_kind = "paragraph word" if name in TEXT_BLOCKS else parent.word_kind
+    scope = parent.scope if is_hidden else scope_within(parent.scope, name, attributes)
+    return _Element(name, scope, parent.scope, word_kind, is_hidden)
 
 
 def _decode(source: str) -> str:

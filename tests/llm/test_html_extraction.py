@@ -36,6 +36,21 @@ LAYOUTS = {
         <p>{}</p><div class="ad">Buy this</div><p>{}</p><form><label>Mail</label></form>
         <p hidden>Unseen</p><p>{}</p><footer>Filed under</footer></article>""".format(*STORY),
     "all in a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main>{CHATTER}</form>",
+    "marked article": f"""<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article>
+        <div id="comments">{CHATTER}</div><footer>Imprint</footer>""",
+    "marked wrapper": f"""Skip to content<div class="layout sidebar-right"><article>{BODY}</article>
+        <aside>{CHATTER}</aside></div>""",
+    "marked wrapper only": f"""<div class="content sidebar-left">{BODY}</div>
+        <footer>All rights reserved</footer>""",
+    "form around a div": f"""<form><ul class="menu">{LINKS}</ul><div>{BODY}</div>
+        <div class="comments">{CHATTER}</div><button>Send</button></form>""",
+    "topical sections": """<article><h1>{}</h1><section id="related-work"><p>{}</p></section>
+        <section id="discussion"><h2>{}</h2><p>{}</p></section>""".format(*STORY)
+    + f'<section id="related">{LINKS}</section><section id="comments">{CHATTER}</section></article>',
+    "advert as article": f'<div>{BODY}</div><div class="ad"><article>Buy this now</article></div>',
+    "teaser as article": f"<div>{BODY}</div><article>Read this next</article>",
+    "comment as article": f"<article>{BODY}<article>{CHATTER}</article><article>Thanks</article>",
+    "hidden article": f"<div hidden><article>{CHATTER}</article></div><article>{BODY}</article>",
     "cut off": f"<title>Title</title><script>'<p>' < 1</script><!-- {CHATTER} -->{BODY}<a href='",
 }
 
@@ -58,6 +73,16 @@ def test_layouts_unseen_in_training_give_their_story(weights, layout):
     assert main_text(LAYOUTS[layout], weights).split("\n\n") == STORY
 
 
+def test_training_pays_on_unseen_pages_without_any_mark(weights, data_dir):
+    def share_right(tried: TokenWeights) -> float:
+        return sum(main_text(bare, tried) == text for bare, text in pages) / len(pages)
+
+    marks = r"(</?)(?:article|nav|footer|aside|header|main|div)\b[^>]*"
+    sources = [page["html"] for page in read_rows(str(data_dir / "sf0.1"), "pages")[-300:]]
+    pages = [(re.sub(marks, r"\1div", html), main_text(html, weights)) for html in sources]
+    assert share_right(weights) >= 0.9 and share_right(TokenWeights()) <= 0.5
+
+
 def test_words_score_positive_and_tags_negative(weights):
     assert all((weights.of(feature) > 0) == feature.endswith("word") for feature in weights.seen)
 
