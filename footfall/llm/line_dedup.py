@@ -1,47 +1,38 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Overlapping documents are found through anchors: hashes of lines that are too rare to recur by
-chance. A short line, which may, is hashed together with its neighbours. An anchor pairs every
-document that has it with the first that did, so pairs grow in step with the lines however many
-documents share one. Each pair is aligned by patience diff, and the later document loses the
-common blocks.
+1. Exact copies are folded into one text, so that a large cluster doesn't make its lines common.
+2. The texts that hold each anchor, the hash of a line or of a few short ones, are counted. An
+   anchor leads every text that has it to the first that did, so pairs grow in step with the lines.
+3. Matches that lie close together in both texts form an overlap if one of them is rare.
+4. Only the stretches around an overlap are brought together. They are aligned by patience diff,
+   which carries the blocks across common and short lines, and the later text loses them.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate
-
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import with_computed
 from footfall.llm.frames import attach, broadcast_if_small, column
-from footfall.llm.patience_diff import common_blocks
+from footfall.llm.line_overlaps import BLOCKS, OUTLINE, OVERLAPS, OverlapRule
 from footfall.operators.joins import lookup_join
 from footfall.operators.pinning import with_pinned
 from footfall.sources.scratch import materialize
 
-_OUTLINE = """
-    lines array<struct<hash: bigint, number: int, n_words: int>>,
-    anchors array<struct<anchor: bigint, place: int, n_lines: int>>"""
-_PAIRS_AT_ONCE = 256
-
 
 def remove_repeated_blocks(
     docs: DataFrame,
     min_block_words: int = 8,
-    max_occurrences: int | None = None,
+    max_occurrences: int = 100,
+    min_passage_words: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Delete each block of whole lines that a document with a smaller id has as well.
+    """Delete the blocks of whole lines that a document with a smaller id has as well.
 
-    A block has at least ``min_block_words`` words. Lines are compared without regard to the amount
-    of white space, and blank lines go only from inside a block. With ``max_occurrences``, more
-    frequent anchors pair no documents, which leaves boilerplate such as a licence in place.
+    A block of ``min_block_words`` words goes if some part of it that long is rare: in at most
+    ``max_occurrences`` different texts. So a stock phrase stays unless it stands in such a block.
+    Repeated lines that run to ``min_passage_words`` go however many texts have them. Lines are
+    compared without regard to the amount of white space, and blank ones go only from inside a block.
 
     Every row stays, with its text cut and with ``n_removed_lines`` added or replaced; a copy of an
     earlier document is left empty. The first document to have a line never loses it. Null and empty
@@ -51,126 +42,72 @@ def remove_repeated_blocks(
     """
     if min_block_words < 1:
         raise ValueError("a block has at least one word")
-    key = F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("version"))
-    rows = docs.select(key.alias("doc"), column(text_col).alias("text"), F.struct("*").alias("row"))
-
-    outline = partial(_outline_texts, min_words=min_block_words)
-    outlines = with_computed(rows.where("doc.id IS NOT NULL"), F.col("text"), outline, _OUTLINE)
-    outlines = materialize(outlines.select("doc", "lines", "anchors").distinct())
-    pairs = _with_lines(_overlapping_pairs(outlines, max_occurrences), outlines)
-    cuts = materialize(_repeated_lines(pairs, min_block_words))
-    n_removed = cuts.agg(F.sum(F.size("removed"))).first()[0] or 0
-
-    marked = attach(rows, F.col("doc"), broadcast_if_small(cuts, n_removed))
-    lines = F.when(F.col("removed").isNotNull(), F.split("text", "\n"))
+    rule, text = OverlapRule(min_block_words, max_occurrences, min_passage_words), column(text_col)
+    version = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    rows = docs.select(column(id_col), version, text, F.struct("*"))
+    rows = rows.toDF("id", "version", "text", "row")
+
+    outlines = materialize(
+        with_computed(rows.where("id IS NOT NULL"), F.col("text"), rule.outline, OUTLINE)
+        .groupBy("version", "lines", "anchors")
+        .agg(F.min("id").alias("id"), (F.min("id") < F.max("id")).alias("is_copied"))
+    )
+    cuts = materialize(_cuts(_aligned_blocks(outlines, rule), outlines))
+    n_blocks = cuts.agg(F.sum(F.size("blocks") + 1)).first()[0] or 0
+    marked = attach(rows, F.col("version"), broadcast_if_small(cuts, n_blocks))
+
+    is_copy, has_id = F.col("id") > F.col("first_id"), F.col("id").isNotNull()
+    blocks = F.when(is_copy, F.array("whole")).when(has_id, F.col("blocks"))
+    removed = F.flatten(F.transform(blocks, lambda block: F.sequence(block["first"], block["last"])))
+    lines = F.when(F.size(blocks) > 0, F.split("text", "\n"))
     kept = F.array_except(F.transform("lines", lambda _, number: number), "removed")
     rest = F.coalesce(F.array_join(F.transform(kept, lambda n: F.get("lines", n)), "\n"), "text")
     names = [name for name in docs.columns if name.lower() != "n_removed_lines"]
-    return with_pinned(marked, lines=lines).select(
+    return with_pinned(marked, lines=lines, removed=F.array_distinct(removed)).select(
         *[(rest if name == text_col else F.col("row")[name]).alias(name) for name in names],
         F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed_lines"),
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, max_occurrences: int | None) -> DataFrame:
-    """``later``, ``earlier`` and the ``seeds``: where their shared anchors stand in each."""
-    anchors = outlines.select("doc", F.inline("anchors"))
-    firsts = anchors.groupBy("anchor").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")
+def _matches(outlines: DataFrame) -> DataFrame:
+    """For each ``version``, its anchors that an earlier text has, as ``matches`` in its order."""
+    anchors = outlines.select("id", "version", F.inline("anchors"))
+    holders = anchors.groupBy("anchor").agg(
+        F.min(F.struct("id", "version", "place")).alias("first"), F.count_if("is_new").alias("n")
     )
-    shared = firsts.where("n > 1")
-    if max_occurrences is not None:
-        shared = shared.where(F.col("n") <= max_occurrences)
-    seed = F.struct(F.col("place").alias("later"), F.col("first.place").alias("earlier"), "n_lines")
+    match = F.struct("place", "n_lines", "first.version.*", F.col("first.place").alias("at"), "n")
     return (
-        lookup_join(anchors, shared, "anchor", "inner")
-        .where("first.doc.id < doc.id")
-        .groupBy(F.col("doc").alias("later"), F.col("first.doc").alias("earlier"))
-        .agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+        lookup_join(anchors, holders.where("n > 1"), "anchor", "inner")
+        .where("first.id < id")
+        .groupBy("version")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
 
 
-def _with_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Add each side's lines from its first seed to the end of its last one.
-
-    A long document that many others quote a line of doesn't travel whole to each of them.
-    """
-    for side in ("later", "earlier"):
-        places = F.col("seeds")[side]
-        start = F.array_min(places)
-        end = F.array_max(F.zip_with(places, "seeds.n_lines", lambda place, size: place + size))
-        stretch = {
-            f"{side}_start": start, f"{side}_lines": F.slice("lines", start + 1, end - start)
-        }
-        own = outlines.select(F.col("doc").alias(side), "lines")
-        pairs = pairs.join(own, side).withColumns(stretch).drop("lines")
-    return pairs
-
-
-def _repeated_lines(pairs: DataFrame, min_words: int) -> DataFrame:
-    """Each ``doc`` that loses lines, and their numbers as ``removed``."""
-
-    def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAIRS_AT_ONCE):
-                piece = batch.slice(start, _PAIRS_AT_ONCE)
-                numbers = [_lines_in_common(pair, min_words) for pair in piece.to_pylist()]
-                removed = pa.array(numbers, pa.list_(pa.int32()))
-                yield pa.record_batch({"doc": piece["later"], "removed": removed})
-
-    schema = f"doc {pairs.schema['later'].dataType.simpleString()}, removed array<int>"
-    numbers = pairs.mapInArrow(align_pairs, schema).select(
-        "doc", F.explode("removed").alias("number")
+def _aligned_blocks(outlines: DataFrame, rule: OverlapRule) -> DataFrame:
+    """``version`` and each ``block`` of line numbers that it has in common with an earlier text."""
+    own = outlines.select("version", "lines").hint("merge")
+    overlaps = _matches(outlines).join(own, "version").mapInArrow(rule.find_overlaps, OVERLAPS)
+    stretch = F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start"))["hash"]
+    return (
+        overlaps.join(own.withColumnRenamed("version", "earlier"), "earlier")
+        .select("version", "later_lines", "seeds", stretch.alias("earlier_lines"))
+        .mapInArrow(rule.align_overlaps, BLOCKS)
     )
-    return numbers.groupBy("doc").agg(F.collect_set("number").alias("removed"))
 
 
-def _lines_in_common(pair: dict, min_words: int) -> list[int]:
-    """The numbers of the later document's lines that lie in a block shared with the earlier."""
-    lines = pair["later_lines"]
-    old, new = ([line["hash"] for line in pair[side]] for side in ("earlier_lines", "later_lines"))
-    gone: set[int] = set()
-
-    def align(old_start: int, new_start: int, size: int) -> None:
-        for block in common_blocks(
-            old[old_start : old_start + size], new[new_start : new_start + size]
-        ):
-            own = lines[new_start + block.start : new_start + block.stop]
-            if sum(line["n_words"] for line in own) >= min_words:
-                gone.update(range(own[0]["number"], own[-1]["number"] + 1))
-
-    align(0, 0, max(len(old), len(new)))
-    # One alignment keeps the order of lines, so what was moved or repeated needs one of its own.
-    for seed in pair["seeds"]:
-        start, size = seed["later"] - pair["later_start"], seed["n_lines"]
-        if any(line["number"] not in gone for line in lines[start : start + size]):
-            align(seed["earlier"] - pair["earlier_start"], start, size)
-    return sorted(gone)
-
-
-def _outline_texts(texts: pa.Array, min_words: int) -> tuple[list, list]:
-    lines = [_hash_lines(text) for text in texts.cast(pa.binary()).to_pylist()]
-    return lines, [_anchors(own, min_words) for own in lines]
-
-
-def _hash_lines(text: bytes) -> list[tuple[int, int, int]]:
-    """The hash, the number and the word count of each line that isn't blank."""
-    split = enumerate(map(bytes.split, text.split(b"\n")))
-    return [(_hash(b" ".join(words)), number, len(words)) for number, words in split if words]
-
-
-def _anchors(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
-    """The hash, place and size of the shortest block that starts, or ends, with each line."""
-    hashes = [b"%d" % line_hash for line_hash, _, _ in lines]
-    borders = [0, *accumulate(n_words for _, _, n_words in lines)]
-    runs = {(at, bisect_left(borders, words + min_words)) for at, words in enumerate(borders)}
-    runs |= {(bisect_right(borders, words - min_words) - 1, at) for at, words in enumerate(borders)}
-    return [
-        (_hash(b" ".join(hashes[start:end])), start, end - start)
-        for start, end in sorted(runs)
-        if start >= 0 and end <= len(lines)
-    ]
-
-
-def _hash(data: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(data) - 2**63
+def _cuts(blocks: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The ``blocks`` that a ``version`` loses, and the ``whole`` that ids after ``first_id`` do."""
+    numbers = F.col("lines.number")
+    whole = F.struct(F.array_min(numbers).alias("first"), F.array_max(numbers).alias("last"))
+    copied = outlines.where("is_copied AND size(anchors) > 0")
+    return (
+        copied.select("version", "id", whole.alias("whole"))
+        .unionByName(blocks, allowMissingColumns=True)
+        .groupBy("version")
+        .agg(
+            F.collect_set("block").alias("blocks"),
+            F.min("id").alias("first_id"),
+            F.min("whole").alias("whole"),
+        )
+    )

@@ -8,13 +8,16 @@ from itertools import groupby, pairwise
 Match = tuple[int, int]
 
 
-def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
+def align(
+    old: Sequence[Hashable], new: Sequence[Hashable], seeds: Sequence[Match] = ()
+) -> list[Match]:
     """Positions in ``old`` and ``new`` that hold equal lines, ascending in both.
 
     The lines that are unique on both sides are matched as far as their order agrees, and the gaps
     between them are aligned in the same way. Equal lines at the ends of a gap match first.
+    ``seeds`` are ascending matches that are known beforehand.
     """
-    matches, gaps = [], [(0, len(old), 0, len(new))]
+    matches, gaps = list(seeds), _gaps_between([(-1, -1), *seeds, (len(old), len(new))])
     while gaps:
         i, old_end, j, new_end = gaps.pop()
         while i < old_end and j < new_end and old[i] == new[j]:
@@ -29,18 +32,23 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
         pins = _longest_ascending([(in_old[x], at) for x, at in in_new.items() if x in in_old])
         if pins:
             matches += pins
-            posts = pairwise([(i - 1, j - 1), *pins, (old_end, new_end)])
-            gaps += [(left[0] + 1, right[0], left[1] + 1, right[1]) for left, right in posts]
+            gaps += _gaps_between([(i - 1, j - 1), *pins, (old_end, new_end)])
     return sorted(matches)
 
 
-def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[range]:
+def common_blocks(
+    old: Sequence[Hashable], new: Sequence[Hashable], seeds: Sequence[Match] = ()
+) -> list[range]:
     """The runs of ``new`` that :func:`align` matches with unbroken runs of ``old``."""
-    runs = groupby(enumerate(align(old, new)), lambda x: (x[1][0] - x[0], x[1][1] - x[0]))
+    runs = groupby(enumerate(align(old, new, seeds)), lambda x: (x[1][0] - x[0], x[1][1] - x[0]))
     positions = ([j for _, (_, j) in run] for _, run in runs)
     return [range(run[0], run[-1] + 1) for run in positions]
 
 
+def _gaps_between(posts: list[Match]) -> list[tuple[int, int, int, int]]:
+    return [(left[0] + 1, right[0], left[1] + 1, right[1]) for left, right in pairwise(posts)]
+
+
 def _unique_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     counts = Counter(lines[start:end])
     return {lines[at]: at for at in range(start, end) if counts[lines[at]] == 1}

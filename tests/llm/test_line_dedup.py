@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from footfall.llm.line_dedup import remove_repeated_blocks
 from footfall.llm.patience_diff import align, common_blocks
-from tests.llm.support import documents, prose, with_clutter
+from footfall.llm.queries import unrepeated_texts
+from tests.llm.support import documents, prose, with_clutter, write_corpus
 from tests.support import rows
 
 A, B, C, D, E = (prose(seed, 20) for seed in range(5))
@@ -69,7 +70,29 @@ def test_a_passage_in_thousands_of_documents_stays_only_in_the_first(spark):
     verses = [prose(n, 2) for n in range(30)]
     docs = [[f"own {n}", *verses] for n in range(2_000)] + [[A], [A]]
     assert cut(spark, docs) == [docs[0], *[doc[:1] for doc in docs[1:-1]], []]
-    assert cut(spark, docs[-50:], max_occurrences=10) == [*docs[-50:-1], []]
+    assert cut(spark, docs[-50:], max_occurrences=10, min_passage_words=61) == [*docs[-50:-1], []]
+
+
+def test_only_the_alignment_removes_common_and_short_lines(spark, sample_corpus, tmp_path):
+    """``A`` is in 150 different texts. ``E`` is in as many documents, but they are all copies."""
+    cases = [([f"own {n}", A], [f"own {n}", A]) for n in range(150)]
+    cases += [([E], [E]), *[([E], [])] * 150]
+    cases += [
+        ([A, B, "one", "Yes.", "two", C], [A, B, "one", "Yes.", "two", C]),
+        (["new", A, B], ["new"]),
+        ([B, "three", "Yes.", "four", "five", C], ["three", "four", "five"]),
+        ([A, "six", C], [A, "six"]),
+    ]
+    records = [{"doc_id": n, "text": "\n".join(doc)} for n, (doc, _) in enumerate(cases)]
+    result = unrepeated_texts(spark, write_corpus(tmp_path, sample_corpus, documents=records))
+    texts = [text.splitlines() for _, text in rows(result, "doc_id", "text")]
+    assert texts == [rest for _, rest in cases]
+
+
+def test_a_long_document_is_not_sent_to_all_that_share_its_header_and_footer(spark):
+    first = [A, *(f"line {n}" for n in range(16_000)), B]
+    docs = [first, *([A, f"own {n}", B] for n in range(16_000))]
+    assert cut(spark, docs, max_occurrences=10**6) == [first, *(doc[1:2] for doc in docs[1:])]
 
 
 def test_odd_rows_and_clashing_columns(spark):
