@@ -7,7 +7,6 @@ for each language, and documents are scored in batches by a matrix product.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,37 +15,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_chunks, with_computed
-from footfall.llm.frames import column, lowest_draws, uniform_draw
+from footfall.llm.frames import broadcast_if_small, column, lowest_draws, uniform_draw
 from footfall.llm.string_kernel import Spectra
 from footfall.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 256
-_LANDMARK_CHARACTERS = 600
-_TRAINING_ROWS_AT_ONCE = 256
-_MATRIX_CELLS = 4_000_000
+_ROWS_AT_ONCE = 256
+
+# Labels on less than this share of the rows get fewer, so that stray ones can't fill the sample.
+_STRAY_SHARE = 0.001
+
+# With more weights than this, a model keeps its landmarks instead. That changes no prediction.
+_MAX_WEIGHTS = 8_000_000
+
+# The regressors' outputs sum to about 1 for a text like the training texts, and to about 0 for one
+# like none of them. What they lack of this sum is a vote for no known language.
+_LEAST_VOTES = 0.25
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each n-gram of ``vocabulary`` and a column for each language."""
+    """``duals`` has a row for each of the ``landmarks`` and a column for each language.
+
+    ``by_gram`` is the same regression with the kernel multiplied out, which is faster to apply.
+    """
 
     languages: list[str]
-    vocabulary: np.ndarray
-    weights: np.ndarray
+    landmarks: Spectra | None = None
+    duals: np.ndarray | None = None
+    by_gram: tuple[np.ndarray, np.ndarray] | None = None
+
+    def outputs(self, texts: pa.Array) -> np.ndarray:
+        """What each language's regressor gives for each text."""
+        spectra = Spectra.of(texts)
+        if self.by_gram is None:
+            return spectra.kernel(self.landmarks) @ self.duals
+        return spectra.times(*self.by_gram)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its share of the regressors' outputs."""
+        """The likeliest language of each text, and its share of the regressors' votes."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        batches = text_chunks(texts, max_rows=max(1, _MATRIX_CELLS // len(self.vocabulary)))
-        outputs = [Spectra.of(batch).unit_rows(self.vocabulary) @ self.weights for batch in batches]
-        votes = np.concatenate(outputs).astype(float).clip(min=1e-9)
+        best, shares = [], []
+        for batch in text_chunks(texts, max_rows=_ROWS_AT_ONCE):
+            votes = self.outputs(batch).astype(float).clip(min=1e-9)
+            best.append(np.array(self.languages, object)[votes.argmax(axis=1)])
+            shares.append(votes.max(axis=1) / votes.sum(axis=1).clip(min=_LEAST_VOTES))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.array(self.languages, object)[votes.argmax(axis=1)]
-        share = (votes.max(axis=1) / votes.sum(axis=1)).round(4)
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, share, 0.0)
+        scores = np.concatenate(shares).round(4) * has_letter
+        return np.where(has_letter, np.concatenate(best), UNDETERMINED), scores
 
 
 def fit_language_model(
@@ -54,43 +72,46 @@ def fit_language_model(
     max_training_rows: int = 8_000,
     n_landmarks: int = 512,
     ridge: float = 0.1,
+    landmark_bytes: int = 2_000,
     text_col: str = "text",
     language_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the whole texts of at most ``max_training_rows`` rows, shared among the languages.
+    """Learn from the whole texts of at most ``max_training_rows`` rows, in any number of languages.
 
     Rows are drawn by a hash of their content, so the model is the same on every run and repeated
     rows count once. Rows without a language or a letter are ignored; without any other, the model
-    knows no language. Landmarks are short excerpts of training texts, which bounds its size.
+    knows no language. Landmarks are whole training texts of up to ``landmark_bytes``. If too few
+    are that short, the next shortest follow, as far as the bytes of all landmarks together allow.
     """
     language = column(language_col).cast("string").alias("language")
     examples = labelled.select(language, column(text_col).alias("text")).dropna(subset="language")
-    counts = dict(examples.groupBy("language").count().take(_MAX_LANGUAGES + 1))
-    if len(counts) > _MAX_LANGUAGES:
-        raise ValueError(f"{language_col} has more than {_MAX_LANGUAGES} values")
+    counts = broadcast_if_small(materialize(examples.groupBy("language").count()))
+    examples = examples.where(F.col("text").rlike(r"\p{L}")).join(counts, "language")
 
     # Stretching the draws of frequent languages gives each about the same number of rows.
-    frequencies = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, double>")
-    draw = uniform_draw("language", "text") * frequencies[F.col("language")]
-    sample = lowest_draws(examples.where(F.col("text").rlike(r"\p{L}")), draw, max_training_rows)
-    sample = materialize(sample.withColumn("draw", draw))
+    least = _STRAY_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)
+    draw = uniform_draw("language", "text") * F.greatest("count", F.lit(least))
+    sample = materialize(lowest_draws(examples, draw, max_training_rows).withColumn("draw", draw))
     languages = sorted(row.language for row in sample.select("language").distinct().collect())
     if not languages:
-        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
+        return LanguageModel([])
 
-    landmarks = Spectra.of(_excerpts(sample, n_landmarks))
+    landmarks = Spectra.of(_landmark_texts(sample, n_landmarks, landmark_bytes))
     sums = _normal_equations(sample, landmarks, languages)
     gram, targets = np.split(sums, [landmarks.n_texts], axis=1)
     duals = np.linalg.lstsq(gram + ridge * landmarks.kernel(landmarks), targets, rcond=1e-10)[0]
-    return LanguageModel(languages, *landmarks.weighted_sums(duals))
+    if len(pc.unique(landmarks.grams)) * len(languages) > _MAX_WEIGHTS:
+        return LanguageModel(languages, landmarks, duals)
+    return LanguageModel(languages, by_gram=landmarks.weighted_sums(duals))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole text, however long.
 
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no
-    language. A tie goes to the language that sorts first. Every row stays, repeated or not, so an
-    empty table gives an empty one. The new columns replace those of the same names.
+    language. One in a script that the model hasn't seen scores near 0. A tie goes to the language
+    that sorts first. Every row stays, repeated or not, so an empty table gives an empty one. The
+    new columns replace those of the same names.
     """
     return with_computed(docs, column(text_col), model.predict, "lang_pred string, score double")
 
@@ -109,11 +130,13 @@ def keep_languages(
     return identify_languages(rows, model).where(wanted & confident).select("doc.*")
 
 
-def _excerpts(sample: DataFrame, n_excerpts: int) -> pa.Array:
-    middle = F.greatest((F.length("text") - _LANDMARK_CHARACTERS) / 2, F.lit(1)).cast("int")
-    excerpt = F.substr("text", middle, F.lit(_LANDMARK_CHARACTERS)).alias("text")
-    chosen = sample.select("draw", excerpt).orderBy("draw").take(n_excerpts)
-    return pa.array([row.text for row in chosen])
+def _landmark_texts(sample: DataFrame, n_landmarks: int, n_bytes: int) -> pa.Array:
+    size = F.octet_length("text").alias("size")
+    sizes = sample.select("draw", size).orderBy(F.greatest("size", F.lit(n_bytes)), "draw")
+    draws, lengths = zip(*sizes.take(n_landmarks), strict=True)
+    n_fitting = max(1, np.searchsorted(np.cumsum(lengths), n_landmarks * n_bytes, "right"))
+    chosen = sample.where(F.col("draw").isin(*draws[:n_fitting])).select("draw", "text")
+    return pa.array([text for _, text in sorted(chosen.collect())])
 
 
 def _normal_equations(sample: DataFrame, landmarks: Spectra, languages: list[str]) -> np.ndarray:
@@ -123,10 +146,10 @@ def _normal_equations(sample: DataFrame, landmarks: Spectra, languages: list[str
         sums = np.zeros((landmarks.n_texts, landmarks.n_texts + len(languages)))
         for batch in batches:
             labels = pc.index_in(batch["language"], pa.array(languages)).to_numpy()
-            for texts in text_chunks(batch["text"], max_rows=_TRAINING_ROWS_AT_ONCE):
+            for texts in text_chunks(batch["text"], max_rows=_ROWS_AT_ONCE):
                 kernel = Spectra.of(texts).kernel(landmarks)
                 own, labels = np.split(labels, [len(texts)])
-                sums += kernel.T @ np.hstack([kernel, np.eye(len(languages))[own]])
+                sums += kernel.T @ np.hstack([kernel, own[:, None] == np.arange(len(languages))])
         if sums.any():
             yield pa.record_batch({"row": np.arange(len(sums)), "cells": list(sums)})
 

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from footfall.llm.batches import drop_repeats, offsets_of, owners_of
 
 _LONGEST_GRAM = 4
+_MATRIX_CELLS = 4_000_000
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -59,6 +60,17 @@ class Spectra:
         rows[self.owners, places.to_numpy()] = scales[self.owners]
         return rows[:, :-1]
 
+    def times(self, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The unit rows times ``weights``, which has a row for each of the sorted ``vocabulary``."""
+        own = pc.unique(self.grams).to_numpy()
+        places = np.searchsorted(vocabulary, own).clip(max=len(vocabulary) - 1)
+        places = places[vocabulary[places] == own]
+        products, width = np.zeros((self.n_texts, weights.shape[1])), _MATRIX_CELLS // self.n_texts
+        for start in range(0, len(places), width):
+            block = places[start : start + width]
+            products += self.unit_rows(vocabulary[block]) @ weights[block]
+        return products
+
     def kernel(self, other: "Spectra", columns_at_once: int = 4_096) -> np.ndarray:
         """The similarity of each of these texts with each of the ``other`` ones."""
         shared = np.intersect1d(pc.unique(self.grams), pc.unique(other.grams), assume_unique=True)

@@ -1,13 +1,15 @@
 import re
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import language_id, queries
 from footfall.llm.language_id import fit_language_model, identify_languages, keep_languages
 from footfall.llm.string_kernel import Spectra
+from footfall.sources import load_table
 from tests.llm.support import documents, prose, read_rows, with_clutter, write_corpus
 from tests.support import frame, rows
 
@@ -75,3 +77,33 @@ def test_nothing_to_learn_and_a_tie(spark, examples, expected):
     model = fit_language_model(frame(spark, LABELLED, examples))
     identified = identify_languages(documents(spark, ["same"]), model)
     assert rows(identified, "lang_pred", "score") == [expected]
+
+
+@pytest.mark.parametrize("max_weights", [0, 10**7])
+def test_with_every_text_a_landmark_the_fit_is_dense_ridge_regression(spark, max_weights):
+    examples = [(lang, prose(n, 150, own)) for lang, own in ALPHABETS.items() for n in range(8)]
+    with patch.object(language_id, "_MAX_WEIGHTS", max_weights):
+        model = fit_language_model(frame(spark, LABELLED, examples))
+    training = Spectra.of(pa.array([text for _, text in examples]))
+    targets = np.array([[lang == other for other in ALPHABETS] for lang, _ in examples], float)
+    duals = np.linalg.solve(training.kernel(training) + 0.1 * np.eye(len(examples)), targets)
+    texts = pa.array([prose(99, 30, letters) for letters in ALPHABETS.values()])
+    expected = Spectra.of(texts).kernel(training) @ duals
+    assert model.outputs(texts) == pytest.approx(expected, abs=1e-3)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    scripts = {f"l{n}": "".join(map(chr, range(0x4E00 + 5 * n, 0x4E05 + 5 * n))) for n in range(300)}
+    examples = [(lang, prose(n, 9, letters)) for lang, letters in scripts.items() for n in (0, 1)]
+    model = fit_language_model(frame(spark, LABELLED, examples), n_landmarks=600)
+    guesses, _ = model.predict(pa.array([prose(2, 9, letters) for letters in scripts.values()]))
+    assert guesses.tolist() == list(scripts)
+
+
+def test_unlearned_scripts_are_rejected_and_the_sample_is_kept(spark, sample_corpus):
+    sample = load_table(spark, sample_corpus, "documents")
+    model = fit_language_model(sample)
+    scripts = ["ابتثجحخدرسشعفقكلمنهوي", "абвгдежзиклмнопрстуя", "的一是不了人我在有他"]
+    foreign = [prose(0, n_words, letters) for letters in scripts for n_words in (5, 300)]
+    assert keep_languages(documents(spark, foreign), model).collect() == []
+    assert keep_languages(sample, model).count() >= 0.995 * sample.count()
