@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,15 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * _CHUNK_BYTES
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches of a few megabytes, unless it has a size of its own.
+
+    No result depends on this, but without it tasks that read texts need far more memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_chunks(
     texts: pa.Array, max_bytes: int = _CHUNK_BYTES, max_rows: int = _CHUNK_ROWS
 ) -> Iterator[pa.Array]:
@@ -40,11 +49,8 @@ def with_computed(
     """Add the ``columns``, given in DDL, that ``compute`` returns for each chunk of ``text``.
 
     They replace columns of the same names. Only the text is sent to Python, once, however the
-    new columns are used afterwards, and nothing is shuffled. If the session doesn't set a size for
-    Arrow batches, it is given one of a few chunks.
+    new columns are used afterwards, and nothing is shuffled.
     """
-    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     row_type = to_arrow_type(schema)
 

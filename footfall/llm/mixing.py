@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import attach, column, columns_except, uniform_draw
 from footfall.operators.keys import assign_ids
 from footfall.sources.scratch import materialize
 
+# No source has more large documents than this, which bounds the window and the map that hold them.
+_MAX_BALANCED = 1_000
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -50,37 +53,36 @@ def repetition_rates(sources: DataFrame, scale: float = 1.0, max_rate: float = 4
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def choose_seeds(
+def balance_draws(
     docs: DataFrame,
     size: Column,
     rates: DataFrame,
-    seeds: Sequence[int] = range(32),
+    seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add to ``rates`` the ``seed``, of ``seeds``, whose draws come nearest to each source's rate.
-
-    Under any one seed, a source with few or very uneven documents can miss its target by half.
-    Trying ``k`` seeds makes the miss about ``k`` times smaller (rejective sampling), for one pass
-    that keeps ``k`` sums per source. The price is that a document holding much of its source is
-    rounded to the nearer number of copies more often than chance would. A tie goes to the smallest
-    seed, a null size is 0, and a source without documents gets a null seed.
+    """Add to ``rates`` the ``draws`` of the ids that hold a thousandth of their source or more.
+
+    With independent draws, a source of few or uneven documents can miss its target by half. So the
+    large documents are put in order of size, and each one's draw lies the rate's fraction beyond
+    that of the one before, from a hashed start (systematic sampling). Every draw is still uniform,
+    so the chance of an extra copy is the fraction at every size, but together these documents miss
+    their share by less than the largest of them. Ties in size follow the ids. Rows that share an id
+    are one document, those without an id or a size are left out, and ``draws`` may be null.
     """
-    if not seeds:
-        raise ValueError("there must be a seed to choose")
-    sizes = docs.select(column(id_col), column(source_col), F.zeroifnull(size))
-    rated = attach(
-        sizes.toDF("doc_id", "source", "size"), F.col("source"), rates.select("source", "rate")
+    sizes = docs.select(column(id_col), column(source_col), size).toDF("doc_id", "source", "size")
+    totals = attach(source_sizes(sizes, F.col("size")), F.col("source"), rates["source", "rate"])
+    large = (
+        attach(sizes.where("doc_id IS NOT NULL AND size > 0"), F.col("source"), totals)
+        .where(F.col("size") * _MAX_BALANCED >= F.col("source_size"))
+        .groupBy("source", "rate", "doc_id")
+        .agg(F.sum("size").alias("size"))
     )
-
-    def trial(seed: int) -> Column:
-        taken = F.sum(F.col("size") * _n_copies(F.col("doc_id"), seed))
-        miss = F.abs(taken - F.col("rate") * F.sum("size"))
-        return F.struct(miss.alias("miss"), F.lit(seed).alias("seed"))
-
-    best = F.array_min(F.array(*map(trial, seeds)))["seed"].alias("seed")
-    chosen = rated.groupBy("source", "rate").agg(best).drop("rate")
-    return materialize(attach(rates, F.col("source"), chosen))
+    place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("size"), "doc_id"))
+    draw = (uniform_draw(F.col("source"), seed=seed) + place * F.col("rate")) % 1
+    draws = F.map_from_entries(F.collect_list(F.struct("doc_id", "draw"))).alias("draws")
+    drawn = large.withColumn("draw", draw).groupBy("source").agg(draws)
+    return materialize(attach(rates, F.col("source"), drawn))
 
 
 def count_copies(
@@ -93,14 +95,16 @@ def count_copies(
     """Add the other columns of ``rates``, and ``n_copies``: how often the mix takes the document.
 
     That is its source's ``rate`` rounded down, plus one with a probability of the rate's fraction.
-    The draw is a hash of the id and a seed: the source's own from :func:`choose_seeds`, or else
+    The draw is the one from :func:`balance_draws` if ``rates`` has it, or else a hash of the id and
     ``seed``. So reruns and retried tasks agree, and so do a source's rows that share an id or have
     none. A source that ``rates`` lacks gets no copies. New columns replace those of the same names.
     """
-    own_seed = F.col("seed") if "seed" in rates.columns else seed
+    draw, rate = uniform_draw(column(id_col), seed=seed), F.coalesce("rate", F.lit(0.0))
+    if "draws" in rates.columns:
+        draw = F.coalesce(F.try_element_at("draws", column(id_col)), draw)
     by_source = rates.select("source", *columns_except(rates, ["source"]))
     rated = attach(docs, column(source_col), by_source)
-    return rated.withColumn("n_copies", _n_copies(column(id_col), own_seed))
+    return rated.withColumn("n_copies", F.floor(rate) + (draw < rate % 1).cast("long"))
 
 
 def mix_sources(
@@ -118,18 +122,12 @@ def mix_sources(
     rows = docs.select(
         column(id_col), column(source_col), F.struct(*columns_except(docs, ["copy"]))
     )
-    needed = [name for name in ("source", "rate", "seed") if name in rates.columns]
+    needed = [name for name in ("source", "rate", "draws") if name in rates.columns]
     counted = count_copies(rows.toDF("doc_id", "source", "row"), rates.select(needed), seed)
     copies = F.explode(F.sequence(F.lit(1), "n_copies")).alias("copy")
     return counted.where("n_copies > 0").select("row.*", copies)
 
 
-def _n_copies(doc_id: Column, seed: int | Column) -> Column:
-    rate = F.coalesce("rate", F.lit(0.0))
-    extra = uniform_draw(doc_id, seed=F.lit(seed).cast("long")) < rate - F.floor(rate)
-    return F.floor(rate) + extra.cast("long")
-
-
 def _size_per_weight(sources: DataFrame, scale: float, max_rate: float) -> float:
     """What a unit of weight earns once full sources have passed on their excess.
 

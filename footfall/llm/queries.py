@@ -7,6 +7,7 @@ query's result, or its first columns, the statement stands beside it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.exact_dedup import exact_duplicates
 from footfall.llm.html_extraction import extract_main_text, fit_token_weights, label_by_markup
@@ -16,7 +17,7 @@ from footfall.llm.line_dedup import remove_repeated_blocks
 from footfall.llm.lm_scoring import score_documents
 from footfall.llm.merkle import audit_copy
 from footfall.llm.mixing import (
-    choose_seeds,
+    balance_draws,
     count_copies,
     cycle_weights,
     repetition_rates,
@@ -28,7 +29,7 @@ from footfall.llm.prefix_trie import build_trie
 from footfall.llm.quality import fit_quality_model, score_quality
 from footfall.llm.secret_scan import GENERIC_RULES, find_secrets
 from footfall.llm.url_filters import declared_aliases, filter_urls
-from footfall.sources import load_table, load_tables
+from footfall.sources import load_table
 from footfall.sources.scratch import materialize
 
 # The standard mix: weights that repeat over the sources, its size as a multiple of the corpus, and
@@ -50,6 +51,12 @@ _LOWER_TEXT_SQL = """
 translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 
 
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus, in a session that is set up for sending long texts to Python."""
+    limit_arrow_batches(spark)
+    return load_table(spark, folder, name)
+
+
 def in_fold(remainder: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this ``remainder``; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(remainder)
@@ -61,22 +68,22 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def standard_rates(sizes: DataFrame) -> DataFrame:
-    """The repetition rates and seeds of the standard mix, from :func:`document_sizes`."""
+    """The repetition rates and balanced draws of the standard mix, from :func:`document_sizes`."""
     size = F.col("size")
     weighted = cycle_weights(source_sizes(sizes, size), SOURCE_WEIGHTS)
-    return choose_seeds(sizes, size, repetition_rates(weighted, MIX_SCALE, MAX_REPETITIONS))
+    return balance_draws(sizes, size, repetition_rates(weighted, MIX_SCALE, MAX_REPETITIONS))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page, by weights learned from the pages that mark their article."""
-    pages = load_table(spark, sf_dir, "pages")
+    pages = corpus_table(spark, sf_dir, "pages")
     weights = fit_token_weights(label_by_markup(pages))
     return extract_main_text(pages, weights).select("page_id", "url", "text", "n_chars")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
-    sizes = document_sizes(load_table(spark, sf_dir, "documents"))
+    sizes = document_sizes(corpus_table(spark, sf_dir, "documents"))
     counted = count_copies(sizes, standard_rates(sizes))
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
@@ -104,7 +111,7 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, learned from the labels of two thirds of the ids."""
-    docs, labels = load_tables(spark, sf_dir, "documents", "labels")
+    docs, labels = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     held_out = in_fold(1, 3)
     scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -112,7 +119,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and a digest of the items concerned."""
-    found = find_contamination(*load_tables(spark, sf_dir, "documents", "benchmark"))
+    docs, benchmark = (corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    found = find_contamination(docs, benchmark)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -155,7 +163,7 @@ FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL"""
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's verdict by the standard rules and the aliases that the pages declare."""
-    pages = load_table(spark, sf_dir, "pages")
+    pages = corpus_table(spark, sf_dir, "pages")
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     rules = spark.range(1).select(F.inline(listed)).toDF("verdict", "host", "path")
     judged = filter_urls(pages, rules, declared_aliases(pages))
@@ -177,7 +185,7 @@ GROUP BY ALL"""
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of equal texts, of which the largest id stays."""
-    return exact_duplicates(load_table(spark, sf_dir, "documents"), keep="largest")
+    return exact_duplicates(corpus_table(spark, sf_dir, "documents"), keep="largest")
 
 
 EXACT_COPIES_SQL = f"""
@@ -189,7 +197,7 @@ WINDOW copies AS (PARTITION BY content)"""
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, learned from the ``lang`` of three quarters of the ids."""
-    docs = load_table(spark, sf_dir, "documents")
+    docs = corpus_table(spark, sf_dir, "documents")
     held_out = in_fold(2, 4)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -197,19 +205,19 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the blocks of lines that an earlier document has."""
-    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability by models learned from six sevenths of the ids."""
-    scores = score_documents(load_table(spark, sf_dir, "documents"), training=~in_fold(2, 7))
+    scores = score_documents(corpus_table(spark, sf_dir, "documents"), training=~in_fold(2, 7))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of texts that share 85% of their five-word shingles."""
-    return near_duplicates(load_table(spark, sf_dir, "documents"), percent=85)
+    return near_duplicates(corpus_table(spark, sf_dir, "documents"), percent=85)
 
 
 def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -246,7 +254,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(load_table(spark, sf_dir, "documents")).select(
+    return find_secrets(corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(spelt(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -1,11 +1,11 @@
-from collections import Counter
-from random import Random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm.frames import uniform_draw
 from footfall.llm.mixing import (
-    choose_seeds,
+    balance_draws,
     count_copies,
     cycle_weights,
     mix_sources,
@@ -58,35 +58,38 @@ def test_the_mix_keeps_repeated_rows_null_ids_and_clashing_columns(spark):
     assert rows(mixed, "rate", "copy") == [("clutter", 1)] * 2 + [("clutter", 2)] * 2
 
 
-def test_each_source_draws_with_the_seed_that_misses_its_target_least(spark):
-    rng = Random(2)
-    sized = [(n, [None, "thinned"][n % 2], int(rng.lognormvariate(5, 1))) for n in range(60)]
-    docs = frame(spark, "doc_id bigint, source string, words bigint", sized)
-    rates = spark.sql("VALUES (NULL, 1.25D), ('thinned', 0.5D) AS rates(source, rate)")
+def test_long_and_short_documents_have_the_same_chance_of_an_extra_copy(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "string(id div 10) AS source", "if(id % 10 = 3, 5000, 10) AS words"
+    )
+    rates = docs.selectExpr("source", "1.25D AS rate").distinct()
+    counted = count_copies(docs, balance_draws(docs, F.col("words"), rates))
+    means = dict(rows(counted.groupBy("words").avg("n_copies")))
+    assert means == pytest.approx({10: 1.25, 5000: 1.25}, abs=0.03)
 
-    def misses(mixed) -> list[float]:
-        taken = dict(rows(mixed.groupBy("source").sum("words")))
-        return [
-            abs(taken[source] - rate * sum(size for _, own, size in sized if own == source))
-            for source, rate in rows(rates)
-        ]
 
-    trials = [misses(mix_sources(docs, rates, seed)) for seed in range(6)]
-    seeded = choose_seeds(docs.repartition(5), F.col("words"), rates, range(6))
-    assert misses(mix_sources(docs, seeded)) == [min(own) for own in zip(*trials)] != trials[0]
-
-
-def test_seeds_are_chosen_for_ties_nulls_and_sources_without_documents(spark):
+def test_draws_are_balanced_for_ties_nulls_and_sources_without_documents(spark):
     sized = [(None, "whole", 5), (None, "whole", 5), (1, "blank", None), (2, "unlisted", 3)]
-    docs = with_clutter(frame(spark, "doc_id bigint, source string, n bigint", sized), "seed rate")
-    rates = spark.sql("VALUES ('whole', 2D), ('blank', 0.5D), ('absent', 1D) AS t(source, rate)")
-    seeded = choose_seeds(docs, F.col("n"), rates, [7, 3, 2**40])
-    assert rows(seeded, "source", "seed") == [("absent", None), ("blank", 3), ("whole", 3)]
-    assert rows(count_copies(docs, seeded).where("n > 0"), "n_copies") == [(0,), (2,), (2,)]
-    assert rows(choose_seeds(docs.limit(0), F.col("n"), rates), "seed") == [(None,)] * 3
-
-
-def test_sources_of_fifty_uneven_documents_come_near_their_targets(spark, sample_corpus):
-    totals = source_mix(spark, sample_corpus).groupBy("source", "target").sum("taken")
-    shares = [taken / target for _, target, taken in totals.collect()]
-    assert shares and all(0.95 < share < 1.05 for share in shares)
+    sized += [(n, None, 4) for n in range(10, 20)] * 2
+    docs = with_clutter(frame(spark, "doc_id bigint, source string, n bigint", sized), "draws rate")
+    listed = "('whole', 2D), ('blank', 0.5D), ('absent', 1D), (NULL, 0.5D)"
+    rates = spark.sql(f"VALUES {listed} AS t(source, rate)")
+    counted = count_copies(docs, balance_draws(docs, F.col("n"), rates)).where("n > 0")
+    totals = rows(counted.groupBy("source").sum("n_copies"))
+    assert totals == [(None, 10), ("unlisted", 0), ("whole", 4)]
+    assert rows(balance_draws(docs.limit(0), F.col("n"), rates), "draws") == [(None,)] * 4
+
+
+def test_taken_words_equal_a_plain_version_and_come_near_the_targets(spark, sample_corpus):
+    hashed = {"own": uniform_draw(F.col("doc_id")), "start": uniform_draw(F.col("source"))}
+    sources = defaultdict(list)
+    for doc in source_mix(spark, sample_corpus).withColumns(hashed).collect():
+        sources[doc.source].append(doc)
+    for docs in sources.values():
+        docs.sort(key=lambda doc: (-doc.size, doc.doc_id))
+        rate = docs[0].target / docs[0].source_size
+        for place, doc in enumerate(docs, 1):
+            is_large = 1_000 * doc.size >= doc.source_size
+            draw = (doc.start + place * rate) % 1 if is_large else doc.own
+            assert doc.taken == doc.size * (int(rate) + (draw < rate % 1))
+        assert abs(sum(doc.taken for doc in docs) - docs[0].target) < docs[0].size
