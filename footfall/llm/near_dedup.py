@@ -2,9 +2,11 @@
 
 1. Every text is sketched, and texts with the same set of shingles are folded into one.
 2. Texts that agree in a band share a bucket. All buckets with the same smallest id, their pivot,
-   form a neighbourhood, so a text travels once for each pivot and not once for each band.
-3. A task estimates and verifies the links within a tile. Most neighbourhoods are one tile. A
-   crowded one is dealt at random into several, which is enough to join its close copies.
+   form a neighbourhood. Its members are stored once with their sets and registers, so no text
+   travels to a task or is sketched there.
+3. A task estimates and verifies the links within a tile. Most neighbourhoods are one tile. Texts
+   with too many neighbours form crowds, which are dealt at random into tiles. That is enough to
+   join their close copies.
 4. No link is lost to that cut: in a crowd, the texts whose rarest shingles allow a link between
    their classes form new, far smaller neighbourhoods, and those are compared in full.
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import with_computed
 from footfall.llm.components import smallest_reachable
 from footfall.llm.frames import attach, broadcast_if_small, column, uniform_draw
-from footfall.llm.near_links import BOTH, LEFT, RIGHT, LinkRule
+from footfall.llm.near_links import BOTH, LEFT, RIGHT, SET_COLUMNS, LinkRule
 from footfall.llm.set_sketch import Banding
 from footfall.operators.joins import lookup_join
 from footfall.sources.scratch import checkpoint, materialize
@@ -52,8 +54,8 @@ def near_duplicates(
 
     Gives one row for each input row: the integer ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id that links reach) and ``kept`` (the two are equal). Rows that share an id share a
-    class. A row without an id is linked with nothing and kept. Further columns are ignored, and an
-    empty table gives an empty result.
+    class. A row without an id is linked with nothing and kept. A text of any length counts whole,
+    further columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < percent <= 100 and shingle_words > 0 and 0 < miss_rate < 1 and block_size > 0):
         raise ValueError("percent, shingle_words, miss_rate or block_size is out of range")
@@ -68,16 +70,18 @@ def near_duplicates(
     copies = attach(filled, F.col("digest"), firsts).select("doc_id", "first")
     places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
     share = (places / block_size).cast("decimal(24, 9)")
-    members = _with_block_counts(_band_neighbourhoods(filled).withColumn("share", share))
-    member_ids = broadcast_if_small(members.select("doc_id"))
-    # The hint keeps Spark from broadcasting texts on the strength of a checkpoint's guessed size.
-    texts = checkpoint(texts.join(member_ids, "doc_id", "left_semi").distinct()).hint("merge")
-
-    roots = smallest_reachable(_links(_random_tiles(members), texts, rule).union(copies))
-    crowds = members.where("n_blocks > 1")
+    members = _with_crowding(_band_neighbourhoods(filled).withColumn("share", share))
+    texts = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    sets = with_computed(texts, F.col("text"), rule.describe, SET_COLUMNS).drop("text")
+    # Another row with a member's id may have no words. The hint keeps Spark from broadcasting the
+    # sets on the strength of a checkpoint's guessed size.
+    sets = checkpoint(sets.where(F.size("shingles") > 0).distinct()).hint("merge")
+
+    roots = smallest_reachable(_links(_first_tiles(members), sets, rule).union(copies))
+    crowds = members.where("is_crowded")
     if not crowds.isEmpty():
-        suspects = _rarity_neighbourhoods(crowds, texts, roots, rule).withColumn("share", share)
-        roots = smallest_reachable(_links(_complete_tiles(suspects), texts, rule).union(roots))
+        suspects = _rarity_neighbourhoods(crowds, sets, roots, rule).withColumn("share", share)
+        roots = smallest_reachable(_links(_complete_tiles(suspects), sets, rule).union(roots))
 
     component = F.coalesce("root", "doc_id")
     return attach(sketches, F.col("doc_id"), roots).select(
@@ -85,14 +89,36 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows that :func:`near_duplicates`, given ``options``, keeps, with all their columns."""
-    classes = near_duplicates(docs, id_col=id_col, **options)
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    uncut: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """The rows that :func:`near_duplicates`, given ``options``, keeps, with all their columns.
+
+    ``uncut`` may hold the documents as they were before an earlier step shortened them. One that is
+    longer there, and isn't empty now, is then linked through both its texts.
+    """
+    texts = docs.select(column(id_col), column(text_col)).toDF("doc_id", "text")
+    if uncut is not None:
+        before = uncut.select(column(id_col), column(text_col)).toDF("doc_id", "text")
+        texts = texts.union(before.join(_shortened_ids(before, texts), "doc_id", "left_semi"))
+    classes = near_duplicates(texts, **options)
     dropped = broadcast_if_small(materialize(classes.where("NOT kept").select("doc_id")))
     rows = docs.select(column(id_col).alias("doc_id"), F.struct("*").alias("row"))
     return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
+def _shortened_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    size = F.octet_length("text")
+    old, new = before.select("doc_id", size.alias("old")), after.select("doc_id", size.alias("new"))
+    sizes = old.unionByName(new, allowMissingColumns=True).groupBy("doc_id")
+    shortened = sizes.agg(F.max("new").between(1, F.max("old") - 1).alias("is_shortened"))
+    return broadcast_if_small(materialize(shortened.where("is_shortened").select("doc_id")))
+
+
 def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and each ``pivot`` of the distinct sets that share a band."""
     sets = sketches.groupBy("digest", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id"))
@@ -103,7 +129,7 @@ def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 
 def _rarity_neighbourhoods(
-    crowds: DataFrame, texts: DataFrame, roots: DataFrame, rule: LinkRule
+    crowds: DataFrame, sets: DataFrame, roots: DataFrame, rule: LinkRule
 ) -> DataFrame:
     """Neighbourhoods, with each text's class as ``label``, that hold all links still to be found.
 
@@ -113,14 +139,13 @@ def _rarity_neighbourhoods(
     """
     ids = crowds.select("doc_id", "n_shingles").distinct()
     n_shingles = ids.agg(F.sum("n_shingles")).first()[0]
-    crowd = materialize(attach(texts.join(ids, "doc_id", "left_semi"), F.col("doc_id"), roots))
-    sample = crowd.where(uniform_draw("doc_id", "text") * n_shingles < _SAMPLED_SHINGLES)
-    frequencies = _shingle_counts(sample, rule)
+    crowd = sets.drop("registers").join(broadcast_if_small(ids), "doc_id", "left_semi")
+    sample = crowd.where(uniform_draw("doc_id", "shingles") * n_shingles < _SAMPLED_SHINGLES)
 
-    rarest = partial(rule.rarest_shingles, frequencies=frequencies)
-    keyed = with_computed(crowd, F.col("text"), rarest, "n_shingles long, rarest array<long>")
+    rarest = partial(rule.rarest_shingles, frequencies=_shingle_counts(sample))
+    keyed = crowd.mapInArrow(rarest, "doc_id long, n_shingles long, rarest array<long>")
     label = F.coalesce("root", "doc_id").alias("label")
-    keys = materialize(keyed.drop("text")).select(
+    keys = materialize(attach(keyed, F.col("doc_id"), roots)).select(
         "doc_id", "n_shingles", label, F.posexplode("rarest").alias("place", "shingle")
     )
     buckets = keys.groupBy("shingle").agg(
@@ -134,33 +159,52 @@ def _rarity_neighbourhoods(
     return materialize(suspects.select("pivot", "doc_id", "n_shingles", "label").distinct())
 
 
-def _shingle_counts(sample: DataFrame, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sample's commonest shingles, sorted and closed by the largest hash, and their counts.
 
     Both arrays are bounded, however long the drawn texts are.
     """
-    sets = with_computed(sample, F.col("text"), rule.list_shingles, "shingles array<long>")
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    counted = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     commonest = counted.orderBy(F.desc("count"), "shingle").limit(_SAMPLED_SHINGLES).toArrow()
     shingles = np.append(commonest["shingle"].to_numpy(), -1).view(np.uint64)
     order = np.argsort(shingles, kind="stable")
     return shingles[order], np.append(commonest["count"].to_numpy(), 0)[order]
 
 
-def _with_block_counts(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("share")).cast("long").alias("n_blocks"))
-    crowded = materialize(sizes.where("n_blocks > 1"))
-    return members.join(crowded, "pivot", "left").fillna({"n_blocks": 1})
+def _with_crowding(members: DataFrame) -> DataFrame:
+    """Add ``is_crowded``: whether a text's neighbourhoods together fill more than a block.
+
+    ``home`` is the pivot of the largest of them.
+    """
+    sizes = members.groupBy("pivot").agg(F.sum("share").alias("size"))
+    loads = (
+        lookup_join(members, sizes, "pivot")
+        .groupBy("doc_id")
+        .agg(
+            (F.sum("size") > 1).alias("is_crowded"),
+            F.max(F.struct("size", "pivot"))["pivot"].alias("home"),
+        )
+    )
+    return materialize(members.join(loads, "doc_id"))
 
 
-def _random_tiles(members: DataFrame) -> DataFrame:
-    """One tile for a small neighbourhood. In a crowd each text is in two, which ties them."""
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """A tile in which a neighbourhood's uncrowded texts meet all its others, and those of crowds.
+
+    A crowded text is in two tiles of its home, which ties those together.
+    """
+    needed = members.where("NOT is_crowded").select("pivot").distinct()
+    side = F.when(F.col("is_crowded"), RIGHT).otherwise(BOTH)
+    whole = lookup_join(members, needed, "pivot", "left_semi")
+
+    crowds = members.where("is_crowded AND pivot = home")
+    sizes = crowds.groupBy("pivot").agg(F.ceil(F.sum("share")).cast("long").alias("n_blocks"))
     blocks = F.array_distinct(F.array(*[_block(F.col("n_blocks"), seed) for seed in (0, 1)]))
-    return members.withColumn("block", F.explode(blocks)).select(
-        "doc_id",
-        F.xxhash64("pivot", "block").alias("tile"),
-        F.lit(BOTH).alias("side"),
-        F.col("doc_id").alias("label"),
+    dealt = lookup_join(crowds, sizes, "pivot").withColumn("block", F.explode(blocks))
+    return (
+        whole.select("doc_id", F.xxhash64("pivot").alias("tile"), side.alias("side"))
+        .union(dealt.select("doc_id", F.xxhash64("pivot", "block"), F.lit(BOTH)))
+        .withColumn("label", F.col("doc_id"))
     )
 
 
@@ -197,8 +241,7 @@ def _block(n_blocks: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "pivot", "doc_id"), n_blocks)
 
 
-def _links(tiles: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    # Another row with a member's id may have no words.
-    rows = tiles.join(texts, "doc_id").where(F.col("text").rlike(r"\S")).drop("doc_id")
+def _links(tiles: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
+    rows = tiles.join(sets, "doc_id").drop("doc_id")
     in_tiles = rows.repartition("tile").sortWithinPartitions("tile", "side")
     return in_tiles.mapInArrow(rule.link_tiles, "label long, joined long")

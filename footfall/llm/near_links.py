@@ -9,15 +9,20 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from footfall.llm.batches import offsets_of, ranges, text_chunks, whole_groups
+from footfall.llm.batches import offsets_of, owners_of, ranges, whole_groups
 from footfall.llm.set_sketch import Banding, estimate_similarity, shingle_sets, sketch_sets
 
+SET_COLUMNS = "shingles array<long>, registers binary"
+
 # The side of a tile that a text is on. Texts of the left and the right side meet only each other.
 LEFT, BOTH, RIGHT = range(3)
 
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 _DOUBT = 6
 
+# A shingle that one in this many of a tile's texts has is cheaper to compare as a bit.
+_COMMON_ONE_IN = 32
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -33,14 +38,16 @@ class LinkRule:
         keys = self.banding.keys(sketch_sets(sets, self.banding.n_registers))
         return [len(one) for one in sets], [xxhash.xxh3_128_digest(one) for one in sets], list(keys)
 
-    def list_shingles(self, texts: pa.Array) -> list[list[np.ndarray]]:
-        """One column, with each text's set as signed hashes."""
-        return [[one.view(np.int64) for one in shingle_sets(texts, self.shingle_words)]]
+    def describe(self, texts: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
+        """The columns of ``SET_COLUMNS``: each text's set as signed hashes, and its sketch."""
+        sets = shingle_sets(texts, self.shingle_words)
+        registers = sketch_sets(sets, self.banding.n_registers)
+        return [one.view(np.int64) for one in sets], [row.tobytes() for row in registers]
 
     def rarest_shingles(
-        self, texts: pa.Array, frequencies: tuple[np.ndarray, np.ndarray]
-    ) -> tuple[list[int], list[np.ndarray]]:
-        """The size of each text's set, and enough of its rarest shingles that a link has one."""
+        self, batches: Iterator[pa.RecordBatch], frequencies: tuple[np.ndarray, np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """The size of each set, and enough of its rarest shingles that a link has one."""
         counted, counts = frequencies
 
         def rarest(own: np.ndarray) -> np.ndarray:
@@ -48,8 +55,10 @@ class LinkRule:
             order = np.argsort(counts[places] * (counted[places] == own), kind="stable")
             return own[order[: len(own) * (100 - self.percent) // 100 + 1]].view(np.int64)
 
-        sets = shingle_sets(texts, self.shingle_words)
-        return [len(one) for one in sets], [rarest(one) for one in sets]
+        for batch in filter(len, batches):
+            sets = _sets(batch["shingles"])
+            found = {"n_shingles": list(map(len, sets)), "rarest": list(map(rarest, sets))}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows sorted by ``tile`` and ``side``, edges between the ``label``s of linked texts.
@@ -57,8 +66,8 @@ class LinkRule:
         A tile gives at most one edge per row, which is enough to connect all that its links do.
         """
         for rows in whole_groups(batches, "tile", step=64):
-            sets = self._sets(rows["text"])
-            registers = sketch_sets(sets, self.banding.n_registers)
+            sets, sketches = _sets(rows["shingles"].combine_chunks()), rows["registers"].to_pylist()
+            registers = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sets), -1)
             tiles, sides, labels = (rows[name].to_numpy() for name in ("tile", "side", "label"))
             borders = [*np.unique(tiles, return_index=True)[1], len(tiles)]
             joined = np.concatenate(
@@ -77,6 +86,8 @@ class LinkRule:
         A pair must share a band, then pass the estimate, then be verified on its whole sets. Pairs
         that are connected already are passed over.
         """
+        if labels.min() == labels.max():
+            return labels
         labels, keys, overlaps = labels.copy(), self.banding.keys(registers), _Overlaps(sets)
         sizes = overlaps.sizes
         past_left, past_both = np.searchsorted(sides, [BOTH, RIGHT])
@@ -97,10 +108,6 @@ class LinkRule:
                 labels[np.isin(labels, merging)] = merging.min()
         return labels
 
-    def _sets(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
-        chunks = (chunk for part in texts.chunks for chunk in text_chunks(part))
-        return [one for chunk in chunks for one in shingle_sets(chunk, self.shingle_words)]
-
     def _least_estimate(self) -> float:
         similarity = min(self.percent / 100, 0.95)
         error = math.sqrt(similarity * (1 - similarity) / self.banding.n_registers)
@@ -108,17 +115,40 @@ class LinkRule:
 
 
 class _Overlaps:
-    """Exact sizes of the intersections of non-empty sets."""
+    """Exact sizes of the intersections of sets.
+
+    What many of them hold, such as a template, is compared 64 elements at a time as bits. The rest
+    is kept in lists, and what only one holds is left out.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(one) for one in sets])
-        self._offsets = offsets_of(self.sizes)
-        encoded = pa.array(np.concatenate(sets)).dictionary_encode()
-        self._codes = encoded.indices.to_numpy()
-        self._held_by = np.full(len(encoded.dictionary), -1, np.int32)
+        owners = owners_of(offsets_of(self.sizes))
+        codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+        n_holders = np.bincount(codes)
+        is_common = n_holders > max(len(sets) // _COMMON_ONE_IN, 1)
+
+        bits = np.zeros((len(sets), -(-is_common.sum() // 64) * 64), bool)
+        as_bit = is_common[codes]
+        bits[owners[as_bit], (np.cumsum(is_common) - 1)[codes[as_bit]]] = True
+        self._words = np.packbits(bits, axis=1).view(np.uint64)
+
+        listed = ~as_bit & (n_holders[codes] > 1)
+        self._codes = codes[listed]
+        self._offsets = offsets_of(np.bincount(owners[listed], minlength=len(sets)))
+        self._held_by = np.full(len(n_holders), -1, np.int32)
 
     def between(self, row: int, others: np.ndarray) -> np.ndarray:
-        self._held_by[self._codes[self._offsets[row] : self._offsets[row + 1]]] = row
-        theirs = self._codes.take(ranges(self._offsets[others], self.sizes[others]))
-        starts = offsets_of(self.sizes[others])[:-1]
-        return np.add.reduceat(self._held_by.take(theirs) == row, starts, dtype=np.int64)
+        shared = np.bitwise_count(self._words[others] & self._words[row]).sum(axis=1, dtype=np.int64)
+        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
+        if not len(own):
+            return shared
+        self._held_by[own] = row
+        lengths = self._offsets[others + 1] - self._offsets[others]
+        is_held = self._held_by[self._codes[ranges(self._offsets[others], lengths)]] == row
+        return shared + np.diff(offsets_of(is_held)[offsets_of(lengths)])
+
+
+def _sets(shingles: pa.ListArray) -> list[np.ndarray]:
+    ends = np.cumsum(shingles.value_lengths().to_numpy())
+    return np.split(shingles.flatten().to_numpy().view(np.uint64), ends[:-1])

@@ -73,8 +73,7 @@ def estimate_similarity(
     It maximises the joint likelihood of the registers that are larger, smaller and equal, given the
     sizes of both sets, which has a closed form for a base this close to 1.
     """
-    above = np.count_nonzero(registers > others, axis=-1)
-    below = np.count_nonzero(registers < others, axis=-1)
+    above, below = _count_true(registers > others), _count_true(registers < others)
     n_registers = registers.shape[-1]
     ratio = size / other_sizes
     own, other = (n_registers - above) * ratio, (n_registers - below) / ratio
@@ -111,6 +110,10 @@ class Banding:
         return terms.reshape(-1, self.n_bands, self.band_size).sum(axis=-1).view(np.int64)
 
 
+def _count_true(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags, axis=-1)).sum(axis=-1, dtype=np.int64)
+
+
 def _levels(least_hashes: np.ndarray) -> np.ndarray:
     exponential = -np.log1p(least_hashes / -(2.0**32)) / _RATE
     return np.floor(1 - np.log(exponential) / math.log(_BASE)).clip(0, _TOP_LEVEL).astype(np.uint16)

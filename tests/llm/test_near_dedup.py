@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import frames, near_dedup, queries
+from footfall.llm.batches import with_computed
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicates
-from footfall.llm.near_links import LinkRule
+from footfall.llm.near_links import SET_COLUMNS, LinkRule
 from footfall.llm.set_sketch import (
     Banding,
     estimate_similarity,
@@ -89,13 +90,25 @@ def test_texts_that_only_share_a_template_are_not_all_compared(spark):
     assert links.call_count == 2 and last_tiles.count() < 10
 
 
+def test_pages_of_a_template_with_few_choices_equal_brute_force(spark):
+    rng, template = Random(4), prose(0, 400).split()
+    texts = {
+        n: " ".join(f"{w}{rng.randrange(4)}" if i % 20 == 10 else w for i, w in enumerate(template))
+        for n in range(400)
+    }
+    expected = brute_force(texts, 80)
+    assert rows(near_duplicates(documents(spark, list(texts.items())), block_size=64)) == expected
+    assert 10 < sum(not kept for *_, kept in expected) < 390
+
+
 @pytest.mark.parametrize("n_texts", [0, 3])
 def test_tasks_hold_only_the_commonest_shingles_of_long_texts(spark, n_texts):
     template = prose(0, 54)
     sample = documents(spark, [f"{template} {prose(n + 1, 20_000)}" for n in range(n_texts)])
     rule = LinkRule(80, 5, Banding.tuned(0.8, 1e-6))
+    sets = with_computed(sample, sample.text, rule.describe, SET_COLUMNS)
     with patch.object(near_dedup, "_SAMPLED_SHINGLES", 50):
-        shingles, counts = near_dedup._shingle_counts(sample, rule)
+        shingles, counts = near_dedup._shingle_counts(sets)
     shared = shingle_sets(pa.array([template]), 5)[0].tolist() if n_texts else []
     assert shingles.tolist() == [*shared, 2**64 - 1]
     assert counts.tolist() == [n_texts] * len(shared) + [0]

@@ -1,8 +1,12 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from footfall.sources import load_table
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, shared_folder
 from tests.llm.support import prose, read_rows, with_clutter, write_corpus
 from tests.support import rows
 
@@ -61,5 +65,29 @@ def test_the_whole_run_from_the_command_line(spark, data_dir, tmp_path, monkeypa
     assert {row.copy for row in mixed} == {1, 2}
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus):
+def test_an_empty_corpus_gives_an_empty_mix_and_only_that_stays_stored(spark, empty_corpus):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("stage-*"))
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+    assert len(set(shared.glob("stage-*")) ^ before) == 1
+
+
+def test_a_near_copy_goes_although_it_has_lost_the_lines_it_shares(spark, sample_corpus, tmp_path):
+    lines = [prose(n, 30) for n in range(6)]
+    texts = [lines, [*lines[:5], f"{lines[5]} edited"], [lines[0], prose(9, 60)]]
+    records = [{"doc_id": n, "text": "\n".join(text)} for n, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, sample_corpus, documents=records)
+    cut = corpus_pipeline.deduplicate_lines(spark, load_table(spark, folder, "documents"), folder)
+    kept = corpus_pipeline.deduplicate_near_copies(spark, materialize(cut), folder)
+    assert rows(kept, "doc_id", "text") == [(0, records[0]["text"]), (2, prose(9, 60))]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_keeps_odd_rows(spark, sample_corpus, tmp_path, name, stage):
+    texts = {1: None, 2: "", 3: " \n", None: prose(1, 30), 4: prose(2, 30)}
+    records = [{"doc_id": n, "text": text} for n, text in texts.items()] * 2
+    folder = write_corpus(tmp_path, sample_corpus, documents=records)
+    docs = load_table(spark, folder, "documents")
+    result = stage(spark, docs, folder)
+    once = result.where("copy = 1").drop("copy") if name == "source_mixing" else result
+    assert rows(once) == rows(docs)
