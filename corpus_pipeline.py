@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
-given; the last adds ``copy``. Further columns and texts of any length pass through, and so does
-an empty table.
+given; the last adds ``copy``, in place of any column of that name. All other columns and texts of
+any length pass through, and so does an empty table.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.language_id import fit_language_model, keep_languages
 from footfall.llm.line_dedup import remove_repeated_blocks
@@ -19,15 +20,17 @@ from footfall.llm.near_dedup import drop_near_duplicates
 from footfall.llm.queries import document_sizes, standard_rates
 from footfall.session import build_session
 from footfall.sources import load_table, save_table
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import ScratchTable
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages that the corpus's ``lang`` teaches.
 
-    Null and empty texts go, with all others that have no letter. A null ``lang`` is no reason to
-    go, unless no row has one and so no language is known.
+    Null and empty texts go, with all that have no letter or are in a script that no ``lang`` has.
+    A null ``lang`` is no reason to go, unless no row has one and so no language is known. Each row
+    is judged by its text, so repeated rows agree, and a tie between two languages stays.
     """
+    limit_arrow_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
@@ -35,7 +38,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut the blocks of lines that an earlier document has, and drop the documents that lose all.
 
     ``n_chars`` follows a text that is cut. Every other row, null texts included, stays as it is.
+    Rows that share an id cut nothing from each other, and repeated rows are cut alike.
     """
+    limit_arrow_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cut = F.col("n_removed_lines") > 0
     changed = {
@@ -52,9 +57,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of texts that share 80% of their five-word shingles.
 
-    Rows without an id or without words stay, and rows that share an id stay or go together.
+    Cutting repeated lines takes from a near copy just what gives it away. So a document that has
+    been cut is also classed by the text that it has in ``documents``. Rows without an id or without
+    words stay, and rows that share an id stay or go together.
     """
-    return drop_near_duplicates(docs)
+    limit_arrow_batches(spark)
+    return drop_near_duplicates(docs, uncut=load_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,13 +70,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Each row is judged by its own text, and null and empty ones stay.
     """
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the sources to the standard mix, numbering each row's repeats in ``copy``.
 
-    Null is a source of its own, and a source without any word is left out.
+    Null is a source of its own, and a source without any word is left out. A null or empty text is
+    drawn like any other, and rows that share an id are taken equally often.
     """
     return mix_sources(docs, standard_rates(document_sizes(docs)))
 
@@ -83,10 +93,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of ``documents``. Each stage's result is stored in the shared folder."""
-    docs = load_table(spark, sf_dir, "documents")
+    """The training mix of ``documents``.
+
+    Each stage's result is stored in the shared folder, until that of the next is complete.
+    """
+    docs, stored = load_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
+        docs = stored.rows
+        if spent:
+            spent.free()
     return docs
 
 
