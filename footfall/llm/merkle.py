@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from footfall.llm.frames import attach, column, columns_except
 from footfall.operators.ordering import SlicedOrder
+from footfall.session import session_settings
 from footfall.sources.scratch import materialize
+from footfall.tuning import ROWS_PER_SLICE
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # For each level from the leaf up, the joined digests to the left and right of the path.
 PROOF_TYPE = "array<struct<before: string, after: string>>"
 _FROM_ABOVE = ("subroot", "root", "proof")
+_LEAST_SLICE = 256
 
 
 class _Tier(NamedTuple):
@@ -125,12 +128,12 @@ def audit_copy(
 
 def _roll_up(entries: DataFrame, fan_out: int, block_levels: int) -> list[_Tier]:
     """The tiers over ``tree``, ``id``, ``digest``, ``row``, up to one with a block per tree."""
-    largest = entries.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    largest, n_entries = entries.groupBy("tree").count().agg(F.max("count"), F.sum("count")).first()
     height = 1
-    while fan_out**height < largest:
+    while fan_out**height < (largest or 0):
         height += 1
 
-    ranked = SlicedOrder(entries, ["tree"], ["id", "digest"]).running_sums(entries, n=F.lit(1))
+    ranked = _rank_order(entries, n_entries or 0).running_sums(entries, n=F.lit(1))
     nodes = ranked.selectExpr("tree", "n - 1 AS rank", "struct(digest, row) AS node")
     tiers = []
     for level in range(0, height, block_levels):
@@ -140,6 +143,15 @@ def _roll_up(entries: DataFrame, fan_out: int, block_levels: int) -> list[_Tier]
     return tiers
 
 
+def _rank_order(entries: DataFrame, n_entries: int) -> SlicedOrder:
+    """Groups are few, so even a table of moderate size is cut into a slice for every task."""
+    spark = entries.sparkSession
+    even_share = n_entries // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = min(max(even_share, _LEAST_SLICE), ROWS_PER_SLICE.of(entries))
+    with session_settings(spark, {ROWS_PER_SLICE.name: size}):
+        return SlicedOrder(entries, ["tree"], ["id", "digest"])
+
+
 def _nest(nodes: DataFrame, fan_out: int, n_levels: int) -> DataFrame:
     """Group away the ``n_levels`` lowest digits of ``rank``, with one shuffle for all of them."""
     digits = {
