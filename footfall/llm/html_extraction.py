@@ -192,7 +192,8 @@ def _plain_features(page: Page) -> list[str]:
 
     def feature(token: Token) -> str:
         if token.text and token.kind != "link word":
-            return f"{'long' if lengths[token.block] >= _LONG_BLOCK_WORDS else 'short'} {token.kind}"
+            length = "long" if lengths[token.block] >= _LONG_BLOCK_WORDS else "short"
+            return f"{length} {token.kind}"
         return "<div>" if token.kind in _SECTION_TAGS else token.kind
 
     return [feature(token) for token in page.tokens]

@@ -66,7 +66,7 @@ def scope_within(parent: Scope, name: str, attributes: Mapping[str, str]) -> Sco
 
 
 def name_features(scopes: list[Scope]) -> None:
-    """Give a ``feature`` to each marked one of a whole page's scopes, of which outer ones are first.
+    """Give a ``feature`` to each marked scope of a page. Outer scopes must come first.
 
     A mark says less on an element that encloses most of the page, or a headline with its story, and
     on a section of running text that may just be named after its topic.

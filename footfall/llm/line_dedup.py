@@ -32,7 +32,7 @@ def remove_repeated_blocks(
     A block of ``min_block_words`` words goes if some part of it that long is rare: in at most
     ``max_occurrences`` different texts. So a stock phrase stays unless it stands in such a block.
     Repeated lines that run to ``min_passage_words`` go however many texts have them. Lines are
-    compared without regard to the amount of white space, and blank ones go only from inside a block.
+    compared without regard to the amount of white space, and blank ones go only within a block.
 
     Every row stays, with its text cut and with ``n_removed_lines`` added or replaced; a copy of an
     earlier document is left empty. The first document to have a line never loses it. Null and empty
@@ -58,7 +58,7 @@ def remove_repeated_blocks(
 
     is_copy, has_id = F.col("id") > F.col("first_id"), F.col("id").isNotNull()
     blocks = F.when(is_copy, F.array("whole")).when(has_id, F.col("blocks"))
-    removed = F.flatten(F.transform(blocks, lambda block: F.sequence(block["first"], block["last"])))
+    removed = F.flatten(F.transform(blocks, lambda own: F.sequence(own["first"], own["last"])))
     lines = F.when(F.size(blocks) > 0, F.split("text", "\n"))
     kept = F.array_except(F.transform("lines", lambda _, number: number), "removed")
     rest = F.coalesce(F.array_join(F.transform(kept, lambda n: F.get("lines", n)), "\n"), "text")

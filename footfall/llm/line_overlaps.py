@@ -94,9 +94,10 @@ class OverlapRule:
     def _anchors(self, lines: list[tuple]) -> Iterator[tuple[int, int, int, bool]]:
         """One for the shortest run of ``min_words`` that starts, or ends, with each line."""
         hashes = [b"%d" % line_hash for line_hash, _, _ in lines]
-        borders, seen = [0, *accumulate(n_words for _, _, n_words in lines)], set()
-        runs = {(at, bisect_left(borders, n + self.min_words)) for at, n in enumerate(borders)}
-        runs |= {(bisect_right(borders, n - self.min_words) - 1, at) for at, n in enumerate(borders)}
+        borders, size = [0, *accumulate(n_words for _, _, n_words in lines)], self.min_words
+        runs = {(at, bisect_left(borders, n + size)) for at, n in enumerate(borders)}
+        runs |= {(bisect_right(borders, n - size) - 1, at) for at, n in enumerate(borders)}
+        seen = set()
         for start, end in sorted(runs):
             if start >= 0 and end <= len(lines):
                 anchor = _hash(b" ".join(hashes[start:end]))
@@ -134,10 +135,11 @@ class OverlapRule:
             match = _Overlap(tuple(earlier), *places, [(at, place)], is_telling)
             last = growing.setdefault(match.earlier, match)
             gaps = place - last.end, at - last.earlier_end
-            if max(gaps) <= _MAX_GAP and (min(gaps) >= 0 or gaps[0] == gaps[1]):
+            goes_on = gaps[0] == gaps[1] <= 0
+            if goes_on or all(0 <= gap <= _MAX_GAP for gap in gaps):
                 last.end = max(last.end, match.end)
                 last.earlier_end = max(last.earlier_end, match.earlier_end)
-                last.seeds += match.seeds if min(gaps) >= 0 < max(gaps) else []
+                last.seeds += [] if goes_on else match.seeds
                 last.is_telling |= is_telling
             else:
                 yield last

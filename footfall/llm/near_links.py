@@ -139,7 +139,8 @@ class _Overlaps:
         self._held_by = np.full(len(n_holders), -1, np.int32)
 
     def between(self, row: int, others: np.ndarray) -> np.ndarray:
-        shared = np.bitwise_count(self._words[others] & self._words[row]).sum(axis=1, dtype=np.int64)
+        both = self._words[others] & self._words[row]
+        shared = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
         own = self._codes[self._offsets[row] : self._offsets[row + 1]]
         if not len(own):
             return shared

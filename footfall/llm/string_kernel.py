@@ -61,7 +61,7 @@ class Spectra:
         return rows[:, :-1]
 
     def times(self, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The unit rows times ``weights``, which has a row for each of the sorted ``vocabulary``."""
+        """The unit rows times ``weights``, whose rows follow the sorted ``vocabulary``."""
         own = pc.unique(self.grams).to_numpy()
         places = np.searchsorted(vocabulary, own).clip(max=len(vocabulary) - 1)
         places = places[vocabulary[places] == own]

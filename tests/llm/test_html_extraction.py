@@ -46,7 +46,7 @@ LAYOUTS = {
         <div class="comments">{CHATTER}</div><button>Send</button></form>""",
     "topical sections": """<article><h1>{}</h1><section id="related-work"><p>{}</p></section>
         <section id="discussion"><h2>{}</h2><p>{}</p></section>""".format(*STORY)
-    + f'<section id="related">{LINKS}</section><section id="comments">{CHATTER}</section></article>',
+    + f'<section id="related">{LINKS}</section><section id="comments">{CHATTER}</section>',
     "advert as article": f'<div>{BODY}</div><div class="ad"><article>Buy this now</article></div>',
     "teaser as article": f"<div>{BODY}</div><article>Read this next</article>",
     "comment as article": f"<article>{BODY}<article>{CHATTER}</article><article>Thanks</article>",

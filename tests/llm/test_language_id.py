@@ -93,7 +93,7 @@ def test_with_every_text_a_landmark_the_fit_is_dense_ridge_regression(spark, max
 
 
 def test_three_hundred_languages_are_told_apart(spark):
-    scripts = {f"l{n}": "".join(map(chr, range(0x4E00 + 5 * n, 0x4E05 + 5 * n))) for n in range(300)}
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 5 * n + i) for i in range(5)) for n in range(300)}
     examples = [(lang, prose(n, 9, letters)) for lang, letters in scripts.items() for n in (0, 1)]
     model = fit_language_model(frame(spark, LABELLED, examples), n_landmarks=600)
     guesses, _ = model.predict(pa.array([prose(2, 9, letters) for letters in scripts.values()]))

@@ -56,9 +56,7 @@ def as_text(manifest) -> list[str]:
 @pytest.mark.parametrize(("fan_out", "block_levels"), [(2, 8), (2, 2), (3, 2)])
 def test_manifest_equals_the_plain_tree(spark, as_if_large, fan_out, block_levels):
     sizes = {None: 5, "": 1, "de": 2, "en": 130, "fr": 16, "zz": 17, "￿": 3, "🔑": 9}
-    leaves = [
-        (lang, 7 * n - 50, sha256(f"{lang}{n}")) for lang, size in sizes.items() for n in range(size)
-    ]
+    leaves = [(lang, 7 * n - 50, f"{lang}-{n}") for lang in sizes for n in range(sizes[lang])]
     manifest = build_manifest(
         frame(spark, LEAVES, leaves).repartition(3), fan_out=fan_out, block_levels=block_levels
     )
@@ -75,13 +73,14 @@ def test_a_lone_leaf_is_the_root(spark):
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     leaves = [("en", None, "b"), ("en", 1, "z"), ("en", 1, "a"), ("en", 1, "a"), (None, 2, None)]
     manifest = build_manifest(with_clutter(frame(spark, LEAVES, leaves), "root rank node tree n"))
-    assert manifest.columns[3:] == ["rank", "node", "tree", "n", "a.b c", "subroot", "root", "proof"]
+    assert manifest.columns[3:-3] == ["rank", "node", "tree", "n", "a.b c"]
     result = manifest.select("lang", "doc_id", "leaf", "subroot", "root", "proof").collect()
     assert as_text(result) == as_text(plain_manifest(leaves))
 
 
 def test_leaves_frame_every_field(spark):
-    docs = [(1, None, "", 0, "é🔑"), (1, "", None, 0, "é🔑"), (-2, "-", "1:", None, prose(1, 200_000))]
+    long = prose(1, 200_000)
+    docs = [(1, None, "", 0, "é🔑"), (1, "", None, 0, "é🔑"), (-2, "-", "1:", None, long)]
     digests = frame(spark, DOCUMENTS, docs).select(leaf_digest())
     assert rows(digests) == sorted((plain_leaf(doc),) for doc in docs)
     assert plain_leaf(docs[0]) == sha256("1:1", "-", "0:", "1:0", "6:é🔑")

@@ -87,3 +87,28 @@ def test_no_label_or_only_one_still_gives_a_model(spark, marks, expected):
     docs = documents(spark, ["some text", "other text"])
     model = fit_quality_model(docs, frame(spark, "doc_id bigint, quality int", marks))
     assert rows(score_quality(docs, model), "predicted") == [(expected,)] * 2
+
+
+def test_boosting_equals_trees_grown_by_trying_every_split():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 8, (400, 3)).astype(float)
+    labels = (values[:, 0] * values[:, 1] - values[:, 2] + rng.normal(0, 6, 400) > 8).astype(float)
+    log_odds = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+
+    def step(held: np.ndarray) -> float:
+        return (labels - chances)[held].sum() / ((chances * (1 - chances))[held].sum() + 1)
+
+    def worth(parts: list[np.ndarray]) -> float:
+        return sum(step(held) * (labels - chances)[held].sum() for held in parts)
+
+    def best_split(held: np.ndarray) -> list[np.ndarray]:
+        splits = [[held & (own <= n), held & (own > n)] for own in values.T for n in range(7)]
+        return max([[held], *(parts for parts in splits if min(map(sum, parts)) >= 2)], key=worth)
+
+    for _ in range(5):
+        chances, leaves = 1 / (1 + np.exp(-log_odds)), [np.full(400, True)]
+        for _ in range(3):
+            leaves = [part for held in leaves for part in best_split(held)]
+        log_odds = log_odds + sum(0.15 * step(held) * held for held in leaves)
+    forest = Boosting(n_trees=5, depth=3).fit(values, labels)
+    assert forest.probabilities(values) == pytest.approx(1 / (1 + np.exp(-log_odds)))

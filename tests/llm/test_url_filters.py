@@ -37,6 +37,27 @@ def test_the_longest_rule_wins_as_in_a_plain_search(spark):
     assert rows(judged, "host", "path", "verdict", "rule") == [search(*place) for place in places]
 
 
+def test_blocks_spread_as_in_a_plain_walk_of_the_aliases(spark):
+    rng, verdicts = Random(6), {"bad": "block", "good": "allow"}
+    hosts = rng.choices(["bad", "good", "other"], [1, 2, 12], k=300)
+    places = [f"{host}/{n}" for n, host in enumerate(hosts)]
+    edges = [rng.sample(places, 2) for _ in range(170)]
+    reach = {place: {place} for place in places}
+    for a, b in edges:
+        joined = reach[a] | reach[b]
+        reach |= dict.fromkeys(joined, joined)
+
+    expected = []
+    for host, place in zip(hosts, places, strict=True):
+        blocked = [other for other in reach[place] if other.startswith("bad") and host == "other"]
+        verdict = verdicts.get(host, "block" if blocked else "allow")
+        expected.append((f"http://{place}", verdict, min(blocked, default=None)))
+    rules = [(verdict, host, "/") for host, verdict in verdicts.items()]
+    aliases = [(f"http://{a}", f"https://{b}") for a, b in edges]
+    judged = filtered(spark, [url for url, _, _ in expected], rules, aliases)
+    assert rows(judged, "url", "verdict", "blocked_alias") == sorted(expected)
+
+
 def test_blocks_spread_to_aliases_but_not_over_an_allow(spark):
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/")]
     chain = [f"http://hop.test/{n}" for n in range(20)] + ["http://bad.test/end"]
