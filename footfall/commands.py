@@ -163,7 +163,7 @@ def update_audiences(spark: SparkSession, tables: str, output: str) -> None:
 def erase(
     spark: SparkSession, tables: str, output: str, login_lifetime: timedelta = LOGIN_LIFETIME
 ) -> None:
-    """Keep copies of the linked tables without the rows of deleted accounts, and a record of those."""
+    """Keep copies of the linked tables without the rows of deleted accounts, and record those."""
     erase_accounts(load_linked_tables(spark, tables), output, login_lifetime)
 
 

@@ -45,11 +45,11 @@ def score_account_pairs(accounts: DataFrame, span: int = 4, max_sharing: int = 1
     ``span`` before it in every sort order.
     """
     profiles = _profiles(accounts, max_sharing)
-    sides = [profiles.select("account_id", F.struct("*")) for _ in range(2)]
+    by_id = profiles.select("account_id", F.struct("*"))
     paired = (
         _candidates(profiles, span)
-        .join(sides[0].toDF("account_id", "a"), "account_id")
-        .join(sides[1].toDF("other_id", "b"), "other_id")
+        .join(by_id.toDF("account_id", "a"), "account_id")
+        .join(by_id.toDF("other_id", "b"), "other_id")
     )
     compared = materialize(_compared(paired))
     first_guess = {name: list(levels.values()) for name, levels in COMPARISONS.items()}

@@ -122,7 +122,7 @@ def recommend_pages(
         "n_popular_hits": model.recommend(None, n_pages).join(later, ["client_id", "path"]),
     }
     counts = {name: rows.count() for name, rows in counted.items()}
-    report = spark.range(1).select([F.lit(n).cast("long").alias(name) for name, n in counts.items()])
+    report = spark.range(1).select([F.lit(n).cast("long") for n in counts.values()]).toDF(*counts)
     VersionedTable(spark, f"{output_folder}/{HIT_REPORT}").replace(report)
     log.info("%(n_hits)d hits; the most popular pages have %(n_popular_hits)d", counts)
     return stored.read()

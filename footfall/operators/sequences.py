@@ -61,7 +61,7 @@ def gather_sequences(
 
 
 def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: int) -> DataFrame:
-    """Each ``pattern`` of up to ``max_length`` items, with a ``support`` of ``min_support`` or more.
+    """Each ``pattern`` of up to ``max_length`` items whose ``support`` reaches ``min_support``.
 
     ``sequences`` has ``items`` and a ``weight``, which counts once for each pattern that occurs in
     them in order, adjacent or not. This is PrefixSpan (Pei and others, 2001), one length at a time:

@@ -64,7 +64,7 @@ def login_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_recommendations(spark: SparkSession, root: str, as_of: datetime = CUTOFF) -> DataFrame:
-    """Ten unseen pages for every client seen before the cut-off, and whether it viewed them next."""
+    """Ten pages that each client hadn't seen by the cut-off, and whether it viewed them next."""
     requests = load_table(spark, root, "requests")
     return recommend_pages(requests, as_of, scratch_folder(spark, "recommendations"))
 

@@ -26,8 +26,8 @@ ACCOUNT_ERASURE_SQL = f"""
 WITH erased AS (SELECT account_id FROM {sql.LAST_EDITS} WHERE op = 'delete'),
 attempts AS (FROM logins SEMI JOIN erased USING (account_id)),
 posts AS (
-    FROM form_posts
-    JOIN (SELECT post_id, min(account_id) AS account_id FROM attempts GROUP BY ALL) USING (post_id)),
+    FROM (SELECT post_id, min(account_id) AS account_id FROM attempts GROUP BY ALL)
+    JOIN form_posts USING (post_id)),
 leads AS (
     SELECT request_id, min(account_id) AS account_id
     FROM (SELECT request_id, account_id FROM posts
@@ -57,7 +57,7 @@ def request_log_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Copies, missing, distinct and dominant values and dangling references of the linked tables."""
+    """The linked tables' copies, dangling references, and missing and dominant values."""
     return audit_tables(load_linked_tables(spark, root), scratch_folder(spark, "audit"))
 
 

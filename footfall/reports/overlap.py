@@ -26,7 +26,7 @@ _LOG2_SIZE = 14
 def store_audiences(requests: DataFrame, routes: DataFrame, output_folder: str) -> DataFrame:
     """Merge ``requests`` into ``audience_sketches``, one ``sketch`` a ``handler``, and return it.
 
-    Only sketches are shuffled. A client that one has seen doesn't change it, so batches may overlap.
+    Only sketches are shuffled. A client changes a sketch only once, so batches may overlap.
     """
     sketches = (
         with_handler(requests.dropna(subset="client_id"), routes)

@@ -28,7 +28,7 @@ def second_account(first: dict, rng: Random) -> dict:
         (given, family[:slip] + family[slip + 1 :]),
         (given[1] + given[0] + given[2:], family),
     ]
-    users = [f"{user}_2", f"{user[:2]}{user[3:]}", f"{given}{family}".lower(), f"guest{rng.random()}"]
+    users = [f"{user}_2", f"{user[:2]}{user[3:]}", f"{given}{family}".lower(), f"u{rng.random()}"]
     emails = [f"{mailbox}+shop@{domain}", f"{mailbox}@work.test", f"{mailbox[1:]}@{domain}"]
     changed = dict(zip(["first_name", "last_name"], rng.choice(names), strict=True))
     changed |= {"username": rng.choice(users), "email": rng.choice(emails)}

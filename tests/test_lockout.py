@@ -58,7 +58,8 @@ def test_locks_are_the_same_at_every_cut_even_between_ties(seed, cuts):
     rng = Random(seed)
     gaps = [0, 1, MINUTE, 5 * MINUTE, 480 * MINUTE, DAY, DAY + 1]
     times = accumulate(rng.choices(gaps, [9, 3, 4, 4, 4, 1, rng.random()], k=120))
-    attempts = [(ts, n, int(rng.random() < 0.04)) for ts, n in zip(times, rng.sample(range(999), 120))]
+    ids = rng.sample(range(999), 120)
+    attempts = [(ts, n, int(rng.random() < 0.04)) for ts, n in zip(times, ids, strict=True)]
     batches = [rng.sample(attempts[a:b], b - a) for a, b in pairwise([0, *sorted(cuts), 120])]
     assert tracked_locks(batches) == plain_locks(attempts)
 
@@ -75,7 +76,8 @@ def test_the_stream_survives_stops_and_forgets_idle_accounts(spark, tmp_path):
     def attempts(account: int, ts: datetime | None, n: int = 1, succeeded: bool = False) -> list:
         ids[account] += n
         own = range(100 * account + ids[account] - n + 1, 100 * account + ids[account] + 1)
-        return [{"login_id": i, "account_id": account, "ts": ts, "succeeded": succeeded} for i in own]
+        shared = {"account_id": account, "ts": ts, "succeeded": succeeded}
+        return [{"login_id": login_id, **shared} for login_id in own]
 
     stream = Stream(spark, tmp_path, commands.stream_lockouts)
     long_ago = datetime(1960, 1, 1)

@@ -42,7 +42,7 @@ def test_votes_equal_a_plain_count_also_for_clients_that_saw_nearly_all(spark, a
     rng, paths = Random(1), [f"/{n}" for n in range(1_100)]
     trails = {n: rng.sample(paths[20 * (n % 3) :][:30], rng.randint(1, 9)) for n in range(60)}
     trails |= {98: rng.sample(paths, 1_097), 99: rng.sample(paths, 1_100)}
-    views = [(c, at(seconds=n), path) for c, own in trails.items() for n, path in enumerate(own * 2)]
+    views = [(c, at(seconds=n), path) for c in trails for n, path in enumerate(trails[c] * 2)]
     model = PageRecommender(frame(spark, "client_id bigint, ts timestamp_ntz, path string", views))
     chosen = rows(model.recommend(model.neighbours(span=2, n_kept=4), n_pages=5))
     assert chosen == list(plain_recommendations(trails, span=2, n_kept=4, n_pages=5))
@@ -59,7 +59,8 @@ def test_only_served_pages_before_the_cut_off_are_learned(spark, make, tmp_path)
         *[(2, "/c", NOON, "GET", 200), (2, "/b", at(days=7), "GET", 200)],
         *[(client, path, NOON, "GET", 200) for client in (3, 4) for path in ("/c", "/new")],
     )
-    assert rows(recommend_pages(requests, NOON, tmp_path)) == [(2, 1, "/b", False), (2, 2, "/c", True)]
+    chosen = recommend_pages(requests, NOON, tmp_path)
+    assert rows(chosen) == [(2, 1, "/b", False), (2, 2, "/c", True)]
     assert rows(load_table(spark, tmp_path, "recommendation_hits")) == [(1, 1, 1)]
 
 

@@ -30,7 +30,8 @@ def plain_network(text: str | None) -> str | None:
 def test_networks_agree_with_the_standard_library(spark):
     rng = Random(1)
     groups, octets = ["0", "0000", "0A0", "1", "fFfF", "", "12345"], "0 7 07 99 199 255 256".split()
-    texts = [":".join(rng.choices(groups, [5] * 6 + [1], k=rng.randint(3, 9))) for _ in range(4_000)]
+    weights = [5] * 6 + [1]
+    texts = [":".join(rng.choices(groups, weights, k=rng.randint(3, 9))) for _ in range(4_000)]
     texts += [".".join(rng.choices(octets, k=rng.randint(3, 5))) for _ in range(300)]
     texts += [None, "", "::", "1.2.3.4\n", " 1.2.3.4", "::ffff:1.2.3.4", "fe80::1%0", "1.2.3.٤"]
     assert evaluate(spark, network_of, texts) == [plain_network(text) for text in texts]
