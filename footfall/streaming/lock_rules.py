@@ -1,4 +1,4 @@
-"""When failed sign-ins lock an account, as a step function on the state of one account.
+"""When failed sign-ins lock an account, and the step that Spark takes on the accounts' state.
 
 Times are microseconds since 1970.
 """
@@ -19,9 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # An attempt is a row of these three numbers, and attempts count in this order.
 ATTEMPT_COLUMNS = ["at", "login_id", "succeeded"]
-STATE_SCHEMA = """
-    failures int, level int, last_at bigint, lock array<bigint>,
-    settled_until bigint, pending binary"""
+STATE_SCHEMA = "accounts array<array<bigint>>"
 CHANGE_SCHEMA = """
     login_id bigint, level bigint, locked_at bigint, locked_until bigint, n_blocked bigint,
     n_blocked_successes bigint, withdrawn boolean, account_id bigint"""
@@ -47,7 +45,7 @@ class Standing(NamedTuple):
     failures: int = 0
     level: int = 0
     last_at: int = _LONG_AGO
-    lock: Lock | None = None
+    lock: Lock = Lock(0, 0, _LONG_AGO, _LONG_AGO)
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,7 @@ class LockoutPolicy:
         locks, place = {}, 0
         while place < len(attempts):
             at, login_id, succeeded = attempts[place].tolist()
-            if lock and at < lock.locked_until:
+            if at < lock.locked_until:
                 blocked = attempts[place : np.searchsorted(times, lock.locked_until), 2]
                 locks[lock.login_id] = lock = lock._replace(
                     n_blocked=lock.n_blocked + len(blocked),
@@ -93,21 +91,42 @@ class LockoutPolicy:
         """The time after which an attempt fares as if the account had no past."""
         is_counting = standing.failures or standing.level
         remembered = standing.last_at + (self.memory // _MICROSECOND if is_counting else 0)
-        return max(remembered, standing.lock.locked_until) if standing.lock else remembered
+        return max(remembered, standing.lock.locked_until)
 
     def _length(self, level: int) -> int:
         doubled = self.first_lock // _MICROSECOND << min(level - 1, 62)
         return min(doubled, self.longest_lock // _MICROSECOND)
 
 
+class _Account(NamedTuple):
+    """The ``standing`` as of ``settled_until``, and the attempts from then on."""
+
+    forget_after_ms: int = 0
+    settled_until: int = _LONG_AGO
+    standing: Standing = Standing()
+    pending: np.ndarray = np.empty((0, len(ATTEMPT_COLUMNS)), np.int64)
+
+    def packed(self) -> list[int]:
+        *times, (*counts, lock), pending = self
+        return [*times, *counts, *lock, *pending.ravel().tolist()]
+
+    @classmethod
+    def unpacked(cls, numbers: list[int]) -> "_Account":
+        forget_after_ms, settled_until, failures, level, last_at, *rest = numbers
+        lock, pending = Lock(*rest[: len(Lock._fields)]), rest[len(Lock._fields) :]
+        standing = Standing(failures, level, last_at, lock)
+        attempts = np.array(pending, np.int64).reshape(-1, len(ATTEMPT_COLUMNS))
+        return cls(forget_after_ms, settled_until, standing, attempts)
+
+
 @dataclass(frozen=True)
 class LockTracker:
-    """Applies a policy to each account's batches of attempts.
+    """Applies a policy to the batches of attempts of a bounded group of accounts.
 
-    Attempts within ``lateness`` of the account's latest stay pending, since others may still come
+    Attempts within ``lateness`` of an account's latest stay pending, since others may still come
     between them. They are played again with the next batch, and a lock that no longer follows is
     ``withdrawn``. So locks are reported at once, and yet no result depends on where batches end.
-    No state is dropped before the watermark passes the time ``first_timeout``.
+    No account is forgotten before the watermark passes the time ``first_timeout``.
     """
 
     policy: LockoutPolicy
@@ -115,36 +134,47 @@ class LockTracker:
     first_timeout: int
 
     def step(
-        self, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+        self, _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """The account's locks that this batch changes, as rows of ``CHANGE_SCHEMA``."""
-        if state.hasTimedOut:
+        """The locks that this batch changes, as rows of ``CHANGE_SCHEMA``; none on a timeout."""
+        (stored,) = state.getOption or ([],)
+        accounts = {account_id: _Account.unpacked(numbers) for account_id, *numbers in stored}
+        changes = []
+        for account_id, arrived in () if state.hasTimedOut else _by_account(batches):
+            before = accounts.get(account_id, _Account())
+            accounts[account_id], own = self._advanced(before, arrived)
+            changes += [(*change, account_id) for change in own]
+
+        watermark = state.getCurrentWatermarkMs()
+        kept = {n: own for n, own in accounts.items() if own.forget_after_ms >= watermark}
+        if kept:
+            state.update(([[account_id, *own.packed()] for account_id, own in kept.items()],))
+            state.setTimeoutTimestamp(min(account.forget_after_ms for account in kept.values()))
+        else:
             state.remove()
-            return
-        standing, settled_until, pending = _restored(state)
+        if changes:
+            yield pd.DataFrame(changes, columns=[*Lock._fields, "withdrawn", "account_id"])
+
+    def _advanced(self, account: _Account, arrived: np.ndarray) -> tuple[_Account, list[tuple]]:
+        _, settled_until, standing, pending = account
         _, reported = self.policy.play(standing, pending)
 
-        arrived = [batch[ATTEMPT_COLUMNS].to_numpy(np.int64) for batch in batches]
-        attempts = np.concatenate([pending, *arrived])
-        attempts[:, 0] = attempts[:, 0].clip(min=settled_until)
+        attempts = np.concatenate([pending, arrived])
+        attempts[:, 0] = np.maximum(attempts[:, 0], settled_until)
         attempts = attempts[np.lexsort((attempts[:, 1], attempts[:, 0]))]
         settled_until = max(settled_until, int(attempts[-1, 0]) - self.lateness // _MICROSECOND)
-        settled, pending = np.split(attempts, [np.searchsorted(attempts[:, 0], settled_until)])
-        standing, locks = self.policy.play(standing, settled)
-        latest, pending_locks = self.policy.play(standing, pending)
+        n_settled = np.searchsorted(attempts[:, 0], settled_until)
+        standing, locks = self.policy.play(standing, attempts[:n_settled])
+        latest, pending_locks = self.policy.play(standing, attempts[n_settled:])
         locks |= pending_locks
 
-        timeout_ms = max(self.policy.matters_until(latest), self.first_timeout) // 1_000 + 1
-        lock = list(standing.lock or ())
-        state.update((*standing[:-1], lock, settled_until, bytearray(pending.tobytes())))
-        state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs()))
-
-        changes = [(*lock, n not in locks, *key) for n, lock in (reported | locks).items()]
-        if changes:
-            yield pd.DataFrame(changes, columns=[*Lock._fields, "withdrawn", "account_id"])
+        forget_after_ms = max(self.policy.matters_until(latest), self.first_timeout) // 1_000 + 1
+        changes = [(*lock, login_id not in locks) for login_id, lock in (reported | locks).items()]
+        return _Account(forget_after_ms, settled_until, standing, attempts[n_settled:]), changes
 
 
-def _restored(state: GroupState) -> tuple[Standing, int, np.ndarray]:
-    *counts, lock, settled_until, pending = state.getOption or (*Standing(), _LONG_AGO, b"")
-    attempts = np.frombuffer(pending, np.int64).reshape(-1, len(ATTEMPT_COLUMNS))
-    return Standing(*counts, Lock(*lock) if lock else None), settled_until, attempts
+def _by_account(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+    rows = np.concatenate([batch[["account_id", *ATTEMPT_COLUMNS]] for batch in batches])
+    rows = rows[rows[:, 0].argsort()]
+    account_ids, starts = np.unique(rows[:, 0], return_index=True)
+    return zip(account_ids.tolist(), np.split(rows[:, 1:], starts[1:]), strict=True)

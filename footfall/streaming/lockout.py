@@ -24,6 +24,9 @@ from footfall.streaming.lock_rules import CHANGE_SCHEMA, STATE_SCHEMA, LockoutPo
 LOCKS = "account_locks"
 LATE_ATTEMPTS = "late_attempts"
 
+# A call into Python costs far more than an account's step, so 256 neighbouring ids share a key.
+_GROUP_BITS = 8
+
 # Watermarks begin in 1970 and pandas' times end in 2262. The clock that times out state is held
 # within those years; the rules see the true times.
 _CLOCK_START = DAY // MICROSECOND
@@ -53,6 +56,7 @@ def start_account_lockout(
     attempts = logins.dropna(subset=["account_id", "ts"])
     clock = F.least(F.greatest("ts", from_epoch_micros(F.lit(_CLOCK_START))), moment(_CLOCK_END))
     numbers = attempts.select(
+        F.shiftright("account_id", _GROUP_BITS).alias("group"),
         "account_id",
         epoch_micros(F.col("ts")).alias("at"),
         "login_id",
@@ -62,7 +66,7 @@ def start_account_lockout(
     changes = (
         with_event_time(numbers, "clock", lateness)
         .drop("ts")
-        .groupBy("account_id")
+        .groupBy("group")
         .applyInPandasWithState(
             tracker.step, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )

@@ -36,19 +36,23 @@ def plain_locks(attempts: list[tuple[int, int, bool]]) -> list[list[int]]:
 
 
 def tracked_locks(batches: list[list[tuple]]) -> list[list[int]]:
-    """Steps the tracker as Spark would, dropping the state as early as its timeout allows."""
+    """Steps the tracker as Spark would, with a timeout as soon as the watermark allows one."""
     tracker, table = LockTracker(LockoutPolicy(), timedelta(minutes=1), 0), {}
     state = SimpleNamespace(hasTimedOut=False, getOption=None, timeout=0, watermark=0)
     state.update = lambda value: setattr(state, "getOption", value)
+    state.remove = lambda: state.update(None)
     state.setTimeoutTimestamp = lambda value: setattr(state, "timeout", value)
     state.getCurrentWatermarkMs = lambda: state.watermark
     for batch in filter(None, batches):
-        for changes in tracker.step((1,), [pd.DataFrame(batch, columns=ATTEMPT_COLUMNS)], state):
+        arrived = pd.DataFrame(batch, columns=ATTEMPT_COLUMNS).assign(account_id=1)
+        for changes in tracker.step((0,), [arrived], state):
             for *lock, withdrawn, _ in changes.itertuples(index=False):
                 table[lock[0]] = None if withdrawn else lock
         state.watermark = max(state.watermark, (max(batch)[0] - MINUTE) // 1_000)
         if state.timeout < state.watermark:
-            state.getOption = None
+            state.hasTimedOut = True
+            assert not list(tracker.step((0,), [], state)) and state.getOption is None
+            state.hasTimedOut = False
     return sorted(filter(None, table.values()))
 
 
