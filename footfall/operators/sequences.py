@@ -11,7 +11,7 @@ from footfall.sources.scratch import materialize
 from footfall.tuning import ROWS_PER_SLICE
 
 # Shorter sequences aren't worth shortening.
-_SHORT = 16
+_SHORT = 48
 _MAX_PIECES = 4_096
 
 
@@ -70,17 +70,25 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
     """
     if max_length < 1:
         raise ValueError("a pattern has at least one item")
-    first = F.array_position("items", F.col("item")).cast("int")
-    projected = sequences.withColumn("pattern", F.array().cast("array<string>"))
+    longer = F.array_append("pattern", F.col("item")).alias("pattern")
+    rest = F.slice("items", F.array_position("items", F.col("item")) + 1, F.size("items"))
+    projected = materialize(sequences.withColumn("pattern", F.array().cast("array<string>")))
     found = []
-    for length in range(1, max_length + 1):
-        rest = F.slice("items", first + 1, F.size("items") if length < max_length else 0)
-        grown = materialize(
+    while True:
+        frequent = materialize(
             projected.withColumn("item", F.explode(F.array_distinct("items")))
-            .groupBy(F.array_append("pattern", F.col("item")).alias("pattern"), rest.alias("items"))
+            .groupBy("pattern", "item")
+            .agg(F.sum("weight").alias("support"))
+            .where(F.col("support") >= min_support)
+        )
+        found.append(frequent.select(longer, "support"))
+        if len(found) == max_length:
+            return reduce(DataFrame.union, found)
+        sequels = frequent.groupBy("pattern").agg(F.collect_list("item").alias("sequels"))
+        projected = materialize(
+            lookup_join(projected, sequels, "pattern", "inner")
+            .withColumn("item", F.explode("sequels"))
+            .where(F.array_contains("items", F.col("item")))
+            .groupBy(longer, rest.alias("items"))
             .agg(F.sum("weight").alias("weight"))
         )
-        supports = grown.groupBy("pattern").agg(F.sum("weight").alias("support"))
-        found.append(supports.where(F.col("support") >= min_support))
-        projected = lookup_join(grown, found[-1], "pattern", "left_semi")
-    return reduce(DataFrame.union, found)
