@@ -34,6 +34,9 @@ _SHINGLES_PER_PLACE = 1_000
 # at most this many. That affects only speed.
 _SAMPLED_SHINGLES = 500_000
 
+# Of several texts with one id, a tile gets only those of the size that it asks for.
+_SET_KEY = ["doc_id", "n_shingles"]
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -72,10 +75,10 @@ def near_duplicates(
     share = (places / block_size).cast("decimal(24, 9)")
     members = _with_crowding(_band_neighbourhoods(filled).withColumn("share", share))
     texts = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    sets = with_computed(texts, F.col("text"), rule.describe, SET_COLUMNS).drop("text")
+    sets = with_computed(texts.distinct(), F.col("text"), rule.describe, SET_COLUMNS).drop("text")
     # Another row with a member's id may have no words. The hint keeps Spark from broadcasting the
     # sets on the strength of a checkpoint's guessed size.
-    sets = checkpoint(sets.where(F.size("shingles") > 0).distinct()).hint("merge")
+    sets = checkpoint(sets.where(F.size("shingles") > 0)).hint("merge")
 
     roots = smallest_reachable(_links(_first_tiles(members), sets, rule).union(copies))
     crowds = members.where("is_crowded")
@@ -123,8 +126,9 @@ def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and each ``pivot`` of the distinct sets that share a band."""
     sets = sketches.groupBy("digest", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id"))
     banded = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    pivots = broadcast_if_small(materialize(buckets.where("n > 1").drop("n")))
+    ends = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+    buckets = banded.groupBy("band").agg(*ends)
+    pivots = broadcast_if_small(materialize(buckets.where("pivot < last").drop("last")))
     return materialize(banded.join(pivots, "band").drop("band").distinct())
 
 
@@ -202,8 +206,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     blocks = F.array_distinct(F.array(*[_block(F.col("n_blocks"), seed) for seed in (0, 1)]))
     dealt = lookup_join(crowds, sizes, "pivot").withColumn("block", F.explode(blocks))
     return (
-        whole.select("doc_id", F.xxhash64("pivot").alias("tile"), side.alias("side"))
-        .union(dealt.select("doc_id", F.xxhash64("pivot", "block"), F.lit(BOTH)))
+        whole.select(*_SET_KEY, F.xxhash64("pivot").alias("tile"), side.alias("side"))
+        .union(dealt.select(*_SET_KEY, F.xxhash64("pivot", "block"), F.lit(BOTH)))
         .withColumn("label", F.col("doc_id"))
     )
 
@@ -229,7 +233,7 @@ def _complete_tiles(members: DataFrame) -> DataFrame:
         lookup_join(members, layouts.where(n_stray > 0), "pivot", "inner")
         .withColumns({"block": own, "other": F.explode(F.sequence(F.lit(0), last))})
         .select(
-            "doc_id",
+            *_SET_KEY,
             F.xxhash64("pivot", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.when(block < other, LEFT).when(block > other, RIGHT).otherwise(BOTH).alias("side"),
             "label",
@@ -242,6 +246,7 @@ def _block(n_blocks: Column, seed: int) -> Column:
 
 
 def _links(tiles: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
-    rows = tiles.join(sets, "doc_id").drop("doc_id")
+    sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    rows = tiles.join(sized, _SET_KEY).drop(*_SET_KEY)
     in_tiles = rows.repartition("tile").sortWithinPartitions("tile", "side")
     return in_tiles.mapInArrow(rule.link_tiles, "label long, joined long")
