@@ -13,6 +13,30 @@ from footfall.operators.patterns import PatternTable
 from footfall.operators.pinning import with_pinned
 
 
+class AllowList:
+    """An allow list of any size, ready to be applied to any number of tables and streams."""
+
+    def __init__(self, patterns: DataFrame):
+        # Read backwards and with a dot put first, a host starts with each domain that it lies in.
+        pattern = F.lower("pattern")
+        is_domain = pattern.startswith(".")
+        rules = patterns.where("pattern <> ''").select(
+            F.when(is_domain, "prefix").otherwise("exact").alias("kind"),
+            F.when(is_domain, F.reverse(pattern)).otherwise(_backwards(pattern)).alias("pattern"),
+            F.lit(True).alias("outcome"),
+        )
+        self._patterns = PatternTable(rules)
+
+    def check(self, df: DataFrame, host: str = "host") -> DataFrame:
+        """Add the ``host`` header in its normal form as ``host_name``, and ``host_allowed``."""
+        return self.flag(with_pinned(df, host_name=normalise_host(F.col(host))), "host_name")
+
+    def flag(self, df: DataFrame, host: str) -> DataFrame:
+        """Add ``host_allowed`` for a ``host`` that is in its normal form already."""
+        matched = self._patterns.match(df, _backwards(non_empty(F.col(host))), "host_allowed")
+        return matched.withColumn("host_allowed", F.isnotnull("host_allowed"))
+
+
 def filter_hosts(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
     """The rows whose ``host`` header, as it was sent, names an allowed host."""
     return check_hosts(df, patterns, host).where("host_allowed").drop("host_name", "host_allowed")
@@ -20,22 +44,12 @@ def filter_hosts(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
 
 def check_hosts(df: DataFrame, patterns: DataFrame, host: str = "host") -> DataFrame:
     """Add the ``host`` header in its normal form as ``host_name``, and ``host_allowed``."""
-    named = with_pinned(df, host_name=normalise_host(F.col(host)))
-    return flag_allowed(named, "host_name", patterns)
+    return AllowList(patterns).check(df, host)
 
 
 def flag_allowed(df: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
     """Add ``host_allowed`` for a normalised ``host``. Null and empty hosts are never allowed."""
-    # Read backwards and with a dot put first, a host starts with each domain that it lies in.
-    pattern = F.lower("pattern")
-    is_domain = pattern.startswith(".")
-    rules = patterns.where("pattern <> ''").select(
-        F.when(is_domain, "prefix").otherwise("exact").alias("kind"),
-        F.when(is_domain, F.reverse(pattern)).otherwise(_backwards(pattern)).alias("pattern"),
-        F.lit(True).alias("outcome"),
-    )
-    matched = PatternTable(rules).match(df, _backwards(non_empty(F.col(host))), "host_allowed")
-    return matched.withColumn("host_allowed", F.isnotnull("host_allowed"))
+    return AllowList(patterns).flag(df, host)
 
 
 def _backwards(host: Column) -> Column:

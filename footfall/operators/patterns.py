@@ -1,4 +1,4 @@
-"""Matching texts with a table of literal patterns, of any size, by equi-joins alone.
+"""Matching texts with a table of literal patterns, of any size, without a nested loop.
 
 A rule has a ``kind`` and a ``pattern``. An ``exact`` rule matches the text that equals its pattern,
 a ``prefix`` rule every text that starts with it.
@@ -7,9 +7,11 @@ a ``prefix`` rule every text that starts with it.
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from footfall.operators.pinning import with_pinned
 from footfall.sources.scratch import materialize
-from footfall.tuning import MAX_BROADCAST_RULE_BYTES
+from footfall.tuning import MAX_BROADCAST_RULE_BYTES, MAX_INLINE_RULES
 
 # So few rules, none of them longer than this, are prepared in place. That spares several jobs.
 _FEW_RULES = 1_000
@@ -41,17 +43,27 @@ class PatternTable:
     A text finds its longest prefix by a binary search over the lengths that prefixes have, with one
     left join for each step (Waldvogel et al., "Scalable high speed IP routing lookups", 1997). Rows
     are never multiplied or aggregated, so the input is read once and may be a stream. The rules are
-    broadcast if they are measured to be small.
+    broadcast if they are measured to be small, and a handful are simply tried in turn.
     """
 
     def __init__(self, rules: DataFrame):
-        self._lengths, signposts, n_bytes = _prepare_few(rules) or _prepare_many(rules)
-        is_small = n_bytes <= MAX_BROADCAST_RULE_BYTES.of(rules)
-        self._signposts = signposts.hint("broadcast" if is_small else "merge")
+        few, most_bytes = _fetch_few(rules), MAX_BROADCAST_RULE_BYTES.of(rules)
+        self._inline = None
+        if few and len(few) <= MAX_INLINE_RULES.of(rules) and few.nbytes <= most_bytes:
+            self._inline = _prepare_inline(rules, few)
+            return
+        prepared = _prepare_few(rules, few) if few else _prepare_many(rules)
+        self._lengths, signposts, n_bytes = prepared
+        self._signposts = signposts.hint("broadcast" if n_bytes <= most_bytes else "merge")
 
     def match(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add as ``name`` the least outcome among the rules that match ``text``, or null."""
         own = ["`" + column.replace("`", "``") + "`" for column in df.columns if column != name]
+        if self._inline:
+            rank, outcomes = self._inline
+            ranked = with_pinned(df.select(*own, text.cast("string").alias("_text")), _rank=rank)
+            return ranked.select(*own, F.get(outcomes, F.col("_rank")).alias(name))
+
         df = df.select(*own, F.concat(F.lit("^"), text).alias("_text"))
         df = df.join(self._signposts, F.expr("_post = '=' || substr(_text, 2)"), "left")
         level, best = "0", "_outcome"
@@ -77,8 +89,8 @@ def _prepare_many(rules: DataFrame) -> tuple[list[int], DataFrame, int]:
     return lengths, materialize(signposts), n_bytes * (len(strides) + 1)
 
 
-def _prepare_few(rules: DataFrame) -> tuple[list[int], DataFrame, int] | None:
-    """The same as :func:`_prepare_many` from one bounded fetch, if that holds all the rules."""
+def _fetch_few(rules: DataFrame) -> pa.Table | None:
+    """``key``, ``outcome`` and its ``json`` of all rules, best first, if they are few and short."""
     key = "CASE kind WHEN 'exact' THEN '=' WHEN 'prefix' THEN '^' END || pattern"
     # Arrow takes a null struct only if its fields may be null too, as they may after this cast.
     outcome = f"CAST(outcome AS {rules.schema['outcome'].dataType.simpleString()})"
@@ -86,10 +98,26 @@ def _prepare_few(rules: DataFrame) -> tuple[list[int], DataFrame, int] | None:
     ranked = rules.selectExpr(
         f"if({is_short}, {key}, NULL) AS key", f"if({is_short}, {outcome}, NULL) AS outcome"
     ).orderBy(F.asc_nulls_last("outcome"))
-    keys, outcomes = ranked.limit(_FEW_RULES + 1).toArrow().columns
-    if keys.null_count or not 0 < len(keys) <= _FEW_RULES:
-        return None
-
+    few = ranked.limit(_FEW_RULES + 1).selectExpr("*", "to_json(struct(outcome)) AS json").toArrow()
+    return few if 0 < len(few) <= _FEW_RULES and not few["key"].null_count else None
+
+
+def _prepare_inline(rules: DataFrame, few: pa.Table) -> tuple[Column, Column]:
+    """The rank of the best rule that matches ``_text``, and the outcomes in order of rank."""
+    branches = []
+    for rank, key in enumerate(few["key"].to_pylist()):
+        # In hexadecimal, no character of a pattern can be mistaken for SQL.
+        pattern = f"string(X'{key[1:].encode().hex()}')"
+        matches = f"startswith(_text, {pattern})" if key[0] == "^" else f"_text = {pattern}"
+        branches.append(f"WHEN {matches} THEN {rank}")
+    listed = F.lit(f"[{','.join(few['json'].to_pylist())}]")
+    outcomes = F.from_json(listed, ArrayType(rules.select("outcome").schema))["outcome"]
+    return F.expr(f"CASE {' '.join(branches)} END"), outcomes
+
+
+def _prepare_few(rules: DataFrame, few: pa.Table) -> tuple[list[int], DataFrame, int]:
+    """The same as :func:`_prepare_many`, from the fetched rules."""
+    keys, outcomes = few["key"], few["outcome"]
     ranks = {key: rank for rank, key in reversed(list(enumerate(keys.to_pylist())))}
     prefixes = [key for key in ranks if key.startswith("^")]
     lengths = sorted({len(key) - 1 for key in prefixes})

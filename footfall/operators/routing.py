@@ -26,6 +26,11 @@ class Router:
         added = {new: F.col("_route")[field] for new, field in fields.items()}
         return routed.withColumns(added).drop("_route")
 
+    def with_handler(self, requests: DataFrame) -> DataFrame:
+        """Add the ``handler`` of each request's route, or ``unmatched``."""
+        routed = self.look_up(requests, F.col("path"), handler="handler")
+        return routed.withColumn("handler", F.coalesce("handler", F.lit(UNMATCHED)))
+
 
 def resolve_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:
     """Add ``handler`` and ``template`` of the first route that matches ``path``, or nulls."""
@@ -34,8 +39,7 @@ def resolve_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:
 
 def with_handler(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the ``handler`` under which reports count a request: its route's, or ``unmatched``."""
-    routed = Router(routes).look_up(requests, F.col("path"), handler="handler")
-    return routed.withColumn("handler", F.coalesce("handler", F.lit(UNMATCHED)))
+    return Router(routes).with_handler(requests)
 
 
 def matching_routes(df: DataFrame, path: str, routes: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from footfall.functions.times import (
     monday_of,
 )
 from footfall.operators.copies import distinct_requests
-from footfall.operators.hosts import check_hosts
-from footfall.operators.routing import with_handler
+from footfall.operators.hosts import AllowList
+from footfall.operators.routing import Router, with_handler
 from footfall.operators.sessions import tracked, watermarked_sessions
 from footfall.session import STATE_ON_DISK, session_settings
 from footfall.sources import VersionedTable
@@ -54,11 +54,13 @@ def start_request_load(
     """Append each request to an allowed host once to ``routed_requests``, with its handler.
 
     A copy can come any time later, so no watermark could bound the ids to remember. The table
-    itself is the memory: a batch is checked against the stored ids that lie near its own.
+    itself is the memory: a batch is checked against the stored ids that lie near its own. Hosts
+    and routes are read once, when the stream starts.
     """
+    allow_list, router = AllowList(allowed_hosts), Router(routes)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        routed = with_handler(check_hosts(batch, allowed_hosts).where("host_allowed"), routes)
+        routed = router.with_handler(allow_list.check(batch).where("host_allowed"))
         host = F.col("host_name").alias("host")
         rows = distinct_requests(routed, "ts", "client_id", host, "handler")
         table = VersionedTable(batch.sparkSession, f"{output_folder}/{ROUTED}", "day")

@@ -20,6 +20,9 @@ class Setting:
 # About how many rows of one key a task takes before the key is split.
 ROWS_PER_SLICE = Setting("spark.footfall.rowsPerSlice", 50_000)
 
+# Route and host tables with up to this many rules are compiled into the scan and need no join.
+MAX_INLINE_RULES = Setting("spark.footfall.maxInlineRules", 40)
+
 # Route and host tables up to this size are broadcast. Larger ones are shuffled.
 MAX_BROADCAST_RULE_BYTES = Setting("spark.footfall.maxBroadcastRuleBytes", 16 << 20)
 

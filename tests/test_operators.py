@@ -184,6 +184,17 @@ def test_route_columns_may_be_declared_not_null(spark, length):
     assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
 
 
+def test_patterns_and_handlers_are_literal_whatever_they_hold(spark, either_size):
+    texts = ["/it's", '/"quoted"', "/back\\", "/${name}", "/{x}", "/\0", "/') OR true --", "/é\n🔑"]
+    records = [
+        {"priority": 2**62 + n, "kind": "prefix", "pattern": text, "handler": text}
+        for n, text in enumerate(texts)
+    ]
+    cases = {f"{text}/more": text for text in texts} | {"/other": None}
+    routes = table(spark, "routes", records)
+    assert added(spark, operators.resolve_routes, cases, "handler", routes) == cases
+
+
 def test_empty_rule_tables_match_nothing(spark):
     df = frame(spark, "value string", [("/",)])
     routed = operators.resolve_routes(df, "value", table(spark, "routes"))

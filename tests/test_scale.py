@@ -16,6 +16,7 @@ from footfall.session import session_settings
 from footfall.sources import VersionedTable, load_table
 from footfall.sources.files import Folder
 from footfall.sources.scratch import checkpoint, materialize
+from footfall.tuning import MAX_INLINE_RULES
 from tests.support import NOON, physical_plan, rows
 
 ROW_BY_ROW = [
@@ -34,9 +35,17 @@ def test_row_operators_neither_shuffle_nor_join(spark, sample_site, name):
     assert "Exchange" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("name", ["filter_hosts", "resolve_routes"])
+def test_a_handful_of_rules_are_tried_once_within_the_scan(spark, sample_site, name):
+    plan = physical_plan(PLANS[name](spark, sample_site))
+    assert not re.search("Exchange|Join|from_json", plan)
+    assert plan.count("FileScan") == plan.count("struct(_rank") == 1
+
+
 @pytest.mark.parametrize("name", ["filter_hosts", "resolve_routes"])
 def test_small_rule_tables_are_broadcast_to_one_scan_of_the_log(spark, sample_site, name):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    settings = {"spark.sql.maxMetadataStringLength": 1000, MAX_INLINE_RULES.name: 2}
+    with session_settings(spark, settings):
         plan = physical_plan(PLANS[name](spark, sample_site))
     above_the_log, _ = plan.split("requests.parquet")
     assert "BroadcastHashJoin" in above_the_log and "Exchange" not in above_the_log
