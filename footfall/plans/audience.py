@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans import sql_parts as sql
+from footfall.plans.requests import TO_UTC_SQL
 from footfall.reports import audience, clocks
 from footfall.sources import load_table
 
@@ -54,3 +56,16 @@ def client_sample(spark: SparkSession, root: str) -> DataFrame:
 def client_clock_skew(spark: SparkSession, root: str) -> DataFrame:
     """The clients whose clocks stay more than five minutes from the server's."""
     return clocks.client_clock_skew(load_table(spark, root, "requests"))
+
+
+CLIENT_CLOCK_SKEW_SQL = f"""
+WITH converted AS (SELECT DISTINCT request_id, ts_utc FROM ({TO_UTC_SQL})),
+skews AS (
+    SELECT client_id, epoch_us(ts_utc) - epoch_us(ts) AS skew
+    FROM {sql.REQUESTS} JOIN converted USING (request_id))
+SELECT client_id, count(*) AS n_requests, count(*) FILTER (abs(skew) > 300_000_000) AS n_far,
+    min(skew) AS min_skew_us, list(skew ORDER BY skew)[(count(*) + 1) // 2] AS median_skew_us,
+    max(skew) AS max_skew_us
+FROM skews WHERE client_id IS NOT NULL AND skew IS NOT NULL
+GROUP BY client_id HAVING n_requests >= 3 AND 10 * n_far >= 9 * n_requests
+"""

@@ -69,6 +69,44 @@ def page_recommendations(spark: SparkSession, root: str, as_of: datetime = CUTOF
     return recommend_pages(requests, as_of, scratch_folder(spark, "recommendations"))
 
 
+# This scores every unseen page for every client, so it also shows that the candidates lose nothing.
+PAGE_RECOMMENDATIONS_SQL = f"""
+WITH views AS (
+    SELECT client_id, ts, path FROM {sql.PAGE_VIEWS}
+    WHERE client_id IS NOT NULL AND http_method = 'GET' AND status = 200),
+firsts AS (
+    SELECT client_id, path, min(ts) AS first_at
+    FROM views WHERE ts < TIMESTAMP '{CUTOFF}' GROUP BY ALL),
+popular AS (
+    SELECT path, row_number() OVER (ORDER BY count(*) DESC, path) AS page,
+        floor(count(*) / sum(count(*)) OVER () * 1e9) AS popular_vote
+    FROM firsts GROUP BY path),
+seen AS (
+    SELECT client_id, page,
+        row_number() OVER (PARTITION BY client_id ORDER BY first_at, page) AS place
+    FROM firsts JOIN popular USING (path)),
+pairs AS (
+    SELECT a.page, b.page AS other, count(*) AS n
+    FROM seen a JOIN seen b USING (client_id)
+    WHERE abs(a.place - b.place) BETWEEN 1 AND 8 GROUP BY ALL),
+neighbours AS (
+    SELECT page, other, floor(n / (sum(n) OVER (PARTITION BY page) + 50) * 1e9) AS vote
+    FROM pairs QUALIFY row_number() OVER (PARTITION BY page ORDER BY n DESC, other) <= 25),
+votes(client_id, page, vote) AS (
+    SELECT client_id, other, sum(vote) FROM seen JOIN neighbours USING (page) GROUP BY ALL),
+unseen AS (
+    FROM (FROM (SELECT DISTINCT client_id FROM seen), popular)
+    ANTI JOIN seen USING (client_id, page)),
+later AS (
+    SELECT DISTINCT client_id, path, true AS viewed FROM views
+    WHERE ts >= TIMESTAMP '{CUTOFF}' AND ts < TIMESTAMP '{CUTOFF}' + INTERVAL 7 DAY)
+SELECT client_id, (row_number() OVER best_first)::INT AS position, path, viewed IS NOT NULL AS hit
+FROM unseen LEFT JOIN votes USING (client_id, page) LEFT JOIN later USING (client_id, path)
+WINDOW best_first AS (PARTITION BY client_id ORDER BY coalesce(vote, 0) + popular_vote DESC, page)
+QUALIFY row_number() OVER best_first <= 10
+"""
+
+
 def latency_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Each page handler's history in stretches of steady response time."""
     return change_points.latency_change_points(*load_tables(spark, root, "requests", "routes"))
@@ -79,6 +117,23 @@ def path_templates(spark: SparkSession, root: str) -> DataFrame:
     return templates.path_templates(load_table(spark, root, "requests"))
 
 
+PATH_TEMPLATES_SQL = f"""
+WITH RECURSIVE walked(path, n_requests, settled, rest) AS (
+    SELECT path, count(*), []::VARCHAR[], string_split(path, '/')
+    FROM {sql.REQUESTS} WHERE path IS NOT NULL GROUP BY path
+    UNION ALL
+    SELECT path, n_requests, list_append(settled, if(folds, '*', rest[1])), rest[2:]
+    FROM (
+        SELECT *, rest[1] <> '' AND count(DISTINCT rest[1]) OVER siblings > 20
+            AND 100 * sum(n_requests) OVER alike < sum(n_requests) OVER siblings AS folds
+        FROM walked WHERE len(rest) > 0
+        WINDOW siblings AS (PARTITION BY settled), alike AS (PARTITION BY settled, rest[1])))
+SELECT path, array_to_string(settled, '/') AS template, n_requests,
+    count(*) OVER (PARTITION BY settled) AS n_paths
+FROM walked WHERE len(rest) = 0
+"""
+
+
 def account_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Every account with the person that it probably belongs to, and its likeliest partner."""
     return link_accounts(load_table(spark, root, "accounts"), scratch_folder(spark, "linkage"))
