@@ -27,6 +27,7 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 PROOF_TYPE = "array<struct<before: string, after: string>>"
 _FROM_ABOVE = ("subroot", "root", "proof")
 _LEAST_SLICE = 256
+_WHOLE_DIGESTS = r"\A(?:[0-9a-f]{64})*+\z"
 
 
 class _Tier(NamedTuple):
@@ -126,6 +127,53 @@ def audit_copy(
     )
 
 
+def verify_copy(
+    copy: DataFrame,
+    manifest: DataFrame,
+    root: str,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    id_col: str = "doc_id",
+) -> DataFrame:
+    """Hold ``copy`` to a stored ``manifest``, trusting nothing but the published ``root``.
+
+    The original isn't needed. Gives each id of either table with ``n_listed`` (its entries whose
+    proofs lead to ``root``), ``n_found`` (its rows), ``n_intact`` (rows with an entry of their own)
+    and a ``status``: ``intact``, ``missing``, ``unlisted`` or, if it has both a missing and an
+    unlisted row, ``changed``. A forged entry is ignored, so the row that it stands for is unlisted.
+
+    A proof shows that a row belongs, so a shard can be verified with only its own entries. It can't
+    show that none was taken from both tables; compare the root of the copy's own manifest for that.
+
+    Null is an id like any other. A repeated entry counts once, and a row repeated more often than
+    it was listed is unlisted. Only digests are shuffled, however long the texts. Other columns are
+    ignored, and two empty tables give an empty one.
+    """
+    row_id, proof = column(id_col).alias("id"), F.col("proof")
+    # Were any text allowed as a sibling, a document that quotes a digest would vouch for it.
+    is_well_formed = F.forall(
+        F.concat(proof["before"], proof["after"]), lambda side: side.rlike(_WHOLE_DIGESTS)
+    )
+    proven = manifest.where(is_well_formed & (fold_proof(F.col("leaf"), proof) == root))
+    listed = proven.select(row_id, "leaf", F.sha2(F.to_json(proof), 256).alias("place")).distinct()
+    found = copy.select(row_id, leaf_digest(fields).alias("leaf"), F.lit(True).alias("is_row"))
+
+    n_listed, n_found, n_intact = map(F.col, ("n_listed", "n_found", "n_intact"))
+    lacks, exceeds = n_intact < n_listed, n_intact < n_found
+    status = F.when(lacks & exceeds, "changed").when(lacks, "missing").when(exceeds, "unlisted")
+    return (
+        listed.unionByName(found, allowMissingColumns=True)
+        .groupBy("id", "leaf")
+        .agg(F.count("place").alias("n_listed"), F.count("is_row").alias("n_found"))
+        .groupBy(F.col("id").alias(id_col))
+        .agg(
+            F.sum(n_listed).alias("n_listed"),
+            F.sum(n_found).alias("n_found"),
+            F.sum(F.least(n_listed, n_found)).alias("n_intact"),
+        )
+        .withColumn("status", status.otherwise("intact"))
+    )
+
+
 def _roll_up(entries: DataFrame, fan_out: int, block_levels: int) -> list[_Tier]:
     """The tiers over ``tree``, ``id``, ``digest``, ``row``, up to one with a block per tree."""
     largest, n_entries = entries.groupBy("tree").count().agg(F.max("count"), F.sum("count")).first()

@@ -7,7 +7,7 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm.merkle import audit_copy, build_manifest, fold_proof, leaf_digest
+from footfall.llm.merkle import audit_copy, build_manifest, fold_proof, leaf_digest, verify_copy
 from tests.llm.support import prose, with_clutter
 from tests.support import frame, physical_plan, rows
 
@@ -102,6 +102,49 @@ def test_audit_finds_changed_and_missing_rows(spark):
     ]
 
 
+def manifest_of(spark, docs: list[tuple]):
+    leaves = frame(spark, DOCUMENTS, docs).select("lang", "doc_id", leaf_digest().alias("leaf"))
+    return build_manifest(leaves)
+
+
+def test_a_copy_is_verified_from_the_stored_manifest_alone(spark, tmp_path):
+    docs = [(n, "web", "en", 4, f"text {n}") for n in (0, 1, 2, 3, 4, 4)]
+    docs += [(None, None, None, None, None), (5, "", "de", 0, prose(2, 100_000))]
+    manifest_of(spark, docs).write.parquet(str(tmp_path / "manifest"))
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
+    # On purpose, document 1 is altered, 2 left out, 3 repeated and 9 added.
+    copy = [docs[0], (1, "web", "en", 4, "text 1!"), *docs[3:], docs[3], (9, "web", "en", 0, "")]
+    copy = with_clutter(frame(spark, DOCUMENTS, copy), "id leaf place is_row status")
+    assert rows(verify_copy(copy, manifest.union(manifest), manifest.first().root)) == [
+        (None, 1, 1, 1, "intact"),
+        (0, 1, 1, 1, "intact"),
+        (1, 1, 1, 0, "changed"),
+        (2, 1, 0, 0, "missing"),
+        (3, 1, 2, 1, "unlisted"),
+        (4, 2, 2, 2, "intact"),
+        (5, 1, 1, 1, "intact"),
+        (9, 0, 1, 0, "unlisted"),
+    ]
+    assert set(rows(verify_copy(copy, manifest, sha256("other")), "status")) == {("unlisted",)}
+    assert verify_copy(copy.limit(0), manifest.limit(0), sha256("")).collect() == []
+
+
+def test_forged_entries_vouch_for_nothing(spark):
+    # Both forgeries are made up for the test: one borrows a proof, one hides in a quoting text.
+    smuggled = (7, "web", "en", 0, "never listed")
+    quoting = (1, "web", "en", 0, plain_leaf(smuggled))
+    manifest = manifest_of(spark, [quoting])
+    root = manifest.first().root
+    borrowing = manifest.withColumns({"doc_id": F.lit(7), "leaf": F.lit(plain_leaf(smuggled))})
+    around_quote = F.struct(F.lit("1:13:web2:en1:064:").alias("before"), F.lit("").alias("after"))
+    hiding = borrowing.withColumn("proof", F.array(around_quote))
+    assert rows(hiding, fold_proof(F.col("leaf"), F.col("proof"))) == [(root,)]
+
+    copy = frame(spark, DOCUMENTS, [quoting, smuggled])
+    verified = verify_copy(copy, manifest.union(borrowing).union(hiding), root)
+    assert rows(verified, "doc_id", "status") == [(1, "intact"), (7, "unlisted")]
+
+
 def test_an_empty_table_has_an_empty_manifest(spark):
     nothing = frame(spark, DOCUMENTS, [])
     assert audit_copy(nothing, nothing).collect() == []
