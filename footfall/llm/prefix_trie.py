@@ -87,6 +87,31 @@ def build_trie(
     return PrefixTrie(nodes.drop("under"), ends)
 
 
+def with_turns(
+    nodes: DataFrame,
+    turns: DataFrame,
+    id_col: str = "conv_id",
+    order_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+) -> DataFrame:
+    """Add or replace the ``role`` and whole ``text`` of each node's last turn; null at the root.
+
+    ``nodes`` are some or all of those that :func:`build_trie` made of ``turns``, and nulls, ties
+    and repeats are read as they are there. All nodes together hold each shared opening once, and a
+    conversation is the way up from the node at which it ends. A node takes its turn from its
+    smallest member, so the join has each key once, however many share the node.
+    """
+    role, text = (F.coalesce(column(name), F.lit("")) for name in (role_col, text_col))
+    spoken = turns.select(
+        column(id_col).cast("long"), column(order_col), _turn_id(role, text), role, text
+    ).toDF("conv_id", "turn", "turn_id", "role", "text")
+    spoken = materialize(spoken.dropna(subset="conv_id"))
+    in_order = SlicedOrder(spoken, ["conv_id"], ["turn", "turn_id"])
+    numbered = in_order.running_sums(spoken, depth=F.lit(1)).drop("turn", "turn_id")
+    return nodes.drop("role", "text").join(numbered, ["conv_id", "depth"], "left")
+
+
 def _turn_id(role: Column, text: Column) -> Column:
     framed = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
     return F.unhex(F.left(F.sha2(framed, 256), F.lit(32)))

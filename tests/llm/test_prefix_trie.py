@@ -9,7 +9,7 @@ import pytest
 
 from footfall.llm import prefix_trie
 from footfall.llm.id_digests import digest_ids
-from footfall.llm.prefix_trie import build_trie
+from footfall.llm.prefix_trie import build_trie, with_turns
 from footfall.llm.queries import shared_openings
 from tests.llm.support import prose, with_clutter, words_of
 from tests.support import frame, rows
@@ -108,6 +108,29 @@ def test_turns_that_tie_are_ordered_alike_in_every_conversation(spark):
     assert rows(build_trie(frame(spark, TURNS, tied)).ends) == [(1, 1, 2), (2, 1, 2)]
 
 
+def test_conversations_come_back_from_the_nodes_and_their_turns(spark, as_if_large):
+    rng = Random(5)
+    choices = [("user", "a"), ("assistant", "b c"), ("", "")]
+    conversations = {c: rng.choices(choices, [5, 1, 1], k=rng.randrange(6)) for c in range(60)}
+    turns, ids = tables_of(spark, conversations)
+    long = prose(3, 100_000)
+    odd = [(70, None, None, None), (70, 1, "user", long), (None, 0, "user", "lost")]
+    odd += [(71, 0, "user", text) for text in "xyx"]
+    turns = with_clutter(turns.union(frame(spark, TURNS, odd)), "depth turn_id n_convs")
+    trie = build_trie(turns, ids)
+    nodes = {(node.conv_id, node.depth): node for node in with_turns(trie.nodes, turns).collect()}
+
+    def way_to(conv_id: int, depth: int) -> list[tuple[str, str]]:
+        node = nodes[conv_id, depth]
+        return [*way_to(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    restored = {member: way_to(*node) for member, *node in trie.ends.collect()}
+    assert sorted(text for _, text in restored.pop(71)) == ["x", "x", "y"]
+    assert restored == conversations | {70: [("", ""), ("user", long)]}
+    assert nodes[0, 0].text is None and len(nodes) < turns.count()
+    assert with_turns(trie.nodes.limit(0), turns.limit(0)).collect() == []
+
+
 def test_no_conversation_gives_no_node(spark):
     assert shared_openings(frame(spark, TURNS, [])).collect() == []
 
