@@ -8,7 +8,8 @@
    with too many neighbours form crowds, which are dealt at random into tiles. That is enough to
    join their close copies.
 4. No link is lost to that cut: in a crowd, the texts whose rarest shingles allow a link between
-   their classes form new, far smaller neighbourhoods, and those are compared in full.
+   their classes form new, far smaller neighbourhoods, and those are compared in full. Their tiles
+   get only parity maps at first, and then the sets of the texts that those can't rule out.
 
 Pairs never become rows: a tile returns a spanning forest, and the classes are its components.
 """
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import with_computed
 from footfall.llm.components import smallest_reachable
 from footfall.llm.frames import attach, broadcast_if_small, column, uniform_draw
-from footfall.llm.near_links import BOTH, LEFT, RIGHT, SET_COLUMNS, LinkRule
+from footfall.llm.near_links import OUTLINE_COLUMNS, SET_COLUMNS, LinkRule
+from footfall.llm.parity_filter import BOTH, LEFT, RIGHT, SUSPECT_COLUMNS, screen_tiles
 from footfall.llm.set_sketch import Banding
 from footfall.operators.joins import lookup_join
 from footfall.sources.scratch import checkpoint, materialize
@@ -83,8 +85,10 @@ def near_duplicates(
     roots = smallest_reachable(_links(_first_tiles(members), sets, rule).union(copies))
     crowds = members.where("is_crowded")
     if not crowds.isEmpty():
-        suspects = _rarity_neighbourhoods(crowds, sets, roots, rule).withColumn("share", share)
-        roots = smallest_reachable(_links(_complete_tiles(suspects), sets, rule).union(roots))
+        outlines = _outlines(crowds, sets, roots, rule)
+        suspects = _rarity_neighbourhoods(outlines, percent).withColumn("share", share)
+        tiles = _screened(_complete_tiles(suspects), percent)
+        roots = smallest_reachable(_links(tiles, sets, rule).union(roots))
 
     component = F.coalesce("root", "doc_id")
     return attach(sketches, F.col("doc_id"), roots).select(
@@ -132,35 +136,36 @@ def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
     return materialize(banded.join(pivots, "band").drop("band").distinct())
 
 
-def _rarity_neighbourhoods(
-    crowds: DataFrame, sets: DataFrame, roots: DataFrame, rule: LinkRule
-) -> DataFrame:
-    """Neighbourhoods, with each text's class as ``label``, that hold all links still to be found.
-
-    With shingles in any fixed order, the first one that two linked texts share leaves enough after
-    it in both to make up their overlap (the prefix and position filters of Xiao et al., 2008).
-    Putting rare ones first means that texts which merely share a template meet in no bucket.
-    """
+def _outlines(crowds: DataFrame, sets: DataFrame, roots: DataFrame, rule: LinkRule) -> DataFrame:
+    """The ``OUTLINE_COLUMNS`` of every crowded text, and its class so far as ``label``."""
     ids = crowds.select("doc_id", "n_shingles").distinct()
     n_shingles = ids.agg(F.sum("n_shingles")).first()[0]
     crowd = sets.drop("registers").join(broadcast_if_small(ids), "doc_id", "left_semi")
     sample = crowd.where(uniform_draw("doc_id", "shingles") * n_shingles < _SAMPLED_SHINGLES)
 
-    rarest = partial(rule.rarest_shingles, frequencies=_shingle_counts(sample))
-    keyed = crowd.mapInArrow(rarest, "doc_id long, n_shingles long, rarest array<long>")
-    label = F.coalesce("root", "doc_id").alias("label")
-    keys = materialize(attach(keyed, F.col("doc_id"), roots)).select(
-        "doc_id", "n_shingles", label, F.posexplode("rarest").alias("place", "shingle")
-    )
+    outline = partial(rule.outline, frequencies=_shingle_counts(sample))
+    outlines = attach(crowd.mapInArrow(outline, OUTLINE_COLUMNS), F.col("doc_id"), roots)
+    return materialize(outlines.withColumn("label", F.coalesce("root", "doc_id")).drop("root"))
+
+
+def _rarity_neighbourhoods(outlines: DataFrame, percent: int) -> DataFrame:
+    """Neighbourhoods, with ``label`` and ``parity``, that hold all links still to be found.
+
+    With shingles in any fixed order, the first one that two linked texts share leaves enough after
+    it in both to make up their overlap (the prefix and position filters of Xiao et al., 2008).
+    Putting rare ones first means that texts which merely share a template meet in no bucket.
+    """
+    keys = outlines.select(*_SET_KEY, "label", F.posexplode("rarest").alias("place", "shingle"))
     buckets = keys.groupBy("shingle").agg(
         F.min("doc_id").alias("pivot"),
         F.min("n_shingles").alias("smallest"),
         (F.min("label") < F.max("label")).alias("divided"),
     )
-    size, percent = F.col("n_shingles"), rule.percent
+    size = F.col("n_shingles")
     can_link = (100 + percent) * (size - F.col("place")) >= percent * (size + F.col("smallest"))
     suspects = lookup_join(keys, buckets.where("divided"), "shingle", "inner").where(can_link)
-    return materialize(suspects.select("pivot", "doc_id", "n_shingles", "label").distinct())
+    members = suspects.select("pivot", *_SET_KEY).distinct()
+    return materialize(members.join(outlines.drop("rarest"), _SET_KEY))
 
 
 def _shingle_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -237,10 +242,18 @@ def _complete_tiles(members: DataFrame) -> DataFrame:
             F.xxhash64("pivot", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.when(block < other, LEFT).when(block > other, RIGHT).otherwise(BOTH).alias("side"),
             "label",
+            "parity",
         )
     )
 
 
+def _screened(tiles: DataFrame, percent: int) -> DataFrame:
+    """``tiles`` without the texts whose parity maps prove that they gain no link there."""
+    in_tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+    screen = partial(screen_tiles, percent=percent)
+    return in_tiles.mapInArrow(screen, tiles.select(SUSPECT_COLUMNS).schema.toNullable()).distinct()
+
+
 def _block(n_blocks: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "pivot", "doc_id"), n_blocks)
 

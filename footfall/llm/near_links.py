@@ -10,12 +10,11 @@ import pyarrow as pa
 import xxhash
 
 from footfall.llm.batches import offsets_of, owners_of, ranges, whole_groups
+from footfall.llm.parity_filter import BOTH, RIGHT, parity_map, possible_links
 from footfall.llm.set_sketch import Banding, estimate_similarity, shingle_sets, sketch_sets
 
 SET_COLUMNS = "shingles array<long>, registers binary"
-
-# The side of a tile that a text is on. Texts of the left and the right side meet only each other.
-LEFT, BOTH, RIGHT = range(3)
+OUTLINE_COLUMNS = "doc_id long, n_shingles long, rarest array<long>, parity binary"
 
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 _DOUBT = 6
@@ -23,6 +22,9 @@ _DOUBT = 6
 # A shingle that one in this many of a tile's texts has is cheaper to compare as a bit.
 _COMMON_ONE_IN = 32
 
+# In a tile of fewer texts, parity maps cost more than they save. They never change a result.
+_MIN_TEXTS_TO_SCREEN = 32
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -44,10 +46,10 @@ class LinkRule:
         registers = sketch_sets(sets, self.banding.n_registers)
         return [one.view(np.int64) for one in sets], [row.tobytes() for row in registers]
 
-    def rarest_shingles(
+    def outline(
         self, batches: Iterator[pa.RecordBatch], frequencies: tuple[np.ndarray, np.ndarray]
     ) -> Iterator[pa.RecordBatch]:
-        """The size of each set, and enough of its rarest shingles that a link has one."""
+        """Each set's size, enough of its rarest shingles that a link has one, and parity map."""
         counted, counts = frequencies
 
         def rarest(own: np.ndarray) -> np.ndarray:
@@ -57,7 +59,8 @@ class LinkRule:
 
         for batch in filter(len, batches):
             sets = _sets(batch["shingles"])
-            found = {"n_shingles": list(map(len, sets)), "rarest": list(map(rarest, sets))}
+            parts = {"n_shingles": len, "rarest": rarest, "parity": parity_map}
+            found = {name: list(map(part, sets)) for name, part in parts.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,16 +87,20 @@ class LinkRule:
         """The smallest label to which each text of one tile is connected.
 
         A pair must share a band, then pass the estimate, then be verified on its whole sets. Pairs
-        that are connected already are passed over.
+        that are connected already, or that parity maps rule out, are passed over.
         """
         if labels.min() == labels.max():
             return labels
         labels, keys, overlaps = labels.copy(), self.banding.keys(registers), _Overlaps(sets)
-        sizes = overlaps.sizes
+        sizes, is_possible = overlaps.sizes, np.ones((len(sets), len(sets)), bool)
+        if len(sets) >= _MIN_TEXTS_TO_SCREEN:
+            maps = [parity_map(one) for one in sets]
+            is_possible = possible_links(maps, sizes, sides, labels, self.percent)
         past_left, past_both = np.searchsorted(sides, [BOTH, RIGHT])
         for row in range(past_both):
             start = max(row + 1, past_left)
-            others = start + np.flatnonzero(labels[start:] != labels[row])
+            others = start + np.flatnonzero(is_possible[row, start:])
+            others = others[labels[others] != labels[row]]
             others = others[(keys[others] == keys[row]).any(axis=1)]
             if not len(others):
                 continue

@@ -36,6 +36,15 @@ def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
     return [(n, len(sets[n]), component[n], n == component[n]) for n in sorted(texts)]
 
 
+def template_pages(n_pages: int) -> dict[int, str]:
+    """Pages of 400 words that differ only in 20 slots with four choices each."""
+    rng, template = Random(4), prose(0, 400).split()
+    return {
+        n: " ".join(f"{w}{rng.randrange(4)}" if i % 20 == 10 else w for i, w in enumerate(template))
+        for n in range(n_pages)
+    }
+
+
 def random_hashes(seed: int, size: int) -> np.ndarray:
     return np.random.PCG64(seed).random_raw(size)
 
@@ -91,16 +100,24 @@ def test_texts_that_only_share_a_template_are_not_all_compared(spark):
 
 
 def test_pages_of_a_template_with_few_choices_equal_brute_force(spark):
-    rng, template = Random(4), prose(0, 400).split()
-    texts = {
-        n: " ".join(f"{w}{rng.randrange(4)}" if i % 20 == 10 else w for i, w in enumerate(template))
-        for n in range(400)
-    }
+    texts = template_pages(400)
     expected = brute_force(texts, 80)
     assert rows(near_duplicates(documents(spark, list(texts.items())), block_size=64)) == expected
     assert 10 < sum(not kept for *_, kept in expected) < 390
 
 
+def test_few_sets_of_a_template_travel_to_tiles_and_no_link_is_lost(spark):
+    texts = template_pages(700)
+    with (
+        patch.object(near_dedup, "_screened", wraps=near_dedup._screened) as screened,
+        patch.object(near_dedup, "_links", wraps=near_dedup._links) as links,
+    ):
+        found = near_duplicates(documents(spark, list(texts.items())), percent=85, block_size=32)
+    expected = brute_force(texts, 85)
+    assert rows(found) == expected and not all(kept for *_, kept in expected)
+    assert 0 < 50 * links.call_args.args[0].count() < screened.call_args.args[0].count()
+
+
 @pytest.mark.parametrize("n_texts", [0, 3])
 def test_tasks_hold_only_the_commonest_shingles_of_long_texts(spark, n_texts):
     template = prose(0, 54)
