@@ -5,6 +5,10 @@ names are left out as the copies are written, so no file ever holds them, not ev
 was stopped midway. The record only grows: once erased, a row stays out, even if a later export
 lacks the sign-in that led to it.
 
+Exports may be whole or hold only recent rows, since each is judged together with the copies. An
+erased sign-in or post is forgotten, though, so a row that only it leads to must come with it. Let
+exports overlap by the lifetime of a login.
+
 An account can also be deleted after an earlier run has stored its rows. They are then taken out of
 the tables at once. The job removes no earlier run's files, so it lists those that still hold such a
 row in ``erasure_leftovers``, for the owner of the storage to destroy.
@@ -33,14 +37,20 @@ log = logging.getLogger(__name__)
 
 
 def rows_to_erase(
-    tables: Mapping[str, DataFrame], lifetime: timedelta = LOGIN_LIFETIME
+    tables: Mapping[str, DataFrame],
+    lifetime: timedelta = LOGIN_LIFETIME,
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """``table_name`` and ``row_id`` of all that belongs to accounts whose last edit deletes them.
 
     That is the account, its edits other than deletes, its sign-in attempts, their posts, the
     requests of those posts, and the requests made while it was signed in. ``account_id`` is the
     smallest account that leads to the row, and ``n_rows`` counts the row with its copies.
+
+    ``stored`` has what earlier exports left of any of the tables. Its rows are judged too, and
+    aren't counted again where ``tables`` repeats them.
     """
+    tables = {name: _with_stored(rows, (stored or {}).get(name)) for name, rows in tables.items()}
     edits = tables["account_edits"]
     last_op = F.max_by("op", F.struct("edited_at", "edit_id")).alias("op")
     deleted = edits.groupBy("account_id").agg(last_op).where("op = 'delete'")
@@ -57,11 +67,12 @@ def rows_to_erase(
         "form_posts": posts,
         "requests": _reached(tables["requests"], leads, "request_id"),
     }
+    n_rows = F.greatest(F.count_if("is_stored"), F.count_if(~F.col("is_stored")))
     counted = [
-        rows.select(F.lit(name).alias("table_name"), F.col(LINKED_TABLES[name]), "owner")
-        .toDF("table_name", "row_id", "account_id")
+        rows.select(F.lit(name), LINKED_TABLES[name], "owner", "is_stored")
+        .toDF("table_name", "row_id", "account_id", "is_stored")
         .groupBy("table_name", "row_id", "account_id")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(n_rows.alias("n_rows"))
         for name, rows in removed.items()
     ]
     return reduce(DataFrame.union, counted)
@@ -75,14 +86,16 @@ def erase_accounts(
     Each step can be repeated, so a second run, or one after a stop, leaves the same tables.
     """
     spark = tables["accounts"].sparkSession
+    copies = {name: VersionedTable(spark, f"{output_folder}/{name}") for name in LINKED_TABLES}
+    stored = {name: copy.read() for name, copy in copies.items() if copy.exists}
     record = VersionedTable(spark, f"{output_folder}/{RECORD}")
-    record.append_new(rows_to_erase(tables, lifetime), ["row_id", "table_name"])
+    record.append_new(rows_to_erase(tables, lifetime, stored), ["row_id", "table_name"])
 
     holding = []
     for name, id_column in LINKED_TABLES.items():
         own = record.read().where(F.col("table_name") == name)
         erased = own.select(F.col("row_id").alias(id_column))
-        copy = VersionedTable(spark, f"{output_folder}/{name}")
+        copy = copies[name]
         if copy.exists and not lookup_join(copy.read(), erased, id_column, "left_semi").isEmpty():
             copy.replace(lookup_join(copy.read(), erased, id_column, "left_anti"))
         copy.append_new(lookup_join(tables[name], erased, id_column, "left_anti"), [id_column])
@@ -95,6 +108,11 @@ def erase_accounts(
     return record.read()
 
 
+def _with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    rows = rows.withColumn("is_stored", F.lit(False))
+    return rows if stored is None else rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
+
+
 def _reached(rows: DataFrame, leads: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` one of ``leads`` names, with the smallest ``owner`` of those."""
     owners = leads.dropna(subset=key).groupBy(key).agg(F.min("owner").alias("owner"))

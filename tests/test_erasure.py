@@ -93,3 +93,24 @@ def test_a_later_deletion_leaves_the_tables_and_names_the_files_to_destroy(
     assert [(name, n_rows) for name, _, n_rows in listed] == [(name, 1) for name in later]
     files = {Path(unquote(urlparse(file).path)) for _, file, _ in listed}
     assert "LATER" in stored_text(tmp_path) and "LATER" not in stored_text(tmp_path, files)
+
+
+def test_an_export_of_only_new_rows_is_judged_together_with_the_copies(
+    spark, make, tables, tmp_path
+):
+    erase_accounts(tables, tmp_path)
+    # Account 2 goes, a sign-in of account 1 comes late, and a request falls under stored login 12.
+    recent = {name: make(name, "") for name in tables} | {
+        "account_edits": make(
+            "account_edits", "edit_id account_id edited_at op", (6, 2, NOON, "delete")
+        ),
+        "logins": make("logins", "login_id account_id succeeded", (15, 1, False)),
+        "requests": make("requests", "request_id client_id ts", *[(36, 7, at(hours=2))] * 2, (37,)),
+    }
+
+    stored = {"account_edits": 4, "accounts": 2, "form_posts": 21, "logins": 12, "requests": 32}
+    record = RECORD + [(name, row_id, 2, 1) for name, row_id in stored.items()]
+    record += [("logins", 15, 1, 1), ("requests", 36, 2, 2)]
+    assert rows(erase_accounts(recent, tmp_path)) == sorted(record)
+    both = {name: table.union(recent[name]) for name, table in tables.items()}
+    assert_copies_follow(spark, tmp_path, both, record)
