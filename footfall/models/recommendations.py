@@ -22,6 +22,7 @@ from footfall.sources import VersionedTable
 from footfall.sources.scratch import materialize
 
 RECOMMENDATIONS = "page_recommendations"
+RELATED_PAGES = "related_pages"
 HIT_REPORT = "recommendation_hits"
 
 # Votes are whole numbers, so that their sums don't depend on the order in which tasks add them.
@@ -61,14 +62,34 @@ class PageRecommender:
         vote = F.floor(F.col("count") / (F.col("total") + doubt) * _FULL_VOTE).alias("vote")
         return materialize(best.join(totals, "page").select("page", "other", vote))
 
-    def recommend(self, neighbours: DataFrame | None, n_pages: int = 10) -> DataFrame:
-        """Each client's best unseen pages, by ``position``; without ``neighbours``, the popular."""
-        votes = self._popular_candidates(n_pages)
+    def related_pages(self, neighbours: DataFrame) -> DataFrame:
+        """For each ``path``, its ``neighbours`` as ``related_path`` by ``position``, best first.
+
+        A page can show these to a visitor that nothing is known of. ``share`` is the vote, of 1.
+        """
+        position = F.row_number().over(Window.partitionBy("page").orderBy(F.desc("vote"), "other"))
+        paths = self.pages.select("page", "path")
+        placed = neighbours.withColumn("position", position).join(paths, "page")
+        return lookup_join(placed, paths.toDF("other", "related_path"), "other").select(
+            "path", "position", "related_path", (F.col("vote") / _FULL_VOTE).alias("share")
+        )
+
+    def recommend(
+        self, neighbours: DataFrame | None, n_pages: int = 10, clients: DataFrame | None = None
+    ) -> DataFrame:
+        """Each client's best unseen pages, by ``position``; without ``neighbours``, the popular.
+
+        Given ``clients``, only those with a ``client_id`` there are served.
+        """
+        seen = self.seen
+        if clients is not None:
+            seen = lookup_join(seen, clients.select("client_id"), "client_id", "left_semi")
+        votes = _popular_candidates(seen, n_pages)
         if neighbours is not None:
-            voted = self.seen.join(neighbours, "page")
+            voted = seen.join(neighbours, "page")
             votes = votes.union(voted.select("client_id", "other", "vote"))
         unseen = (
-            votes.unionByName(self.seen, allowMissingColumns=True)
+            votes.unionByName(seen, allowMissingColumns=True)
             .groupBy("client_id", "page")
             .agg(F.sum("vote").alias("vote"), F.count("ts").alias("n_seen"))
             .where("n_seen = 0")
@@ -81,16 +102,17 @@ class PageRecommender:
             .where(F.col("position") <= n_pages)
         )
 
-    def _popular_candidates(self, n_pages: int) -> DataFrame:
-        """A client that has seen ``k`` pages finds ``n`` unseen ones among the first ``k + n``."""
-        first, last = F.col("first"), F.col("count") + n_pages
-        pages = F.sequence(first, F.least(first + _RANKS_AT_ONCE - 1, last))
-        return (
-            self.seen.groupBy("client_id")
-            .count()
-            .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_AT_ONCE))))
-            .select("client_id", F.explode(pages).alias("page"), F.lit(0).alias("vote"))
-        )
+
+def _popular_candidates(seen: DataFrame, n_pages: int) -> DataFrame:
+    """A client that has seen ``k`` pages finds ``n`` unseen ones among the first ``k + n``."""
+    first, last = F.col("first"), F.col("count") + n_pages
+    pages = F.sequence(first, F.least(first + _RANKS_AT_ONCE - 1, last))
+    return (
+        seen.groupBy("client_id")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_AT_ONCE))))
+        .select("client_id", F.explode(pages).alias("page"), F.lit(0).alias("vote"))
+    )
 
 
 def page_views(requests: DataFrame) -> DataFrame:
@@ -106,20 +128,25 @@ def recommend_pages(
 
     ``hit`` tells whether the client viewed the page in the week from then on. The one row of
     ``recommendation_hits`` sets their number beside that of recommending the most popular pages.
+    The model itself is stored as ``related_pages``.
     """
     spark, views, ts = requests.sparkSession, page_views(requests), F.col("ts")
     model = PageRecommender(views.where(ts < moment(cutoff)))
     in_week = views.where((ts >= moment(cutoff)) & (ts < moment(cutoff + WEEK)))
     later = materialize(in_week.select("client_id", "path", F.lit(True).alias("hit")).distinct())
 
+    neighbours = model.neighbours()
+    related = VersionedTable(spark, f"{output_folder}/{RELATED_PAGES}")
+    related.replace(model.related_pages(neighbours))
     stored = VersionedTable(spark, f"{output_folder}/{RECOMMENDATIONS}")
-    chosen = model.recommend(model.neighbours(), n_pages)
+    chosen = model.recommend(neighbours, n_pages)
     stored.replace(lookup_join(chosen, later, ["client_id", "path"]).fillna(False, "hit"))
 
+    popular = model.recommend(None, n_pages, clients=later.select("client_id").distinct())
     counted = {
         "n_tested_clients": later.select("client_id").intersect(model.seen.select("client_id")),
         "n_hits": stored.read().where("hit"),
-        "n_popular_hits": model.recommend(None, n_pages).join(later, ["client_id", "path"]),
+        "n_popular_hits": popular.join(later, ["client_id", "path"]),
     }
     counts = {name: rows.count() for name, rows in counted.items()}
     report = spark.range(1).select([F.lit(n).cast("long") for n in counts.values()]).toDF(*counts)

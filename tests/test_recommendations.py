@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+
 from footfall.models.recommendations import PageRecommender, recommend_pages
 from footfall.plans.models import CUTOFF
 from footfall.sources import load_table
@@ -62,6 +64,12 @@ def test_only_served_pages_before_the_cut_off_are_learned(spark, make, tmp_path)
     chosen = recommend_pages(requests, NOON, tmp_path)
     assert rows(chosen) == [(2, 1, "/b", False), (2, 2, "/c", True)]
     assert rows(load_table(spark, tmp_path, "recommendation_hits")) == [(1, 1, 1)]
+    related = {"/a": ["/b", "/c"], "/b": ["/a", "/c"], "/c": ["/a", "/b"]}
+    assert rows(load_table(spark, tmp_path, "related_pages")) == [
+        (path, position, other, pytest.approx(1 / 52))
+        for path, others in related.items()
+        for position, other in enumerate(others, 1)
+    ]
 
 
 def test_the_model_has_more_hits_than_the_popular_pages(spark, data_dir, tmp_path):
