@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,12 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one report, job or stream."""
-    options = vars(_parser().parse_args(argv))
+    run_command(_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the command that ``argv`` chooses, and wait for any streams that it starts."""
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     run = options.pop("run")
@@ -31,6 +36,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         _await_all(started if isinstance(started, list) else [started])
 
 
+def add_commands(
+    add_parser: Callable[..., argparse.ArgumentParser],
+    functions: Sequence[Callable],
+    meanings: Mapping[str, str],
+) -> None:
+    """Make each function a subcommand. ``meanings`` has the help for their parameters."""
+    for command in functions:
+        name = command.__name__.replace("_", "-")
+        _add_arguments(add_parser(name, help=_summary(command)), command, meanings)
+
+
 def duration(text: str) -> timedelta:
     """A length of time such as ``90s``, ``30m``, ``12h`` or ``14d``."""
     if text[-1:] not in _UNITS:
@@ -73,13 +89,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-of", type=datetime.fromisoformat, help="the query's cut-off, in UTC")
     report.set_defaults(run=_report)
 
-    for command in commands.COMMANDS:
-        name = command.__name__.replace("_", "-")
-        _add_arguments(choices.add_parser(name, help=_summary(command)), command)
+    add_commands(choices.add_parser, commands.COMMANDS, commands.ARGUMENTS)
     return parser
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _add_arguments(
+    parser: argparse.ArgumentParser, command: Callable, meanings: Mapping[str, str]
+) -> None:
     """A command's parameters after the session become arguments; those with defaults, options."""
     readers = {
         datetime: datetime.fromisoformat,
@@ -89,7 +105,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     }
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
         reader = readers.get(parameter.annotation, str)
-        meaning = commands.ARGUMENTS[parameter.name]
+        meaning = meanings[parameter.name]
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=reader, help=meaning)
         else:
