@@ -1,8 +1,8 @@
 """The checks that credentials carry within themselves, which tell them from look-alikes."""
 
 import base64
-import binascii
 import hashlib
+import io
 import string
 import zlib
 
@@ -13,7 +13,10 @@ BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
 
 # The generator of the Bech32 code, from BIP 173.
 _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
+# The start value and polynomial of the CRC-24 in OpenPGP's armour, from RFC 4880.
+_CRC24_START, _CRC24_POLYNOMIAL = 0xB704CE, 0x1864CFB
 _DER_SEQUENCE = 0x30
+_OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 
 def has_crc32_suffix(token: str) -> bool:
@@ -45,10 +48,7 @@ def is_bech32(token: str) -> bool:
 
 def has_der_length(body: str) -> bool:
     """Whether Base64 lines hold one DER sequence, exactly as long as its header says."""
-    try:
-        data = base64.b64decode(body)
-    except binascii.Error:
-        return False
+    data = _base64_bytes(_lines(body))
     if len(data) < 2 or data[0] != _DER_SEQUENCE:
         return False
     n_length_bytes = max(data[1] - 128, 0)
@@ -56,6 +56,55 @@ def has_der_length(body: str) -> bool:
     return len(data) == 2 + n_length_bytes + length
 
 
+def is_openssh_key(body: str) -> bool:
+    """Whether Base64 lines hold all parts of a key, with equal check numbers unless encrypted."""
+    data = io.BytesIO(_base64_bytes(_lines(body)))
+
+    def number() -> int:
+        return int.from_bytes(data.read(4))
+
+    def part() -> bytes:
+        length = number()
+        content = data.read(length)
+        return content if len(content) == length else b""
+
+    if data.read(len(_OPENSSH_MAGIC)) != _OPENSSH_MAGIC:
+        return False
+    cipher, _, _, n_keys, _, private = part(), part(), part(), number(), part(), part()
+    return n_keys == 1 and len(private) > 8 and (cipher != b"none" or private[:4] == private[4:8])
+
+
+def has_armour_checksum(body: str) -> bool:
+    """Whether OpenPGP armour ends in ``=`` and the CRC-24 of the Base64 lines below its headers."""
+    lines = [line for line in _lines(body) if ":" not in line]
+    data = _base64_bytes(lines[:-1])
+    return bool(data) and lines[-1] == "=" + base64.b64encode(crc24(data).to_bytes(3)).decode()
+
+
+def crc24(data: bytes) -> int:
+    """The checksum of OpenPGP's armour."""
+    remainder = _CRC24_START
+    for byte in data:
+        remainder ^= byte << 16
+        for _ in range(8):
+            remainder = remainder << 1 ^ _CRC24_POLYNOMIAL * (remainder >> 23)
+    return remainder
+
+
+def _lines(body: str) -> list[str]:
+    """The lines that aren't blank, trimmed. Their ends may be escaped, as in a JSON string."""
+    unescaped = body.replace("\\n", "\n").replace("\\r", "\n")
+    return [line for line in map(str.strip, unescaped.splitlines()) if line]
+
+
+def _base64_bytes(lines: list[str]) -> bytes:
+    """What the lines encode; nothing if they aren't Base64."""
+    try:
+        return base64.b64decode("".join(lines))
+    except ValueError:
+        return b""
+
+
 def _number(digits: str, alphabet: str) -> int:
     number = 0
     for digit in digits:

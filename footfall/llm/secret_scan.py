@@ -6,9 +6,10 @@ that is right. The pass reads a folded view of the text, in which case is ignore
 hexadecimal digits are alike, so that a run of them is a keyword like any other.
 """
 
+import hmac
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,14 +23,17 @@ from footfall.llm.batches import with_computed
 from footfall.llm.checksums import (
     BASE58,
     BECH32,
+    has_armour_checksum,
     has_crc32_suffix,
     has_der_length,
     is_base58check,
     is_bech32,
+    is_openssh_key,
 )
 from footfall.llm.frames import column
 
 _SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
+_COUNTED = "counted array<struct<kind: string, fingerprint: string, n_matches: bigint>>"
 _HEX_ALIKE = bytes.maketrans(string.hexdigits.encode(), b"0" * len(string.hexdigits))
 
 
@@ -62,7 +66,7 @@ GENERIC_RULES = (
 )
 
 # Published formats that check themselves: GitHub and npm tokens, BIP 32 wallet keys, age and Nostr
-# keys, and private keys in PEM form.
+# keys, and private keys in the forms of PEM, OpenSSH and OpenPGP, also with escaped line ends.
 CHECKED_RULES = (
     Rule(
         "service_token",
@@ -86,9 +90,23 @@ CHECKED_RULES = (
         "private_key",
         ("-----BEGIN ",),
         r"-----BEGIN (?P<label>(?:[A-Z]+ )?PRIVATE KEY)-----"
-        r"(?P<value>[A-Za-z0-9+/=\s]++)-----END (?P=label)-----",
+        r"(?P<value>[A-Za-z0-9+/=\s\\]++)-----END (?P=label)-----",
         is_valid=has_der_length,
     ),
+    Rule(
+        "ssh_key",
+        ("-----BEGIN OPENSSH",),
+        r"-----BEGIN (?P<label>OPENSSH PRIVATE KEY)-----"
+        r"(?P<value>[A-Za-z0-9+/=\s\\]++)-----END (?P=label)-----",
+        is_valid=is_openssh_key,
+    ),
+    Rule(
+        "pgp_key",
+        ("-----BEGIN PGP PRIVATE",),
+        r"-----BEGIN (?P<label>PGP PRIVATE KEY BLOCK)-----"
+        r"(?P<value>(?:[^-]++|-(?!----))++)-----END (?P=label)-----",
+        is_valid=has_armour_checksum,
+    ),
 )
 RULES = GENERIC_RULES + CHECKED_RULES
 
@@ -179,6 +197,50 @@ def mask_secrets(
     )
 
 
+def secret_inventory(
+    docs: DataFrame,
+    key: bytes,
+    rules: Sequence[Rule] = RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Each different value that :func:`find_secrets` finds, so that it can be revoked once.
+
+    A row has the ``kind``, a ``fingerprint``, ``n_docs``, ``n_matches`` and the smallest id as
+    ``first_doc_id``. The fingerprint is the first 128 bits of the value's HMAC-SHA-256 under
+    ``key``: no value leaves the task that finds it, and without the key none can be guessed.
+
+    Null and empty texts hold nothing, long ones are scanned whole, and a repeated row counts again.
+    The id is null only if no holder has one. Other columns are ignored, and an empty table gives an
+    empty one. Tasks add up their own counts first, however many documents share a value.
+    """
+    if not key:
+        raise ValueError("the key must not be empty")
+    scanner = Scanner(rules)
+
+    def counted(text: str) -> list[tuple]:
+        values = Counter((s.kind, text[s.value_start : s.end]) for s in scanner.scan(text))
+        return [
+            (kind, hmac.digest(key, value.encode(), "sha256")[:16].hex(), n_matches)
+            for (kind, value), n_matches in values.items()
+        ]
+
+    def scan(texts: pa.Array) -> list[list]:
+        return [[counted(text) for text in _decoded(texts)]]
+
+    rows = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
+    return (
+        with_computed(rows, F.col("text"), scan, _COUNTED)
+        .select("doc_id", F.inline("counted"))
+        .groupBy("kind", "fingerprint")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum("n_matches").alias("n_matches"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+    )
+
+
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:
     kept, done = [], 0
     for start, end in sorted((secret.value_start, secret.end) for secret in secrets):

@@ -5,7 +5,10 @@ Every credential here is made up for the tests and opens nothing.
 
 import base64
 import hashlib
+import hmac
+import json
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -13,8 +16,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries
-from footfall.llm.checksums import BASE58, BASE62, BECH32, is_base58check, is_bech32
-from footfall.llm.secret_scan import RULES, Rule, Scanner, find_secrets, mask_secrets
+from footfall.llm.checksums import BASE58, BASE62, BECH32, crc24, is_base58check, is_bech32
+from footfall.llm.secret_scan import (
+    RULES,
+    Rule,
+    Scanner,
+    find_secrets,
+    mask_secrets,
+    secret_inventory,
+)
 from tests.llm.support import documents, prose, read_rows, with_clutter
 from tests.support import physical_plan, rows
 
@@ -72,6 +82,22 @@ def private_key() -> str:
     return f"-----BEGIN EC PRIVATE KEY-----\n{body}-----END EC PRIVATE KEY-----"
 
 
+def ssh_key(cipher: bytes = b"none", checks: bytes = b"samesame", n_lost: int = 0) -> str:
+    def framed(*parts: bytes) -> bytes:
+        return b"".join(len(part).to_bytes(4) + part for part in parts)
+
+    data = b"openssh-key-v1\0" + framed(cipher, b"none", b"") + (1).to_bytes(4)
+    data += framed(b"public", checks + bytes(range(120)))
+    body = base64.encodebytes(data[: len(data) - n_lost]).decode()
+    return f"-----BEGIN OPENSSH PRIVATE KEY-----\n{body}-----END OPENSSH PRIVATE KEY-----"
+
+
+def pgp_key() -> str:
+    data, label = bytes(range(200)), "PGP PRIVATE KEY BLOCK"
+    body, check = (base64.encodebytes(part).decode() for part in (data, crc24(data).to_bytes(3)))
+    return f"-----BEGIN {label}-----\nComment: made-up\n\n{body}={check}-----END {label}-----"
+
+
 @settings(max_examples=1_500, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_prefilter_loses_and_adds_nothing(text):
@@ -103,7 +129,25 @@ def test_checked_formats_count_only_when_intact(make):
     assert SCANNER.scan(corrupted) == []
 
 
+@pytest.mark.parametrize("make", [private_key, ssh_key, pgp_key])
+def test_key_files_are_found_however_they_are_quoted(make):
+    windows = make().replace("\n", "\r\n")
+    for text in (make(), windows, json.dumps({"key": windows}), textwrap.indent(make(), "  ")):
+        whole = text.index("-----"), text.rindex("-----") + 5
+        assert [span[:3] for span in SCANNER.scan(text)] == [(make.__name__, *whole)]
+
+
+def test_damaged_key_files_are_passed_over():
+    # An encrypted key hides its check numbers, so only its parts' lengths can be checked.
+    assert [span.kind for span in SCANNER.scan(ssh_key(b"aes256-ctr", b"one1two2"))] == ["ssh_key"]
+    damaged = [ssh_key(checks=b"one1two2"), ssh_key(b"aes256-ctr", n_lost=3), ssh_key(n_lost=170)]
+    damaged += [pgp_key().replace("AAEC", other) for other in ("AAED", "é", "A")]
+    damaged += [re.sub(r"(?s)\n.*\n", "\n", pgp_key()), pgp_key()[:60] * 20_000]
+    assert not any(map(SCANNER.scan, damaged))
+
+
 def test_checksums_accept_published_examples():
+    assert crc24(b"123456789") == 0x21CF02
     assert is_bech32("A12UEL5L") and is_bech32("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw")
     assert is_base58check("1111111111111111111114oLvT2")
 
@@ -137,6 +181,20 @@ def test_masking_hides_values_and_nothing_else(spark):
     assert mask_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_inventory_counts_each_value_without_showing_it(spark):
+    def fingerprint(value: str) -> str:
+        return hmac.new(b"made-up key", value.encode(), "sha256").hexdigest()[:32]
+
+    long = f"é token=hunter22 {prose(1, 200_000)} secret: 'hunter22'"
+    texts = [(7, long), *[(9, "passwd=hunter22")] * 2, (None, "a" * 24), (1, None), (2, "")]
+    docs = with_clutter(documents(spark, texts), "kind counted fingerprint")
+    assert rows(secret_inventory(docs, b"made-up key")) == [
+        ("assign", fingerprint("hunter22"), 3, 4, 7),
+        ("hex", fingerprint("a" * 24), 1, 1, None),
+    ]
+    assert secret_inventory(documents(spark, []), b"made-up key").collect() == []
+
+
 def test_query_spells_out_the_plain_spans(spark, sample_corpus):
     expected = []
     for doc in read_rows(sample_corpus, "documents"):
