@@ -66,20 +66,7 @@ def build_manifest(
     their leaves, and each repeat of a row is a leaf. Other columns travel with the leaves, so leave
     texts out; those with the new names are replaced. An empty table gives an empty one.
     """
-    if fan_out < 2 or block_levels < 1:
-        raise ValueError("fan_out must be at least 2, and block_levels at least 1")
-    entries = leaves.select(
-        column(group_col).alias("tree"),
-        column(id_col).alias("id"),
-        F.coalesce(column(leaf_col), F.lit("")).alias("digest"),
-        F.struct(*columns_except(leaves, _FROM_ABOVE)).alias("row"),
-    )
-    group_tiers = _roll_up(materialize(entries), fan_out, block_levels)
-    subroots = group_tiers[-1].blocks.selectExpr(
-        "0 AS tree", "tree AS id", "node.digest", "tree AS row"
-    )
-    top_tiers = _roll_up(subroots, fan_out, block_levels)
-
+    group_tiers, top_tiers = _all_tiers(leaves, group_col, id_col, leaf_col, fan_out, block_levels)
     no_steps = F.array().cast(PROOF_TYPE).alias("proof")
     root = top_tiers[-1].blocks.select("tree", "rank", F.col("node.digest").alias("root"), no_steps)
     groups = _hand_down(top_tiers, root, fan_out).selectExpr(
@@ -88,6 +75,19 @@ def build_manifest(
     return _hand_down(group_tiers, groups, fan_out).select("node.row.*", *_FROM_ABOVE)
 
 
+def root_of(
+    leaves: DataFrame,
+    group_col: str = "lang",
+    id_col: str = "doc_id",
+    leaf_col: str = "leaf",
+    fan_out: int = 2,
+    block_levels: int = 8,
+) -> str | None:
+    """The root that :func:`build_manifest` gives, without the work of proofs; none if empty."""
+    _, top_tiers = _all_tiers(leaves, group_col, id_col, leaf_col, fan_out, block_levels)
+    return top_tiers[-1].blocks.agg(F.max("node.digest")).first()[0]
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root to which ``proof`` leads from ``leaf``; null if either is."""
     return F.aggregate(
@@ -142,7 +142,7 @@ def verify_copy(
     unlisted row, ``changed``. A forged entry is ignored, so the row that it stands for is unlisted.
 
     A proof shows that a row belongs, so a shard can be verified with only its own entries. It can't
-    show that none was taken from both tables; compare the root of the copy's own manifest for that.
+    show that none was taken from both tables; compare the copy's :func:`root_of` for that.
 
     Null is an id like any other. A repeated entry counts once, and a row repeated more often than
     it was listed is unlisted. Only digests are shuffled, however long the texts. Other columns are
@@ -174,6 +174,25 @@ def verify_copy(
     )
 
 
+def _all_tiers(
+    leaves: DataFrame, group_col: str, id_col: str, leaf_col: str, fan_out: int, block_levels: int
+) -> tuple[list[_Tier], list[_Tier]]:
+    """The tiers from the leaves to the subroots, and those from there to the root."""
+    if fan_out < 2 or block_levels < 1:
+        raise ValueError("fan_out must be at least 2, and block_levels at least 1")
+    entries = leaves.select(
+        column(group_col).alias("tree"),
+        column(id_col).alias("id"),
+        F.coalesce(column(leaf_col), F.lit("")).alias("digest"),
+        F.struct(*columns_except(leaves, _FROM_ABOVE)).alias("row"),
+    )
+    group_tiers = _roll_up(materialize(entries), fan_out, block_levels)
+    subroots = group_tiers[-1].blocks.selectExpr(
+        "0 AS tree", "tree AS id", "node.digest", "tree AS row"
+    )
+    return group_tiers, _roll_up(subroots, fan_out, block_levels)
+
+
 def _roll_up(entries: DataFrame, fan_out: int, block_levels: int) -> list[_Tier]:
     """The tiers over ``tree``, ``id``, ``digest``, ``row``, up to one with a block per tree."""
     largest, n_entries = entries.groupBy("tree").count().agg(F.max("count"), F.sum("count")).first()
