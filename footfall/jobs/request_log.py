@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from footfall.defaults import LOGIN_LIFETIME
 from footfall.functions.times import day_of
 from footfall.operators.asof import attach_login, successful_logins
-from footfall.operators.copies import distinct_requests
+from footfall.operators.copies import count_deliveries, distinct_requests
 from footfall.operators.hosts import check_hosts
 from footfall.operators.routing import Router
 from footfall.operators.sessions import tracked
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.landing import UNREADABLE_LINE, read_json_lines
 from footfall.sources.schemas import SCHEMAS
-from footfall.sources.scratch import cached, materialize
+from footfall.sources.scratch import ScratchTable, materialize
 
 LOADED = "requests"
 LOAD_QUARANTINE = "request_quarantine"
@@ -28,14 +28,18 @@ def load_request_log(spark: SparkSession, input_folder: str, output_folder: str)
 
     Copies are kept once, with their number as ``n_deliveries``. A request that an earlier load
     stored is replaced, so the input may be a new folder or the same one with more files in it.
+    The lines are parsed once, into a scratch table that lasts as long as the load.
     """
-    landed = read_json_lines(spark, input_folder, SCHEMAS["requests"])
-    with cached(check_landed_requests(landed)) as checked:
+    landed = ScratchTable(read_json_lines(spark, input_folder, SCHEMAS["requests"]))
+    try:
+        checked = check_landed_requests(landed.rows)
         loaded = checked.where("reason IS NULL").drop("reason", UNREADABLE_LINE)
         VersionedTable(spark, f"{output_folder}/{LOADED}", "day").upsert(loaded, ["request_id"])
         VersionedTable(spark, f"{output_folder}/{LOAD_QUARANTINE}", "day").upsert(
             checked.where("reason IS NOT NULL"), ["request_id", UNREADABLE_LINE]
         )
+    finally:
+        landed.free()
 
 
 def stored_requests(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -61,8 +65,7 @@ def check_landed_requests(landed: DataFrame) -> DataFrame:
     )
     return (
         landed.withColumn(UNREADABLE_LINE, F.coalesce(UNREADABLE_LINE, nameless))
-        .groupBy(*landed.columns)
-        .agg(F.count("*").alias("n_deliveries"))
+        .transform(count_deliveries, "request_id")
         .withColumns({"day": day_of(F.col("ts")), "reason": reason})
     )
 

@@ -15,9 +15,14 @@ _WORDS_PER_BLOCK = 4
 _BITS_PER_WORD = 6
 
 
-def build_filter(words: DataFrame, col: str) -> DataFrame:
-    """The filter, as rows of ``block`` and ``bits``, for a column of distinct non-null words."""
+def build_filter(words: DataFrame, col: str, max_blocks: int | None = None) -> DataFrame:
+    """The filter, as rows of ``block`` and ``bits``, for a column of distinct non-null words.
+
+    A filter that is held to ``max_blocks`` still has every word, but wrongly admits more others.
+    """
     n_blocks = words.count() // _WORDS_PER_BLOCK + 1
+    if max_blocks:
+        n_blocks = min(n_blocks, max_blocks)
     word = F.col(col)
     marks = words.select(_block(word, n_blocks).alias("block"), _bits(word).alias("bits"))
     # The last block is stored even if it is empty, since it tells how many there are.

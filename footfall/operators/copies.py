@@ -5,8 +5,14 @@ the shuffle stays narrow, and copies already collapse in the task that reads the
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from footfall.operators.bloom import build_filter, flag_maybe_listed
 from footfall.operators.joins import lookup_join
+from footfall.sources.scratch import cached, materialize
+
+# Keeps the filter of repeated ids small enough to broadcast, however many there are.
+_MAX_FILTER_BLOCKS = 500_000
 
 
 def distinct_requests(requests: DataFrame, *columns: str | Column) -> DataFrame:
@@ -19,6 +25,22 @@ def distinct_posts(posts: DataFrame, *columns: str | Column) -> DataFrame:
     return posts.select("post_id", *columns).distinct()
 
 
+def count_deliveries(rows: DataFrame, id_col: str) -> DataFrame:
+    """Each distinct row once, whole, with the number of times it came as ``n_deliveries``.
+
+    A row whose id comes once has no copy and isn't shuffled. Only rows without an id, or with one
+    that a Bloom filter of the repeated ids admits, are grouped by all their columns. So the filter
+    decides the cost and never the result. ``rows`` is read three times: pass a stored table.
+    """
+    ids = rows.select(F.col(id_col).alias("id")).dropna()
+    with cached(ids.groupBy("id").count().where("count > 1")) as repeated:
+        bloom = materialize(build_filter(repeated, "id", _MAX_FILTER_BLOCKS))
+    flagged = flag_maybe_listed(rows, id_col, F.broadcast(bloom))
+    alone = F.col("maybe_listed").eqNullSafe(False)
+    counted = flagged.where(~alone).groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries"))
+    return counted.union(flagged.where(alone).select(*rows.columns, F.lit(1)))
+
+
 def requests_behind(posts: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """``request_id`` and ``columns``, once for each request that one of ``posts`` names."""
     named = posts.select("request_id").distinct()

@@ -7,14 +7,24 @@ UNREADABLE_LINE = "unreadable_line"
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A gzip file is read by a single task, so none may grow with the log.
+_LINES_PER_FILE = 250_000
+
 
 def write_json_lines(df: DataFrame, folder: str) -> None:
-    """Add the rows of ``df`` to ``folder`` as JSON lines, without loss."""
-    df.write.mode("append").option("timestampNTZFormat", _TIME_FORMAT).json(folder)
+    """Add the rows of ``df`` to ``folder`` as gzipped JSON lines, without loss."""
+    (
+        df.write.mode("append")
+        .option("timestampNTZFormat", _TIME_FORMAT)
+        .option("compression", "gzip")
+        .option("zlib.compress.level", "BEST_SPEED")
+        .option("maxRecordsPerFile", _LINES_PER_FILE)
+        .json(folder)
+    )
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all files below ``folder``, by a declared ``schema``.
+    """The rows of all files below ``folder``, plain or gzipped, by a declared ``schema``.
 
     A line that doesn't fit the schema never fails the job. Its text is in the added column
     ``unreadable_line``, which is null on all other rows.

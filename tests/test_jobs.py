@@ -3,7 +3,10 @@
 All addresses, passwords and damaged lines are made up for the tests.
 """
 
+import gzip
+from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ from footfall.plans import accounts as account_plans
 from footfall.plans import requests as request_plans
 from footfall.plans.traffic import ROUTE_TRAFFIC_SQL
 from footfall.sources import VersionedTable, load_table, load_tables
+from footfall.sources.files import Folder
 from footfall.sources.landing import write_json_lines
+from footfall.sources.scratch import shared_folder
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -69,6 +74,39 @@ def test_request_load_keeps_every_value_after_a_stop_and_a_repeat(spark, odd_sit
     assert all("/day=2025-" in file for file in loaded.inputFiles())
 
 
+def test_lines_land_compressed_in_files_of_bounded_length(spark, tmp_path):
+    requests = spark.range(0, 300_000, 1, 1).selectExpr("id AS request_id", "'/login' AS path")
+    write_json_lines(requests, str(tmp_path))
+    files = [path.read_bytes() for path in tmp_path.glob("part-*")]
+    texts = [gzip.decompress(content) for content in files]
+    assert sorted(text.count(b"\n") for text in texts) == [50_000, 250_000]
+    assert sum(map(len, files)) < sum(map(len, texts)) / 5
+
+
+@pytest.mark.parametrize("max_blocks", [1, 1000])
+def test_request_load_counts_exactly_however_full_its_filter_is(spark, tmp_path, max_blocks):
+    sent = [(n, "/a") for n in range(600) for _ in range(n % 3 + 1)]
+    sent += [(0, "/b"), (1, ""), (1, None), (None, "/a"), (None, "/a"), (None, "/b")]
+    records = [{"request_id": n, "ts": NOON, "path": path} for n, path in sent]
+    write_json_lines(table(spark, "requests", records), str(tmp_path / "landed"))
+    with patch("footfall.operators.copies._MAX_FILTER_BLOCKS", max_blocks):
+        request_log.load_request_log(spark, str(tmp_path / "landed"), tmp_path)
+
+    stored = request_log.stored_requests(spark, tmp_path)
+    expected = [(*row, n_deliveries) for row, n_deliveries in Counter(sent).items()]
+    assert Counter(rows(stored, "request_id", "path", "n_deliveries")) == Counter(expected)
+
+
+def test_request_load_keeps_no_parsed_copy_of_the_log(spark, make, tmp_path):
+    landed, scratch = str(tmp_path / "landed"), Folder(spark, shared_folder(spark))
+    write_json_lines(make("requests", "ts path", (NOON, "/a")), landed)
+    before = set(scratch.names())
+    with stopping_before_commit(request_log.LOADED):
+        request_log.load_request_log(spark, landed, tmp_path)
+    request_log.load_request_log(spark, landed, tmp_path)
+    assert not any(name.startswith("stage-") for name in set(scratch.names()) - before)
+
+
 def test_access_log_quarantines_raw_text_once(spark, tmp_path):
     texts = ['[03/Oct/2025 14:05:09] "GET /a?b HTTP/1.1" 200 -', "\x1b[1mTraceback ", " ", None]
     records = [{"line_id": n, "node": "edge", "raw_line": text} for n, text in enumerate(texts)]

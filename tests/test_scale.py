@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
 import re
+from collections import Counter
 from statistics import median
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs.request_log import dispatch_request_log
+from footfall.jobs.request_log import check_landed_requests, dispatch_request_log
 from footfall.jobs.users import UserTable
 from footfall.operators import graphs
 from footfall.operators.joins import lookup_join
@@ -98,6 +99,28 @@ def test_dispatch_shuffles_whole_rows_once_before_they_are_dealt_by_day(spark, o
     assert [plan.split("FileScan")[0].count("Exchange") for plan in plans] == [1, 1]
 
 
+def rows_shuffled(plan) -> int:
+    """The rows that went through all exchanges of a plan that ran without adaptive execution."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+
+
+def test_only_requests_that_came_again_are_shuffled_to_be_counted(spark):
+    # 100 of 20,000 requests come twice, and another one 10,001 times.
+    landed = spark.range(0, 30_100, 1, 4).selectExpr(
+        "if(id < 20100, id % 20000, 500) AS request_id",
+        "TIMESTAMP_NTZ '2025-10-01 12:00:00' AS ts",
+        "'/login' AS path",
+        "CAST(NULL AS string) AS unreadable_line",
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        checked = check_landed_requests(landed)
+        deliveries = Counter(row.n_deliveries for row in checked.collect())
+    assert deliveries == {1: 19_899, 2: 100, 10_001: 1}
+    assert 100 < rows_shuffled(checked._jdf.queryExecution().executedPlan()) < 1000
+
+
 def test_only_the_frontier_is_read_and_edges_into_settled_nodes_go(spark):
     edges = spark.range(10).selectExpr("id AS src", "id + 1 AS dst")
     with patch.object(graphs, "advance", wraps=graphs.advance) as advance:
