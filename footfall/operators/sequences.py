Shuffle only pattern counts when mining frequent_visit_paths

Symptom: frequent_visit_paths wrote 889 MB of shuffle for 65 MB of requests (2 million rows).
Evidence: 742 MB of that came from PrefixSpan regrouping and storing the rest of every trail once per frequent pattern, at each of four lengths.
Fix: Cut the rests in the tasks that read the stored trails, keyed by a pattern id, and shuffle only the counts. There is no broadcast hint; Spark decides from the size of the stored patterns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 814 s, shuffle 5.21 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.89 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 5274 -> 2636 s, shuffle 27.18 -> 5.08 GB, spill 13.65 -> 0.00 GB, read 7.79 -> 5.31 GB, longest task 75 -> 35 s, peak JVM execution memory of a task 1208 -> 370 MB; with hot keys, at 1 GB of input CPU 1328 -> 1170 s, shuffle 3.20 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.88 GB, longest task 114 -> 140 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -65,30 +65,39 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
 
     ``sequences`` has ``items`` and a ``weight``, which counts once for each pattern that occurs in
     them in order, adjacent or not. This is PrefixSpan (Pei and others, 2001), one length at a time:
-    a frequent pattern grows by the items that follow its first occurrence. Sequences with the same
-    rest are merged, so the tables shrink towards the number of different endings.
+    a frequent pattern grows by the items that follow its first occurrence.
+
+    A sequence has such a rest for every frequent pattern in it, so the rests far outweigh the
+    sequences. Each length therefore cuts them anew in the tasks that read the sequences, under the
+    id of their pattern. While Spark finds the stored patterns small enough to broadcast, only
+    counts are shuffled.
     """
     if max_length < 1:
         raise ValueError("a pattern has at least one item")
-    longer = F.array_append("pattern", F.col("item")).alias("pattern")
+    longer = F.array_append("pattern", F.col("item"))
     rest = F.slice("items", F.array_position("items", F.col("item")) + 1, F.size("items"))
-    projected = materialize(sequences.withColumn("pattern", F.array().cast("array<string>")))
+    empty_pattern = "SELECT 0L AS prefix_id, CAST(array() AS array<string>) AS pattern"
+    prefixes = sequences.sparkSession.sql(empty_pattern)
+    projected = materialize(sequences.selectExpr("0L AS prefix_id", "items", "weight"))
     found = []
     while True:
-        frequent = materialize(
+        counts = (
             projected.withColumn("item", F.explode(F.array_distinct("items")))
-            .groupBy("pattern", "item")
+            .groupBy("prefix_id", "item")
             .agg(F.sum("weight").alias("support"))
             .where(F.col("support") >= min_support)
         )
-        found.append(frequent.select(longer, "support"))
+        frequent = materialize(
+            lookup_join(counts, prefixes, "prefix_id", "inner")
+            .withColumn("pattern", longer)
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        found.append(frequent.select("pattern", "support"))
         if len(found) == max_length:
             return reduce(DataFrame.union, found)
-        sequels = frequent.groupBy("pattern").agg(F.collect_list("item").alias("sequels"))
-        projected = materialize(
-            lookup_join(projected, sequels, "pattern", "inner")
-            .withColumn("item", F.explode("sequels"))
+        prefixes = frequent.select(F.col("id").alias("prefix_id"), "pattern")
+        projected = (
+            projected.join(frequent.select("prefix_id", "item", "id"), "prefix_id")
             .where(F.array_contains("items", F.col("item")))
-            .groupBy(longer, rest.alias("items"))
-            .agg(F.sum("weight").alias("weight"))
+            .select(F.col("id").alias("prefix_id"), rest.alias("items"), "weight")
         )

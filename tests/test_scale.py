@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.request_log import check_landed_requests, dispatch_request_log
 from footfall.jobs.users import UserTable
-from footfall.operators import graphs
+from footfall.operators import graphs, sequences
 from footfall.operators.joins import lookup_join
 from footfall.plans.catalog import PLANS
 from footfall.session import session_settings
@@ -121,6 +121,20 @@ def test_only_requests_that_came_again_are_shuffled_to_be_counted(spark):
     assert 100 < rows_shuffled(checked._jdf.queryExecution().executedPlan()) < 1000
 
 
+def test_sequence_mining_shuffles_counts_and_not_the_sequences(spark):
+    items = "transform(sequence(1, 20), place -> string(pmod(hash(id, place), 3))) AS items"
+    trails = spark.range(0, 1_000, 1, 2).selectExpr(items, "1L AS weight")
+    with (
+        session_settings(spark, {"spark.sql.adaptive.enabled": False}),
+        patch.object(sequences, "materialize", wraps=materialize) as stored,
+    ):
+        assert sequences.frequent_subsequences(trails, 10, 4).count() == 3 + 9 + 27 + 81
+        steps = [call.args[0] for call in stored.call_args_list]
+        n_stored = sum(len(step.collect()) for step in steps)
+    assert sum(rows_shuffled(step._jdf.queryExecution().executedPlan()) for step in steps) < 500
+    assert n_stored == 1_000 + 120
+
+
 def test_only_the_frontier_is_read_and_edges_into_settled_nodes_go(spark):
     edges = spark.range(10).selectExpr("id AS src", "id + 1 AS dst")
     with patch.object(graphs, "advance", wraps=graphs.advance) as advance:

@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import shortened
+from footfall.operators.sequences import frequent_subsequences, shortened
 from footfall.reports.visit_paths import frequent_visit_paths
 from tests.support import at, evaluate, rows
 
@@ -45,3 +45,19 @@ def test_paths_equal_a_plain_count_and_an_endless_session_counts_whole(make, as_
     counts = Counter(path for trail in trails for path in subsequences(trail, 4) if len(path) > 1)
     assert found == sorted((list(path), n, n / 102) for path, n in counts.items() if n >= 3)
     assert (["x", "y", "z"], 3, 3 / 102) in found
+
+
+def test_sequences_with_the_same_rest_each_count_and_missing_ones_do_not(spark):
+    weighted = [(list("abc"), 1), (list("abc"), 2), (list("xabc"), 4), (["a", None, "c"], 1)]
+    weighted += [([], 9), (None, 9), (list("abc"), None)]
+    sequences = spark.createDataFrame(weighted, "items array<string>, weight bigint")
+    found = {"".join(pattern): n for pattern, n in rows(frequent_subsequences(sequences, 5, 3))}
+    assert found == {"a": 8, "b": 7, "c": 8, "ab": 7, "ac": 8, "bc": 7, "abc": 7}
+
+
+def test_paths_leave_out_copies_and_requests_without_client_time_or_path(make, either_size):
+    visit = [(1, 1, at(), "/a"), (2, 1, at(seconds=1), None), (3, 1, at(seconds=2), "")]
+    untracked = [(4, None, at(), "/a"), (5, None, at(seconds=1), "/b"), (6, 1, None, "/b")]
+    requests = make("requests", "request_id client_id ts path", *visit, *visit, *untracked)
+    routes = make("routes", "kind pattern handler", ("exact", "/a", "a"), ("exact", "/b", "b"))
+    assert rows(frequent_visit_paths(requests, routes, 1)) == [(["a", "unmatched"], 1, 1.0)]
