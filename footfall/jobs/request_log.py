@@ -1,8 +1,9 @@
 """From landed log files to a checked request table, and on through the site's request path."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import LOGIN_LIFETIME
@@ -10,18 +11,24 @@ from footfall.functions.times import day_of
 from footfall.operators.asof import attach_login, successful_logins
 from footfall.operators.copies import count_deliveries, distinct_requests
 from footfall.operators.hosts import check_hosts
+from footfall.operators.joins import lookup_join
+from footfall.operators.ordering import SlicedOrder
 from footfall.operators.routing import Router
 from footfall.operators.sessions import tracked
 from footfall.sources import VersionedTable, load_tables
 from footfall.sources.landing import UNREADABLE_LINE, read_json_lines
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.scratch import ScratchTable, materialize
+from footfall.tuning import ROWS_PER_SLICE
 
 LOADED = "requests"
 LOAD_QUARANTINE = "request_quarantine"
 DISPATCHED = "dispatched_requests"
 HOST_QUARANTINE = "host_quarantine"
 
+# With the day first, the sort that drops copies also serves to write the days one after another.
+_PLACE = ["_day", "_slice"]
+
 
 def load_request_log(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Load JSON-lines files into the tables ``requests`` and ``request_quarantine``, by day.
@@ -79,28 +86,43 @@ def dispatch_request_log(
     """Write :func:`dispatch` as ``dispatched_requests``, by day, and ``host_quarantine``.
 
     Logins are looked up once, on three columns of the log. Whole rows are then split by host and
-    shuffled twice at most: by id, to drop copies and meet their login, and by day, to be written.
+    shuffled once. Those to allowed hosts go by slices of time that hold about equally many rows,
+    so one task drops their copies, adds their logins and writes the few days that its slice spans.
     """
     requests, allowed_hosts, routes, logins = load_tables(
         spark, table_folder, "requests", "allowed_hosts", "routes", "logins"
     )
+    in_time = SlicedOrder(requests, [], ["ts", "request_id"])
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return in_time.with_slice(rows).withColumn("_day", day_of(F.col("ts")))
+
+    def by_slice(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(in_time.n_slices, "_slice")
+
     asking = distinct_requests(tracked(requests), "client_id", "ts")
     answered = attach_login(asking, successful_logins(logins), ttl=login_lifetime)
-    signed_in = materialize(answered.dropna(subset="login_id").drop("client_id", "ts"))
+    signed_in = materialize(placed(answered.dropna(subset="login_id")).drop("client_id", "ts"))
 
     checked, router = check_hosts(requests, allowed_hosts), Router(routes)
-    allowed = dispatch(checked.where("host_allowed"), router, signed_in)
-    allowed = allowed.withColumn("day", day_of(F.col("ts")))
-    VersionedTable(spark, f"{output_folder}/{DISPATCHED}", "day").replace(allowed)
-    refused = dispatch(checked.where("NOT host_allowed"), router, signed_in)
+    admitted = _drop_copies_of(_unwieldy_ids(placed(requests)), checked.where("host_allowed"))
+    allowed = dispatch(by_slice(placed(admitted)), router, by_slice(signed_in), within=_PLACE)
+    allowed = allowed.withColumn("day", F.col("_day")).drop(*_PLACE)
+    days = VersionedTable(spark, f"{output_folder}/{DISPATCHED}", "day", rebalance=router.shuffles)
+    days.replace(allowed)
+    refused = dispatch(checked.where("NOT host_allowed"), router, signed_in.drop(*_PLACE))
     VersionedTable(spark, f"{output_folder}/{HOST_QUARANTINE}").replace(refused)
 
 
-def dispatch(checked: DataFrame, router: Router, signed_in: DataFrame) -> DataFrame:
+def dispatch(
+    checked: DataFrame, router: Router, signed_in: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Each request that went through ``check_hosts`` once, with what the site makes of it.
 
     The ``outcome`` is ``bad_host``, ``not_found`` or ``served``. Served requests get a ``handler``
     and ``template``, and all get the columns that ``signed_in`` has for their ``request_id``.
+    ``within`` names columns of both tables in which the rows of a request agree. Tables that are
+    partitioned alike by one of them aren't shuffled by id.
     """
     outcome = (
         F.when(~F.col("host_allowed"), "bad_host")
@@ -108,10 +130,31 @@ def dispatch(checked: DataFrame, router: Router, signed_in: DataFrame) -> DataFr
         .otherwise("served")
     )
     admitted_path = F.when(F.col("host_allowed"), F.col("path"))
+    key = [*within, "request_id"]
+    # On wide rows, numbering the copies takes less time than dropDuplicates.
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("request_id"))
     return (
         router.look_up(checked, admitted_path, handler="handler", template="template")
         .withColumn("outcome", outcome)
         .drop("host_name", "host_allowed")
-        .dropDuplicates(["request_id"])
-        .join(signed_in, "request_id", "left")
+        .withColumn("_copy", copy)
+        .where("_copy = 1")
+        .drop("_copy")
+        .join(signed_in, key, "left")
     )
+
+
+def _unwieldy_ids(placed: DataFrame) -> DataFrame:
+    """The ids whose rows can't be left to a slice: they would swamp it, or wouldn't meet in it."""
+    place = F.xxhash64(*_PLACE)
+    unwieldy = (F.count("*") > ROWS_PER_SLICE.of(placed)) | (F.min(place) != F.max(place))
+    by_id = placed.groupBy("request_id").agg(unwieldy.alias("unwieldy"))
+    return materialize(by_id.where("unwieldy").select("request_id"))
+
+
+def _drop_copies_of(ids: DataFrame, requests: DataFrame) -> DataFrame:
+    """``requests`` with one row left of each of ``ids``, and all rows of the others."""
+    if ids.isEmpty():
+        return requests
+    once = lookup_join(requests, ids, "request_id", "left_semi").dropDuplicates(["request_id"])
+    return lookup_join(requests, ids, "request_id", "left_anti").unionByName(once)

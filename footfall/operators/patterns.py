@@ -46,6 +46,9 @@ class PatternTable:
     broadcast if they are measured to be small, and a handful are simply tried in turn.
     """
 
+    # Whether the rules are too large to broadcast, so that matching shuffles the texts.
+    shuffles = False
+
     def __init__(self, rules: DataFrame):
         few, most_bytes = _fetch_few(rules), MAX_BROADCAST_RULE_BYTES.of(rules)
         self._inline = None
@@ -54,7 +57,8 @@ class PatternTable:
             return
         prepared = _prepare_few(rules, few) if few else _prepare_many(rules)
         self._lengths, signposts, n_bytes = prepared
-        self._signposts = signposts.hint("broadcast" if n_bytes <= most_bytes else "merge")
+        self.shuffles = n_bytes > most_bytes
+        self._signposts = signposts.hint("merge" if self.shuffles else "broadcast")
 
     def match(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add as ``name`` the least outcome among the rules that match ``text``, or null."""

@@ -20,6 +20,11 @@ class Router:
         route = F.struct("priority", "handler", "template").alias("outcome")
         self._patterns = PatternTable(routes.select("kind", "pattern", route))
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether there are so many routes that a look-up moves rows between tasks."""
+        return self._patterns.shuffles
+
     def look_up(self, df: DataFrame, path: Column, **fields: str) -> DataFrame:
         """Add fields of the winning route, null without one, as ``new_column="field"``."""
         routed = self._patterns.match(df, path, "_route").drop(*fields)

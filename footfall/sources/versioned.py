@@ -37,12 +37,22 @@ class VersionedTable:
     Partitions go by their values as text. Each change can also record ``notes``, such as the
     batches that are done, which take effect at the same moment as its rows. Files are written in
     the order of the column ``sort_by``, if that is set.
+
+    Rows are shuffled by partition before they are written. A writer whose tasks each hold rows of
+    only a few partitions already can spare that with ``rebalance=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self.sort_by: str | None = None
         self.version = 0
         self.notes: dict = {}
@@ -215,8 +225,9 @@ class VersionedTable:
         if self.partition_by:
             if not isinstance(rows.schema[self.partition_by].dataType, DateType | IntegralType):
                 raise TypeError(f"{self.partition_by} must be a date or an integer to partition by")
-            # A large partition is then written by many tasks, and a small one into one file.
-            rows = rows.hint("rebalance", self.partition_by)
+            if self.rebalance:
+                # A large partition is then written by many tasks, and a small one into one file.
+                rows = rows.hint("rebalance", self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         rows.write.parquet(commit_path, partitionBy=self.partition_by)

@@ -19,10 +19,12 @@ from footfall.jobs.users import UserTable
 from footfall.plans import accounts as account_plans
 from footfall.plans import requests as request_plans
 from footfall.plans.traffic import ROUTE_TRAFFIC_SQL
+from footfall.session import session_settings
 from footfall.sources import VersionedTable, load_table, load_tables
 from footfall.sources.files import Folder
 from footfall.sources.landing import write_json_lines
 from footfall.sources.scratch import shared_folder
+from footfall.tuning import ROWS_PER_SLICE
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -31,6 +33,7 @@ from tests.support import (
     stopping_before_commit,
     stored_text,
     table,
+    write_site,
 )
 
 
@@ -124,6 +127,34 @@ def test_dispatch_splits_by_host_and_honours_the_lifetime(spark, odd_site, tmp_p
     assert set(rows(refused, "outcome", "handler")) == {("bad_host", None)}
 
 
+@pytest.mark.parametrize("rows_per_slice", [2, 50_000])
+def test_dispatch_keeps_one_row_for_each_id_however_odd(spark, tmp_path, rows_per_slice):
+    copied = [(1, 7, at()), (2, None, at()), (3, 7, None), (4, 7, at(days=20))] * 2
+    at_odds = [(5, None, at()), (5, None, at(days=1)), (6, None, at()), (6, None, None)]
+    nameless = [(None, 7, at()), (None, 7, at(days=2))]
+    requests = [
+        {"request_id": request_id, "client_id": client_id, "ts": ts, "host": "a.test"}
+        for request_id, client_id, ts in copied + at_odds + nameless
+    ]
+    site = write_site(
+        tmp_path / "site",
+        requests=requests + [{"request_id": 8, "client_id": 7, "ts": at()}] * 3,
+        allowed_hosts=[{"pattern": "a.test"}],
+        logins=[{"login_id": 9, "client_id": 7, "ts": at(), "succeeded": True}],
+    )
+    with session_settings(spark, {ROWS_PER_SLICE.name: rows_per_slice}):
+        request_log.dispatch_request_log(spark, site, tmp_path)
+
+    allowed, refused = load_tables(spark, tmp_path, "dispatched_requests", "host_quarantine")
+    signed_out = [(n, None) for n in range(2, 7)]
+    assert rows(allowed, "request_id", "login_id") == [(None, None), (1, 9), *signed_out]
+    assert all(day == (ts and ts.date()) for ts, day in rows(allowed, "ts", "day"))
+    assert rows(refused, "request_id", "login_id") == [(8, 9)]
+    added = ["handler", "template", "outcome", "login_id", "account_id"]
+    assert refused.columns == [*table(spark, "requests").columns, *added]
+    assert allowed.columns == [*refused.columns, "day"]
+
+
 def test_form_jobs_store_no_password_and_add_nothing_twice(spark, tmp_path):
     # These credentials are made up for the test.
     bodies = ["email=a%40b&password=Hush1", "email=oops&password=Hush2", '{"password":"Hush3"}']

@@ -6,6 +6,7 @@ from statistics import median
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.jobs.request_log import check_landed_requests, dispatch_request_log
@@ -17,8 +18,8 @@ from footfall.session import session_settings
 from footfall.sources import VersionedTable, load_table
 from footfall.sources.files import Folder
 from footfall.sources.scratch import checkpoint, materialize
-from footfall.tuning import MAX_INLINE_RULES
-from tests.support import NOON, physical_plan, rows
+from footfall.tuning import MAX_BROADCAST_RULE_BYTES, MAX_INLINE_RULES, ROWS_PER_SLICE
+from tests.support import NOON, at, physical_plan, rows, write_site
 
 ROW_BY_ROW = [
     "decode_forms",
@@ -106,6 +107,51 @@ def rows_shuffled(plan) -> int:
     return own + sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
 
 
+@pytest.fixture
+def busy_site(tmp_path) -> str:
+    """2,000 requests on ten days: over half at one instant, and one of them 5,001 times."""
+    requests = [{"request_id": n, "ts": at(days=max(0, n % 20 - 10))} for n in range(2_000)]
+    return write_site(
+        tmp_path / "site",
+        requests=[{**request, "host": "a.test"} for request in requests + requests[:1] * 5_000],
+        allowed_hosts=[{"pattern": "a.test"}],
+        routes=[{"priority": 1, "kind": "prefix", "pattern": "/", "handler": "home"}],
+    )
+
+
+def dispatched_rows(spark, site: str, output):
+    """Runs the dispatch and returns the DataFrame that was written by day."""
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        dispatch_request_log(spark, site, output)
+    (written,) = [call.args[0]._df for call in writes.mock_calls if call.kwargs.get("partitionBy")]
+    return written
+
+
+def test_dispatch_writes_days_without_a_second_shuffle_of_whole_rows(spark, sample_site, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SLICE.name: 2_000}
+    with session_settings(spark, settings):
+        plan = physical_plan(dispatched_rows(spark, sample_site, tmp_path))
+    assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
+def test_dispatch_thins_a_flood_of_copies_and_spreads_a_busy_day(spark, busy_site, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, ROWS_PER_SLICE.name: 200}):
+        written = dispatched_rows(spark, busy_site, tmp_path)
+        assert len(written.collect()) == 2_000
+    assert rows_shuffled(written._jdf.queryExecution().executedPlan()) < 2_010
+    stored = load_table(spark, tmp_path, "dispatched_requests")
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 400 and len(sizes) < 25
+
+
+def test_dispatch_still_gathers_days_after_a_shuffle_for_the_routes(spark, busy_site, tmp_path):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, {**settings, MAX_BROADCAST_RULE_BYTES.name: 0}):
+        dispatch_request_log(spark, busy_site, tmp_path)
+    assert len(load_table(spark, tmp_path, "dispatched_requests").inputFiles()) == 10
+
+
 def test_only_requests_that_came_again_are_shuffled_to_be_counted(spark):
     # 100 of 20,000 requests come twice, and another one 10,001 times.
     landed = spark.range(0, 30_100, 1, 4).selectExpr(
