Count table_audit's values where they are read

Symptom: table_audit wrote and read 481 MB of shuffle for 0.08 GB of tables.
Evidence: 233 MB were whole requests, shuffled only to drop the 1% that are copies; 153 MB were their values, with ids and times turned into text.
Fix: Count values in the scan, ids and times in their own type, and subtract the surplus copies. Only rows admitted by the size-capped filter of repeated ids are still compared whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 807 s, shuffle 5.50 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.84 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 4400 -> 2924 s, shuffle 34.84 -> 8.58 GB, spill 14.59 -> 2.35 GB, read 5.49 -> 11.06 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 948 -> 888 s, shuffle 5.41 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.83 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -1,47 +1,72 @@
 """Checking the linked tables for copies, gaps, dominant values and references to nothing."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import strip_space
+from footfall.operators.copies import count_deliveries
 from footfall.operators.joins import lookup_join
 from footfall.sources import VersionedTable
 from footfall.sources.schemas import LINKED_TABLES, REFERENCES
+from footfall.sources.scratch import ScratchTable
 
 AUDIT = "table_audit"
 DANGLING = "dangling_references"
 
 _COLUMN = ["table_name", "column_name"]
 
+# These types would take far more bytes as text. All others are counted as text.
+_COUNTED_AS = {"int": "bigint", "bigint": "bigint", "timestamp_ntz": "timestamp_ntz"}
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Exact counts for each ``column_name``, from one scan of ``table``, which may be empty.
+
+def copied_rows(table: DataFrame, id_col: str) -> DataFrame:
+    """Each row that ``table`` holds more than once, with the number of ``_surplus`` copies."""
+    copied = count_deliveries(table, id_col).where("n_deliveries > 1")
+    return copied.select(*table.columns, (F.col("n_deliveries") - 1).alias("_surplus"))
+
+
+def profile_columns(table: DataFrame, copied: DataFrame) -> DataFrame:
+    """Exact counts for each ``column_name`` of ``table``, which may be empty.
 
     ``n_rows`` are the distinct rows and ``n_copies`` the surplus ones. Of the distinct rows,
     ``n_null`` have no value, ``n_blank`` only white space, and ``n_top`` the most frequent of the
-    ``n_distinct`` values. Values are counted in the tasks that hold them before they are shuffled.
+    ``n_distinct`` values. Values are counted in the tasks that read them, copies and all, and the
+    surplus of the table's :func:`copied_rows` is taken off, so no whole row is shuffled.
     """
-    value, n_rows, names = F.col("value"), F.col("n_rows"), F.lit(table.columns)
-    as_text = F.array(*[table[name].cast("string") for name in table.columns])
+    n_copies = copied.agg(F.sum("_surplus")).first()[0] or 0
+    taken_off = copied.select(*table.columns, -F.col("_surplus"))
+    weighted = table.withColumn("_weight", F.lit(1)).union(taken_off)
+    by_type = defaultdict(list)
+    for name, kind in table.dtypes:
+        by_type[_COUNTED_AS.get(kind, "string")].append(name)
+    profiles = [_profile_as(kind, names, weighted, n_copies) for kind, names in by_type.items()]
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile_as(kind: str, columns: list[str], weighted: DataFrame, n_copies: int) -> DataFrame:
+    """:func:`profile_columns` for the ``columns`` whose values are counted as the type ``kind``."""
+    value, n_rows, names = F.col("value"), F.col("n_rows"), F.lit(columns)
+    as_kind = F.array(*[weighted[name].cast(kind) for name in columns])
     values = (
-        table.groupBy(*table.columns)
-        .agg((F.count("*") - 1).alias("_surplus"))
-        .select(F.posexplode(as_text).alias("place", "value"), "_surplus")
+        weighted.select(F.posexplode(as_kind).alias("place", "value"), "_weight")
         .groupBy("place", "value")
-        .agg(F.count("*").alias("n_rows"), F.sum("_surplus").alias("n_copies"))
+        .agg(F.sum("_weight").alias("n_rows"))
     )
+    is_blank = strip_space(value) == "" if kind == "string" else F.lit(False)
     counts = {
         "n_rows": F.sum(n_rows),
-        "n_copies": F.sum("n_copies"),
+        "n_copies": F.lit(n_copies).cast("bigint"),
         "n_null": F.sum(F.when(value.isNull(), n_rows)),
-        "n_blank": F.sum(F.when(strip_space(value) == "", n_rows)),
+        "n_blank": F.sum(F.when(is_blank, n_rows)),
         "n_distinct": F.count(value),
         "n_top": F.max(F.when(value.isNotNull(), n_rows)),
     }
-    every_column = table.sparkSession.range(0, len(table.columns), numPartitions=1).toDF("place")
+    every_column = weighted.sparkSession.range(0, len(columns), numPartitions=1).toDF("place")
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("place")
@@ -64,21 +89,25 @@ def audit_tables(tables: Mapping[str, DataFrame], output_folder: str) -> DataFra
     """Store ``dangling_references``, and store and return ``table_audit``. Neither holds a value.
 
     The audit has :func:`profile_columns` for every table, and ``n_dangling`` for references.
+    Rows that have copies are kept in scratch tables that last as long as the audit.
     """
     spark = tables["accounts"].sparkSession
     dangling = VersionedTable(spark, f"{output_folder}/{DANGLING}")
     dangling.replace(dangling_references(tables))
 
-    profiles = [
-        profile_columns(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    ]
     is_reference = F.concat_ws(".", *_COLUMN).isin([".".join(own) for own in REFERENCES])
     audit = VersionedTable(spark, f"{output_folder}/{AUDIT}")
-    audit.replace(
-        reduce(DataFrame.union, profiles)
-        .join(dangling.read().groupBy(_COLUMN).count(), _COLUMN, "left")
-        .withColumn("n_dangling", F.when(is_reference, F.zeroifnull("count")))
-        .drop("count")
-    )
+    with ExitStack() as scratch:
+        profiles = []
+        for name, table in tables.items():
+            copied = ScratchTable(copied_rows(table, LINKED_TABLES.get(name, table.columns[0])))
+            scratch.callback(copied.free)
+            profile = profile_columns(table, copied.rows)
+            profiles.append(profile.select(F.lit(name).alias("table_name"), "*"))
+        audit.replace(
+            reduce(DataFrame.union, profiles)
+            .join(dangling.read().groupBy(_COLUMN).count(), _COLUMN, "left")
+            .withColumn("n_dangling", F.when(is_reference, F.zeroifnull("count")))
+            .drop("count")
+        )
     return audit.read()

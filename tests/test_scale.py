@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.jobs.request_log import check_landed_requests, dispatch_request_log
+from footfall.jobs.table_audit import audit_tables
 from footfall.jobs.users import UserTable
 from footfall.operators import graphs, sequences
 from footfall.operators.joins import lookup_join
@@ -18,6 +19,7 @@ from footfall.session import session_settings
 from footfall.sources import VersionedTable, load_table
 from footfall.sources.files import Folder
 from footfall.sources.scratch import checkpoint, materialize
+from footfall.sources.tables import load_linked_tables
 from footfall.tuning import MAX_BROADCAST_RULE_BYTES, MAX_INLINE_RULES, ROWS_PER_SLICE
 from tests.support import NOON, at, physical_plan, rows, write_site
 
@@ -257,3 +259,34 @@ def test_a_small_batch_of_edits_leaves_the_buckets_alone_until_it_is_folded(spar
         assert stored.count() == 100_001
         users.fold_pending()
     assert len(users.table.partitions) == 16
+
+
+def shuffles_of(spark, job) -> list[tuple[dict[str, str], int]]:
+    """Runs ``job``, and lists the column types and rows of each shuffle behind what it writes."""
+    write, found = DataFrameWriter.parquet, []
+
+    def visit(node):
+        if node.nodeName() == "Exchange":
+            types = {field.name(): field.dataType().typeName() for field in node.schema().fields()}
+            found.append((types, node.metrics().apply("shuffleRecordsWritten").value()))
+        for n in range(node.children().size()):
+            visit(node.children().apply(n))
+
+    def measure_and_write(writer, *args, **kwargs):
+        writer._df.collect()
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *args, **kwargs)
+
+    with (
+        session_settings(spark, {"spark.sql.adaptive.enabled": False}),
+        patch.object(DataFrameWriter, "parquet", measure_and_write),
+    ):
+        job()
+    return found
+
+
+def test_the_audit_shuffles_whole_rows_only_if_their_id_repeats(spark, busy_site, tmp_path):
+    tables = load_linked_tables(spark, busy_site)
+    shuffles = shuffles_of(spark, lambda: audit_tables(tables, tmp_path))
+    assert 0 < sum(n for types, n in shuffles if "user_agent" in types) < 20
+    assert any(types.get("value") == "timestamp_ntz" for types, _ in shuffles)

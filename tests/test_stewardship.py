@@ -13,7 +13,7 @@ from footfall.jobs.table_audit import audit_tables
 from footfall.reports.clocks import client_clock_skew
 from footfall.sources import load_table
 from footfall.sources.schemas import LINKED_TABLES
-from tests.support import NOON, at, evaluate, rows, stored_text, write_site
+from tests.support import NOON, at, evaluate, rows, stopping_before_commit, stored_text, write_site
 
 
 def plain_network(text: str | None) -> str | None:
@@ -76,6 +76,29 @@ def test_the_audit_counts_distinct_rows_and_names_dangling_ones(spark, make, tmp
     assert "private" not in stored_text(tmp_path)
 
 
+def test_the_audit_tells_copies_from_rows_that_only_share_an_id(spark, make, tmp_path):
+    tables = {name: make(name, "") for name in LINKED_TABLES}
+    # The bodies are made up for this test.
+    same_id = [(1, NOON, "copied-body")] * 3 + [(1, at(microseconds=1), "copied-body")]
+    no_id = [(None, None, None)] * 2 + [(None, None, "")] * 2 + [(None, NOON, " ")]
+    tables["form_posts"] = make("form_posts", "post_id ts body", *same_id, *no_id, (0, NOON, "x"))
+    audit = {row[:2]: row[2:] for row in rows(audit_tables(tables, tmp_path))}
+    assert audit["form_posts", "post_id"] == (6, 4, 3, 0, 2, 2, None)
+    assert audit["form_posts", "ts"] == (6, 4, 2, 0, 2, 3, None)
+    assert audit["form_posts", "body"] == (6, 4, 1, 2, 4, 2, None)
+    assert audit["form_posts", "request_id"] == (6, 4, 6, 0, 0, 0, 0)
+
+
+def test_a_stopped_audit_leaves_no_value_in_scratch(spark, make, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.scratch.shared_folder", lambda _: tmp_path / "scratch")
+    tables = {name: make(name, "") for name in LINKED_TABLES}
+    # The body is made up for this test.
+    tables["form_posts"] = make("form_posts", "post_id body", *[(1, "copied-body")] * 2)
+    with stopping_before_commit("table_audit"):
+        audit_tables(tables, tmp_path)
+    assert "copied-body" not in stored_text(tmp_path)
+
+
 def test_clock_skews(make, either_size):
     minutes = {1: [6] * 45 + [-9] * 45 + [5] * 10, 2: [6] * 8 + [5], 3: [60] * 2}
     requests = [(c, NOON, at(minutes=n), None) for c, own in minutes.items() for n in own]
