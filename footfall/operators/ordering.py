@@ -39,6 +39,8 @@ class SlicedOrder:
     derive, since it only has to resemble them: the cuts decide balance, never results. Rows that
     tie in ``order_by`` stay in one slice, in the order of ``then_by``, which suits columns that are
     too wide to stand in a cut. Without ``keys``, all rows form one sequence.
+
+    Rows that come with their ``_slice`` of this order keep it, so several windows share a shuffle.
     """
 
     def __init__(
@@ -72,7 +74,7 @@ class SlicedOrder:
             name: F.sum(column).over(_so_far(self._window)) + F.zeroifnull(f"_carry.{name}")
             for name, column in values.items()
         }
-        return _tidy(self._with_carry(df, value, totals, totals_so_far).withColumns(sums))
+        return _tidy(self._with_carry(df, value, totals, totals_so_far).withColumns(sums), df)
 
     def latest(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null ``value`` among the key's rows up to and including this one."""
@@ -81,9 +83,9 @@ class SlicedOrder:
             last = F.max_by("_value", F.struct(*self._order_by))
             return rows.where("_value IS NOT NULL").groupBy("_slice").agg(last.alias("_end"))
 
-        df = self._with_carry(df, value, last_value, _latest_end)
+        carrying = self._with_carry(df, value, last_value, _latest_end)
         in_slice = F.last("_value", ignorenulls=True).over(_so_far(self._window))
-        return _tidy(df.withColumn(name, F.coalesce(in_slice, "_carry")))
+        return _tidy(carrying.withColumn(name, F.coalesce(in_slice, "_carry")), df)
 
     def previous(self, df: DataFrame, names: Sequence[str], value: Column) -> DataFrame:
         """Add ``value`` of the key's rows one, two, ... places back, one for each of ``names``."""
@@ -110,7 +112,15 @@ class SlicedOrder:
             )
             for back, name in enumerate(names, start=1)
         }
-        return _tidy(self._with_carry(df, value, last_values, _latest_end).withColumns(earlier))
+        return _tidy(self._with_carry(df, value, last_values, _latest_end).withColumns(earlier), df)
+
+    def size_if_uncut(self) -> Column:
+        """For a row with its ``_slice``: how many rows its key has, or null if a cut is in it."""
+        cut_keys = self._constant(self._cuts)["key"]
+        first_key, last_key = F.get(cut_keys, F.col("_slice") - 1), F.get(cut_keys, F.col("_slice"))
+        is_cut = self._key.eqNullSafe(first_key) | self._key.eqNullSafe(last_key)
+        whole_key = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.when(~is_cut, F.count("*").over(whole_key))
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row.
@@ -138,7 +148,9 @@ class SlicedOrder:
         ``summarise`` reduces the rows of each slice's last key to one ``_end``. ``fold`` combines
         the ends of one key's slices.
         """
-        sliced = self.with_slice(df.withColumn("_value", value))
+        sliced = df.withColumn("_value", value)
+        if "_slice" not in df.columns:
+            sliced = self.with_slice(sliced)
         if self.n_slices == 1:
             nothing = F.lit(None).cast(summarise(sliced).schema["_end"].dataType)
             return sliced.withColumn("_carry", nothing)
@@ -154,8 +166,12 @@ class SlicedOrder:
             .withColumn("_carry", fold(Window.partitionBy("_key").orderBy("_into")))
             .drop("_end")
         )
-        goes_on = (F.col("_slice") == F.col("_into")) & (self._key == F.col("_key"))
-        return sliced.join(F.broadcast(carried), goes_on, "left").drop("_into", "_key")
+        # Joined on the number alone, the carried rows take a far smaller hash table in each task.
+        return (
+            sliced.join(F.broadcast(carried), F.col("_slice") == F.col("_into"), "left")
+            .withColumn("_carry", F.when(self._key == F.col("_key"), F.col("_carry")))
+            .drop("_into", "_key")
+        )
 
     def _sample_cuts(self, df: DataFrame) -> list[str]:
         """The sorted positions at which slices begin, as JSON; fewer than ``MAX_SLICES``."""
@@ -186,5 +202,6 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _tidy(df: DataFrame) -> DataFrame:
-    return df.drop("_slice", "_value", "_carry")
+def _tidy(df: DataFrame, given: DataFrame) -> DataFrame:
+    df = df.drop("_value", "_carry")
+    return df if "_slice" in given.columns else df.drop("_slice")

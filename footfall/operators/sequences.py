@@ -40,24 +40,37 @@ def shortened(items: Column, max_length: int) -> Column:
 
 
 def gather_sequences(
-    steps: DataFrame, keys: Sequence[str], n_steps: int, max_length: int
+    steps: DataFrame, keys: Sequence[str], part: str, max_length: int
 ) -> DataFrame:
     """For each of ``keys``, its ``item`` values by ``step``, :func:`shortened`, as ``items``.
 
-    ``step`` is a whole number from 0 to ``n_steps``. Stretches of steps are shortened on their own
-    and joined a bounded number at a time, so a sequence of any length counts whole.
+    ``step`` is a whole number from 0. Stretches of steps are shortened on their own and joined a
+    bounded number at a time, so a sequence of any length counts whole.
+
+    The first stretches are formed within each value of the column ``part``, so steps that are
+    partitioned by it aren't shuffled. ``max_step`` bounds the steps of a sequence that lies in one
+    part, and is null for others. A sequence that it shows to be one stretch isn't shuffled at all.
     """
     fan_in = max(2, min(ROWS_PER_SLICE.of(steps), _MAX_PIECES))
     joined = F.flatten(F.sort_array(F.collect_list(F.struct("step", "items")))["items"])
-    pieces = steps.select(*keys, "step", F.array("item").alias("items"))
-    while n_steps:
-        n_steps //= fan_in
-        pieces = (
-            pieces.groupBy(*keys, F.expr(f"step div {fan_in}").alias("step"))
-            .agg(joined.alias("items"))
-            .withColumn("items", shortened(F.col("items"), max_length))
+
+    def join_stretches(pieces: DataFrame, width: int, *within: str) -> DataFrame:
+        return (
+            pieces.groupBy(*within, *keys, F.expr(f"step div {width}"))
+            .agg(F.min("step").alias("step"), joined.alias("items"))
+            .select(*within, *keys, "step", shortened(F.col("items"), max_length).alias("items"))
         )
-    return pieces.drop("step")
+
+    is_whole = (F.col("max_step") < fan_in).eqNullSafe(True)
+    singles = steps.withColumns({"items": F.array("item"), "_whole": is_whole})
+    stretches = materialize(join_stretches(singles, fan_in, part, "_whole"))
+    last_step = stretches.agg(F.max("step")).first()[0] or 0
+    width = fan_in**2
+    pieces = join_stretches(stretches.where("NOT _whole"), width)
+    while width <= last_step:
+        width *= fan_in
+        pieces = join_stretches(pieces, width)
+    return stretches.where("_whole").select(*keys, "items").union(pieces.drop("step"))
 
 
 def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: int) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import SESSION_GAP
-from footfall.operators.ordering import SlicedOrder
 from footfall.operators.sequences import frequent_subsequences, gather_sequences
-from footfall.reports.visits import page_steps
+from footfall.reports.visits import page_order, page_steps
 from footfall.sources.scratch import materialize
 
 
@@ -26,13 +25,11 @@ def frequent_visit_paths(
     A sequence needs both ``min_sessions`` and ``min_percent`` of all sessions; ``share`` is its
     part of them. Every session counts whole, even the endless one of a shared gateway.
     """
-    steps = page_steps(requests, routes, gap).where("one_back IS DISTINCT FROM handler")
-    begins = F.isnull("one_back").cast("int").alias("begins")
-    moves = materialize(steps.select("client_id", "ts", "request_id", "handler", begins))
-    in_order = SlicedOrder(moves, ["client_id"], ["ts", "request_id"])
-    numbered = in_order.running_sums(moves, session=F.col("begins"), step=F.lit(1))
-    numbered = numbered.withColumnRenamed("handler", "item")
-    sessions = gather_sequences(numbered, ["client_id", "session"], moves.count(), max_length)
+    in_order = page_order(requests)
+    moves = page_steps(requests, routes, gap, in_order).where("one_back IS DISTINCT FROM handler")
+    numbered = in_order.running_sums(moves, session=F.isnull("one_back").cast("int"), step=F.lit(1))
+    steps = numbered.withColumns({"item": F.col("handler"), "max_step": in_order.size_if_uncut()})
+    sessions = gather_sequences(steps, ["client_id", "session"], "_slice", max_length)
 
     trails = materialize(sessions.groupBy("items").agg(F.count("*").alias("weight")))
     n_sessions = trails.agg(F.sum("weight")).first()[0] or 1

@@ -64,14 +64,28 @@ def session_sources(
     )
 
 
-def page_steps(requests: DataFrame, routes: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def page_order(requests: DataFrame) -> SlicedOrder:
+    """Each client's page requests, one after another."""
+    return SlicedOrder(_tracked_pages(requests), ["client_id"], ["ts", "request_id"])
+
+
+def page_steps(
+    requests: DataFrame,
+    routes: DataFrame,
+    gap: timedelta = SESSION_GAP,
+    order: SlicedOrder | None = None,
+) -> DataFrame:
     """Each page request's ``ts`` and ``handler``, with the two handlers before it in its session.
 
-    ``one_back`` and ``two_back`` are null where the session doesn't reach that far.
+    ``one_back`` and ``two_back`` are null where the session doesn't reach that far. Given the
+    :func:`page_order`, rows keep their ``_slice``, and further windows of it need no shuffle.
     """
-    views = tracked(requests).where(is_page(F.col("path")))
-    order = SlicedOrder(views, ["client_id"], ["ts", "request_id"])
-    steps = distinct_requests(with_handler(views, routes), "client_id", "ts", "handler")
+    kept = ["_slice"] if order else []
+    order = order or page_order(requests)
+    views = order.with_slice(_tracked_pages(requests))
+    steps = distinct_requests(with_handler(views, routes), "client_id", "ts", "handler", "_slice")
+    # Shuffled here, the rows don't yet hold the structs that the window works with.
+    steps = steps.repartition("_slice", "client_id")
     steps = order.previous(steps, ["one", "two"], F.struct("ts", "handler"))
     follows_one = F.col("ts") <= F.col("one.ts") + interval(gap)
     follows_two = follows_one & (F.col("one.ts") <= F.col("two.ts") + interval(gap))
@@ -82,6 +96,7 @@ def page_steps(requests: DataFrame, routes: DataFrame, gap: timedelta = SESSION_
         "handler",
         F.when(follows_one, F.col("one.handler")).alias("one_back"),
         F.when(follows_two, F.col("two.handler")).alias("two_back"),
+        *kept,
     )
 
 
@@ -186,3 +201,7 @@ def concurrent_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Da
         F.max("level").alias("peak_sessions"),
         first_with_most("level", "at")["at"].alias("peak_at"),
     )
+
+
+def _tracked_pages(requests: DataFrame) -> DataFrame:
+    return tracked(requests).where(is_page(F.col("path")))

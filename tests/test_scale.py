@@ -290,3 +290,16 @@ def test_the_audit_shuffles_whole_rows_only_if_their_id_repeats(spark, busy_site
     shuffles = shuffles_of(spark, lambda: audit_tables(tables, tmp_path))
     assert 0 < sum(n for types, n in shuffles if "user_agent" in types) < 20
     assert any(types.get("value") == "timestamp_ntz" for types, _ in shuffles)
+
+
+def test_visit_paths_gather_sessions_in_the_tasks_that_order_the_pages(spark, tmp_path):
+    pages = [
+        {"request_id": n, "client_id": n // 10, "ts": at(seconds=n), "path": f"/{n % 2}"}
+        for n in range(3_000)
+    ]
+    routes = [{"priority": 1, "kind": "exact", "pattern": "/0", "handler": "home"}]
+    site = write_site(tmp_path, requests=pages + pages[:1] * 3_000, routes=routes)
+    with session_settings(spark, {ROWS_PER_SLICE.name: 500}):
+        shuffles = shuffles_of(spark, lambda: PLANS["frequent_visit_paths"](spark, site))
+    assert sum(n for _, n in shuffles) < 2.2 * len(pages)
+    assert sum(n for types, n in shuffles if "session" in types and "client_id" in types) < 30

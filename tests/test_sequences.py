@@ -61,3 +61,12 @@ def test_paths_leave_out_copies_and_requests_without_client_time_or_path(make, e
     requests = make("requests", "request_id client_id ts path", *visit, *visit, *untracked)
     routes = make("routes", "kind pattern handler", ("exact", "/a", "a"), ("exact", "/b", "b"))
     assert rows(frequent_visit_paths(requests, routes, 1)) == [(["a", "unmatched"], 1, 1.0)]
+
+
+def test_paths_count_requests_that_share_an_id_or_have_none(make, either_size):
+    visit = [(1, at(), "/a"), (1, at(seconds=1), "/b"), (None, at(seconds=2), "/a")]
+    visits = [(client_id, *page) for client_id in range(40) for page in visit * 2]
+    requests = make("requests", "client_id request_id ts path", *visits)
+    routes = make("routes", "kind pattern handler", ("exact", "/a", "a"), ("exact", "/b", "b"))
+    found = rows(frequent_visit_paths(requests, routes, max_length=3))
+    assert found == [(list(path), 40, 1.0) for path in ("aa", "ab", "aba", "ba")]
